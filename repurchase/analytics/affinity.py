@@ -44,7 +44,8 @@ def families(baskets: Baskets, min_overlap: Fraction = Fraction(1, 10)) -> DataF
         "stock_code", F.coalesce("family_code", "stock_code").alias("family_code")
     )
     sizes = roots.groupBy("family_code").agg((F.count("*") + 1).alias("family_size"))
-    return lookup(members, sizes, ["family_code"], "left").fillna({"family_size": 1}).select(*members.columns, "family_size")
+    sized = lookup(members, sizes, ["family_code"], "left").fillna({"family_size": 1})
+    return sized.select("stock_code", "family_code", "family_size")
 
 
 def frequent_sets(

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from repurchase.mart.cleanse import sale_lines
 from repurchase.operators.joins import lookup
 from repurchase.session import partitions_for
 from repurchase.sources.tables import small_table
@@ -47,9 +48,10 @@ class Baskets:
     tiles: int
 
     @classmethod
-    def of(cls, lines: DataFrame, piece_size: int = PIECE_SIZE) -> "Baskets":
-        """Index the baskets of some lines. Repeats do no harm."""
-        items = materialize(lines.dropna(subset="stock_code").select(*BASKET, "stock_code").distinct(), "basket-items")
+    def of(cls, transactions: DataFrame, piece_size: int = PIECE_SIZE) -> "Baskets":
+        """Index the baskets of the clean lines among stored transactions."""
+        lines = sale_lines(transactions.dropna(subset="stock_code"))
+        items = materialize(lines.select(*BASKET, "stock_code").distinct(), "basket-items")
         pieces, totals = F.col("pieces"), Observation()
         large = materialize(
             items.groupBy(*BASKET)
@@ -80,7 +82,8 @@ class Baskets:
         """
         products = self.products.where(F.col("baskets") >= min_shared).select("id", "stock_code", "baskets", "mask")
         partners = products.toDF("partner_id", "partner_code", "partner_baskets", "partner_mask")
-        counted = lookup(lookup(self._unmasked_counts(products, min_shared), products, ["id"]), partners, ["partner_id"])
+        counts = self._unmasked_counts(products, min_shared)
+        counted = lookup(lookup(counts, products, ["id"]), partners, ["partner_id"])
         shared = F.col("unmasked") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
         return counted.select(
             "stock_code", "partner_code", "baskets", "partner_baskets", shared.alias("shared_baskets")

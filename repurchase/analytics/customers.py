@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repurchase.functions.times import invoice_day, invoice_month
+from repurchase.mart.cleanse import sale_lines, slim_lines
 from repurchase.mart.features import latest_day
 from repurchase.operators.ranking import edges_below, quantile_edges
 from repurchase.storage import materialize
@@ -30,13 +31,14 @@ def relative_scores(mart: DataFrame) -> DataFrame:
     return scored.withColumn("rfm_cell", F.concat_ws("", *merits))
 
 
-def purchase_days(lines: DataFrame, *keys: str) -> DataFrame:
+def purchase_days(transactions: DataFrame, *keys: str) -> DataFrame:
     """The distinct purchase days per `keys`, with their `ordinal`, the `gap` before and the `next_gap` after.
 
-    Days are made distinct first, so no window holds more rows than the calendar has days. Repeats do no harm.
+    Days are made distinct first, so no window holds more rows than the calendar has days.
     """
     by_day = Window.partitionBy(*keys).orderBy("day")
-    days = lines.dropna(subset=[*keys, "invoice_date"]).select(*keys, invoice_day().alias("day")).distinct()
+    lines = sale_lines(transactions.dropna(subset=[*keys, "invoice_date"]))
+    days = lines.select(*keys, invoice_day().alias("day")).distinct()
     return days.withColumns(
         {
             "ordinal": F.row_number().over(by_day),
@@ -46,10 +48,10 @@ def purchase_days(lines: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def buying_rhythm(lines: DataFrame) -> DataFrame:
+def buying_rhythm(transactions: DataFrame) -> DataFrame:
     """Each customer's gaps between purchase days, with all purchases of a day counted as one visit."""
     return (
-        purchase_days(lines, "customer_id")
+        purchase_days(transactions, "customer_id")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("purchase_days"),
@@ -63,18 +65,20 @@ def buying_rhythm(lines: DataFrame) -> DataFrame:
     )
 
 
-def survival_curves(lines: DataFrame) -> DataFrame:
+def survival_curves(transactions: DataFrame) -> DataFrame:
     """Kaplan-Meier curves of the wait for the next purchase day, after a first purchase and after later ones."""
     after_purchase = F.when(F.col("ordinal") == 1, "first").otherwise("later").alias("after_purchase")
     open_since = F.when(F.col("next_gap").isNull(), F.col("day")).alias("open_since")
+    days = purchase_days(transactions, "customer_id")
     # From here on there are at most four rows per calendar day.
-    waits = materialize(purchase_days(lines, "customer_id").groupBy(after_purchase, "next_gap", open_since).count(), "waits")
+    waits = materialize(days.groupBy(after_purchase, "next_gap", open_since).count(), "waits")
     wait_days = F.coalesce("next_gap", F.datediff(latest_day(waits, "open_since"), "open_since"))
+    ended_waits = F.when(F.col("open_since").isNull(), F.col("count"))
     curve = Window.partitionBy("after_purchase")
     stays = 1 - F.col("returned") / F.col("at_risk")
     return (
         waits.groupBy("after_purchase", wait_days.alias("wait_days"))
-        .agg(F.sum("count").alias("waits"), F.sum(F.when(F.col("open_since").isNull(), F.col("count"))).alias("returned"))
+        .agg(F.sum("count").alias("waits"), F.sum(ended_waits).alias("returned"))
         .withColumn("at_risk", F.sum("waits").over(curve.orderBy(F.desc("wait_days"))))
         .where(F.col("returned") > 0)
         .withColumn("survival", F.product(stays).over(curve.orderBy("wait_days")))
@@ -82,11 +86,11 @@ def survival_curves(lines: DataFrame) -> DataFrame:
     )
 
 
-def cohorts(lines: DataFrame) -> DataFrame:
-    """For each month's new customers, how many buy in each later month and for how much. Takes clean lines."""
+def cohorts(transactions: DataFrame) -> DataFrame:
+    """For each month's new customers, how many buy in each later month and for how much."""
     active = F.col("active_customers")
     return (
-        lines.dropna(subset="invoice_date")
+        slim_lines(transactions.dropna(subset="invoice_date"), "customer_id", "invoice_date", "total_amount")
         .groupBy("customer_id", invoice_month().alias("month"))
         .agg(F.sum("total_amount").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -98,13 +102,13 @@ def cohorts(lines: DataFrame) -> DataFrame:
     )
 
 
-def active_customers(lines: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
-    """The estimated distinct customers of the `windows` days up to each trading day. Repeats do no harm.
+def active_customers(transactions: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """The estimated distinct customers of the `windows` days up to each trading day.
 
     The lines are read once into one HyperLogLog sketch per day; every window is a union of those sketches.
     """
     return (
-        lines.dropna(subset="invoice_date")
+        sale_lines(transactions.dropna(subset="invoice_date"))
         .groupBy(invoice_day().alias("day"))
         .agg(F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"))
         .withColumn("window_days", F.explode(F.lit(list(windows))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repurchase.analytics.customers import purchase_days
 from repurchase.functions.times import invoice_day
-from repurchase.mart.cleanse import clean_lines, sale_lines
+from repurchase.mart.cleanse import sale_lines, slim_lines
 from repurchase.mart.features import latest_day
 from repurchase.operators.joins import lookup
 from repurchase.operators.ranking import quantile_edges
@@ -16,9 +16,9 @@ MIN_REGULAR_DAYS = 3
 
 def repurchase_cycles(transactions: DataFrame) -> DataFrame:
     """Per product: its usual name, its buyers and repeat buyers, and the days after which they buy it again."""
+    named = transactions.where(F.col("invoice_date").isNotNull() & (F.col("description") != "nan"))
     names = (
-        clean_lines(transactions)
-        .where(F.col("invoice_date").isNotNull() & (F.col("description") != "nan"))
+        slim_lines(named, "stock_code", "description")
         .groupBy("stock_code", "description")
         .count()
         .groupBy("stock_code")
@@ -26,7 +26,7 @@ def repurchase_cycles(transactions: DataFrame) -> DataFrame:
     )
     # A product has one row per length of gap here, however popular it is.
     histogram = (
-        purchase_days(sale_lines(transactions), "customer_id", "stock_code")
+        purchase_days(transactions, "customer_id", "stock_code")
         .groupBy("stock_code", "gap")
         .agg(
             F.count_if(F.col("ordinal") == 1).alias("buyers"),
@@ -44,8 +44,9 @@ def repurchase_cycles(transactions: DataFrame) -> DataFrame:
     return cycles.join(names, "stock_code", "left").select("stock_code", "description", *cycles.columns[1:])
 
 
-def due_replenishments(lines: DataFrame, within_days: int = 3) -> DataFrame:
+def due_replenishments(transactions: DataFrame, within_days: int = 3) -> DataFrame:
     """The products that a customer buys regularly and, by their average gap, will need within a few days."""
+    lines = sale_lines(transactions)
     habits = (
         lines.dropna(subset=["stock_code", "invoice_date"])
         .select("customer_id", "stock_code", invoice_day().alias("day"))
@@ -63,10 +64,10 @@ def due_replenishments(lines: DataFrame, within_days: int = 3) -> DataFrame:
     )
 
 
-def outlier_lines(lines: DataFrame, factor: int = 50) -> DataFrame:
+def outlier_lines(transactions: DataFrame, factor: int = 50) -> DataFrame:
     """The clean lines whose quantity or price exceeds `factor` times their product's exact lower median."""
     shown = ["invoice_no", "stock_code", "customer_id", "invoice_date", "quantity", "unit_price"]
-    coded = materialize(lines.dropna(subset="stock_code").select(*shown), "coded-lines")
+    coded = materialize(slim_lines(transactions.dropna(subset="stock_code"), *shown).select(*shown), "coded-lines")
     values = coded.unpivot("stock_code", ["quantity", "unit_price"], "measure", "value")
 
     def median_of(measure: str) -> Column:

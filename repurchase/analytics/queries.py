@@ -4,85 +4,89 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repurchase.analytics import affinity, customers, products, recommendations, revenue
 from repurchase.analytics.baskets import Baskets
-from repurchase.mart.cleanse import clean_lines, sale_lines
 from repurchase.mart.features import customer_mart
 from repurchase.sources.tables import Shop
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency, frequency and monetary scores from 1 to 5."""
-    return customers.relative_scores(customer_mart(Shop(spark, data_dir).transactions()))
+    return customers.relative_scores(customer_mart(_stored(spark, data_dir)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers buy again in later months, and for how much."""
-    return customers.cohorts(clean_lines(Shop(spark, data_dir).transactions()))
+    return customers.cohorts(_stored(spark, data_dir))
 
 
 def purchase_day_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's buying rhythm, with all purchases of a day counted as one visit."""
-    return customers.buying_rhythm(_sales(spark, data_dir))
+    return customers.buying_rhythm(_stored(spark, data_dir))
 
 
 def next_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a customer has not bought again after so many days."""
-    return customers.survival_curves(_sales(spark, data_dir))
+    return customers.survival_curves(_stored(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active customers for every trading day."""
-    return customers.active_customers(_sales(spark, data_dir))
+    return customers.active_customers(_stored(spark, data_dir))
 
 
 def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by country and month with totals, and the part from returning customers."""
-    return revenue.revenue_cube(clean_lines(Shop(spark, data_dir).transactions()))
+    return revenue.revenue_cube(_stored(spark, data_dir))
 
 
 def net_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's revenue after cancellations."""
-    return revenue.net_revenue(Shop(spark, data_dir).transactions())
+    return revenue.net_revenue(_stored(spark, data_dir))
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cancelled line traced back to the customer's most recent purchase of that product."""
-    return revenue.cancelled_purchases(Shop(spark, data_dir).transactions())
+    return revenue.cancelled_purchases(_stored(spark, data_dir))
+
+
+def product_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each product's sold units that are cancelled, to find faulty or misdescribed goods."""
+    return revenue.cancellation_rates(_stored(spark, data_dir))
 
 
 def product_purchase_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, how many customers buy it again and after how many days."""
-    return products.repurchase_cycles(Shop(spark, data_dir).transactions())
+    return products.repurchase_cycles(_stored(spark, data_dir))
 
 
 def replenishment_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each customer buys regularly and is due to need within three days."""
-    return products.due_replenishments(_sales(spark, data_dir))
+    return products.due_replenishments(_stored(spark, data_dir))
 
 
 def flag_line_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implausibly large quantities and prices that survive cleansing."""
-    return products.outlier_lines(clean_lines(Shop(spark, data_dir).transactions()))
+    return products.outlier_lines(_stored(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the five that most often share an invoice with it."""
-    return affinity.best_partners(Baskets.of(_sales(spark, data_dir)))
+    return affinity.best_partners(Baskets.of(_stored(spark, data_dir)))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of two to four products that are often bought on one invoice."""
-    return affinity.frequent_sets(Baskets.of(_sales(spark, data_dir)))
+    return affinity.frequent_sets(Baskets.of(_stored(spark, data_dir)))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products grouped into families by frequent joint purchase."""
-    return affinity.families(Baskets.of(_sales(spark, data_dir)))
+    return affinity.families(Baskets.of(_stored(spark, data_dir)))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each customer as of 90 days ago, and whether they were bought since."""
-    return recommendations.recommend_with_hindsight(_sales(spark, data_dir))
+    return recommendations.recommend_with_hindsight(_stored(spark, data_dir))
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sale_lines(Shop(spark, data_dir).transactions())
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Shop(spark, data_dir).transactions()

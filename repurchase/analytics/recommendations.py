@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from repurchase.analytics.affinity import MIN_SHARED_BASKETS
 from repurchase.analytics.baskets import Baskets
 from repurchase.functions.times import invoice_day
+from repurchase.mart.cleanse import sale_lines
 from repurchase.mart.features import latest_day
 from repurchase.mart.history import HORIZON_DAYS
 from repurchase.operators.joins import lookup
@@ -18,8 +19,8 @@ MIN_SIMILARITY = 0.05
 _OFFER = ["customer_id", "stock_code"]
 
 
-def recommend(lines: DataFrame, offers: int = 10) -> DataFrame:
-    """Each customer's best-scoring products among those they have not bought. Repeats do no harm.
+def recommend(transactions: DataFrame, offers: int = 10) -> DataFrame:
+    """Each customer's best-scoring products among those they have not bought.
 
     A product scores the sum of its similarities to the customer's products, where similarity is the cosine of
     two products' baskets. Popularity adds less than any one similarity, so it orders the products that have none.
@@ -27,7 +28,7 @@ def recommend(lines: DataFrame, offers: int = 10) -> DataFrame:
     Those are exactly the best of the whole catalogue, although few products are scored: a customer who owns m
     products is sure to find enough new ones among the m + `offers` most popular.
     """
-    baskets = Baskets.of(lines)
+    baskets = Baskets.of(transactions)
     cosine = F.col("shared_baskets") / F.sqrt("baskets") / F.sqrt("partner_baskets")
     similar = baskets.partners(MIN_SHARED_BASKETS).select("stock_code", "partner_code", cosine.alias("evidence"))
     similar = materialize(similar.where(F.col("evidence") >= MIN_SIMILARITY), "similar-products")
@@ -55,8 +56,9 @@ def recommend(lines: DataFrame, offers: int = 10) -> DataFrame:
     return best.select(*_OFFER, "offer_rank", "score")
 
 
-def recommend_with_hindsight(lines: DataFrame, days_ago: int = HORIZON_DAYS) -> DataFrame:
+def recommend_with_hindsight(transactions: DataFrame, days_ago: int = HORIZON_DAYS) -> DataFrame:
     """Recommend from the lines of `days_ago` and earlier, and mark the offers that were `bought_later`."""
-    age = F.datediff(latest_day(lines.dropna(subset="stock_code"), invoice_day()), invoice_day())
+    lines = sale_lines(transactions.dropna(subset="stock_code"))
+    age = F.datediff(latest_day(lines, invoice_day()), invoice_day())
     later = lines.where(age < days_ago).select(*_OFFER, F.lit(True).alias("bought_later")).distinct()
-    return recommend(lines.where(age >= days_ago)).join(later, _OFFER, "left").fillna({"bought_later": False})
+    return recommend(transactions.where(age >= days_ago)).join(later, _OFFER, "left").fillna({"bought_later": False})

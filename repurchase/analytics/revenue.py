@@ -1,23 +1,24 @@
 """Reports on revenue, and on the cancellations that the mart leaves out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repurchase.functions.customers import customer_number, names_customer
 from repurchase.functions.times import invoice_day
-from repurchase.mart.cleanse import as_lines, has_price, is_cancellation, is_sale, sale_lines
+from repurchase.mart.cleanse import fingerprinted_lines, has_price, is_cancellation, is_sale, sale_lines, slim_lines
 from repurchase.operators.joins import as_of_join, lookup
 from repurchase.storage import materialize
 
 
-def revenue_cube(lines: DataFrame) -> DataFrame:
+def revenue_cube(transactions: DataFrame) -> DataFrame:
     """Orders, customers, revenue and returning customers' revenue by country and month, each alone, and in total.
 
     Clean lines are reduced to orders before the four levels multiply them. The distinct counts are exact, and
     are taken in steps keyed by order and then by customer, so even the grand total is spread over all tasks.
     """
+    dated = transactions.dropna(subset="invoice_date")
     orders = materialize(
-        lines.dropna(subset="invoice_date")
+        slim_lines(dated, "customer_id", "invoice_no", "country", "invoice_date", "total_amount")
         .groupBy("customer_id", "invoice_no", "country", invoice_day().alias("day"))
         .agg(F.sum("total_amount").alias("revenue")),
         "orders",
@@ -42,9 +43,9 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
 
 def net_revenue(transactions: DataFrame) -> DataFrame:
     """Each customer's orders, cancellations, and revenue before and after them."""
-    is_credit = is_cancellation() & (F.col("quantity") != 0) & has_price() & names_customer(F.col("customer_id"))
     invoices = (
-        as_lines(transactions.where(is_sale() | is_credit).distinct())
+        fingerprinted_lines(transactions.where(is_sale() | _is_credit()), "customer_id", "invoice_no", "total_amount")
+        .distinct()
         .groupBy("customer_id", "invoice_no")
         .agg(F.sum(F.abs("total_amount")).alias("amount"))
     )
@@ -59,6 +60,21 @@ def net_revenue(transactions: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_rates(transactions: DataFrame) -> DataFrame:
+    """Per product: the units and amounts sold and cancelled, and the share of sold units that came back."""
+    booked = transactions.dropna(subset="stock_code").where(is_sale() | _is_credit())
+    lines = fingerprinted_lines(booked, "stock_code", "invoice_no", "quantity", "total_amount").distinct()
+    sides = {"sold": ~is_cancellation(), "cancelled": is_cancellation()}
+    measures = {"units": F.abs(F.col("quantity").cast("bigint")), "amount": F.abs("total_amount")}
+    totals = [
+        F.sum(F.when(on_side, value).otherwise(0)).alias(f"{measure}_{side}")
+        for measure, value in measures.items()
+        for side, on_side in sides.items()
+    ]
+    rate = F.try_divide("units_cancelled", "units_sold")
+    return lines.groupBy("stock_code").agg(*totals).withColumn("cancellation_rate", rate)
+
+
 def cancelled_purchases(transactions: DataFrame) -> DataFrame:
     """Each distinct cancelled line with the customer's latest purchase of that product up to then, if any."""
     keys = ["customer_id", "stock_code"]
@@ -82,3 +98,8 @@ def cancelled_purchases(transactions: DataFrame) -> DataFrame:
         "purchase_date",
         F.datediff(invoice_day(), F.col("purchase_date").cast("date")).alias("days_to_cancel"),
     )
+
+
+def _is_credit() -> Column:
+    """Whether a stored row is a cancellation that gives a known customer an amount back."""
+    return is_cancellation() & (F.col("quantity") != 0) & has_price() & names_customer(F.col("customer_id"))

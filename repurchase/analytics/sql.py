@@ -63,6 +63,17 @@ SELECT customer_id, count(DISTINCT invoice_no) FILTER (sold > 0) AS orders,
        round(sum(credited), 2) AS cancelled, round(sum(sold) - sum(credited), 2) AS net
 FROM lines GROUP BY customer_id"""
 
+CANCELLATION_RATES = f"""
+WITH lines AS (
+    SELECT stock_code, unit_price, quantity::BIGINT AS sold, 0 AS cancelled FROM ({CLEAN_LINES})
+    UNION ALL
+    SELECT stock_code, unit_price, 0, abs(quantity::BIGINT) FROM ({CANCELLED_LINES})
+    WHERE quantity <> 0 AND unit_price > 0 AND isfinite(unit_price) AND customer_id IS NOT NULL)
+SELECT stock_code, sum(sold)::BIGINT AS units_sold, sum(cancelled)::BIGINT AS units_cancelled,
+       sum(sold * unit_price) AS amount_sold, sum(cancelled * unit_price) AS amount_cancelled,
+       units_cancelled / nullif(units_sold, 0) AS cancellation_rate
+FROM lines WHERE stock_code IS NOT NULL GROUP BY stock_code"""
+
 CANCELLED_PURCHASES = f"""
 SELECT c.invoice_no, c.stock_code, c.customer_id, c.invoice_date, c.quantity, p.invoice_no AS purchase_invoice_no,
        p.invoice_date AS purchase_date, (c.invoice_date::DATE - p.invoice_date::DATE)::INTEGER AS days_to_cancel

@@ -17,5 +17,9 @@ class BrokenModel(JobError):
     """A saved model cannot be used for scoring."""
 
 
+class UnknownCustomer(JobError):
+    """The mart has no such customer."""
+
+
 class FailedCheck(JobError):
     """What a job wrote did not pass the job's own check."""

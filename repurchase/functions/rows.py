@@ -2,11 +2,24 @@
 
 import math
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
+
+def fingerprint(names: Sequence[str]) -> dict[str, Column]:
+    """The two `FINGERPRINT` columns: 128 bits that stand in for a row's values, however long its texts are.
+
+    Among a trillion different rows, the odds that any two share them are about 1e-15. Spark's hash passes over
+    nulls, so which columns are null is hashed as well.
+    """
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in names)
+    return {half: F.expr(f"xxhash64('{half}', {values})") for half in FINGERPRINT}
+
 
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null."""

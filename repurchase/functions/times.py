@@ -41,7 +41,7 @@ def is_weekend(day: Column) -> Column:
 
 
 def is_one_of_days(column: str, days: Collection[date]) -> Column:
-    """Whether a date column holds one of `days`. Unlike `isin`, this takes one call to the JVM however many there are."""
+    """Whether a date column holds one of `days`. Unlike `isin`, it takes one call to the JVM for all of them."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
 

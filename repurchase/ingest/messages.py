@@ -1,6 +1,8 @@
 """The JSON form of an invoice line. The same functions serve batches and streams."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +11,18 @@ from pyspark.sql.types import BooleanType, StringType
 from repurchase import schemas
 from repurchase.functions.rows import is_finite
 from repurchase.functions.times import parse_invoice_time
-
-_TEXT_KEYS = "|".join(field.name for field in schemas.PAYLOAD if field.dataType == StringType())
-_NUMBER_IN_TEXT_FIELD = rf'("(?:{_TEXT_KEYS})"\s*+:\s*+)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+from repurchase.session import spread
+from repurchase.storage import materialize
+
+_TEXT_FIELDS = [field.name for field in schemas.PAYLOAD if field.dataType == StringType()]
+_TEXT_KEYS = "|".join(_TEXT_FIELDS)
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# Starts at a key's closing quote, and looks back at the key only if a number follows, which is rare.
+_NUMBER_IN_TEXT_FIELD = rf'"(?=\s*:\s*[-0-9])(?<="(?:{_TEXT_KEYS})")\s*:\s*({_NUMBER})'
 _BARE_PRICE = r'"unit_price"\s*:\s*(?:NaN|-?[0-9])'
-_EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
-_JSON_SPACE = " \t\r\n"
+_SOUND_STRINGS = r'\A(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
+_SPACE = r"[ \t\r\n]*"
+_EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
 
 _END_MARK = "_end_of_payload"
 _MARKED_PAYLOAD = schemas.extend(schemas.PAYLOAD, **{_END_MARK: BooleanType()})
@@ -32,9 +40,16 @@ def decode_payloads(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A malformed payload gives only nulls. A field of the wrong type is null and leaves the others alone.
     """
     text = F.col("payload").cast("string")
-    fields = F.from_json(_mark_end(_quote_numbers(text)), _MARKED_PAYLOAD, {"allowSingleQuotes": "false"})
+    prepared = F.when(F.is_valid_utf8(text), _quote_numbers(_mark_end(F.col("payload"))))
+    fields = F.from_json(prepared, _MARKED_PAYLOAD, {"allowSingleQuotes": "false"})
+
+    def is_whole(parsed: Column) -> Column:
+        # After a broken escape, Spark nulls that text and may find its way to the next field.
+        has_all_texts = reduce(operator.and_, (parsed[name].isNotNull() for name in _TEXT_FIELDS))
+        return parsed[_END_MARK] & (has_all_texts | text.rlike(_SOUND_STRINGS))
+
     # Filters cannot be pushed through a generator. Without it, each later condition would parse the payload again.
-    decoded = messages.select("*", F.inline_outer(F.array(fields)))
+    decoded = messages.select("*", F.inline_outer(F.filter(F.array(fields), is_whole)))
 
     # Spark also takes the texts "NaN" and "Infinity" for numbers.
     is_number = is_finite(F.col("unit_price")) | text.rlike(_BARE_PRICE)
@@ -58,16 +73,24 @@ def as_transactions(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).drop("malformed")
 
 
+def parse_once(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns and transaction rows of stored messages in a scratch table, for jobs that read them twice."""
+    return materialize(parse_messages(spread(messages), keep).drop("malformed"), "parsed-messages")
+
+
 def _quote_numbers(text: Column) -> Column:
     """Spark would read 12345678.0 in a text field as a double and print it back as 1.2345678E7."""
-    return F.regexp_replace(F.try_validate_utf8(text), _NUMBER_IN_TEXT_FIELD, '$1"$2"')
+    return F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '":"$1"')
 
 
-def _mark_end(text: Column) -> Column:
-    """Put a last field before the final brace.
+def _mark_end(payload: Column) -> Column:
+    """The text of a payload with one more field before the final brace.
 
     Spark stops at the end of the first JSON value, and reports a wrong type just like a broken text. The mark
     is read only if the final brace closes the first object, which tells whole payloads from all others.
     """
-    trimmed = F.rtrim(text, F.lit(_JSON_SPACE))
-    return F.regexp_replace(trimmed, r"\}\z", f',"{_END_MARK}":true}}')
+    text, ending = payload.cast("string"), f',"{_END_MARK}":true}}'
+    all_but_last_byte = F.substring(payload, 1, F.length(payload) - 1).cast("string")
+    return F.when(text.endswith("}"), F.concat(all_but_last_byte, F.lit(ending))).otherwise(
+        F.regexp_replace(text, rf"\}}{_SPACE}\z", ending)
+    )

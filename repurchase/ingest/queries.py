@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repurchase.ingest import publish, table_audit, topic_audit, upkeep
-from repurchase.ingest.messages import as_transactions, decode_payloads
+from repurchase.ingest.messages import decode_payloads, parse_once
+from repurchase.session import spread
 from repurchase.sources.export import restore_export_files
 from repurchase.sources.tables import Shop
 from repurchase.sources.topic import FolderTopic
-from repurchase.storage import materialize, scratch_folder
+from repurchase.storage import scratch_folder
 
 
 def publish_export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +21,16 @@ def publish_export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the exports, and account for every line of every file as sent, failed or skipped."""
-    lines = Shop(spark, data_dir).export_lines()
+    lines = spread(Shop(spark, data_dir).export_lines())
     publish.publish_lines(lines, FolderTopic(f"{scratch_folder(spark, 'publish')}/topic"))
     return publish.account_for_lines(lines)
 
 
+def topic_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's messages, bytes and peak rate by the hour, to size brokers and ingestion batches."""
+    return topic_audit.hourly_traffic(Shop(spark, data_dir).messages())
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets whose messages were lost."""
     return topic_audit.offset_gaps(Shop(spark, data_dir).messages())
@@ -46,7 +52,7 @@ def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     table = scratch_folder(spark, "merged")
     shop.transactions().write.parquet(f"{table}/batch=copy")
-    incoming = materialize(as_transactions(shop.messages()), "parsed-messages")
+    incoming = parse_once(shop.messages())
     upkeep.merge_into_table(incoming, table)
     upkeep.merge_into_table(incoming, table)
     return upkeep.read_merged_table(spark, table)

@@ -44,6 +44,7 @@ SELECT topic_partition, topic_offset, received_at, payload, j IS NULL AS malform
             THEN try_cast(j ->> 'quantity' AS INTEGER) END AS quantity,
        sold_at AS invoice_date,
        CASE WHEN json_type(j, '$.unit_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND NOT contains(j ->> 'unit_price', 'Infinity')
             THEN try_cast(j ->> 'unit_price' AS DOUBLE) END AS unit_price,
        j ->> 'customer_id' AS customer_id, j ->> 'country' AS country, sold_at AS invoice_ts
 FROM dated"""
@@ -52,6 +53,14 @@ POSITIONED_TOPIC_ROWS = f"SELECT * EXCLUDE (received_at, payload, malformed) FRO
 
 TOPIC_ROWS = f"SELECT * EXCLUDE (topic_partition, topic_offset) FROM ({POSITIONED_TOPIC_ROWS})"
 
+HOURLY_TRAFFIC = """
+SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS messages, sum(size)::BIGINT AS payload_bytes,
+       max(size)::INTEGER AS max_payload_bytes, max(in_minute) AS peak_per_minute
+FROM (SELECT received_at, coalesce(octet_length(payload), 0) AS size,
+             count(*) OVER (PARTITION BY date_trunc('minute', received_at)) AS in_minute
+      FROM retail_messages)
+GROUP BY 1"""
+
 OFFSET_GAPS = """
 SELECT topic_partition, lag(topic_offset) OVER w + 1 AS first_missing, topic_offset - 1 AS last_missing,
        topic_offset - lag(topic_offset) OVER w - 1 AS missing_count,

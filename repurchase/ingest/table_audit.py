@@ -11,6 +11,8 @@ PLACEHOLDERS = ("", "nan", "none", "null")
 
 KEY_COLUMNS = ("customer_id", "stock_code", "country")
 
+_CELL = ("column_name", "text", "number", "time")
+
 # A sketch that tracks this many values is off by at most 0.05% of the rows.
 _TRACKED_VALUES = 6000
 _MERGE_TASKS = 256
@@ -20,7 +22,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls, disguised missing values, exact distinct values and a summary of finite numbers."""
     text, number, copies = F.col("text"), F.col("number"), F.col("count")
     cells = table.select(F.stack(F.lit(len(table.columns)), *(part for field in table.schema for part in _cell(field))))
-    values = cells.toDF("column_name", "text", "number", "time").groupBy("column_name", "text", "number", "time").count()
+    values = cells.toDF(*_CELL).groupBy(*_CELL).count()
     is_null = text.isNull() & number.isNull() & F.col("time").isNull()
     is_placeholder = F.lower(F.trim(text)).isin(*PLACEHOLDERS) | ~is_finite(number)
     counts = values.groupBy("column_name").agg(
@@ -72,6 +74,5 @@ def _summary(field: StructField) -> Column:
     statistics = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg, "stddev_value": F.stddev_samp}
     number = (F.col(field.name) if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
     finite = F.when(is_finite(number), number)
-    return F.struct(
-        F.lit(field.name).alias("column_name"), *(statistic(finite).alias(name) for name, statistic in statistics.items())
-    )
+    figures = [statistic(finite).alias(name) for name, statistic in statistics.items()]
+    return F.struct(F.lit(field.name).alias("column_name"), *figures)

@@ -1,13 +1,14 @@
-"""Audits of the topic: lost messages, late messages, and differences from the stored table."""
+"""Audits of the topic: its load, lost messages, late messages, and differences from the stored table."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repurchase import schemas
-from repurchase.functions.times import invoice_day, seconds_between
-from repurchase.ingest.messages import as_transactions, parse_messages
+from repurchase.functions.times import hour_start, invoice_day, seconds_between
+from repurchase.ingest.messages import parse_messages, parse_once
 from repurchase.ingest.upkeep import possible_copies
 from repurchase.operators.running import with_preceding
+from repurchase.session import spread
 from repurchase.sources.topic import POSITION
 from repurchase.storage import materialize
 
@@ -18,6 +19,22 @@ OFFSETS_PER_RUN = 1 << 16
 LATENESS_BANDS = {"in_order": 0, "hour": 60, "day": 1440, "week": 10080}
 
 
+def hourly_traffic(messages: DataFrame) -> DataFrame:
+    """Per hour of arrival: messages, payload bytes, the largest payload and the messages of the busiest minute."""
+    size = F.zeroifnull(F.length("payload"))
+    return (
+        messages.groupBy(hour_start(F.col("received_at")).alias("hour_start"), F.minute("received_at"))
+        .agg(F.count("*").alias("arrivals"), F.sum(size).alias("bytes"), F.max(size).alias("largest"))
+        .groupBy("hour_start")
+        .agg(
+            F.sum("arrivals").alias("messages"),
+            F.sum("bytes").alias("payload_bytes"),
+            F.max("largest").alias("max_payload_bytes"),
+            F.max("arrivals").alias("peak_per_minute"),
+        )
+    )
+
+
 def offset_gaps(messages: DataFrame, offsets_per_run: int = OFFSETS_PER_RUN) -> DataFrame:
     """Every range of offsets that is missing between two retained messages of a partition."""
     positions = messages.select(*POSITION, "received_at")
@@ -34,7 +51,7 @@ def offset_gaps(messages: DataFrame, offsets_per_run: int = OFFSETS_PER_RUN) ->
 
 def lateness_bands(messages: DataFrame, offsets_per_run: int = OFFSETS_PER_RUN) -> DataFrame:
     """Per partition, how many messages are dated how far before the newest one that arrived ahead of them."""
-    dates = materialize(parse_messages(messages, POSITION).select(*POSITION, "invoice_date"), "message-dates")
+    dates = materialize(parse_messages(spread(messages), POSITION).select(*POSITION, "invoice_date"), "message-dates")
     paired = _with_earlier_maximum(dates, "newest", F.col("invoice_date"), offsets_per_run)
     minutes = F.floor(seconds_between(F.col("invoice_date"), F.greatest("newest", "invoice_date")) / 60)
     band = F.when(F.col("minutes").isNull(), "undated")
@@ -51,7 +68,7 @@ def lateness_bands(messages: DataFrame, offsets_per_run: int = OFFSETS_PER_RUN)
 
 def reconcile(messages: DataFrame, transactions: DataFrame) -> DataFrame:
     """For each invoice day on the topic, the rows on either side and the distinct lines on both or only one."""
-    parsed = materialize(as_transactions(messages), "parsed-messages")
+    parsed = parse_once(messages)
     sides = parsed.withColumn("on_topic", F.lit(True)).unionByName(
         possible_copies(transactions, parsed).withColumn("on_topic", F.lit(False))
     )

@@ -32,7 +32,7 @@ def possible_copies(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def missing_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Each distinct incoming row that equals no stored row. Copies collapse before either side is shuffled."""
-    names = schemas.TRANSACTION.names
+    names = incoming.columns
     sides = incoming.select(*names, F.lit(False).alias("stored")).unionByName(
         possible_copies(stored, incoming).select(*names, F.lit(True).alias("stored"))
     )
@@ -48,7 +48,8 @@ def merge_into_table(incoming: DataFrame, table_path: str) -> int:
     stored = read_table(incoming.sparkSession, table_path, schemas.TRANSACTION)
     has_content = F.greatest(*(F.col(name).isNotNull() for name in schemas.TRANSACTION.names))
     written = Observation()
-    new_rows = missing_rows(incoming.where(has_content), stored).observe(written, F.count("*").alias("rows"))
+    candidates = incoming.select(*stored.columns).where(has_content)
+    new_rows = missing_rows(candidates, stored).observe(written, F.count("*").alias("rows"))
     new_rows.withColumn("inserted", F.lit(True)).write.parquet(f"{table_path}/batch=merge-{uuid.uuid4().hex}")
     log.info("Merged %d rows into %s.", written.get["rows"], table_path)
     return written.get["rows"]

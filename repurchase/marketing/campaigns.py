@@ -1,6 +1,6 @@
 """Lists and summaries that marketing works from. All of them start from scored customers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repurchase.functions.customers import SEED, draw
@@ -8,6 +8,8 @@ from repurchase.marketing.scoring import overdue
 from repurchase.operators.ranking import quantile_edges, top_per_group
 from repurchase.storage import materialize
 
+LIST_LENGTH = 100
+
 # Standard quoting, with padding and line breaks in country names kept as they are.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -15,14 +17,14 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _DRAW_BUCKET_SHIFT = 48
 
 
-def most_valuable_overdue(scores: DataFrame, per_country: int = 100) -> DataFrame:
+def most_valuable_overdue(scores: DataFrame, per_country: int = LIST_LENGTH) -> DataFrame:
     """Each country's overdue customers with the greatest monetary value. `scores` needs `country` and `monetary`."""
     candidates = overdue(scores).withColumn("monetary", F.round("monetary", 2))
     listed = top_per_group(candidates, ["country"], [F.desc("monetary"), "customer_id"], per_country, "list_rank")
     return listed.select("customer_id", "country", "list_rank", "monetary", "days_overdue")
 
 
-def save_campaign_list(scores: DataFrame, destination: str, per_country: int = 100) -> DataFrame:
+def save_campaign_list(scores: DataFrame, destination: str, per_country: int = LIST_LENGTH) -> DataFrame:
     """Replace the CSV files of the overdue campaign and return the list."""
     campaign = materialize(most_valuable_overdue(scores, per_country), "campaign")
     campaign.write.mode("overwrite").options(**_CSV_OPTIONS).csv(destination)
@@ -60,6 +62,19 @@ def status_changes(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
     )
 
 
+def status_flows(snapshot_scores: DataFrame) -> DataFrame:
+    """Per `snapshot_month`, the customers and past revenue that moved from each status to each.
+
+    `from_status` is the status in the snapshot before, and null for new customers.
+    """
+    by_month = Window.partitionBy("customer_id").orderBy("snapshot_month")
+    return (
+        snapshot_scores.withColumn("from_status", F.lag("marketing_status").over(by_month))
+        .groupBy("snapshot_month", "from_status", F.col("marketing_status").alias("to_status"))
+        .agg(F.count("*").alias("customers"), F.sum("monetary").alias("monetary"))
+    )
+
+
 def assign_holdout(scores: DataFrame, one_in: int = 10, seed: int = SEED) -> DataFrame:
     """Put exactly one in `one_in` customers of each status, rounded up, into the "control" arm.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repurchase.ingest.messages import as_transactions
+from repurchase.ingest.messages import parse_once
 from repurchase.marketing import answers, campaigns, evaluation, scoring
 from repurchase.mart.features import customer_mart, with_country
 from repurchase.mart.history import History
@@ -31,6 +31,12 @@ def answer_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_logged_requests(shop.requests(), mart, model, scratch_folder(spark, "answers"))
 
 
+def request_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's prediction requests by outcome. A growing share of unknown customers means a stale mart."""
+    shop = Shop(spark, data_dir)
+    return answers.daily_outcomes(shop.requests(), shop.transactions())
+
+
 def saved_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error on today's mart, overall and by how often customers have bought."""
     return evaluation.accuracy_by_segment(_scores(*_open(spark, data_dir)))
@@ -45,13 +51,19 @@ def backtest_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketing_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose status changes once the topic's messages are taken in."""
     shop, model = _open(spark, data_dir)
-    mart = IncrementalMart(shop.transactions(), scratch_folder(spark, "mart"))
-    mart.start()
+    mart = IncrementalMart(spark, scratch_folder(spark, "mart"))
+    mart.start(shop.transactions())
     old_scores = scoring.score(mart.current(), model)
-    mart.apply(as_transactions(shop.messages()))
+    mart.apply(parse_once(shop.messages()))
     return campaigns.status_changes(old_scores, scoring.score(mart.current(), model))
 
 
+def monthly_status_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers moved between the statuses from one month's end to the next."""
+    shop, model = _open(spark, data_dir)
+    return campaigns.status_flows(scoring.score(History.of(shop.transactions()).monthly_snapshots(), model))
+
+
 def overdue_campaign_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most valuable overdue customers of each country, saved as CSV."""
     shop, model = _open(spark, data_dir)

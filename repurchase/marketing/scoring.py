@@ -1,6 +1,6 @@
 """Scoring: from a predicted purchase cycle to the days that remain and a marketing status."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repurchase.models.trees import TreeModel
@@ -21,10 +21,9 @@ def with_status(customers: DataFrame) -> DataFrame:
 
     The status tests the rounded days, so that it never contradicts the number shown beside it.
     """
-    remaining = F.col("remaining_days")
-    status = F.when(remaining < 0, OVERDUE).when(remaining <= SOON_DAYS, BUYING_SOON).when(remaining > SOON_DAYS, STABLE)
-    days = F.bround(F.col("predicted_cycle") - F.col("recency"), 1)
-    return customers.withColumn("remaining_days", days).withColumn("marketing_status", status)
+    remaining, days = F.bround(F.col("predicted_cycle") - F.col("recency"), 1), F.col("remaining_days")
+    status = F.when(days < 0, OVERDUE).when(days <= SOON_DAYS, BUYING_SOON).when(days > SOON_DAYS, STABLE)
+    return customers.withColumn("remaining_days", remaining).withColumn("marketing_status", status)
 
 
 def score(mart: DataFrame, model: TreeModel) -> DataFrame:

@@ -8,6 +8,7 @@ from repurchase.mart.sql import (
     LINES_WITH_TOPIC,
     MART_90_DAYS_AGO,
     MART_OF,
+    MONTHLY_SNAPSHOTS,
 )
 
 # Tables `mart`, `cells` and `walk`: every node that each customer of the query {mart} visits.
@@ -67,6 +68,12 @@ SELECT request_id, customer_id,
               abs(remaining_days)) AS message
 FROM ({REQUESTS}) LEFT JOIN ({SCORES}) USING (customer_id)"""
 
+DAILY_OUTCOMES = f"""
+SELECT requested_at::DATE AS request_day, count(*) AS requests, count(recency) AS ok,
+       count(customer_id) - count(recency) AS not_found, count(*) - count(customer_id) AS invalid,
+       count(DISTINCT customer_id) AS customers
+FROM ({REQUESTS}) LEFT JOIN ({CUSTOMER_MART}) USING (customer_id) GROUP BY 1"""
+
 ACCURACY_BY_SEGMENT = f"""
 WITH scored AS (SELECT frequency, avg_purchase_interval AS y, predicted_cycle AS p FROM ({SCORED_MART})),
 segments AS (
@@ -97,6 +104,16 @@ FROM ({SCORED_OF.format(mart=MART_OF.format(lines=LINES_WITH_TOPIC))}) n
 LEFT JOIN ({SCORES}) o USING (customer_id)
 WHERE o.marketing_status IS DISTINCT FROM n.marketing_status"""
 
+# Scoring needs one row per customer_id, so every row of the snapshots gets an id of its own.
+NUMBERED_SNAPSHOTS = f"""
+SELECT * RENAME (customer_id AS customer), row_number() OVER () AS customer_id FROM ({MONTHLY_SNAPSHOTS})"""
+
+STATUS_FLOWS = f"""
+SELECT snapshot_month, from_status, marketing_status AS to_status, count(*) AS customers, sum(monetary) AS monetary
+FROM (SELECT *, lag(marketing_status) OVER (PARTITION BY customer ORDER BY snapshot_month) AS from_status
+      FROM ({SCORED_OF.format(mart=NUMBERED_SNAPSHOTS)}))
+GROUP BY 1, 2, 3"""
+
 CAMPAIGN_LIST = f"""
 SELECT customer_id, country,
        row_number() OVER (PARTITION BY country ORDER BY round(s.monetary, 2) DESC, customer_id)::INTEGER AS list_rank,

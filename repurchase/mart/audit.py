@@ -1,5 +1,6 @@
 """Statistics of the mart: its health, its tails, how its features relate and how they drift."""
 
+import logging
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -7,10 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repurchase import schemas
+from repurchase.errors import FailedCheck
 from repurchase.functions.metrics import varies
 from repurchase.mart.features import INTERVAL_FEATURES
 from repurchase.operators.ranking import edges_below, quantile_edges
 
+log = logging.getLogger(__name__)
+
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # Estimated percentiles are off by at most one part in this many, by rank.
@@ -42,6 +46,14 @@ def column_health(mart: DataFrame, columns: Sequence[str] = INTERVAL_FEATURES) -
     return mart.agg(F.array(*map(health, columns)).alias("columns")).select(F.inline("columns"))
 
 
+def require_healthy(mart: DataFrame) -> None:
+    """Fail if any column of the mart has nulls."""
+    health = column_health(mart, mart.columns).collect()
+    if with_nulls := [column.column_name for column in health if column.null_count]:
+        raise FailedCheck(f"The mart has nulls in {', '.join(with_nulls)}.")
+    log.info("The mart holds %d customers and no nulls.", health[0].total_customers)
+
+
 def estimated_percentiles(mart: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of every feature, from mergeable summaries instead of a sort."""
     shares = [percentile / 100 for percentile in percentiles]
@@ -82,8 +94,8 @@ def drift(old: DataFrame, new: DataFrame, features: Sequence[str] = schemas.CYCL
     edges = dict(quantile_edges(old_values, ["feature"], "value", _DRIFT_BINS).collect())
 
     def binned(name: str) -> Column:
-        bin_number = edges_below(rounded(name), edges.get(name, []))
-        return F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"), bin_number.alias("bin"))
+        bin_number = edges_below(rounded(name), edges.get(name, [])).alias("bin")
+        return F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"), bin_number)
 
     def side(name: str) -> list[Column]:
         on_side = F.col("side") == name

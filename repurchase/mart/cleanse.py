@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.functions.customers import checked_customer_number, names_customer
-from repurchase.functions.rows import is_finite
+from repurchase.functions.rows import FINGERPRINT, fingerprint, is_finite
 from repurchase.functions.times import invoice_month
 from repurchase.sources.tables import overwrite_table
 
@@ -59,10 +59,20 @@ def clean_lines(transactions: DataFrame) -> DataFrame:
     return as_lines(transactions.select(*schemas.TRANSACTION.names).where(is_sale()).distinct())
 
 
+def fingerprinted_lines(rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of `as_lines`, with the fingerprint of the whole stored row. Equal results are repeats."""
+    return as_lines(rows.withColumns(fingerprint(schemas.TRANSACTION.names))).select(*columns, *FINGERPRINT)
+
+
+def slim_lines(transactions: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the clean lines. The others reach the shuffle, or a stream's state, only as a fingerprint."""
+    return fingerprinted_lines(transactions.where(is_sale()), *columns).distinct()
+
+
 def sale_lines(transactions: DataFrame) -> DataFrame:
     """The clean lines with their repeats left in.
 
-    Removing repeats shuffles every column of the table. Work that repeats cannot change, such as finding
+    Removing repeats reads every column and shuffles every row. Work that repeats cannot change, such as finding
     distinct purchase days, starts from here and reads only the columns that it needs.
     """
     return as_lines(transactions.where(is_sale()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.functions.times import clock_seconds, invoice_day, is_weekend
-from repurchase.mart.cleanse import clean_lines, sale_lines
+from repurchase.mart.cleanse import sale_lines, slim_lines
 from repurchase.mart.ledger import LEDGER, activity_ledger, customer_totals
 from repurchase.operators.running import with_preceding
 from repurchase.storage import materialize
@@ -53,15 +53,13 @@ def latest_day(rows: DataFrame, day: Column | str) -> Column:
     return F.lit(rows.agg(F.max(day).cast("string")).first()[0]).cast("date")
 
 
-def mart_from_ledger(ledger: DataFrame) -> DataFrame:
-    """The mart of a ledger. Profiles are stored first, so that finding the latest day repeats none of the work."""
-    profiles = materialize(customer_profiles(ledger), "profiles")
-    return mart_rows(profiles, latest_day(profiles, "last_day"))
-
-
 def customer_mart(transactions: DataFrame) -> DataFrame:
-    """One row of `schemas.MART` for each customer with a dated clean line."""
-    return mart_from_ledger(activity_ledger(clean_lines(transactions)))
+    """One row of `schemas.MART` for each customer with a dated clean line.
+
+    The profiles are computed and stored at once, so that finding the latest day repeats none of the work.
+    """
+    profiles = materialize(customer_profiles(activity_ledger(transactions)), "profiles")
+    return mart_rows(profiles, latest_day(profiles, "last_day"))
 
 
 def with_country(customers: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -79,8 +77,9 @@ def with_country(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     return customers.join(countries, "customer_id", "left")
 
 
-def rfm(lines: DataFrame) -> DataFrame:
+def rfm(transactions: DataFrame) -> DataFrame:
     """Recency, frequency, monetary value and average order value of everyone with a clean line, dated or not."""
+    lines = slim_lines(transactions, "customer_id", "invoice_no", "invoice_date", "total_amount")
     customers = materialize(
         lines.groupBy("customer_id").agg(
             F.max(invoice_day()).alias("last_day"),
@@ -98,16 +97,16 @@ def rfm(lines: DataFrame) -> DataFrame:
     )
 
 
-def purchases(lines: DataFrame) -> DataFrame:
-    """The distinct (customer_id, invoice_no, invoice_date) of some lines."""
-    return lines.select("customer_id", "invoice_no", "invoice_date").distinct()
+def purchases(transactions: DataFrame) -> DataFrame:
+    """The distinct (customer_id, invoice_no, invoice_date) of the clean lines."""
+    return sale_lines(transactions).select("customer_id", "invoice_no", "invoice_date").distinct()
 
 
-def purchase_history(lines: DataFrame) -> DataFrame:
-    """Each purchase with the time of the customer's previous one and the calendar days since. Repeats do no harm."""
+def purchase_history(transactions: DataFrame) -> DataFrame:
+    """Each purchase with the time of the customer's previous one and the calendar days since."""
     undated_run = F.pmod(F.hash("invoice_no"), F.lit(_UNDATED_RUNS)) + _BEFORE_ALL_DAYS
     history = with_preceding(
-        purchases(lines),
+        purchases(transactions),
         "prev_invoice_date",
         F.max,
         F.col("invoice_date"),
@@ -119,15 +118,16 @@ def purchase_history(lines: DataFrame) -> DataFrame:
     return history.withColumn("days_since_last_purchase", F.datediff(invoice_day(), previous_day))
 
 
-def interval_statistics(lines: DataFrame) -> DataFrame:
-    """Number, mean, spread and latest of each customer's purchase intervals. Repeats do no harm."""
+def interval_statistics(transactions: DataFrame) -> DataFrame:
+    """Number, mean, spread and latest of each customer's purchase intervals."""
     dated = F.count("invoice_date").alias("purchases")
-    per_day = purchases(lines).groupBy("customer_id", invoice_day().alias("day")).agg(dated)
+    per_day = purchases(transactions).groupBy("customer_id", invoice_day().alias("day")).agg(dated)
     return customer_profiles(per_day.to(LEDGER)).select("customer_id", "interval_count", *INTERVAL_FEATURES)
 
 
-def shopping_times(lines: DataFrame) -> DataFrame:
+def shopping_times(transactions: DataFrame) -> DataFrame:
     """When each customer shops, every clean line weighing the same, and how many different products they buy."""
+    lines = slim_lines(transactions, "customer_id", "invoice_date", "stock_code")
     return lines.groupBy("customer_id").agg(
         F.count("*").alias("line_count"),
         F.avg(F.hour("invoice_date")).alias("avg_shopping_hour"),

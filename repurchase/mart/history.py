@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repurchase import schemas
-from repurchase.mart.cleanse import clean_lines
 from repurchase.mart.features import customer_profiles, latest_day, mart_rows, with_features
 from repurchase.mart.ledger import activity_ledger, running_totals
 from repurchase.sources.tables import overwrite_partitions
@@ -27,7 +26,7 @@ class History:
     @classmethod
     def of(cls, transactions: DataFrame) -> "History":
         """Cleanse the transactions and store their ledger."""
-        ledger = materialize(activity_ledger(clean_lines(transactions)), "ledger")
+        ledger = materialize(activity_ledger(transactions), "ledger")
         return cls(ledger, latest_day(ledger, "day"))
 
     def mart(self) -> DataFrame:

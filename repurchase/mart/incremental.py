@@ -5,73 +5,87 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType
 
 from repurchase import schemas, storage
 from repurchase.errors import UnreadableInput
+from repurchase.functions.rows import FINGERPRINT
 from repurchase.ingest.upkeep import missing_rows
-from repurchase.mart.cleanse import as_lines, clean_lines, is_sale
+from repurchase.mart import ledger
+from repurchase.mart.cleanse import fingerprinted_lines, is_sale, slim_lines
 from repurchase.mart.features import customer_profiles, latest_day, mart_rows
-from repurchase.mart.ledger import LEDGER, activity_ledger, add_up
 from repurchase.operators.joins import lookup
 from repurchase.sources.tables import overwrite_table
 
 log = logging.getLogger(__name__)
 
+_LINE_COLUMNS = ("customer_id", *ledger.IDENTIFIERS, "total_amount")
 _TRACKING = {"last_day": DateType(), "inserted_in": IntegerType(), "updated_in": IntegerType()}
-_TRACKED_MART = schemas.extend(schemas.MART, **_TRACKING)
 
+# The tables of a version, in the order in which they are written.
+_TABLES = {
+    "lines": schemas.record(
+        **{name: schemas.CLEAN_LINE[name].dataType for name in _LINE_COLUMNS}, **dict.fromkeys(FINGERPRINT, LongType())
+    ),
+    "entries": ledger.ENTRY,
+    "mart": schemas.extend(schemas.MART, **_TRACKING),
+}
 
-@dataclass(frozen=True, eq=False)
+
+@dataclass(frozen=True)
 class IncrementalMart:
-    """A mart that starts from the transactions `base`, which must not change afterwards, and takes increments.
+    """A mart under `folder` that takes increments of transactions and never reads earlier ones again.
 
-    Each increment that brings something new adds a version under `folder`: its new rows, what they add to the
-    ledger, and the mart. The mart is written last and completes the version, so an interrupted increment is
-    simply applied again. Only the newest mart is ever read; older ones may be expired.
+    Each increment that brings something new adds a version: its new lines, their ledger entries, and the mart.
+    The mart is written last and completes the version, so an interrupted increment is simply applied again.
+    Only the newest mart is ever read; older ones may be expired.
     """
 
-    base: DataFrame
+    spark: SparkSession
     folder: str
 
-    def start(self) -> None:
-        """Save the mart of the base transactions as version 0, unless an earlier run has."""
-        if self._version() is None:
-            ledger = overwrite_table(activity_ledger(clean_lines(self.base)), self._path(0, "ledger"))
-            self._save(0, customer_profiles(ledger).withColumns({"inserted_in": F.lit(0), "updated_in": F.lit(0)}))
+    def start(self, transactions: DataFrame) -> bool:
+        """Save the mart of `transactions` as version 0. If an earlier run has saved one, do nothing and say so."""
+        if storage.newest_complete(self.spark, self.folder, "mart") is not None:
+            return False
+        lines = self._write(0, "lines", _by_date(slim_lines(transactions, *_LINE_COLUMNS)))
+        profiles = customer_profiles(ledger.add_up(self._book(0, lines)))
+        self._complete(0, profiles.withColumns({"inserted_in": F.lit(0), "updated_in": F.lit(0)}))
+        return True
 
     def apply(self, transactions: DataFrame) -> bool:
-        """Take in an increment and tell whether it changed anything.
+        """Take in an increment, which is read twice, and tell whether it changed anything.
 
-        Features are recomputed only for customers who gained a line, and from their ledger rows rather than
-        their lines. Everyone else just ages.
+        Repeats are sought only among the lines of the increment's own days. Features are recomputed only for
+        customers who gained a line, and from their ledger entries rather than their lines. All others just age.
         """
-        version = self._started_version() + 1
-        known = self.base.where(is_sale()).unionByName(self._read("rows", schemas.TRANSACTION, range(1, version)))
-        incoming = storage.materialize(transactions.where(is_sale()), "increment")
-        new_lines = as_lines(overwrite_table(missing_rows(incoming, known), self._path(version, "rows")))
+        version = self.version() + 1
+        incoming = fingerprinted_lines(transactions.where(is_sale()), *_LINE_COLUMNS)
+        known = self._read("lines", *range(version))
+        new_lines = self._write(version, "lines", _by_date(missing_rows(incoming, known)))
         if new_lines.isEmpty():
             log.info("The increment holds nothing new.")
             return False
 
-        def known_lines_sharing(column: str) -> DataFrame:
-            keys = ["customer_id", column]
-            return lookup(as_lines(known), new_lines.select(*keys).distinct(), keys, "left_semi")
-
-        booked = known_lines_sharing("invoice_no").unionByName(known_lines_sharing("stock_code"))
-        additions = overwrite_table(activity_ledger(new_lines, booked), self._path(version, "ledger"))
-        buyers = additions.select("customer_id").distinct()
-        ledger = self._read("ledger", LEDGER, range(version + 1)).join(buyers, "customer_id", "left_semi")
-        previous = self._mart(version - 1)
+        buyers = self._book(version, new_lines).select("customer_id").distinct()
+        entries = lookup(self._read("entries", *range(version + 1)), buyers, ["customer_id"], "left_semi")
+        previous = self._read("mart", version - 1)
         changed = (
-            customer_profiles(add_up(ledger))
+            customer_profiles(ledger.add_up(ledger.book_once(entries)))
             .join(previous.select("customer_id", "inserted_in"), "customer_id", "left")
             .withColumns({"inserted_in": F.coalesce("inserted_in", F.lit(version)), "updated_in": F.lit(version)})
         )
         unchanged = previous.join(buyers, "customer_id", "left_anti")
-        self._save(version, changed.unionByName(unchanged, allowMissingColumns=True))
+        self._complete(version, changed.unionByName(unchanged, allowMissingColumns=True))
         return True
 
+    def version(self) -> int:
+        """The number of the newest complete version."""
+        version = storage.newest_complete(self.spark, self.folder, "mart")
+        if version is None:
+            raise UnreadableInput(f"No mart has been started in {self.folder}.")
+        return version
+
     def current(self, since_version: int = 0) -> DataFrame:
         """The newest mart, with `change_kind`: whether each customer was inserted, updated or only aged since."""
         change_kind = (
@@ -79,31 +93,25 @@ class IncrementalMart:
             .when(F.col("updated_in") > since_version, "updated")
             .otherwise("aged")
         )
-        return self._mart(self._started_version()).select(*schemas.MART.names, change_kind.alias("change_kind"))
+        return self._read("mart", self.version()).select(*schemas.MART.names, change_kind.alias("change_kind"))
 
-    @property
-    def _spark(self) -> SparkSession:
-        return self.base.sparkSession
+    def _book(self, version: int, lines: DataFrame) -> DataFrame:
+        sums, things = ledger.add_up(ledger.line_entries(lines)), ledger.first_appearances(lines)
+        return self._write(version, "entries", sums.unionByName(things, allowMissingColumns=True))
 
-    def _save(self, version: int, profiles: DataFrame) -> None:
-        today = latest_day(self._read("ledger", LEDGER, range(version + 1)), "day")
-        overwrite_table(mart_rows(profiles, today, *_TRACKING), self._path(version, "mart"))
+    def _complete(self, version: int, profiles: DataFrame) -> None:
+        today = latest_day(self._read("entries", *range(version + 1)), "day")
+        self._write(version, "mart", mart_rows(profiles, today, *_TRACKING))
         log.info("Saved version %d of the mart in %s.", version, self.folder)
 
-    def _mart(self, version: int) -> DataFrame:
-        return self._spark.read.schema(_TRACKED_MART).parquet(self._path(version, "mart"))
-
-    def _read(self, part: str, schema: StructType, versions: range) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(self._path(version, part) for version in versions))
+    def _write(self, version: int, table: str, rows: DataFrame) -> DataFrame:
+        return overwrite_table(rows, f"{self.folder}/{version}/{table}")
 
-    def _path(self, version: int, part: str) -> str:
-        return f"{self.folder}/{version}/{part}"
+    def _read(self, table: str, *versions: int) -> DataFrame:
+        paths = [f"{self.folder}/{version}/{table}" for version in versions]
+        return self.spark.read.schema(_TABLES[table]).parquet(*paths)
 
-    def _version(self) -> int | None:
-        return storage.newest_complete(self._spark, self.folder, "mart")
 
-    def _started_version(self) -> int:
-        version = self._version()
-        if version is None:
-            raise UnreadableInput(f"No mart has been started in {self.folder}.")
-        return version
+def _by_date(lines: DataFrame) -> DataFrame:
+    """In sorted files, a search for recent lines skips the pages of older ones."""
+    return lines.sortWithinPartitions("invoice_date")

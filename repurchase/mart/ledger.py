@@ -4,9 +4,9 @@ Every mart feature follows from the ledger, for today or for any earlier day. Th
 counts, because an invoice or a product is booked once, on the day it first appears. Undated lines are booked
 on a null day.
 
-The ledger is what makes a wholesaler harmless. Up to here, each shuffle is keyed by an invoice, a product or
-a day besides the customer and is combined in the tasks first; from here on, a customer has at most one row
-per calendar day.
+The ledger is what makes a wholesaler harmless. Up to here, each shuffle is keyed by a line, an invoice, a
+product or a day besides the customer and is combined in the tasks first; from here on, a customer has at most
+one row per calendar day.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +16,17 @@ from pyspark.sql.types import DateType, DoubleType, LongType
 from repurchase import schemas
 from repurchase.functions.rows import all_present
 from repurchase.functions.times import invoice_day, is_weekend
+from repurchase.mart.cleanse import sale_lines, slim_lines
+
+LINE_MEASURES = ("lines", "amount", "hours")
+
+# The measures that count distinct things, with the columns that tell them apart and that they must have.
+DISTINCT_MEASURES = {
+    "purchases": ("invoice_no", "invoice_date"),
+    "invoices": ("invoice_no",),
+    "items": ("stock_code",),
+}
+IDENTIFIERS = ("invoice_no", "invoice_date", "stock_code")
 
 LEDGER = schemas.record(
     customer_id=LongType(),
@@ -23,58 +34,62 @@ LEDGER = schemas.record(
     lines=LongType(),
     amount=DoubleType(),
     hours=LongType(),
-    purchases=LongType(),
-    invoices=LongType(),
-    items=LongType(),
+    **dict.fromkeys(DISTINCT_MEASURES, LongType()),
 )
-MEASURES = tuple(LEDGER.names[2:])
 
-# The measures that count distinct things, with the columns that tell them apart and that they must have.
-DISTINCT_MEASURES = {
-    "purchases": ("invoice_no", "invoice_date"),
-    "invoices": ("invoice_no",),
-    "items": ("stock_code",),
-}
-_IDENTIFIERS = ("invoice_no", "invoice_date", "stock_code")
+# What is added up into the ledger. An entry that books a distinct thing names it.
+ENTRY = schemas.extend(LEDGER, **{name: schemas.TRANSACTION[name].dataType for name in IDENTIFIERS})
 
 
-def activity_ledger(lines: DataFrame, booked: DataFrame | None = None) -> DataFrame:
-    """The ledger of clean lines, in one pass.
+def activity_ledger(transactions: DataFrame) -> DataFrame:
+    """The ledger of the clean lines among stored transactions.
 
-    `booked` holds lines that an existing ledger covers, repeats allowed. The result is then what must be added
-    to that ledger: purchases, invoices and products among them are not counted again.
+    Only the sums need repeats removed. Distinct things are found straight from the table, where the lines of
+    an invoice still lie together and so collapse before the shuffle.
     """
-    columns = ["customer_id", *_IDENTIFIERS, invoice_day().alias("day")]
-    rows = lines.select(*columns, "total_amount", F.lit(True).alias("is_new"))
-    if booked is not None:
-        rows = rows.unionByName(booked.select(*columns, F.lit(False).alias("is_new")), allowMissingColumns=True)
-    things = rows.groupingSets(
-        [["customer_id", *identifiers] for identifiers in DISTINCT_MEASURES.values()], "customer_id", *_IDENTIFIERS
-    ).agg(
-        F.grouping_id().alias("kind"),
-        F.min("day").alias("day"),
-        F.bool_and("is_new").alias("is_new"),
-        F.count_if("is_new").alias("lines"),
-        F.sum("total_amount").alias("amount"),
-    )
-    is_purchase = _is_kind("purchases")
-    entries = things.where(F.col("lines") > 0).select(
+    sums = line_entries(slim_lines(transactions, "customer_id", "invoice_date", "total_amount"))
+    return add_up(sums.unionByName(first_appearances(sale_lines(transactions)), allowMissingColumns=True))
+
+
+def line_entries(lines: DataFrame) -> DataFrame:
+    """An entry with the `LINE_MEASURES` of each clean line."""
+    return lines.select(
         "customer_id",
-        "day",
-        F.when(is_purchase, F.col("lines")).alias("lines"),
-        F.when(is_purchase, F.col("amount")).alias("amount"),
-        F.when(is_purchase, F.col("lines") * F.hour("invoice_date")).alias("hours"),
-        *(
-            (_is_kind(name) & F.col("is_new") & all_present(*identifiers)).cast("int").alias(name)
-            for name, identifiers in DISTINCT_MEASURES.items()
-        ),
+        invoice_day().alias("day"),
+        F.lit(1).alias("lines"),
+        F.col("total_amount").alias("amount"),
+        F.hour("invoice_date").alias("hours"),
+    )
+
+
+def first_appearances(lines: DataFrame) -> DataFrame:
+    """An entry for each distinct purchase, invoice and product of a customer, from one pass. Repeats do no harm."""
+
+    def books(identifiers: tuple[str, ...]) -> Column:
+        # A grouping id has one bit per grouping column, set where the column is left out.
+        left_out = "".join("0" if name in identifiers else "1" for name in IDENTIFIERS)
+        return ((F.grouping_id() == int(left_out, 2)) & all_present(*identifiers)).cast("bigint")
+
+    things = [["customer_id", *identifiers] for identifiers in DISTINCT_MEASURES.values()]
+    return (
+        lines.withColumn("day", invoice_day())
+        .groupingSets(things, "customer_id", *IDENTIFIERS)
+        .agg(F.min("day").alias("day"), *(books(columns).alias(name) for name, columns in DISTINCT_MEASURES.items()))
+    )
+
+
+def book_once(entries: DataFrame) -> DataFrame:
+    """Merge entries that were made from separate sets of lines, so that a thing found in several counts once."""
+    day_of_sums = F.when(F.col("lines").isNotNull(), F.col("day")).alias("day_of_sums")
+    return entries.groupBy("customer_id", day_of_sums, *IDENTIFIERS, *DISTINCT_MEASURES).agg(
+        F.min("day").alias("day"), *(F.sum(name).alias(name) for name in LINE_MEASURES)
     )
-    return add_up(entries)
 
 
 def add_up(entries: DataFrame) -> DataFrame:
-    """Merge ledger rows of the same customer and day."""
-    return entries.groupBy("customer_id", "day").agg(*(F.sum(name).alias(name) for name in MEASURES))
+    """The sums per customer and day of whichever measures the entries have."""
+    measures = [name for name in (*LINE_MEASURES, *DISTINCT_MEASURES) if name in entries.columns]
+    return entries.groupBy("customer_id", "day").agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def customer_totals(ledger: DataFrame) -> DataFrame:
@@ -126,9 +141,3 @@ def _by_day() -> WindowSpec:
 
 def _with_gaps(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("gap", F.datediff("day", F.lag("day").over(_by_day())))
-
-
-def _is_kind(measure: str) -> Column:
-    """A grouping id has one bit per grouping column, set where the column is left out."""
-    bits = "".join("0" if name in DISTINCT_MEASURES[measure] else "1" for name in _IDENTIFIERS)
-    return F.col("kind") == int(bits, 2)

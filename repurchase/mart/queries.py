@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.functions.times import time_literal
-from repurchase.ingest.messages import as_transactions
+from repurchase.ingest.messages import parse_once
 from repurchase.mart import audit, features, store
-from repurchase.mart.cleanse import clean_lines, report_rejects, sale_lines
+from repurchase.mart.cleanse import clean_lines, report_rejects
 from repurchase.mart.history import HORIZON_DAYS, History, backfill_snapshots
 from repurchase.mart.incremental import IncrementalMart
 from repurchase.models.cycle import repeat_buyers
@@ -30,22 +30,22 @@ def cleansing_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, monetary value and average order value of every customer."""
-    return features.rfm(cleanse_transactions(spark, data_dir))
+    return features.rfm(Shop(spark, data_dir).transactions())
 
 
 def purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with the days since the customer's one before."""
-    return features.purchase_history(sale_lines(Shop(spark, data_dir).transactions()))
+    return features.purchase_history(Shop(spark, data_dir).transactions())
 
 
 def purchase_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and latest of each customer's purchase intervals, null where undefined."""
-    return features.interval_statistics(sale_lines(Shop(spark, data_dir).transactions()))
+    return features.interval_statistics(Shop(spark, data_dir).transactions())
 
 
 def shopping_time_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each customer shops and how many different products they buy."""
-    return features.shopping_times(cleanse_transactions(spark, data_dir))
+    return features.shopping_times(Shop(spark, data_dir).transactions())
 
 
 def build_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +84,13 @@ def check_mart_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_mart_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the saved mart from the earlier and the later half of the messages, and from the later half again."""
     shop = Shop(spark, data_dir)
-    mart = IncrementalMart(shop.transactions(), scratch_folder(spark, "mart"))
-    mart.start()
-    messages = shop.messages()
+    mart = IncrementalMart(spark, scratch_folder(spark, "mart"))
+    mart.start(shop.transactions())
+    messages = parse_once(shop.messages(), ["received_at"])
     midpoint = time_literal(messages.agg(F.percentile_approx("received_at", 0.5, 100).cast("string")).first()[0])
     is_earlier = F.col("received_at") <= midpoint
     for increment in (is_earlier, ~is_earlier, ~is_earlier):
-        mart.apply(as_transactions(messages.where(increment)))
+        mart.apply(messages.where(increment))
     return mart.current()
 
 

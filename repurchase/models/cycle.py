@@ -66,7 +66,8 @@ def train(mart: DataFrame, model_path: str, settings: BoostingSettings = DEFAULT
     tested = customers.where(in_split(TEST)).withColumns(outcome)
     mae, r2 = tested.agg(mean_absolute_error(actual, predicted), r_squared(actual, predicted)).first()
     log.info("Saved the model to %s. Test MAE: %s days, R2: %s.", model_path, mae, r2)
-    log.info("Feature importances: %s.", ", ".join(f"{name} {share:.3f}" for name, share in _ranked(fitted.importances)))
+    shares = [f"{name} {share:.3f}" for name, share in _ranked(fitted.importances)]
+    log.info("Feature importances: %s.", ", ".join(shares))
     return Training(customers.withColumns(outcome), mae, r2, fitted.importances)
 
 
@@ -142,8 +143,8 @@ def promote_if_better(
     promoted = new_mae is not None and new_mae < saved_mae
     if promoted:
         candidate.save(spark, model_path)
-    decision = _one_row(spark, decided_at=F.current_timestamp(), saved_mae=saved_mae, new_mae=new_mae, promoted=promoted)
-    decision.write.mode("append").json(decisions_path)
+    decision = _one_row(spark, saved_mae=saved_mae, new_mae=new_mae, promoted=promoted)
+    decision.withColumn("decided_at", F.current_timestamp()).write.mode("append").json(decisions_path)
     log.info("Test MAE is %s in service and %s retrained; promoted: %s.", saved_mae, new_mae, promoted)
     return tested.select(
         "customer_id",

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repurchase.mart.cleanse import clean_lines
 from repurchase.mart.features import customer_mart
 from repurchase.mart.history import History
 from repurchase.mart.ledger import activity_ledger
@@ -71,7 +70,7 @@ def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_purchase_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days until each customer's latest purchase, predicted from only what was known before it."""
-    return forecasts.next_gap_forecast(activity_ledger(clean_lines(Shop(spark, data_dir).transactions())))
+    return forecasts.next_gap_forecast(activity_ledger(Shop(spark, data_dir).transactions()))
 
 
 def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

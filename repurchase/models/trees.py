@@ -130,7 +130,7 @@ class _TreeArrays:
         return tree
 
     def descend(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level and row: the cell of `values` that is tested, the node that is left and the node that is reached."""
+        """Per level and row: the cell of `values` that is tested, the node that is left and the one reached."""
         row_starts = np.arange(0, values.size, values.shape[1])
         nodes = np.zeros(len(values), int)
         for _ in range(self.depth):

@@ -7,7 +7,9 @@ from repurchase.sources.export import restore_export_files
 from repurchase.sources.tables import Shop, small_table
 from repurchase.storage import scratch_folder
 
-_DAILY_REPORT = "customer_id bigint, recency int, frequency bigint, split string, actual double, predicted double, test_mae double"
+_DAILY_REPORT = (
+    "customer_id bigint, recency int, frequency bigint, split string, actual double, predicted double, test_mae double"
+)
 
 
 def daily_mart_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,4 +22,5 @@ def daily_mart_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_marketing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from the CSV exports alone: messages, stored table, mart, model and every customer's status."""
     folder = scratch_folder(spark, "export-run")
-    return export_run(spark, restore_export_files(Shop(spark, data_dir).export_lines(), f"{folder}/csv"), Workspace(folder))
+    csv_files = restore_export_files(Shop(spark, data_dir).export_lines(), f"{folder}/csv")
+    return export_run(spark, csv_files, Workspace(folder))

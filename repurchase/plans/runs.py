@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase import schemas
-from repurchase.errors import FailedCheck
 from repurchase.ingest.publish import publish_files
 from repurchase.marketing.scoring import with_status
-from repurchase.mart.audit import column_health
+from repurchase.mart.audit import require_healthy
 from repurchase.mart.store import read_mart, rebuild_mart, serving_store
 from repurchase.models.boosting import BoostingSettings
 from repurchase.models.cycle import DEFAULT_SETTINGS, Training, retrain
@@ -79,14 +78,6 @@ def export_run(
     return overwrite_table(with_status(customers), workspace.path("scores"))
 
 
-def require_healthy(mart: DataFrame) -> None:
-    """Fail if any column of the mart has nulls."""
-    health = column_health(mart, mart.columns).collect()
-    if with_nulls := [column.column_name for column in health if column.null_count]:
-        raise FailedCheck(f"The mart has nulls in {', '.join(with_nulls)}.")
-    log.info("The mart holds %d customers and no nulls.", health[0].total_customers)
-
-
 def _rebuild(transactions: DataFrame, workspace: Workspace) -> DataFrame:
     spark = transactions.sparkSession
     rebuild_mart(transactions, workspace.path("mart"), serving_store(spark, workspace.path("serving")))

@@ -1,10 +1,11 @@
 """The Spark session of the command line. Library functions use whichever session their input belongs to."""
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -52,4 +53,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def partitions_for(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """A partition count that uses the cores at hand while each partition holds `least_rows` to `most_rows` rows."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // least_rows)
-    return max(1, busy_cores, -(-rows // most_rows))
+    return max(1, busy_cores, math.ceil(rows / most_rows))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a table that is read by only a few tasks, ahead of costly work per row. Large ones are left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

@@ -90,9 +90,13 @@ def append_transactions(transactions: DataFrame, database: Database, table: str)
 
 
 def read_transactions(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """Stored invoice lines in their declared types, whichever number types the table uses."""
+    """Stored invoice lines in their declared types, whichever number types the table uses.
+
+    They are copied to a scratch table, so the database is asked once and every later pass sees the same rows.
+    """
     stored = database.read(spark, table, split_by="invoice_date")
-    return stored.select(*(F.col(column.name).cast(column.dataType) for column in schemas.TRANSACTION))
+    typed = stored.select(*(F.col(column.name).cast(column.dataType) for column in schemas.TRANSACTION))
+    return storage.materialize(typed, "transactions")
 
 
 def _cut_points(low: int | datetime | None, high: int | datetime | None, parts: int) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StringType
 from repurchase import schemas, storage
 from repurchase.errors import UnreadableInput
 from repurchase.functions.rows import is_finite
+from repurchase.session import spread
 
 # The first line of every export file.
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -36,7 +37,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 def restore_export_files(lines: DataFrame, folder: str) -> str:
     """Unpack archived export lines, headers included, into text files in a new folder."""
-    lines.select("line_text").write.text(folder)
+    spread(lines.select("line_text")).write.text(folder)
     return folder
 
 

@@ -52,7 +52,9 @@ class FileFeed:
         return reader.schema(self.schema).parquet(self.folder)
 
 
-def replay(log: DataFrame, order: Sequence[str], min_batches: int = 1, max_batch_rows: int = MAX_BATCH_ROWS) -> FileFeed:
+def replay(
+    log: DataFrame, order: Sequence[str], min_batches: int = 1, max_batch_rows: int = MAX_BATCH_ROWS
+) -> FileFeed:
     """Lay out all rows of a stored log so that a stream gets them in `order`, in `min_batches` batches or more."""
     spark = log.sparkSession
     rows = log.count()

@@ -4,8 +4,11 @@ Intermediate results are written under `spark.checkpoint.dir`, never kept on exe
 executor costs only the tasks that it was running.
 """
 
+import os
 import tempfile
 import uuid
+from pathlib import PurePath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +52,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def holds(folder: str, location: str) -> bool:
+    """Whether `location` is `folder` or lies under it, going by their names."""
+    outer, inner = urlparse(folder), urlparse(location)
+    is_below = PurePath(os.path.abspath(inner.path)).is_relative_to(os.path.abspath(outer.path or "/"))
+    return is_below and (outer.scheme or "file", outer.netloc) == (inner.scheme or "file", inner.netloc)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, path = _resolve(spark, pattern)

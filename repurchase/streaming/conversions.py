@@ -1,6 +1,6 @@
 """Whether customers bought soon after someone asked when they would."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase.functions.customers import customer_number
@@ -36,7 +36,9 @@ class RequestConversions(LiveView):
 
     def changes(self, requests: DataFrame, messages: DataFrame) -> DataFrame:
         asked = requests.select(
-            customer_number(F.col("customer_id")).alias("customer_id"), F.col("requested_at").alias("time"), "request_id"
+            customer_number(F.col("customer_id")).alias("customer_id"),
+            F.col("requested_at").alias("time"),
+            "request_id",
         )
         bought = sale_lines(as_transactions(messages)).select(
             "customer_id", F.col("invoice_date").alias("time"), "invoice_no"
@@ -48,13 +50,18 @@ class RequestConversions(LiveView):
         allowed = F.make_dt_interval(hours=F.lit(self.hours))
         starts = self.events.changed_in(number).select("customer_id", (F.col("time") - allowed).alias("since"))
         with cached(reached_by(starts, self.events.read(number), "time")) as events:
-            requests = events.dropna(subset="request_id").select("request_id", "customer_id", F.col("time").alias("requested_at"))
-            purchases = events.dropna(subset="invoice_no").select("customer_id", F.col("time").alias("purchased_at"), "invoice_no")
-            in_time = (F.col("purchased_at") <= F.col("requested_at") + allowed).eqNullSafe(True)
-            outcomes = as_of_join(requests, purchases, ["customer_id"], "requested_at", "purchased_at", "forward").withColumns(
-                {"converted": in_time, **{name: F.when(in_time, F.col(name)) for name in ("purchased_at", "invoice_no")}}
-            )
-            self.outcomes.upsert(outcomes, number)
+            self.outcomes.upsert(_settle(events, allowed), number)
 
     def read(self) -> DataFrame:
         return self.outcomes.read()
+
+
+def _settle(events: DataFrame, allowed: Column) -> DataFrame:
+    """The outcome of each request among the events."""
+    time = F.col("time")
+    requests = events.dropna(subset="request_id").select("request_id", "customer_id", time.alias("requested_at"))
+    purchases = events.dropna(subset="invoice_no").select("customer_id", time.alias("purchased_at"), "invoice_no")
+    matched = as_of_join(requests, purchases, ["customer_id"], "requested_at", "purchased_at", "forward")
+    in_time = (F.col("purchased_at") <= F.col("requested_at") + allowed).eqNullSafe(True)
+    purchase = {name: F.when(in_time, F.col(name)) for name in ("purchased_at", "invoice_no")}
+    return matched.withColumns({"converted": in_time, **purchase})

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from repurchase import schemas, storage
-from repurchase.functions.rows import all_present
+from repurchase.functions.rows import FINGERPRINT, all_present
 from repurchase.functions.times import invoice_day, time_literal
 from repurchase.ingest.messages import as_transactions
 from repurchase.marketing.scoring import overdue, score
-from repurchase.mart.cleanse import as_lines, clean_lines, is_sale, sale_lines
+from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines, slim_lines
 from repurchase.mart.features import customer_mart, latest_day, mart_rows, with_features
-from repurchase.mart.ledger import DISTINCT_MEASURES, additive_totals
+from repurchase.mart.ledger import DISTINCT_MEASURES, IDENTIFIERS, additive_totals
 from repurchase.models.trees import TreeModel
 from repurchase.streaming.runner import cached
 from repurchase.streaming.views import LiveView
@@ -60,16 +60,15 @@ class LiveMart(LiveView):
 
 def _facts(sales: DataFrame) -> DataFrame:
     """Four rows per sale, each with only the columns that identify its `kind` of fact."""
-    lines = as_lines(sales.withColumn("customer_text", F.col("customer_id")))
-    details = [name for name in lines.columns if name != "customer_id"]
-    identity = {"lines": details, **DISTINCT_MEASURES}
+    lines = fingerprinted_lines(sales, "customer_id", *IDENTIFIERS, "total_amount")
+    identity = {"lines": ("invoice_date", "total_amount", *FINGERPRINT), **DISTINCT_MEASURES}
 
     def where_identifying(name: str) -> Column:
         kinds = [kind for kind, names in identity.items() if name in names]
         return F.when(F.col("kind").isin(*kinds), F.col(name)).alias(name)
 
     copies = lines.withColumn("kind", F.explode(F.lit(list(identity))))
-    return copies.select("customer_id", "kind", *map(where_identifying, details))
+    return copies.select("customer_id", "kind", *map(where_identifying, lines.columns[1:]))
 
 
 def _ledger_entries(facts: DataFrame) -> DataFrame:
@@ -92,7 +91,8 @@ class Comebacks(LiveView):
         super().__init__(spark, folder)
         self._watchlist_path = f"{folder}/watchlist"
         columns = (
-            "customer_id bigint, days_overdue double, comeback_at timestamp_ntz, invoice_no string, revenue_since double"
+            "customer_id bigint, days_overdue double, comeback_at timestamp_ntz,"
+            " invoice_no string, revenue_since double"
         )
         self.comebacks = self.table("comebacks", columns, "customer_id")
 
@@ -107,8 +107,9 @@ class Comebacks(LiveView):
     def changes(self, messages: DataFrame) -> DataFrame:
         scored_at = self._watchlist().agg(F.max("scored_at").cast("string")).first()[0]
         is_later = F.col("invoice_date") > time_literal(scored_at) if scored_at else F.col("invoice_date").isNotNull()
+        later = as_transactions(messages).where(is_later)
         return (
-            clean_lines(as_transactions(messages).where(is_later))
+            slim_lines(later, "customer_id", "invoice_no", "invoice_date", "total_amount")
             .groupBy("customer_id")
             .agg(
                 F.min(F.struct(F.col("invoice_date").alias("comeback_at"), "invoice_no")).alias("first"),

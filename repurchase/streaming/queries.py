@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.functions.times import time_literal
-from repurchase.ingest.messages import as_transactions
+from repurchase.ingest.messages import parse_once
 from repurchase.mart.features import customer_mart
 from repurchase.models.boosting import BoostingSettings
 from repurchase.models.cycle import retrain
@@ -128,7 +128,8 @@ def stream_overdue_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which prediction requests were followed by a purchase within three days."""
-    requests = replay(Shop(spark, data_dir).requests(), ["requested_at", "request_id"], _MIN_BATCHES, _catch_up_rows(spark))
+    request_log = Shop(spark, data_dir).requests()
+    requests = replay(request_log, ["requested_at", "request_id"], _MIN_BATCHES, _catch_up_rows(spark))
     view = RequestConversions(spark, scratch_folder(spark, "conversions"))
     return view.run(requests.read_stream(spark), _backlog(spark, data_dir).read_stream(spark))
 
@@ -147,11 +148,13 @@ def stream_scoring_with_model_refresh(spark: SparkSession, data_dir: str) -> Dat
     model = TreeModel.load(spark, shop.model_path)
     scoring = LiveScoring(Releases(spark, f"{folder}/releases"), folder)
     scoring.releases.publish(customer_mart(transactions), model)
-    inbox = FileFeed(f"{folder}/requests", schemas.REQUEST, spark.sparkContext.defaultParallelism, _catch_up_rows(spark))
+    cores = spark.sparkContext.defaultParallelism
+    inbox = FileFeed(f"{folder}/requests", schemas.REQUEST, cores, _catch_up_rows(spark))
     inbox.append(requests.where(~is_later))
     with scoring.serving(inbox.read_stream(spark), RunOptions(follow=True)) as stream:
         stream.processAllAvailable()
-        mart = customer_mart(transactions.union(as_transactions(shop.messages().where(F.col("received_at") <= halfway))))
+        received = parse_once(shop.messages().where(F.col("received_at") <= halfway))
+        mart = customer_mart(transactions.union(received))
         if retrain(mart, f"{folder}/model", _REFRESH_SETTINGS):
             model = TreeModel.load(spark, f"{folder}/model")
         scoring.releases.publish(mart, model)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repurchase.functions.times import clock_seconds, hour_start, invoice_day, is_one_of_days
 from repurchase.ingest.messages import as_transactions
-from repurchase.mart.cleanse import as_lines, clean_lines, is_sale
+from repurchase.mart.cleanse import fingerprinted_lines, is_sale, slim_lines
 from repurchase.operators.ranking import top_per_group
 from repurchase.streaming.views import LiveView
 
@@ -29,11 +29,13 @@ class HourlyRevenue(LiveView):
     def changes(self, messages: DataFrame) -> DataFrame:
         # Watermarks need instants. Counting seconds on the wall clock gives some that no time zone can disturb.
         event_time = F.timestamp_seconds(clock_seconds(F.col("invoice_date")))
-        sales = as_transactions(messages).where(is_sale()).dropna(subset="invoice_date").withColumn("event_time", event_time)
+        sales = as_transactions(messages).where(is_sale()).dropna(subset="invoice_date")
+        lines = fingerprinted_lines(sales, "invoice_date", "country", "total_amount")
+        timed = lines.withColumn("event_time", event_time)
         if self.wait:
-            sales = sales.withWatermark("event_time", self.wait)
+            timed = timed.withWatermark("event_time", self.wait)
         return (
-            as_lines(sales.distinct())
+            timed.distinct()
             .groupBy(F.window("event_time", "1 hour"), hour_start(F.col("invoice_date")).alias("hour_start"), "country")
             .agg(F.count("*").alias("line_count"), F.sum("total_amount").alias("revenue"))
         )
@@ -61,8 +63,9 @@ class TopProducts(LiveView):
         self.rankings = self.table("rankings", columns, "period_start", "sales_rank")
 
     def changes(self, messages: DataFrame) -> DataFrame:
+        transactions = as_transactions(messages).dropna(subset=["invoice_date", "stock_code"])
         return (
-            clean_lines(as_transactions(messages).dropna(subset=["invoice_date", "stock_code"]))
+            slim_lines(transactions, "invoice_date", "stock_code", "quantity", "total_amount")
             .groupBy(invoice_day().alias("day"), "stock_code")
             .agg(F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repurchase.functions.times import clock_seconds, seconds_between
 from repurchase.ingest.messages import as_transactions
-from repurchase.mart.cleanse import clean_lines
+from repurchase.mart.cleanse import slim_lines
 from repurchase.operators.joins import lookup
 from repurchase.streaming.runner import cached
 from repurchase.streaming.views import LiveView, reached_by
@@ -63,7 +63,8 @@ class ShoppingSessions(LiveView):
         )
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        return clean_lines(as_transactions(messages).dropna(subset="invoice_date"))
+        dated = as_transactions(messages).dropna(subset="invoice_date")
+        return slim_lines(dated, "customer_id", "invoice_no", "invoice_date", "total_amount")
 
     def apply(self, changes: DataFrame, number: int) -> None:
         arrived = (
@@ -74,8 +75,8 @@ class ShoppingSessions(LiveView):
         self.purchases.upsert(arrived, number)
         new_times = self.purchases.changed_in(number).select("customer_id", F.col("invoice_date").alias("since"))
         quiet = F.make_dt_interval(mins=F.lit(self.quiet_minutes))
-        stale = reached_by(new_times.withColumn("since", F.col("since") - quiet), self.sessions.read(number - 1), "session_end")
-        with cached(stale):
+        reach = new_times.withColumn("since", F.col("since") - quiet)
+        with cached(reached_by(reach, self.sessions.read(number - 1), "session_end")) as stale:
             starts = new_times.union(stale.select("customer_id", "session_start"))
             purchases = reached_by(starts, self.purchases.read(number), "invoice_date")
             self.sessions.upsert(sessionize(purchases, self.quiet_minutes), number, withdrawn=stale)

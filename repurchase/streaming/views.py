@@ -21,9 +21,8 @@ class LiveView(ABC):
 
     def run(self, *streams: DataFrame, options: RunOptions = UNTIL_CAUGHT_UP) -> DataFrame:
         """Take in the streams from where the last run left off, and return the view."""
-        run_stream(
-            self.changes(*streams), lambda rows, batch: self.apply(rows, batch.number), f"{self.folder}/checkpoint", options
-        )
+        checkpoint = f"{self.folder}/checkpoint"
+        run_stream(self.changes(*streams), lambda rows, batch: self.apply(rows, batch.number), checkpoint, options)
         return self.read()
 
     @abstractmethod
