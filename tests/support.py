@@ -7,6 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,12 +54,29 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    return run_sql(sql, data_dir).to_pandas()
+
+
+def frame(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert_same_rows(actual, expected)
 
 
+def mean_error(actual: pd.Series, predicted: pd.Series | float) -> float:
+    return (actual - predicted).abs().mean(skipna=False)
+
+
+def area_under_curve(is_positive: pd.Series, score: pd.Series) -> float:
+    positives, negatives = is_positive.sum(), (~is_positive).sum()
+    return (score.rank()[is_positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order, with floating-point numbers equal up to the order of summation."""
     left, right = (
