@@ -26,8 +26,9 @@ def relative_scores(mart: DataFrame) -> DataFrame:
     merits = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.round("monetary", 2)}
     customers = mart.select("customer_id", *(merit.cast("double").alias(name) for name, merit in merits.items()))
     values = customers.unpivot([], list(merits), "score", "merit")
-    edges = dict(quantile_edges(values, ["score"], "merit", _RFM_LEVELS).collect())
-    scored = customers.withColumns({name: 1 + edges_below(F.col(name), edges.get(name, [])) for name in merits})
+    found = dict(quantile_edges(values, ["score"], "merit", _RFM_LEVELS).collect())
+    edges = {name: F.lit(found.get(name, [])).cast("array<double>") for name in merits}
+    scored = customers.withColumns({name: 1 + edges_below(F.col(name), edges[name]) for name in merits})
     return scored.withColumn("rfm_cell", F.concat_ws("", *merits))
 
 

@@ -14,9 +14,10 @@ from repurchase.operators.ranking import top_per_group, with_position
 from repurchase.storage import materialize
 
 # Weaker similarities are noise. The floor also limits a product's neighbours to its mean basket size / floor².
-MIN_SIMILARITY = 0.05
+MIN_SIMILARITY = 0.1
 
 _OFFER = ["customer_id", "stock_code"]
+_PLACES_PER_BLOCK = 4096
 
 
 def recommend(transactions: DataFrame, offers: int = 10) -> DataFrame:
@@ -37,11 +38,7 @@ def recommend(transactions: DataFrame, offers: int = 10) -> DataFrame:
     popular = with_position(buyers, [F.desc("buyers"), "stock_code"], "place")
 
     related = lookup(owned, similar, ["stock_code"]).select("customer_id", "partner_code", "evidence")
-    places = (
-        owned.groupBy("customer_id")
-        .count()
-        .select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + offers)).alias("place"))
-    )
+    places = _first_places(owned.groupBy("customer_id").agg((F.count("*") + offers).alias("places")))
     unbought = (
         related.toDF(*_OFFER, "evidence")
         .unionByName(lookup(places, popular, ["place"]).select(*_OFFER, F.lit(0.0).alias("evidence")))
@@ -62,3 +59,13 @@ def recommend_with_hindsight(transactions: DataFrame, days_ago: int = HORIZON_DA
     age = F.datediff(latest_day(lines, invoice_day()), invoice_day())
     later = lines.where(age < days_ago).select(*_OFFER, F.lit(True).alias("bought_later")).distinct()
     return recommend(transactions.where(age >= days_ago)).join(later, _OFFER, "left").fillna({"bought_later": False})
+
+
+def _first_places(customers: DataFrame) -> DataFrame:
+    """Each `place` from 1 to a customer's `places`. A wholesaler's are listed block by block, in many tasks."""
+    last_of_block = F.least(F.col("first") + _PLACES_PER_BLOCK - 1, F.col("places"))
+    return (
+        customers.withColumn("first", F.explode(F.sequence(F.lit(1), "places", F.lit(_PLACES_PER_BLOCK))))
+        .repartition("customer_id", "first")
+        .select("customer_id", F.explode(F.sequence("first", last_of_block)).alias("place"))
+    )

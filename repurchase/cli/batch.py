@@ -9,7 +9,7 @@ from repurchase import schemas
 from repurchase.catalog import all_queries
 from repurchase.cli.locations import Destination, open_mart, open_topic, open_transactions
 from repurchase.cli.output import deliver
-from repurchase.errors import SettingsError, UnknownCustomer
+from repurchase.errors import FailedCheck, SettingsError, UnknownCustomer
 from repurchase.ingest import upkeep
 from repurchase.ingest.messages import parse_once
 from repurchase.ingest.publish import publish_files
@@ -23,8 +23,7 @@ from repurchase.models.boosting import BoostingSettings
 from repurchase.models.trees import TreeModel
 from repurchase.models.xgboost_json import read_xgboost_model
 from repurchase.plans import runs
-from repurchase.sources.database import Database
-from repurchase.sources.tables import overwrite_table, read_table
+from repurchase.sources.tables import open_table, overwrite_table, read_table
 
 
 def publish(spark: SparkSession, csv_files: str, topic: str) -> None:
@@ -43,12 +42,12 @@ def compact(spark: SparkSession, transactions: str, destination: Destination) ->
 
 
 def build_mart(spark: SparkSession, transactions: str, destination: Destination, *, serving: str | None = None) -> None:
-    """Rebuild the customer mart.
+    """Rebuild the customer mart and its serving table.
 
-    The serving table is replaced too: in Spark's catalog with its files under --serving, or else in the database
-    if one is set.
+    That table is in the database if one is set. Otherwise it is in Spark's catalog, with its files under
+    --serving or in the warehouse folder.
     """
-    serving_store = store.Catalog(serving) if serving else Database.from_settings(spark)
+    serving_store = store.serving_store(spark, serving or spark.conf.get("spark.sql.warehouse.dir"))
     store.rebuild_mart(open_transactions(spark, transactions), destination, serving_store)
 
 
@@ -145,11 +144,15 @@ def campaign(
     campaigns.save_campaign_list(with_country(scores, open_transactions(spark, transactions)), destination, per_country)
 
 
-def grade(
-    spark: SparkSession, mart: str, labels: str, model: Destination, *, output: Destination | None = None
-) -> None:
-    """Learn from staff labels, save that model, and grade every customer VIP or Regular."""
-    deliver(grading.learn_and_grade(open_mart(spark, mart), read_table(spark, labels, schemas.GRADE), model), output)
+def train_grades(spark: SparkSession, mart: str, labels: str, model: Destination) -> None:
+    """Learn from staff labels who is a VIP, and save that model."""
+    if not grading.learn(grading.labelled(open_mart(spark, mart), read_table(spark, labels, schemas.GRADE)), model):
+        raise FailedCheck("The labelled train customers must include both VIPs and regulars.")
+
+
+def grade(spark: SparkSession, customers: str, model: str, *, output: Destination | None = None) -> None:
+    """Grade customers VIP or Regular. CUSTOMERS is the mart, or any Parquet table with its behaviour features."""
+    deliver(grading.grade(open_table(spark, customers), model), output)
 
 
 def daily(
@@ -194,6 +197,7 @@ COMMANDS = (
     predict,
     answer,
     campaign,
+    train_grades,
     grade,
     daily,
     run_all,

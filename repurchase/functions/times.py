@@ -5,7 +5,6 @@ through the session's zone and move those that fall into a daylight-saving gap,
 """
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,10 +39,10 @@ def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= _SATURDAY
 
 
-def is_one_of_days(column: str, days: Collection[date]) -> Column:
-    """Whether a date column holds one of `days`. Unlike `isin`, it takes one call to the JVM for all of them."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"`{column}` IN ({literals})") if days else F.lit(False)
+def is_one_of_days(column: str, days: Collection[int]) -> Column:
+    """Whether a date column holds one of `days`, counted from 1970. Unlike `isin`, it takes one call to the JVM."""
+    constants = ", ".join(f"date_from_unix_date({day})" for day in days)
+    return F.expr(f"`{column}` IN ({constants})") if days else F.lit(False)
 
 
 def hour_start(time: Column) -> Column:
@@ -59,3 +58,8 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def clock_seconds(time: Column) -> Column:
     """Seconds since a midnight that precedes every invoice time."""
     return seconds_between(time_literal("0000-12-31 00:00:00"), time)
+
+
+def time_slot(time: Column, minutes: int = 1) -> Column:
+    """The number of the slot of so many minutes that a time falls in. It is positive for every invoice time."""
+    return F.floor(clock_seconds(time) / (minutes * 60))

@@ -4,12 +4,11 @@ import logging
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.errors import FailedCheck
-from repurchase.functions.metrics import varies
 from repurchase.mart.features import INTERVAL_FEATURES
 from repurchase.operators.ranking import edges_below, quantile_edges
 
@@ -68,57 +67,45 @@ def estimated_percentiles(mart: DataFrame, percentiles: Sequence[int] = PERCENTI
 
 def correlations(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every two of the columns, from one pass. It is null if either is constant."""
-    pairs = list(combinations(sorted(columns), 2))
-    moments = customers.agg(
-        F.count("*").alias("customers"),
-        *(F.when(varies(F.col(name)), F.stddev_pop(name)).alias(name) for name in columns),
-        *(F.covar_pop(a, b).alias(f"{a}_with_{b}") for a, b in pairs),
-    )
-
-    def pair_row(a: str, b: str) -> Column:
-        coefficient = F.try_divide(F.col(f"{a}_with_{b}"), F.col(a) * F.col(b))
-        return F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), "customers", coefficient.alias("r"))
-
-    within_one = F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r"))
-    rows = moments.select(F.inline(F.array(*(pair_row(a, b) for a, b in pairs))))
-    return rows.withColumn("correlation", within_one).drop("r")
+    spread = {name: f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in columns}
+    pairs = [
+        F.expr(
+            f"named_struct('column_a', '{a}', 'column_b', '{b}', 'customers', count(*),"
+            f" 'correlation', try_divide(covar_pop({a}, {b}), {spread[a]} * {spread[b]}))"
+        )
+        for a, b in combinations(sorted(columns), 2)
+    ]
+    within_one = F.when(F.abs("correlation") > 1, F.signum("correlation")).otherwise(F.col("correlation"))
+    return customers.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs")).withColumn("correlation", within_one)
 
 
 def drift(old: DataFrame, new: DataFrame, features: Sequence[str] = schemas.CYCLE_FEATURES) -> DataFrame:
     """The population stability index of each feature between two marts, over the exact deciles of the old one."""
 
-    def rounded(name: str) -> Column:
-        return F.round(F.col(name).cast("double"), _DRIFT_DECIMALS)
-
-    old_values = old.unpivot([], list(features), "feature", "value").withColumn("value", rounded("value"))
-    edges = dict(quantile_edges(old_values, ["feature"], "value", _DRIFT_BINS).collect())
-
-    def binned(name: str) -> Column:
-        bin_number = edges_below(rounded(name), edges.get(name, [])).alias("bin")
-        return F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"), bin_number)
-
-    def side(name: str) -> list[Column]:
-        on_side = F.col("side") == name
-        customers = F.count_if(on_side)
-        shares = [
-            (F.count_if(on_side & (F.col("bin") == number)) + _DRIFT_SMOOTHING)
-            / (customers + _DRIFT_SMOOTHING * _DRIFT_BINS)
-            for number in range(_DRIFT_BINS)
-        ]
-        return [
-            customers.alias(f"{name}_customers"),
-            F.avg(F.when(on_side, F.col("value"))).alias(f"{name}_mean"),
-            F.array(*shares).alias(f"{name}_shares"),
-        ]
-
-    terms = F.zip_with("old_shares", "new_shares", lambda was, now: (now - was) * F.ln(now / was))
-    return (
-        old.withColumn("side", F.lit("old"))
-        .unionByName(new.withColumn("side", F.lit("new")))
-        .select("side", F.inline(F.array(*map(binned, features))))
-        .groupBy("feature")
-        .agg(*side("old"), *side("new"))
-        .where(F.col("old_customers") > 0)
-        .withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
-        .select("feature", "old_customers", "new_customers", "old_mean", "new_mean", "psi")
+    def cells(mart: DataFrame, side: str) -> DataFrame:
+        values = mart.unpivot([], list(features), "feature", side)
+        return values.withColumn("rounded", F.round(side, _DRIFT_DECIMALS))
+
+    one_row_per_feature = quantile_edges(cells(old, "old"), ["feature"], "rounded", _DRIFT_BINS)
+    sides, feature = ("old", "new"), Window.partitionBy("feature")
+    bins = (
+        cells(old, "old")
+        .unionByName(cells(new, "new"), allowMissingColumns=True)
+        .join(F.broadcast(one_row_per_feature), "feature")
+        .groupBy("feature", edges_below(F.col("rounded"), F.col("edges")).alias("bin"))
+        .agg(*(F.count(side).alias(f"{side}_count") for side in sides), *(F.sum(side).alias(side) for side in sides))
+        .withColumns({f"{side}_customers": F.sum(f"{side}_count").over(feature) for side in sides})
+    )
+    in_filled_bins = F.sum(_instability(F.col("old_count"), F.col("new_count")))
+    in_empty_bins = (_DRIFT_BINS - F.count("*")) * _instability(F.lit(0), F.lit(0))
+    return bins.groupBy("feature", "old_customers", "new_customers").agg(
+        *(F.try_divide(F.sum(side), F.col(f"{side}_customers")).alias(f"{side}_mean") for side in sides),
+        (in_filled_bins + in_empty_bins).alias("psi"),
     )
+
+
+def _instability(old_count: Column, new_count: Column) -> Column:
+    """One bin's part of the index. Shares are smoothed, so that none is zero."""
+    was = (old_count + _DRIFT_SMOOTHING) / (F.col("old_customers") + _DRIFT_SMOOTHING * _DRIFT_BINS)
+    now = (new_count + _DRIFT_SMOOTHING) / (F.col("new_customers") + _DRIFT_SMOOTHING * _DRIFT_BINS)
+    return (now - was) * F.ln(now / was)

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repurchase.errors import FailedCheck
 from repurchase.functions.customers import one_in
 from repurchase.functions.metrics import mean_absolute_error, r_squared
 from repurchase.models.boosting import BoostingSettings, fit_cycle_model
@@ -60,7 +61,10 @@ def train(mart: DataFrame, model_path: str, settings: BoostingSettings = DEFAULT
     customers = with_split(mart)
     fitted = fit_cycle_model(customers.where(in_split(TRAIN)), settings)
     fitted.model.save(spark, model_path)
-    outcome = {"actual": F.col(CYCLE_TARGET), "predicted": TreeModel.load(spark, model_path).prediction()}
+    reloaded = TreeModel.load(spark, model_path)
+    if reloaded != fitted.model:
+        raise FailedCheck(f"The model read from {model_path} is not the one that was saved.")
+    outcome = {"actual": F.col(CYCLE_TARGET), "predicted": reloaded.prediction()}
 
     actual, predicted = F.col("actual"), F.col("predicted")
     tested = customers.where(in_split(TEST)).withColumns(outcome)

@@ -5,11 +5,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repurchase.errors import UnreadableInput
 from repurchase.functions.customers import customer_number
 from repurchase.functions.metrics import varies
 from repurchase.models.learning import TRAIN, feature_vector, in_split, training_set, with_split
 from repurchase.schemas import BEHAVIOUR_FEATURES
-from repurchase.storage import materialize
+from repurchase.storage import exists, materialize
 
 VIP, REGULAR = "VIP", "Regular"
 UNLABELLED = "unlabelled"
@@ -26,32 +27,46 @@ def with_labels(mart: DataFrame, grades: DataFrame) -> DataFrame:
     return mart.join(labels, "customer_id", "left")
 
 
-def learn_and_grade(mart: DataFrame, grades: DataFrame, model_path: str) -> DataFrame:
-    """Fit on the labelled train customers, save the model and grade everyone with the reloaded one.
+def labelled(mart: DataFrame, grades: DataFrame) -> DataFrame:
+    """The mart with `is_vip`, and a `split` that sets the customers without a label apart."""
+    split = F.when(F.col("is_vip").isNull(), UNLABELLED).otherwise(F.col("split"))
+    return materialize(with_split(with_labels(mart, grades)).withColumn("split", split), "labelled-customers")
+
+
+def learn(customers: DataFrame, model_path: str) -> bool:
+    """Fit on the train rows of `labelled` customers and save the model. False if they lack either class.
 
     Labels are few and noisy, so the model is a logistic regression: it cannot memorise them, and its
-    probabilities can be read as such. Grades are null if the train customers lack either class.
+    probabilities can be read as such.
     """
-    split = F.when(F.col("is_vip").isNull(), UNLABELLED).otherwise(F.col("split"))
-    customers = materialize(with_split(with_labels(mart, grades)).withColumn("split", split), "labelled-customers")
     train_rows = customers.where(in_split(TRAIN))
-    if train_rows.agg(varies(F.col("is_vip"))).first()[0]:
-        examples = training_set(train_rows, _features(), F.col("is_vip"))
-        LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples).write().overwrite().save(model_path)
-        graded = grade(customers, model_path)
-    else:
-        graded = _with_grades(customers, F.lit(None).cast("double"))
-    return graded.select("customer_id", "is_vip", "split", "grade", "probability_pct")
+    if not train_rows.agg(varies(F.col("is_vip"))).first()[0]:
+        return False
+    examples = training_set(train_rows, _features(), F.col("is_vip"))
+    LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples).write().overwrite().save(model_path)
+    return True
 
 
 def grade(customers: DataFrame, model_path: str) -> DataFrame:
     """Add the likelier `grade` under a saved model, and its probability in percent."""
+    if not exists(customers.sparkSession, model_path):
+        raise UnreadableInput(f"No grading model at {model_path}.")
     model = LogisticRegressionModel.load(model_path)
     scored = model.transform(customers.withColumn("features", feature_vector(_features())))
     graded = _with_grades(scored, vector_to_array(F.col("probability"))[1])
     return graded.select(*customers.columns, "grade", "probability_pct")
 
 
+def learn_and_grade(mart: DataFrame, grades: DataFrame, model_path: str) -> DataFrame:
+    """Learn and save a model, and grade everyone with the reloaded one. Without a model, grades are null."""
+    customers = labelled(mart, grades)
+    if learn(customers, model_path):
+        graded = grade(customers, model_path)
+    else:
+        graded = _with_grades(customers, F.lit(None).cast("double"))
+    return graded.select("customer_id", "is_vip", "split", "grade", "probability_pct")
+
+
 def _features() -> list[Column]:
     return [F.log1p(name) for name in BEHAVIOUR_FEATURES]
 

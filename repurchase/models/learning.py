@@ -19,6 +19,9 @@ TRAIN, TEST = "train", "test"
 _LEAST_ROWS_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
+# Absurd prices can add up to infinity, which Spark ML refuses. Learners get no value above this one.
+_GREATEST_VALUE = 1e38
+
 
 def with_split(customers: DataFrame) -> DataFrame:
     """Add `split`: "test" for a fifth of the customers. It depends on the id alone, so nobody ever changes sides."""
@@ -32,7 +35,7 @@ def in_split(name: str) -> Column:
 
 def feature_vector(features: Sequence[Column | str]) -> Column:
     """The input of a Spark ML model."""
-    return array_to_vector(F.array(*features).cast("array<double>"))
+    return array_to_vector(F.array(*map(_bounded, features)))
 
 
 def training_set(rows: DataFrame, features: Sequence[Column | str], label: Column) -> DataFrame | None:
@@ -46,17 +49,17 @@ def training_set(rows: DataFrame, features: Sequence[Column | str], label: Colum
         return None
     shared_folder(spark)
     return (
-        rows.select("customer_id", F.array(*features).cast("array<double>").alias("values"), label.alias("label"))
+        rows.select("customer_id", F.array(*map(_bounded, features)).alias("values"), _bounded(label).alias("label"))
         .repartition(partitions_for(spark, count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK), "customer_id")
         .sortWithinPartitions("customer_id", "values")
-        .select(array_to_vector(F.col("values")).alias("features"), F.col("label").cast("double"))
+        .select(array_to_vector(F.col("values")).alias("features"), "label")
         .checkpoint()
     )
 
 
 def standard_scores(customers: DataFrame, columns: Sequence[str]) -> list[Column]:
     """ln(1 + value) of each column, standardised over all customers; 0 for a constant column."""
-    logs = [F.log1p(name) for name in columns]
+    logs = [F.log1p(_bounded(name)) for name in columns]
     moments = customers.agg(*(F.struct(F.avg(x), F.when(varies(x), F.stddev_samp(x))) for x in logs)).first()
     return [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
 
@@ -85,3 +88,8 @@ class Forest:
         scored = self.model.transform(rows.withColumn("features", feature_vector(self.features)))
         # Among very few rows a tree may draw none, and then outputs NaN.
         return scored.select(*rows.columns, F.nanvl("prediction", F.lit(0.0)).alias(name))
+
+
+def _bounded(value: Column | str) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.least(value.cast("double"), F.lit(_GREATEST_VALUE))

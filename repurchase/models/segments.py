@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repurchase.functions.customers import SEED
+from repurchase.functions.metrics import varies
 from repurchase.models.grading import with_labels
 from repurchase.models.learning import feature_vector, standard_scores, training_set
 from repurchase.operators.neighbours import nearest_neighbours
@@ -18,9 +19,10 @@ def segment_customers(mart: DataFrame, segments: int = 5) -> DataFrame:
     """Each customer's standardised recency, frequency and monetary value, segment, and distance to its mean."""
     axes = [f"z_{name}" for name in _MEASURES]
     points = mart.withColumns(dict(zip(axes, standard_scores(mart, _MEASURES)))).select("customer_id", *axes)
-    examples = training_set(points, axes, F.lit(0))
-    if examples is None:
+    # Spark's k-means needs two different points at least.
+    if not points.agg(varies(F.struct(*axes))).first()[0]:
         return points.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+    examples = training_set(points, axes, F.lit(0))
     model = KMeans(k=segments, seed=SEED, maxIter=60, tol=5e-3, predictionCol="segment").fit(examples)
     assigned = model.transform(points.withColumn("features", feature_vector(axes))).drop("features")
     one_row_per_segment = assigned.groupBy("segment").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in axes))

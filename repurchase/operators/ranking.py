@@ -91,6 +91,6 @@ def quantile_edges(
     )
 
 
-def edges_below(value: Column, edges: Sequence[float]) -> Column:
-    """The number of edges strictly below a value."""
-    return sum(((value > edge).cast("int") for edge in edges), F.lit(0))
+def edges_below(value: Column, edges: Column) -> Column:
+    """How many of an array of edges lie strictly below a value."""
+    return F.size(F.filter(edges, lambda edge: edge < value))

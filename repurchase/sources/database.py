@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase import schemas, storage
-from repurchase.errors import SettingsError, UnreadableInput
+from repurchase.errors import FailedCheck, SettingsError, UnreadableInput
 from repurchase.functions.rows import is_finite
 from repurchase.session import runs_in_one_process
 
@@ -19,6 +19,7 @@ SETTINGS_PREFIX = "spark.repurchase.database."
 
 _ROWS_PER_TRIP = 10_000
 _CONNECTIONS = 8
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,18 @@ class Database:
         self._write(rows, table, "append")
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
-        """Replace a table's rows. Where the database can truncate, the table keeps its indexes and grants."""
-        self._write(rows, table, "overwrite")
+        """Replace a table's rows. Where the database can truncate, the table keeps its indexes and grants.
+
+        An executor that is lost right after its commit has its rows inserted twice. The table is therefore
+        counted afterwards, and written again if need be.
+        """
+        expected, counted = rows.count(), f"(SELECT COUNT(*) AS held FROM {table}) counted"
+        for _ in range(_WRITE_ATTEMPTS):
+            self._write(rows, table, "overwrite")
+            (held,) = rows.sparkSession.read.jdbc(self.url, counted, properties=self._properties()).first()
+            if held == expected:
+                return
+        raise FailedCheck(f"The database table {table} holds {held} rows instead of {expected}.")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"batchsize": str(_ROWS_PER_TRIP), "truncate": "true", **self._properties()}

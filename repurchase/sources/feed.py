@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from repurchase import storage
+from repurchase.functions.rows import row_in_task
 from repurchase.session import partitions_for
 
 MAX_BATCH_ROWS = 500_000
@@ -61,7 +62,9 @@ def replay(
     batches = max(min_batches, math.ceil(rows / (max_batch_rows * _PLANNED_FILL)))
     files_per_batch = partitions_for(spark, rows // batches, _LEAST_FILE_ROWS, _MOST_FILE_ROWS)
     feed = FileFeed(storage.scratch_folder(spark, "replay"), log.schema, files_per_batch, max_batch_rows)
-    feed.append(log.repartitionByRange(batches * files_per_batch, *order).sortWithinPartitions(*order))
+    # The row number lets a range end in the midst of a row's copies.
+    ranges = log.withColumn("_row", row_in_task()).repartitionByRange(batches * files_per_batch, *order, "_row")
+    feed.append(ranges.sortWithinPartitions(*order))
 
     files = storage.find(spark, f"{feed.folder}/part-*")
     oldest = int(time.time()) - len(files)

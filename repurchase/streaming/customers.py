@@ -9,10 +9,11 @@ from repurchase.functions.rows import FINGERPRINT, all_present
 from repurchase.functions.times import invoice_day, time_literal
 from repurchase.ingest.messages import as_transactions
 from repurchase.marketing.scoring import overdue, score
-from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines, slim_lines
+from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines
 from repurchase.mart.features import customer_mart, latest_day, mart_rows, with_features
 from repurchase.mart.ledger import DISTINCT_MEASURES, IDENTIFIERS, additive_totals
 from repurchase.models.trees import TreeModel
+from repurchase.streaming.repeats import new_lines, new_rows
 from repurchase.streaming.runner import cached
 from repurchase.streaming.views import LiveView
 
@@ -32,7 +33,7 @@ class LiveMart(LiveView):
         self.profiles = self.table("profiles", _PROFILE, "customer_id")
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        entries = _ledger_entries(_facts(as_transactions(messages).where(is_sale())).distinct())
+        entries = _ledger_entries(new_rows(_facts(as_transactions(messages).where(is_sale()))))
         purchase = F.struct(*DISTINCT_MEASURES["purchases"]).alias("purchase")
         is_purchase, day_number = F.col("purchases") == 1, F.unix_date("day")
         totals = entries.groupBy("customer_id").agg(
@@ -109,7 +110,7 @@ class Comebacks(LiveView):
         is_later = F.col("invoice_date") > time_literal(scored_at) if scored_at else F.col("invoice_date").isNotNull()
         later = as_transactions(messages).where(is_later)
         return (
-            slim_lines(later, "customer_id", "invoice_no", "invoice_date", "total_amount")
+            new_lines(later, "customer_id", "invoice_no", "invoice_date", "total_amount")
             .groupBy("customer_id")
             .agg(
                 F.min(F.struct(F.col("invoice_date").alias("comeback_at"), "invoice_no")).alias("first"),
@@ -136,8 +137,8 @@ class InactivityAlerts(LiveView):
     """Silences of more than `quiet_days` after a purchase day, by the clock of the newest sale.
 
     A customer's state is their set of purchase days. A batch rewrites the alerts of its own customers, and
-    raises those of silent customers whom the clock has just left behind. The length of an open alert grows
-    with the clock, so it is computed on reading.
+    raises those of silent customers whom the clock has just left behind; they are looked at only when the
+    clock moves on to another day. The length of an open alert grows with the clock, so it is computed on reading.
     """
 
     def __init__(self, spark: SparkSession, folder: str, quiet_days: int = 30) -> None:
@@ -146,6 +147,7 @@ class InactivityAlerts(LiveView):
         self.buyers = self.table("buyers", "customer_id bigint, last_day date, days array<date>", "customer_id")
         columns = "customer_id bigint, last_purchase_day date, returned_day date"
         self.alerts = self.table("alerts", columns, "customer_id", "last_purchase_day")
+        self.clock = self.table("clock", "day date", "day")
 
     def changes(self, messages: DataFrame) -> DataFrame:
         return (
@@ -158,8 +160,9 @@ class InactivityAlerts(LiveView):
     def apply(self, changes: DataFrame, number: int) -> None:
         self.buyers.upsert(changes, number)
         changed, earlier = self.buyers.changed_in(number), self.buyers.read(number - 1)
-        earlier_clock = latest_day(earlier, "last_day")
+        earlier_clock = latest_day(self.clock.read(number - 1), "day")
         clock = F.greatest(earlier_clock, latest_day(changed, "last_day"))
+        self.clock.upsert(self.spark.range(1, numPartitions=1).select(clock.alias("day")), number)
         waits = changed.select("customer_id", "days", F.posexplode("days").alias("place", "last_purchase_day")).select(
             "customer_id", "last_purchase_day", F.get("days", F.col("place") + 1).alias("returned_day")
         )
@@ -173,7 +176,7 @@ class InactivityAlerts(LiveView):
         self.alerts.upsert(alerts, number, withdrawn=waits)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().withColumn("silent_days", _silent_days(latest_day(self.buyers.read(), "last_day")))
+        return self.alerts.read().withColumn("silent_days", _silent_days(latest_day(self.clock.read(), "day")))
 
 
 def _silent_days(clock: Column) -> Column:

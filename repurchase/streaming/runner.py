@@ -5,10 +5,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from repurchase.session import session_settings
+from repurchase.session import runs_in_one_process, session_settings
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,8 @@ class RunOptions:
     """How long a stream runs.
 
     By default it reads what is there and stops. With `follow` it waits for more, and `time_limit` ends it after
-    so many seconds in any case. `state_partitions` defaults to the number of cores and is fixed by the first
-    run. `after_batch` is called when a batch has been stored but not yet recorded in the checkpoint.
+    so many seconds in any case. `state_partitions` is fixed by the first run, so choose it for the largest load
+    to come. `after_batch` is called when a batch has been stored but not yet recorded in the checkpoint.
     """
 
     follow: bool = False
@@ -65,7 +65,7 @@ def running(rows: DataFrame, store: BatchHandler, checkpoint: str, options: RunO
             options.after_batch(batch)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions or context.defaultParallelism)}
+    partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions or _default_partitions(spark))}
     with session_settings(spark, _STREAM_SETTINGS | partitions):
         query = (writer if options.follow else writer.trigger(availableNow=True)).start()
     try:
@@ -89,3 +89,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _default_partitions(spark: SparkSession) -> int:
+    """Every batch pays for every state partition, so one process gets one per core. A cluster may still grow."""
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(cores, configured) if runs_in_one_process(spark) else max(cores, configured)

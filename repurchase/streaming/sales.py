@@ -1,14 +1,13 @@
 """Live views of sales: revenue by the hour and the best-selling products."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase.functions.times import clock_seconds, hour_start, invoice_day, is_one_of_days
 from repurchase.ingest.messages import as_transactions
-from repurchase.mart.cleanse import fingerprinted_lines, is_sale, slim_lines
+from repurchase.mart.cleanse import fingerprinted_lines, is_sale
 from repurchase.operators.ranking import top_per_group
+from repurchase.streaming.repeats import first_copies, new_lines
 from repurchase.streaming.views import LiveView
 
 
@@ -27,7 +26,8 @@ class HourlyRevenue(LiveView):
         self.hours = self.table("hours", columns, "hour_start", "country")
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        # Watermarks need instants. Counting seconds on the wall clock gives some that no time zone can disturb.
+        # Watermarks need instants after 1970. Seconds on the wall clock give some that no time zone can disturb,
+        # though Spark's progress reports show them 1,969 years ahead.
         event_time = F.timestamp_seconds(clock_seconds(F.col("invoice_date")))
         sales = as_transactions(messages).where(is_sale()).dropna(subset="invoice_date")
         lines = fingerprinted_lines(sales, "invoice_date", "country", "total_amount")
@@ -35,7 +35,7 @@ class HourlyRevenue(LiveView):
         if self.wait:
             timed = timed.withWatermark("event_time", self.wait)
         return (
-            timed.distinct()
+            first_copies(timed, "event_time")
             .groupBy(F.window("event_time", "1 hour"), hour_start(F.col("invoice_date")).alias("hour_start"), "country")
             .agg(F.count("*").alias("line_count"), F.sum("total_amount").alias("revenue"))
         )
@@ -65,17 +65,16 @@ class TopProducts(LiveView):
     def changes(self, messages: DataFrame) -> DataFrame:
         transactions = as_transactions(messages).dropna(subset=["invoice_date", "stock_code"])
         return (
-            slim_lines(transactions, "invoice_date", "stock_code", "quantity", "total_amount")
+            new_lines(transactions, "invoice_date", "stock_code", "quantity", "total_amount")
             .groupBy(invoice_day().alias("day"), "stock_code")
             .agg(F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
         )
 
     def apply(self, changes: DataFrame, number: int) -> None:
         self.days.upsert(changes, number)
-        changed_days = [day for (day,) in self.days.changed_in(number).select("day").distinct().collect()]
-        offsets = [timedelta(days) for days in range(self.period_days)]
-        periods = {day - offset for day in changed_days for offset in offsets}
-        needed_days = {start + offset for start in periods for offset in offsets}
+        changed_days = self.days.changed_in(number).select(F.unix_date("day")).distinct().collect()
+        periods = {day - offset for (day,) in changed_days for offset in range(self.period_days)}
+        needed_days = {start + offset for start in periods for offset in range(self.period_days)}
         totals = (
             self.days.read(number)
             .where(is_one_of_days("day", needed_days))

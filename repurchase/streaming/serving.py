@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from repurchase import storage
+from repurchase import schemas, storage
 from repurchase.errors import UnreadableInput
 from repurchase.marketing.answers import answer_requests
 from repurchase.marketing.scoring import save_scores
 from repurchase.models.trees import TreeModel
 from repurchase.sources.tables import open_table
+from repurchase.streaming.repeats import new_rows
 from repurchase.streaming.runner import Batch, RunOptions, running
 from repurchase.streaming.sinks import AppendTable
 
@@ -63,16 +64,20 @@ class LiveScoring:
 
     def serving(self, requests: DataFrame, options: RunOptions) -> AbstractContextManager[StreamingQuery]:
         """Answer a stream of requests for the length of a block."""
-        first_copies = requests.select("request_id", "customer_id").dropDuplicates(["request_id"])
-        return running(first_copies, self._answer, f"{self.folder}/checkpoint", options)
+        new_requests = new_rows(requests.select(*schemas.REQUEST.names))
+        return running(new_requests, self._answer, f"{self.folder}/checkpoint", options)
 
     def answers(self) -> DataFrame:
         """All answers given so far, each with the `release` that it came from."""
-        return self._table().read(self.releases.spark)
+        return self._answer_table().read(self.releases.spark)
 
     def _answer(self, requests: DataFrame, batch: Batch) -> None:
+        # A stateful stream plans without adaptive execution. Once stored, its batch can be joined with hot keys split.
+        accepted = AppendTable(f"{self.folder}/accepted", schemas.REQUEST)
+        accepted.append(requests, batch)
         number, scores = self.releases.newest()
-        self._table().append(answer_requests(requests, scores).withColumn("release", F.lit(number)), batch)
+        answers = answer_requests(accepted.read_batch(self.releases.spark, batch), scores)
+        self._answer_table().append(answers.withColumn("release", F.lit(number)), batch)
 
-    def _table(self) -> AppendTable:
+    def _answer_table(self) -> AppendTable:
         return AppendTable(f"{self.folder}/answers", StructType.fromDDL(_ANSWER))

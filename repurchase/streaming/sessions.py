@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repurchase.functions.times import clock_seconds, seconds_between
+from repurchase.functions.times import seconds_between, time_slot
 from repurchase.ingest.messages import as_transactions
-from repurchase.mart.cleanse import slim_lines
 from repurchase.operators.joins import lookup
+from repurchase.streaming.repeats import new_lines
 from repurchase.streaming.runner import cached
 from repurchase.streaming.views import LiveView, reached_by
 
@@ -18,7 +18,7 @@ def sessionize(purchases: DataFrame, quiet_minutes: int) -> DataFrame:
     customer's window is bounded by the calendar however much they buy.
     """
     quiet_seconds = quiet_minutes * 60
-    slotted = purchases.withColumn("slot", F.floor(clock_seconds(F.col("invoice_date")) / quiet_seconds))
+    slotted = purchases.withColumn("slot", time_slot(F.col("invoice_date"), quiet_minutes))
     by_slot = Window.partitionBy("customer_id").orderBy("slot")
     pause = seconds_between(F.lag("last").over(by_slot), F.col("first"))
     slots = (
@@ -64,7 +64,7 @@ class ShoppingSessions(LiveView):
 
     def changes(self, messages: DataFrame) -> DataFrame:
         dated = as_transactions(messages).dropna(subset="invoice_date")
-        return slim_lines(dated, "customer_id", "invoice_no", "invoice_date", "total_amount")
+        return new_lines(dated, "customer_id", "invoice_no", "invoice_date", "total_amount")
 
     def apply(self, changes: DataFrame, number: int) -> None:
         arrived = (

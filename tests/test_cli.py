@@ -80,6 +80,17 @@ def test_streaming_commands(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/conversions").select("invoice_no")) == [("700",)]
 
 
+def test_grading_new_customers_with_a_saved_model(spark, run, habitual_shop, tmp_path):
+    run(f"build-mart {habitual_shop}/retail_transactions.parquet ~/mart")
+    run(f"train-grades ~/mart {habitual_shop}/customer_grades.parquet ~/model")
+    keen, absent = (5.0, 30.0, 50.0, 12.0, 0.3, 13.0), (90.0, 2.0, 50.0, 12.0, 0.3, 4.0)
+    columns = ", ".join(f"{name} double" for name in schemas.BEHAVIOUR_FEATURES)
+    small_table(spark, [keen, absent], columns).write.parquet(f"{tmp_path}/new")
+    run("grade ~/new ~/model --output ~/graded")
+    graded = spark.read.parquet(f"{tmp_path}/graded").orderBy("recency")
+    assert rows_of(graded.select("grade")) == [("VIP",), ("Regular",)]
+
+
 def test_named_queries(spark, run, awkward_shop, tmp_path):
     run(f"query topic_offset_gaps {awkward_shop} --output ~/gaps")
     assert "missing_count" in spark.read.parquet(f"{tmp_path}/gaps").columns

@@ -118,3 +118,11 @@ def test_the_gap_forecast_does_not_see_the_final_purchase(spark, tmp_path_factor
         return queries.next_purchase_gap_model(spark, shop.save(tmp_path_factory.mktemp("gaps"))).drop("actual_gap")
 
     assert_same_rows(predictions(1), predictions(300))
+
+
+def test_an_infinite_spender_does_not_stop_learning(spark, tmp_path):
+    shop = shops.awkward()
+    shop.transactions.append(line("1000", quantity=9, price=1e308))
+    folder = shop.save(tmp_path)
+    assert np.isfinite(frame(queries.cluster_customers(spark, folder)).distance).all()
+    assert np.isfinite(frame(queries.customer_spend_forecast(spark, folder)).predicted_spend).all()

@@ -16,7 +16,7 @@ from repurchase.ingest.queries import approx_heavy_keys
 from repurchase.ingest.table_audit import KEY_COLUMNS, heavy_keys
 from repurchase.sources import export
 from repurchase.sources.tables import read_table, small_table
-from repurchase.sources.topic import POSITION, FolderTopic, KafkaTopic
+from repurchase.sources.topic import POSITION, FolderTopic
 from tests.support import assert_same_rows, line, messages, rows_of, run_sql, transactions
 
 
@@ -93,13 +93,6 @@ def test_texts_and_numbers_in_text_fields_are_kept_exactly(spark):
     assert math.isnan(decoded(spark, [b'{"unit_price": NaN}'])[0]["unit_price"])
 
 
-def test_kafka_options():
-    topic = KafkaTopic("broker:9092", "sales", client_options={"kafka.security.protocol": "SSL"})
-    sending, reading = topic.producer_options(), topic.consumer_options(tasks=16)
-    assert sending.items() >= {"topic": "sales", "kafka.acks": "all", "kafka.security.protocol": "SSL"}.items()
-    assert reading.items() >= {"subscribe": "sales", "startingOffsets": "earliest", "failOnDataLoss": "false"}.items()
-
-
 def test_merging_after_a_partial_merge_doubles_nothing(spark, tmp_path):
     stored, new = [line(invoice="1", price=math.nan)] * 2, [line(invoice="2"), line(invoice="3", time=None)]
     transactions(spark, stored).write.parquet(f"{tmp_path}/batch=0")

@@ -6,6 +6,8 @@ from repurchase.catalog import all_queries
 from tests import shops
 from tests.support import line, rows_of
 
+pytestmark = pytest.mark.slow
+
 # The reports that have rows even about nothing.
 ROWS_ABOUT_NOTHING = {
     "profile_transactions": 9,

@@ -52,6 +52,18 @@ def test_overwriting_and_reading_in_ranges(spark, database):
         assert sorted(rows_of(database.read(spark, "numbers", split_by="id"))) == [(n,) for n in range(start, end)]
 
 
+def test_rows_that_a_retried_task_inserted_twice_are_written_again(spark, database, monkeypatch):
+    write, doubled = Database._write, []
+
+    def write_twice_once(self, rows, table, mode):
+        write(self, rows if doubled else rows.union(rows), table, mode)
+        doubled.append(table)
+
+    monkeypatch.setattr(Database, "_write", write_twice_once)
+    database.overwrite(spark.range(5), "retried")
+    assert database.read(spark, "retried", split_by="id").count() == 5 and len(doubled) == 2
+
+
 def test_a_missing_database_table_is_reported(spark, database):
     with pytest.raises(UnreadableInput, match="absent"):
         read_transactions(spark, database, "absent")
