@@ -1,6 +1,7 @@
 """Starting and stopping streams."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# A stream copies the session's settings as it starts, so two must not start at once.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -65,9 +69,10 @@ def running(rows: DataFrame, store: BatchHandler, checkpoint: str, options: RunO
             options.after_batch(batch)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
-    partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions or _default_partitions(spark))}
-    with session_settings(spark, _STREAM_SETTINGS | partitions):
-        query = (writer if options.follow else writer.trigger(availableNow=True)).start()
+    with _STARTING:
+        partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions or _default_partitions(spark))}
+        with session_settings(spark, _STREAM_SETTINGS | partitions):
+            query = (writer if options.follow else writer.trigger(availableNow=True)).start()
     try:
         yield query
     finally:

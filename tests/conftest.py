@@ -1,6 +1,8 @@
 """The session and the folders of tables that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -9,7 +11,7 @@ from tests import shops
 
 
 def pytest_addoption(parser):
-    parser.addoption("--sample", default="sf0.01", help="the folder under TEST_DATA_DIR that holds the sample tables")
+    parser.addoption("--sample", help="the folder of sample tables under TEST_DATA_DIR, if not sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -29,9 +31,33 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def start_query(spark):
+    """Starts a query on a folder, once, and gives the future of its rows.
+
+    On small tables a query mostly waits for Spark's scheduler, so several side by side take hardly longer than one.
+    """
+    pool = ThreadPoolExecutor(6)
+    yield cache(lambda query, folder: pool.submit(lambda: query(spark, folder).toArrow()))
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_of(request, start_query):
+    """The rows of a test's `query` parameter on a folder. The test's other selected queries are started with it."""
+
+    def result(query, folder: str):
+        for item in request.session.items:
+            if item.function is request.function:
+                start_query(item.callspec.params["query"], folder)
+        return start_query(query, folder).result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def sample_shop(request) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample") or "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -41,9 +41,12 @@ def messages(spark: SparkSession, payloads: Iterable[bytes | None]) -> DataFrame
     return small_table(spark, rows, schemas.MESSAGE)
 
 
+def as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in as_arrow(table).columns)))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -58,12 +61,12 @@ def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
     return run_sql(sql, data_dir).to_pandas()
 
 
-def frame(result: DataFrame) -> pd.DataFrame:
-    return result.toArrow().to_pandas()
+def frame(result: DataFrame | pa.Table) -> pd.DataFrame:
+    return as_arrow(result).to_pandas()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    actual, expected = as_arrow(result), run_sql(sql, data_dir)
     assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert_same_rows(actual, expected)
 

@@ -1,5 +1,7 @@
 """Every query copes with a shop that has no rows, and with one that has a single sale."""
 
+import math
+
 import pytest
 
 from repurchase.catalog import all_queries
@@ -19,12 +21,22 @@ ROWS_ABOUT_NOTHING = {
 each_query = pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
 
 
+@pytest.fixture(scope="module")
+def empty_shop(tmp_path_factory) -> str:
+    return shops.from_lines([]).save(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def one_sale_shop(tmp_path_factory) -> str:
+    return shops.from_lines([line()]).save(tmp_path_factory.mktemp("one-sale"))
+
+
 @each_query
-def test_no_rows(spark, tmp_path, query):
-    assert len(rows_of(query(spark, shops.from_lines([]).save(tmp_path)))) == ROWS_ABOUT_NOTHING.get(query.__name__, 0)
+def test_no_rows(result_of, empty_shop, query):
+    assert len(result_of(query, empty_shop)) == ROWS_ABOUT_NOTHING.get(query.__name__, 0)
 
 
 @each_query
-def test_a_single_sale(spark, tmp_path, query):
-    rows = rows_of(query(spark, shops.from_lines([line()]).save(tmp_path)))
-    assert "nan" not in repr(rows) and "inf" not in repr(rows)
+def test_a_single_sale(result_of, one_sale_shop, query):
+    values = [value for row in rows_of(result_of(query, one_sale_shop)) for value in row]
+    assert all(math.isfinite(value) for value in values if isinstance(value, float))

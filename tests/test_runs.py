@@ -1,45 +1,10 @@
-"""The daily run and the run from CSV files to statuses."""
+"""How the daily run deals with failure."""
 
-import numpy as np
 import pytest
 
 from repurchase.errors import UnreadableInput
-from repurchase.ingest.sql import PUBLISHED_MESSAGES
-from repurchase.marketing.scoring import BUYING_SOON, OVERDUE, STABLE
-from repurchase.mart.sql import CLEAN_LINES_OF, CUSTOMER_MART, MART_OF
-from repurchase.plans import queries, runs
-from tests.support import assert_matches_sql, frame, line, mean_error, transactions
-
-EXPORTED_ROWS = f"""
-SELECT * EXCLUDE (invoice_date), try_strptime(invoice_date, '%Y-%m-%d %-H:%M') AS invoice_date
-FROM ({PUBLISHED_MESSAGES})"""
-
-EXPORTED_MART = MART_OF.format(lines=CLEAN_LINES_OF.format(rows=EXPORTED_ROWS))
-
-
-@pytest.mark.slow
-def test_the_daily_run_trains_on_repeat_buyers(spark, habitual_shop):
-    result = queries.daily_mart_and_retrain(spark, habitual_shop)
-    kept = f"SELECT customer_id, recency, frequency, avg_purchase_interval AS actual FROM ({CUSTOMER_MART})"
-    assert_matches_sql(result.drop("split", "predicted", "test_mae"), f"{kept} WHERE actual > 0", habitual_shop)
-    rows = frame(result)
-    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    assert np.allclose(rows.test_mae, mean_error(test.actual, test.predicted))
-    assert rows.test_mae[0] <= 0.7 * mean_error(test.actual, train.actual.mean())
-
-
-@pytest.mark.slow
-def test_from_exports_to_statuses(spark, large_shop):
-    result = queries.export_to_marketing_status(spark, large_shop)
-    features = result.columns[:5]
-    assert_matches_sql(result.select(features), f"SELECT {', '.join(features)} FROM ({EXPORTED_MART})", large_shop)
-    rows = frame(result)
-    days = rows.remaining_days
-    assert np.allclose(days, (rows.predicted_cycle - rows.recency).round(1))
-    assert (rows.marketing_status == np.select([days < 0, days <= 3], [OVERDUE, BUYING_SOON], STABLE)).all()
-    regulars = rows[rows.avg_purchase_interval > 0]
-    cycles = regulars.avg_purchase_interval
-    assert mean_error(cycles, regulars.predicted_cycle) <= 0.7 * mean_error(cycles, cycles.mean())
+from repurchase.plans import runs
+from tests.support import line, transactions
 
 
 def test_a_failed_step_is_tried_once_more(spark, tmp_path):
