@@ -32,12 +32,17 @@ def segment_customers(mart: DataFrame, segments: int = 5) -> DataFrame:
     )
 
 
-def vip_lookalikes(mart: DataFrame, grades: DataFrame, matches: int = 5) -> DataFrame:
-    """For each customer labelled VIP, about the nearest other customers by standardised buying behaviour."""
+def vip_lookalikes(mart: DataFrame, grades: DataFrame, matches: int = 5, slack: float = 1.05) -> DataFrame:
+    """For each customer labelled VIP, the nearest other customers by standardised buying behaviour.
+
+    None is farther away than `slack` times the last of the true matches. A slack of 1 gives exactly those.
+    """
     points = with_labels(mart, grades).select(
         F.col("customer_id").alias("id"),
-        F.col("is_vip").eqNullSafe(1).alias("is_query"),
         F.array(*standard_scores(mart, BEHAVIOUR_FEATURES)).alias("point"),
+        F.col("is_vip").eqNullSafe(1).alias("is_vip"),
     )
-    found = nearest_neighbours(materialize(points, "behaviour"), len(BEHAVIOUR_FEATURES), matches)
+    points = materialize(points, "behaviour")
+    vips, others = (points.where(F.col("is_vip") == side).drop("is_vip") for side in (True, False))
+    found = nearest_neighbours(vips, others, matches, slack).select("query_id", "neighbour_id", "rank", "distance")
     return found.toDF("vip_id", "customer_id", "match_rank", "distance")

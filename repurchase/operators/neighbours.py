@@ -1,108 +1,128 @@
-"""Approximate nearest-neighbour join along randomised Z-order curves (after Zhang, Li and Jestes, 2012).
+"""A nearest-neighbour join with a guaranteed error (after Arya, Mount, Netanyahu, Silverman and Wu, 1998).
 
-Points that are close in space tend to be close on a space-filling curve. Spark sorts all points along several
-randomly rotated and shifted curves, and each query is measured only against the candidates beside it. The work
-per query is constant, and range partitioning spreads even a crowd of identical points evenly.
+A k-d tree grown from a small sample cuts space into cells of similar population, which Spark shuffles by. Each
+query is first answered from its own cell. That tells how far its neighbours can be, and it is then sent on to
+the few other cells within this reach. Equal points are collapsed beforehand, so a crowd of them is one query
+or `k` candidates.
 """
 
+import math
 import sys
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repurchase.operators.joins import lookup
+from repurchase.operators.kd_tree import KdTree
 from repurchase.operators.ranking import top_per_group
 from repurchase.session import partitions_for
+from repurchase.sources.tables import small_table
+from repurchase.storage import materialize
 
 # Tasks get this module's code with their functions, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The curves cover coordinates up to this size; outliers share the outermost cells.
-_REACH = 16.0
-_CELLS = 1 << 16
-_QUERIES_PER_STEP = 1024
-_LEAST_ROWS_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 1_000_000
+_LEAST_CELL_ROWS, _MOST_CELL_ROWS = 3_000, 30_000
+_SAMPLES_PER_CELL, _MOST_SAMPLES = 32, 500_000
+_POINTS_PER_LEAF = 24
+_QUERIES_PER_STEP = 128
+_ROUNDING = 1 + 1e-9
 
+_MATCHES = "query_id bigint, neighbour_id bigint, distance double"
 
-def nearest_neighbours(points: DataFrame, dimensions: int, k: int, curves: int = 8, window: int = 192) -> DataFrame:
-    """For each query, `k` near candidates as (query_id, neighbour_id, rank, distance), or all if there are fewer.
 
-    `points` has a unique bigint `id`, the flag `is_query`, and `point`, an array of standardised coordinates. It
-    is read several times. Distances are exact; more `curves` or a wider `window` find nearer candidates.
+def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, slack: float = 1.0) -> DataFrame:
+    """For each query, `k` near candidates as (query_id, neighbour_id, distance, rank), or all if there are fewer.
+
+    Both tables have a unique bigint `id` and a `point`, an array of a few finite coordinates; `queries` is read
+    twice. No distance is more than `slack` times that of the query's true k-th neighbour.
     """
-    spark = points.sparkSession
-    partitions = partitions_for(spark, points.count() * curves, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    reserves = points.where(~F.col("is_query")).orderBy("id").limit(k).toArrow()
-    search = partial(_search, dimensions=dimensions, k=k, window=max(window, k), reserves=reserves)
-    order = ["curve", "position", F.xxhash64("id", "curve")]
-    found = (
-        points.select("id", "is_query", "point")
-        .mapInArrow(
-            partial(_place_on_curves, dimensions=dimensions, curves=curves),
-            "id bigint, is_query boolean, point array<double>, curve int, position binary",
-        )
-        .repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .drop("position")
-        .mapInArrow(search, "query_id bigint, neighbour_id bigint, distance double")
-        .groupBy("query_id", "neighbour_id")
-        .agg(F.min("distance").alias("distance"))
+    spark = queries.sparkSession
+    spots = materialize(queries.groupBy("point").agg(F.min("id").alias("id")), "query-points")
+    sites = materialize(top_per_group(candidates, ["point"], ["id"], k, "copy").drop("copy"), "candidate-points")
+    spot_count, site_count = spots.count(), sites.count()
+    if not spot_count or not site_count:
+        return small_table(spark, [], f"{_MATCHES}, rank int")
+
+    cells = partitions_for(spark, spot_count + site_count, _LEAST_CELL_ROWS, _MOST_CELL_ROWS)
+    size = min(cells * max(k, _SAMPLES_PER_CELL), _MOST_SAMPLES)
+    site_sample = _sample(sites, site_count, size)
+    sample = np.concatenate([_sample(spots, spot_count, size), site_sample])
+    grid = KdTree.of(sample, max(1, len(sample) // cells))
+    own_cell = _cells_near(grid, F.lit(0.0))[0]
+    asked = spots.withColumns({"cell": own_cell, "radius": _radius_holding(site_sample, k)})
+    by_cell = sites.withColumn("cell", own_cell).groupBy("cell")
+
+    def search(visits: DataFrame) -> DataFrame:
+        return visits.groupBy("cell").cogroup(by_cell).applyInArrow(partial(_search_cell, k=k), _MATCHES)
+
+    at_home = materialize(search(asked), "own-cell-neighbours")
+    kth = at_home.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.max("distance")).alias("kth"))
+    other_cells = F.array_remove(_cells_near(grid, F.coalesce(F.col("kth") / slack, "radius")), F.col("cell"))
+    onward = asked.join(kth, "id", "left").select(
+        "id", "point", F.coalesce("kth", "radius").alias("radius"), F.explode(other_cells).alias("cell")
     )
-    nearest = top_per_group(found, ["query_id"], ["distance", "neighbour_id"], k, "rank")
-    return nearest.select("query_id", "neighbour_id", "rank", "distance")
-
-
-def _place_on_curves(batches: Iterator[pa.RecordBatch], dimensions: int, curves: int) -> Iterator[pa.RecordBatch]:
-    """Each point once per curve, with its position there: the bits of its grid cell's coordinates, interleaved."""
-    for batch in batches:
-        _, coordinates = _unpack(pa.table(batch), dimensions)
-        for curve in range(curves):
-            random = np.random.default_rng(curve)
-            rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-            moved = coordinates @ rotation + random.uniform(-_REACH / 2, _REACH / 2, dimensions)
-            cells = np.clip((moved + _REACH) / (2 * _REACH) * _CELLS, 0, _CELLS - 1).astype(">u2", order="C")
-            bits = np.unpackbits(cells.view(np.uint8).reshape(-1, dimensions, 2), axis=2)
-            packed = np.packbits(bits.transpose(0, 2, 1).reshape(-1))
-            positions = pa.Array.from_buffers(pa.binary(2 * dimensions), len(batch), [None, pa.py_buffer(packed)])
-            placed = batch.append_column("curve", pa.array(np.full(len(batch), curve, np.int32)))
-            yield placed.append_column("position", positions.cast(pa.binary()))
-
-
-def _search(
-    batches: Iterator[pa.RecordBatch], dimensions: int, k: int, window: int, reserves: pa.Table
-) -> Iterator[pa.RecordBatch]:
-    """The `k` nearest of the `window` candidates around each query in one sorted partition."""
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    curve_of, is_query = rows["curve"].to_numpy(), rows["is_query"].to_numpy()
-    for curve in np.unique(curve_of):
-        asks, answers = (curve_of == curve) & is_query, (curve_of == curve) & ~is_query
-        query_ids, queries = _unpack(rows.filter(asks), dimensions)
-        # A stretch of the curve may hold hardly any candidates. The reserves still give its queries k answers.
-        ids, candidates = _unpack(rows.filter(answers) if answers.sum() >= k else reserves, dimensions)
-        width = min(window, len(ids))
-        starts = np.clip(np.cumsum(answers)[asks] - width // 2, 0, len(ids) - width)
-        for first in range(0, len(query_ids), _QUERIES_PER_STEP):
-            step = slice(first, first + _QUERIES_PER_STEP)
-            nearby = starts[step, None] + np.arange(width)
-            distances = np.linalg.norm(candidates[nearby] - queries[step, None], axis=2)
-            best = np.lexsort((ids[nearby], distances))[:, :k]
-            yield pa.record_batch(
-                {
-                    "query_id": query_ids[step].repeat(best.shape[1]),
-                    "neighbour_id": np.take_along_axis(ids[nearby], best, axis=1).ravel(),
-                    "distance": np.take_along_axis(distances, best, axis=1).ravel(),
-                }
-            )
-
-
-def _unpack(points: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    coordinates = points["point"].combine_chunks().flatten().to_numpy()
-    return points["id"].to_numpy(), coordinates.reshape(-1, dimensions)
+    nearest = top_per_group(at_home.union(search(onward)), ["query_id"], ["distance", "neighbour_id"], k, "rank")
+    per_point = nearest.join(spots.withColumnRenamed("id", "query_id"), "query_id").drop("query_id")
+    return lookup(queries.select(F.col("id").alias("query_id"), "point"), per_point, ["point"]).drop("point")
+
+
+def _sample(points: DataFrame, count: int, size: int) -> np.ndarray:
+    """The coordinates of at most `size` pseudo-random points."""
+    lot = F.xxhash64("id")
+    about_twice_as_many = points.where(F.pmod(lot, F.lit(math.ceil(count / (2 * size)))) == 0)
+    return _coordinates(about_twice_as_many.orderBy(lot).limit(size).toArrow()["point"].combine_chunks())
+
+
+def _cells_near(grid: KdTree, radius: Column) -> Column:
+    """The cells that come closer to a row's point than `radius`, its own first."""
+
+    @F.arrow_udf("array<bigint>")
+    def cells_near(points: pa.Array, radii: pa.Array) -> pa.Array:
+        rows, cells = grid.cells_near(_coordinates(points), radii.to_numpy())
+        order = np.argsort(rows, kind="stable")
+        starts = np.searchsorted(rows[order], np.arange(len(points) + 1))
+        return pa.ListArray.from_arrays(starts.astype(np.int32), cells[order])
+
+    return cells_near.asNondeterministic()("point", radius)
+
+
+def _radius_holding(sample: np.ndarray, k: int) -> Column:
+    """A radius around a row's point that holds `k` sampled candidates. It serves where its own cell has too few."""
+    tree = KdTree.of(sample, max(k, _POINTS_PER_LEAF))
+
+    @F.arrow_udf("double")
+    def radius_holding(points: pa.Array) -> pa.Array:
+        return pa.array(tree.radius_holding(_coordinates(points), k) * _ROUNDING)
+
+    return radius_holding("point")
+
+
+def _search_cell(visits: pa.Table, sites: pa.Table, *, k: int) -> pa.Table:
+    """For each visiting query, the cell's `k` nearest candidates within its radius."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(sites):
+        tree = KdTree.of(_coordinates(sites["point"].combine_chunks()), max(k, _POINTS_PER_LEAF))
+        site_ids = sites["id"].to_numpy()[tree.members]
+        found += [_nearest(step, tree, site_ids, k) for step in visits.to_batches(_QUERIES_PER_STEP) if len(step)]
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "neighbour_id", "distance"])
+
+
+def _nearest(visits: pa.RecordBatch, tree: KdTree, site_ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    queries = _coordinates(visits["point"])
+    radii = np.minimum(visits["radius"].to_numpy(), tree.radius_holding(queries, k)) * _ROUNDING
+    rows, leaves = tree.cells_near(queries, radii)
+    measured = tree.distances(queries[rows], leaves)
+    pairs, slots = np.nonzero((measured <= radii[rows, None]) & np.isfinite(measured))
+    rows, ids, distances = rows[pairs], site_ids[leaves[pairs], slots], measured[pairs, slots]
+    order = np.lexsort((ids, distances, rows))
+    best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
+    return visits["id"].to_numpy()[rows[best]], ids[best], distances[best]
+
+
+def _coordinates(points: pa.ListArray) -> np.ndarray:
+    return points.flatten().to_numpy().reshape(len(points), -1)

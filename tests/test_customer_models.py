@@ -56,7 +56,7 @@ def test_vip_lookalikes(spark, large_shop):
     assert np.allclose(rows.distance, np.linalg.norm(offsets, axis=1))
     others = points[~is_vip]
     fifth = {vip: np.partition(np.linalg.norm(others - points[place[vip]], axis=1), 4)[4] for vip in set(rows.vip_id)}
-    assert (rows.distance <= 1.1 * rows.vip_id.map(fifth) + 1e-9).mean() >= 0.9
+    assert (rows.distance <= 1.05 * rows.vip_id.map(fifth) + 1e-9).all()
 
 
 def test_segments(spark, large_shop):

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from repurchase.operators import neighbours
 from repurchase.operators.components import connected_components
 from repurchase.operators.joins import as_of_join, lookup
-from repurchase.operators.neighbours import nearest_neighbours
 from repurchase.operators.ranking import quantile_edges, top_per_group, with_position
 from repurchase.operators.running import with_preceding
 from repurchase.session import session_settings
@@ -109,24 +109,28 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark, random):
     assert_same_rows(roots, expected)
 
 
-def neighbours_among(spark, queries, candidates, k):
-    points = [(number, number < len(queries), list(point)) for number, point in enumerate([*queries, *candidates])]
-    table = small_table(spark, points, "id bigint, is_query boolean, point array<double>")
-    return frame(nearest_neighbours(table, len(queries[0]), k))
+def neighbours_among(spark, queries, candidates, k, slack=1.0):
+    points = [(number, list(point)) for number, point in enumerate([*queries, *candidates])]
+    table, is_query = small_table(spark, points, "id bigint, point array<double>"), F.col("id") < len(queries)
+    return frame(neighbours.nearest_neighbours(table.where(is_query), table.where(~is_query), k, slack))
 
 
-def test_neighbours_are_near_even_among_a_crowd_of_equal_points(spark):
+@pytest.mark.parametrize("slack", [1.0, 1.5])
+def test_neighbours_keep_their_guarantee_among_crowds_and_outliers(spark, monkeypatch, slack):
+    monkeypatch.setattr(neighbours, "_MOST_CELL_ROWS", 200)
     points = np.random.default_rng(3).standard_t(4, size=(9000, 6))
+    points[:, 0] = points[:, 0].round()
+    points[:500] += 30
     points[::3] = 0.25
-    queries, candidates = points[:600], points[600:]
-    found = neighbours_among(spark, queries, candidates, k=5)
+    queries, candidates = points[:1200], points[1200:]
+    found = neighbours_among(spark, queries, candidates, 5, slack)
 
     assert (found.groupby("query_id").neighbour_id.nunique() == 5).all() and len(found) == 5 * len(queries)
     assert np.allclose(found.distance, np.linalg.norm(points[found.query_id] - points[found.neighbour_id], axis=1))
     in_order = found.sort_values(["query_id", "distance", "neighbour_id"])
     assert list(in_order["rank"]) == [1, 2, 3, 4, 5] * len(queries)
     fifth = np.array([np.sort(np.linalg.norm(candidates - query, axis=1))[4] for query in queries])
-    assert (found.distance <= fifth[found.query_id] + 1e-9).mean() > 0.95
+    assert (found.distance <= slack * fifth[found.query_id] + 1e-9).all()
 
 
 @pytest.mark.parametrize("candidates", [0, 2])
