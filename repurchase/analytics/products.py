@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repurchase.analytics.customers import purchase_days
 from repurchase.functions.times import invoice_day
-from repurchase.mart.cleanse import sale_lines, slim_lines
+from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines, slim_lines
 from repurchase.mart.features import latest_day
 from repurchase.operators.joins import lookup
 from repurchase.operators.ranking import quantile_edges
@@ -65,28 +65,34 @@ def due_replenishments(transactions: DataFrame, within_days: int = 3) -> DataFra
 
 
 def outlier_lines(transactions: DataFrame, factor: int = 50) -> DataFrame:
-    """The clean lines whose quantity or price exceeds `factor` times their product's exact lower median."""
+    """The clean lines whose quantity or price exceeds `factor` times their product's exact lower median.
+
+    Once the medians are known, the table is filtered with its repeats left in, and only the outliers lose theirs.
+    """
+    coded = transactions.dropna(subset="stock_code")
     shown = ["invoice_no", "stock_code", "customer_id", "invoice_date", "quantity", "unit_price"]
-    coded = materialize(slim_lines(transactions.dropna(subset="stock_code"), *shown).select(*shown), "coded-lines")
-    values = coded.unpivot("stock_code", ["quantity", "unit_price"], "measure", "value")
+    flags = {
+        "quantity_outlier": F.col("quantity") > F.col("median_quantity").cast("bigint") * factor,
+        "price_outlier": F.col("unit_price") > F.col("median_price") * factor,
+    }
+    medians = materialize(_medians(coded), "medians")
+    return (
+        lookup(fingerprinted_lines(coded.where(is_sale()), *shown), medians, ["stock_code"])
+        .withColumns(flags)
+        .where(F.col("quantity_outlier") | F.col("price_outlier"))
+        .distinct()
+        .select(*shown, "median_quantity", "median_price", *flags)
+    )
+
 
+def _medians(transactions: DataFrame) -> DataFrame:
     def median_of(measure: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col("edges")[0]))
 
-    medians = materialize(
+    measures = ["quantity", "unit_price"]
+    values = slim_lines(transactions, "stock_code", *measures).unpivot("stock_code", measures, "measure", "value")
+    return (
         quantile_edges(values, ["stock_code", "measure"], "value", parts=2)
         .groupBy("stock_code")
-        .agg(median_of("quantity").cast("int").alias("median_quantity"), median_of("unit_price").alias("median_price")),
-        "medians",
-    )
-    return (
-        lookup(coded, medians, ["stock_code"])
-        .select(
-            *shown,
-            "median_quantity",
-            "median_price",
-            (F.col("quantity") > F.col("median_quantity").cast("bigint") * factor).alias("quantity_outlier"),
-            (F.col("unit_price") > F.col("median_price") * factor).alias("price_outlier"),
-        )
-        .where(F.col("quantity_outlier") | F.col("price_outlier"))
+        .agg(median_of("quantity").cast("int").alias("median_quantity"), median_of("unit_price").alias("median_price"))
     )

@@ -20,6 +20,7 @@ from repurchase.mart.history import backfill_snapshots
 from repurchase.mart.incremental import IncrementalMart
 from repurchase.models import cycle, grading
 from repurchase.models.boosting import BoostingSettings
+from repurchase.models.cycle import DEFAULT_SETTINGS
 from repurchase.models.trees import TreeModel
 from repurchase.models.xgboost_json import read_xgboost_model
 from repurchase.plans import runs
@@ -84,13 +85,11 @@ def train(
     model: Destination,
     *,
     repeat_buyers_only: bool = False,
-    trees: int = BoostingSettings.trees,
-    max_depth: int = BoostingSettings.max_depth,
-    learning_rate: float = BoostingSettings.learning_rate,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> None:
     """Train, evaluate and save the model of a customer's days between purchases."""
     fit = cycle.retrain if repeat_buyers_only else cycle.train
-    fit(open_mart(spark, mart), model, BoostingSettings(trees, max_depth, learning_rate))
+    fit(open_mart(spark, mart), model, settings)
 
 
 def tune(spark: SparkSession, mart: str, folder: str) -> None:
@@ -99,10 +98,10 @@ def tune(spark: SparkSession, mart: str, folder: str) -> None:
 
 
 def promote(
-    spark: SparkSession, mart: str, model: Destination, decisions: str, *, trees: int = BoostingSettings.trees
+    spark: SparkSession, mart: str, model: Destination, decisions: str, *, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> None:
     """Retrain, replace the model only if the new one is better, and record the decision."""
-    cycle.promote_if_better(open_mart(spark, mart), model, decisions, BoostingSettings(trees))
+    cycle.promote_if_better(open_mart(spark, mart), model, decisions, settings)
 
 
 def import_model(spark: SparkSession, xgboost_json: str, model: Destination) -> None:
@@ -160,17 +159,18 @@ def daily(
     transactions: str,
     workspace: str,
     *,
-    trees: int = BoostingSettings.trees,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
     retry_seconds: float = runs.RETRY_DELAY_SECONDS,
 ) -> None:
     """Rebuild WORKSPACE/mart and the serving table, then retrain WORKSPACE/model."""
-    settings = BoostingSettings(trees)
     runs.daily_run(lambda: open_transactions(spark, transactions), runs.Workspace(workspace), settings, retry_seconds)
 
 
-def run_all(spark: SparkSession, csv_files: str, workspace: str, *, trees: int = BoostingSettings.trees) -> None:
+def run_all(
+    spark: SparkSession, csv_files: str, workspace: str, *, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> None:
     """Run the whole chain from CSV exports to WORKSPACE/scores."""
-    runs.export_run(spark, csv_files, runs.Workspace(workspace), BoostingSettings(trees))
+    runs.export_run(spark, csv_files, runs.Workspace(workspace), settings)
 
 
 def query(spark: SparkSession, name: str, tables_folder: str, *, output: Destination | None = None) -> None:

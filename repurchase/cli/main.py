@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
+from dataclasses import Field, fields, is_dataclass, replace
 from itertools import permutations
 from typing import get_args
 
@@ -58,27 +60,46 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_command(spark: SparkSession, parsed: argparse.Namespace) -> None:
     """Run a parsed command, unless a folder that it would replace holds another of its arguments."""
-    arguments = {parameter.name: getattr(parsed, parameter.name) for parameter in _parameters(parsed.command)}
+    arguments = {parameter.name: _value(parameter, parsed) for parameter in _parameters(parsed.command)}
     texts = [value for value in arguments.values() if isinstance(value, str)]
-    for folder, other in permutations(texts, 2):
+    for folder, other in permutations([*texts, os.getcwd()], 2):
         if isinstance(folder, locations.Destination) and storage.holds(folder, other):
             raise SettingsError(f"Replacing {folder} would destroy {other}.")
     parsed.command(spark, **arguments)
 
 
 def _declare(parser: argparse.ArgumentParser, command: Callable) -> None:
-    """Keyword-only parameters become options, and the others arguments."""
+    """A parameter without a default is an argument. Any other is an option, or one per field if it holds settings."""
     parser.set_defaults(command=command)
     for parameter in _parameters(command):
-        value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
-        option = "--" + parameter.name.replace("_", "-")
-        if parameter.kind is not parameter.KEYWORD_ONLY:
-            parser.add_argument(parameter.name, type=value_type, metavar=parameter.name.upper())
-        elif value_type is bool:
-            parser.add_argument(option, action="store_true")
+        if parameter.default is parameter.empty:
+            parser.add_argument(parameter.name, type=parameter.annotation, metavar=parameter.name.upper())
+        elif is_dataclass(parameter.default):
+            for field in _options_of(parameter.default):
+                default = getattr(parameter.default, field.name)
+                _declare_option(parser, field.name, field.type, default, field.metadata["help"])
         else:
-            shown = None if parameter.default is None else "default: %(default)s"
-            parser.add_argument(option, type=value_type, default=parameter.default, help=shown)
+            _declare_option(parser, parameter.name, parameter.annotation, parameter.default)
+
+
+def _declare_option(parser: argparse.ArgumentParser, name: str, hint: type, default: object, text: str = "") -> None:
+    option, value_type = "--" + name.replace("_", "-"), next(iter(get_args(hint)), hint)
+    if value_type is bool:
+        parser.add_argument(option, action="store_true", help=text)
+    else:
+        text = text if default is None else f"{text} (default: {default})"
+        parser.add_argument(option, type=value_type, default=default, help=text)
+
+
+def _value(parameter: inspect.Parameter, parsed: argparse.Namespace) -> object:
+    if not is_dataclass(parameter.default):
+        return getattr(parsed, parameter.name)
+    chosen = {field.name: getattr(parsed, field.name) for field in _options_of(parameter.default)}
+    return replace(parameter.default, **chosen)
+
+
+def _options_of(settings: object) -> list[Field]:
+    return [field for field in fields(settings) if "help" in field.metadata]
 
 
 def _parameters(command: Callable) -> list[inspect.Parameter]:

@@ -6,18 +6,20 @@ from repurchase import schemas
 from repurchase.cli.locations import Destination, open_mart, open_topic, open_transactions, transaction_sink
 from repurchase.cli.output import deliver
 from repurchase.errors import SettingsError
+from repurchase.mart.incremental import IncrementalMart
 from repurchase.models.trees import TreeModel
 from repurchase.sources.feed import FileFeed
+from repurchase.sources.tables import overwrite_table
 from repurchase.streaming.conversions import RequestConversions
 from repurchase.streaming.customers import Comebacks, InactivityAlerts, LiveMart
-from repurchase.streaming.ingest import BATCH_METRICS, QUARANTINE, Ingestion, ingest_clean_lines
+from repurchase.streaming.ingest import BATCH_METRICS, QUARANTINE, Ingestion, ingest_clean_lines, ingest_into_mart
 from repurchase.streaming.runner import RunOptions
 from repurchase.streaming.sales import HourlyRevenue, TopProducts
 from repurchase.streaming.serving import LiveScoring, Releases
 from repurchase.streaming.sessions import ShoppingSessions
 from repurchase.streaming.sinks import AppendTable
 
-ONE_HOUR = 3600
+AN_HOUR_AT_MOST = RunOptions(time_limit=3600, batch_seconds=10)
 
 _VIEWS = {
     "mart": LiveMart,
@@ -37,8 +39,7 @@ def ingest(
     quarantine: str | None = None,
     metrics: str | None = None,
     preview: bool = False,
-    follow: bool = False,
-    seconds: float = ONE_HOUR,
+    options: RunOptions = AN_HOUR_AT_MOST,
 ) -> None:
     """Parse the topic's messages and append them to the transaction table.
 
@@ -52,15 +53,29 @@ def ingest(
         metrics=AppendTable(metrics, BATCH_METRICS) if metrics else None,
         preview=preview,
     )
-    ingestion.run(open_topic(spark, topic).read_stream(spark), RunOptions(follow, seconds))
+    ingestion.run(open_topic(spark, topic).read_stream(spark), options)
 
 
 def ingest_clean(
-    spark: SparkSession, topic: str, lines: str, checkpoint: str, *, follow: bool = False, seconds: float = ONE_HOUR
+    spark: SparkSession, topic: str, lines: str, checkpoint: str, *, options: RunOptions = AN_HOUR_AT_MOST
 ) -> None:
     """Cleanse messages as they arrive, into a Parquet table that never holds a repeat."""
     messages = open_topic(spark, topic).read_stream(spark)
-    ingest_clean_lines(messages, AppendTable(lines, schemas.CLEAN_LINE), checkpoint, RunOptions(follow, seconds))
+    ingest_clean_lines(messages, AppendTable(lines, schemas.CLEAN_LINE), checkpoint, options)
+
+
+def ingest_mart(
+    spark: SparkSession,
+    topic: str,
+    state_folder: str,
+    destination: Destination,
+    *,
+    options: RunOptions = AN_HOUR_AT_MOST,
+) -> None:
+    """Take the topic's messages into a mart that update-mart has started, and save the result."""
+    mart = IncrementalMart(spark, state_folder)
+    ingest_into_mart(open_topic(spark, topic).read_stream(spark), mart, options)
+    overwrite_table(mart.current().select(*schemas.MART.names), destination)
 
 
 def live(
@@ -70,14 +85,13 @@ def live(
     state_folder: str,
     *,
     output: Destination | None = None,
-    follow: bool = False,
-    seconds: float = ONE_HOUR,
+    options: RunOptions = AN_HOUR_AT_MOST,
 ) -> None:
     """Keep a view current: mart, hourly-revenue, top-products, sessions or inactivity."""
     if view not in _VIEWS:
         raise SettingsError(f"There is no view {view}. Choose from: {', '.join(_VIEWS)}.")
     messages = open_topic(spark, topic).read_stream(spark)
-    deliver(_VIEWS[view](spark, state_folder).run(messages, options=RunOptions(follow, seconds)), output)
+    deliver(_VIEWS[view](spark, state_folder).run(messages, options=options), output)
 
 
 def comebacks(
@@ -88,13 +102,12 @@ def comebacks(
     state_folder: str,
     *,
     output: Destination | None = None,
-    follow: bool = False,
-    seconds: float = ONE_HOUR,
+    options: RunOptions = AN_HOUR_AT_MOST,
 ) -> None:
     """Spot the customers who were overdue at the first run as soon as they buy again."""
     view = Comebacks(spark, state_folder)
     view.watch(open_transactions(spark, transactions), TreeModel.load(spark, model))
-    deliver(view.run(open_topic(spark, topic).read_stream(spark), options=RunOptions(follow, seconds)), output)
+    deliver(view.run(open_topic(spark, topic).read_stream(spark), options=options), output)
 
 
 def conversions(
@@ -104,14 +117,13 @@ def conversions(
     state_folder: str,
     *,
     output: Destination | None = None,
-    follow: bool = False,
-    seconds: float = ONE_HOUR,
+    options: RunOptions = AN_HOUR_AT_MOST,
 ) -> None:
     """Track which prediction requests are followed by a purchase within three days."""
     requests = FileFeed(requests_folder, schemas.REQUEST).read_stream(spark)
     messages = open_topic(spark, topic).read_stream(spark)
     view = RequestConversions(spark, state_folder)
-    deliver(view.run(requests, messages, options=RunOptions(follow, seconds)), output)
+    deliver(view.run(requests, messages, options=options), output)
 
 
 def release(spark: SparkSession, mart: str, model: str, releases_folder: str) -> None:
@@ -125,13 +137,12 @@ def answer_stream(
     releases_folder: str,
     state_folder: str,
     *,
-    follow: bool = False,
-    seconds: float = ONE_HOUR,
+    options: RunOptions = AN_HOUR_AT_MOST,
 ) -> None:
     """Answer arriving prediction requests from the newest release, into STATE_FOLDER/answers."""
     requests = FileFeed(requests_folder, schemas.REQUEST).read_stream(spark)
-    with LiveScoring(Releases(spark, releases_folder), state_folder).serving(requests, RunOptions(follow)) as stream:
-        stream.awaitTermination(seconds)
+    with LiveScoring(Releases(spark, releases_folder), state_folder).serving(requests, options) as stream:
+        stream.awaitTermination(options.time_limit)
 
 
-COMMANDS = (ingest, ingest_clean, live, comebacks, conversions, release, answer_stream)
+COMMANDS = (ingest, ingest_clean, ingest_mart, live, comebacks, conversions, release, answer_stream)

@@ -60,6 +60,6 @@ def clock_seconds(time: Column) -> Column:
     return seconds_between(time_literal("0000-12-31 00:00:00"), time)
 
 
-def time_slot(time: Column, minutes: int = 1) -> Column:
-    """The number of the slot of so many minutes that a time falls in. It is positive for every invoice time."""
+def time_slot(time: Column, minutes: int) -> Column:
+    """The number of the slot of so many minutes that a time falls in."""
     return F.floor(clock_seconds(time) / (minutes * 60))

@@ -1,5 +1,7 @@
 """Audits of the topic: its load, lost messages, late messages, and differences from the stored table."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,6 @@ from repurchase.session import spread
 from repurchase.sources.topic import POSITION
 from repurchase.storage import materialize
 
-# A topic has few partitions, so each is processed in runs of this many offsets.
-OFFSETS_PER_RUN = 1 << 16
-
 # Each band of lateness with the most minutes that belong to it.
 LATENESS_BANDS = {"in_order": 0, "hour": 60, "day": 1440, "week": 10080}
 
@@ -35,10 +34,10 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame, offsets_per_run: int = OFFSETS_PER_RUN) -> DataFrame:
+def offset_gaps(messages: DataFrame) -> DataFrame:
     """Every range of offsets that is missing between two retained messages of a partition."""
     positions = messages.select(*POSITION, "received_at")
-    paired = _with_earlier_maximum(positions, "below", F.struct("topic_offset", "received_at"), offsets_per_run)
+    paired = _with_earlier_maximum(positions, "below", F.struct("topic_offset", "received_at"))
     return paired.select(
         "topic_partition",
         (F.col("below.topic_offset") + 1).alias("first_missing"),
@@ -49,10 +48,10 @@ def offset_gaps(messages: DataFrame, offsets_per_run: int = OFFSETS_PER_RUN) ->
     ).where(F.col("missing_count") > 0)
 
 
-def lateness_bands(messages: DataFrame, offsets_per_run: int = OFFSETS_PER_RUN) -> DataFrame:
+def lateness_bands(messages: DataFrame) -> DataFrame:
     """Per partition, how many messages are dated how far before the newest one that arrived ahead of them."""
     dates = materialize(parse_messages(spread(messages), POSITION).select(*POSITION, "invoice_date"), "message-dates")
-    paired = _with_earlier_maximum(dates, "newest", F.col("invoice_date"), offsets_per_run)
+    paired = _with_earlier_maximum(dates, "newest", F.col("invoice_date"))
     minutes = F.floor(seconds_between(F.col("invoice_date"), F.greatest("newest", "invoice_date")) / 60)
     band = F.when(F.col("minutes").isNull(), "undated")
     for name, most_minutes in LATENESS_BANDS.items():
@@ -89,6 +88,7 @@ def reconcile(messages: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def _with_earlier_maximum(rows: DataFrame, name: str, value: Column, offsets_per_run: int) -> DataFrame:
-    run = F.call_function("div", F.col("topic_offset"), F.lit(offsets_per_run))
+def _with_earlier_maximum(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """A topic has few partitions, so each is cut into runs of offsets, about as many as a run is long."""
+    run = F.call_function("div", F.col("topic_offset"), F.lit(math.isqrt(rows.count()) + 1))
     return with_preceding(rows, name, F.max, value, keys=["topic_partition"], order=["topic_offset"], bucket=run)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repurchase import schemas
-from repurchase.functions.times import clock_seconds, invoice_day, is_weekend, time_slot
+from repurchase.functions.times import clock_seconds, invoice_day, is_weekend
 from repurchase.mart.cleanse import sale_lines, slim_lines
 from repurchase.mart.ledger import LEDGER, activity_ledger, customer_totals
 from repurchase.operators.running import with_preceding
@@ -12,7 +12,7 @@ from repurchase.storage import materialize
 
 INTERVAL_FEATURES = ("avg_purchase_interval", "std_purchase_interval", "last_purchase_interval")
 
-_BEFORE_ALL_MINUTES = -(1 << 40)
+_BEFORE_ALL_DAYS = -(1 << 40)
 _UNDATED_RUNS = 1024
 
 
@@ -104,15 +104,15 @@ def purchases(transactions: DataFrame) -> DataFrame:
 
 def purchase_history(transactions: DataFrame) -> DataFrame:
     """Each purchase with the time of the customer's previous one and the calendar days since."""
-    undated_run = F.pmod(F.hash("invoice_no"), F.lit(_UNDATED_RUNS)) + _BEFORE_ALL_MINUTES
+    undated_run = F.pmod(F.hash("invoice_no"), F.lit(_UNDATED_RUNS)) + _BEFORE_ALL_DAYS
     history = with_preceding(
-        purchases(transactions),
+        materialize(purchases(transactions), "purchases"),
         "prev_invoice_date",
         F.max,
         F.col("invoice_date"),
         keys=["customer_id"],
         order=["invoice_date", "invoice_no"],
-        bucket=F.coalesce(time_slot(F.col("invoice_date")), undated_run),
+        bucket=F.coalesce(F.unix_date(invoice_day()), undated_run),
     )
     previous_day = F.col("prev_invoice_date").cast("date")
     return history.withColumn("days_since_last_purchase", F.datediff(invoice_day(), previous_day))

@@ -12,7 +12,7 @@ from repurchase.errors import UnreadableInput
 from repurchase.functions.rows import FINGERPRINT
 from repurchase.ingest.upkeep import missing_rows
 from repurchase.mart import ledger
-from repurchase.mart.cleanse import fingerprinted_lines, is_sale, slim_lines
+from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines, slim_lines
 from repurchase.mart.features import customer_profiles, latest_day, mart_rows
 from repurchase.operators.joins import lookup
 from repurchase.sources.tables import overwrite_table
@@ -49,7 +49,7 @@ class IncrementalMart:
         if storage.newest_complete(self.spark, self.folder, "mart") is not None:
             return False
         lines = self._write(0, "lines", _by_date(slim_lines(transactions, *_LINE_COLUMNS)))
-        profiles = customer_profiles(ledger.add_up(self._book(0, lines)))
+        profiles = customer_profiles(ledger.add_up(self._book(0, lines, sale_lines(transactions))))
         self._complete(0, profiles.withColumns({"inserted_in": F.lit(0), "updated_in": F.lit(0)}))
         return True
 
@@ -67,7 +67,7 @@ class IncrementalMart:
             log.info("The increment holds nothing new.")
             return False
 
-        buyers = self._book(version, new_lines).select("customer_id").distinct()
+        buyers = self._book(version, new_lines, new_lines).select("customer_id").distinct()
         entries = lookup(self._read("entries", *range(version + 1)), buyers, ["customer_id"], "left_semi")
         previous = self._read("mart", version - 1)
         changed = (
@@ -95,8 +95,9 @@ class IncrementalMart:
         )
         return self._read("mart", self.version()).select(*schemas.MART.names, change_kind.alias("change_kind"))
 
-    def _book(self, version: int, lines: DataFrame) -> DataFrame:
-        sums, things = ledger.add_up(ledger.line_entries(lines)), ledger.first_appearances(lines)
+    def _book(self, version: int, lines: DataFrame, with_repeats: DataFrame) -> DataFrame:
+        """Save the entries of some lines. `with_repeats` holds the same lines, at best with each invoice together."""
+        sums, things = ledger.add_up(ledger.line_entries(lines)), ledger.first_appearances(with_repeats)
         return self._write(version, "entries", sums.unionByName(things, allowMissingColumns=True))
 
     def _complete(self, version: int, profiles: DataFrame) -> None:

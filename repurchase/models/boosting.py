@@ -1,11 +1,12 @@
 """Fitting boosted trees with Spark ML, and turning them into the library's own model format."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from repurchase.errors import SettingsError
 from repurchase.functions.customers import SEED
 from repurchase.models.learning import training_set
 from repurchase.models.trees import MAX_NODES, Node, TreeModel
@@ -19,14 +20,16 @@ _THRESHOLDS_PER_FEATURE = 128
 class BoostingSettings:
     """The settings of a squared-error boosting run."""
 
-    trees: int = 100
-    max_depth: int = 5
-    learning_rate: float = 0.1
+    trees: int = field(default=100, metadata={"help": "number of trees"})
+    max_depth: int = field(default=5, metadata={"help": "most splits from a root to a leaf"})
+    learning_rate: float = field(default=0.1, metadata={"help": "weight of each further tree"})
     seed: int = SEED
 
     def __post_init__(self) -> None:
+        if self.trees < 1 or self.max_depth < 1 or not 0 < self.learning_rate <= 1:
+            raise SettingsError("Trees and depth must be positive, and the learning rate above 0 and at most 1.")
         if self.trees * 2 ** (self.max_depth + 1) > MAX_NODES:
-            raise ValueError(f"These settings could give a model of more than {MAX_NODES} nodes.")
+            raise SettingsError(f"These settings could give a model of more than {MAX_NODES} nodes.")
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from repurchase.storage import shared_folder
 
 TRAIN, TEST = "train", "test"
 
-_LEAST_ROWS_PER_TASK = 15_000
+_LEAST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 # Absurd prices can add up to infinity, which Spark ML refuses. Learners get no value above this one.

@@ -5,24 +5,22 @@ customers at a time, and scoring needs no join and no shuffle.
 """
 
 import math
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.errors import BrokenModel
 from repurchase.schemas import CYCLE_FEATURES
+from repurchase.session import ship_with_tasks
 from repurchase.sources.tables import open_table, small_table
 
-# Tasks get this module's code along with the model, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 MAX_NODES = 1_000_000
 

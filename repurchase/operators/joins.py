@@ -29,13 +29,14 @@ def as_of_join(
     row_time: str,
     event_time: str,
     direction: Literal["backward", "forward"],
+    slot_minutes: int = 24 * 60,
 ) -> DataFrame:
     """Give each row the columns of the nearest event with the same keys, or nulls.
 
     "backward" finds the latest event at or before the row's time, ties going to the greatest other columns.
     "forward" finds the earliest event strictly after it, ties going to the smallest. Null keys and times match
     nothing. Rows and events are merged into one timeline, so no row is ever paired with more than one event.
-    It is sorted minute by minute, so even a single key is spread over many tasks.
+    It is sorted in slots of `slot_minutes`, so even a single key is spread over many tasks.
     """
     details = [event_time, *(name for name in events.columns if name not in (*keys, event_time))]
     matchable = all_present(*keys, row_time)
@@ -44,12 +45,12 @@ def as_of_join(
         .select(*keys, F.col(event_time).alias("_time"), F.struct(*details).alias("_event"))
         .unionByName(rows.where(matchable).withColumn("_time", F.col(row_time)), allowMissingColumns=True)
     )
-    minute = time_slot(F.col("_time"))
+    slot = time_slot(F.col("_time"), slot_minutes)
     is_row = F.col("_event").isNull()
     if direction == "backward":
-        combine, bucket, order = F.max, minute, [F.asc("_time"), is_row.asc()]
+        combine, bucket, order = F.max, slot, [F.asc("_time"), is_row.asc()]
     else:
-        combine, bucket, order = F.min, -minute, [F.desc("_time"), is_row.desc()]
+        combine, bucket, order = F.min, -slot, [F.desc("_time"), is_row.desc()]
     matched = with_preceding(timeline, "_nearest", combine, F.col("_event"), keys=keys, order=order, bucket=bucket)
     return (
         matched.where(is_row)

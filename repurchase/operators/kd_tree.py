@@ -1,13 +1,12 @@
 """The k-d tree behind the neighbour join. It assigns points to tasks, and orders the points within one task."""
 
-import sys
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import cloudpickle
 
-# Tasks get this module's code with their functions, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from repurchase.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)

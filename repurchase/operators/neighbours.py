@@ -7,24 +7,21 @@ or `k` candidates.
 """
 
 import math
-import sys
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repurchase.operators.joins import lookup
 from repurchase.operators.kd_tree import KdTree
 from repurchase.operators.ranking import top_per_group
-from repurchase.session import partitions_for
+from repurchase.session import partitions_for, ship_with_tasks
 from repurchase.sources.tables import small_table
 from repurchase.storage import materialize
 
-# Tasks get this module's code with their functions, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _LEAST_CELL_ROWS, _MOST_CELL_ROWS = 3_000, 30_000
 _SAMPLES_PER_CELL, _MOST_SAMPLES = 32, 500_000

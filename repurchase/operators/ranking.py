@@ -61,12 +61,8 @@ def quantile_edges(
     lower median. Counts per order-preserving `bucket` locate each edge, and only the distinct values of the few
     buckets that hold an edge are sorted. Rows with a null key are left out.
     """
-    counts = (
-        rows.dropna(subset=[*keys, value])
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_bucket", bucket(F.col(value)))
-    )
+    per_value = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    counts = materialize(per_value, "value-counts").withColumn("_bucket", bucket(F.col(value)))
 
     def edges_reached(rows_so_far: Column) -> Column:
         return F.least(F.call_function("div", rows_so_far * parts, F.col("_total")), F.lit(parts - 1))

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from repurchase import storage
+from repurchase.errors import UnreadableInput
 from repurchase.functions.rows import row_in_task
 from repurchase.session import partitions_for
 
 MAX_BATCH_ROWS = 500_000
 
-_LEAST_FILE_ROWS = 10_000
+_LEAST_FILE_ROWS = 7_000
 _MOST_FILE_ROWS = 1_000_000
 # Range partitions are only roughly equal. Leaving room keeps most of them within one file.
 _PLANNED_FILL = 0.85
@@ -45,12 +46,17 @@ class FileFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything appended so far."""
-        return spark.read.schema(self.schema).parquet(self.folder)
+        return spark.read.schema(self.schema).parquet(self._existing_folder(spark))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream, from the first file on. Files that have expired meanwhile are passed over."""
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, ignoreMissingFiles=True)
-        return reader.schema(self.schema).parquet(self.folder)
+        return reader.schema(self.schema).parquet(self._existing_folder(spark))
+
+    def _existing_folder(self, spark: SparkSession) -> str:
+        if not storage.exists(spark, self.folder):
+            raise UnreadableInput(f"There is no folder {self.folder} to read from.")
+        return self.folder
 
 
 def replay(

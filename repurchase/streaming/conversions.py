@@ -10,6 +10,9 @@ from repurchase.operators.joins import as_of_join
 from repurchase.streaming.runner import cached
 from repurchase.streaming.views import LiveView, reached_by
 
+# A batch spans little time, so a hot customer's events need short slots to be spread over tasks.
+_SLOT_MINUTES = 10
+
 
 class RequestConversions(LiveView):
     """Each prediction request with the customer's first purchase within `hours` after it, if any.
@@ -61,7 +64,7 @@ def _settle(events: DataFrame, allowed: Column) -> DataFrame:
     time = F.col("time")
     requests = events.dropna(subset="request_id").select("request_id", "customer_id", time.alias("requested_at"))
     purchases = events.dropna(subset="invoice_no").select("customer_id", time.alias("purchased_at"), "invoice_no")
-    matched = as_of_join(requests, purchases, ["customer_id"], "requested_at", "purchased_at", "forward")
+    matched = as_of_join(requests, purchases, ["customer_id"], "requested_at", "purchased_at", "forward", _SLOT_MINUTES)
     in_time = (F.col("purchased_at") <= F.col("requested_at") + allowed).eqNullSafe(True)
     purchase = {name: F.when(in_time, F.col(name)) for name in ("purchased_at", "invoice_no")}
     return matched.withColumns({"converted": in_time, **purchase})

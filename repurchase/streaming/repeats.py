@@ -5,20 +5,17 @@ its state. A producer stuck on one message, or the lines of one huge invoice, wo
 therefore thinned out where they are read, and only then shuffled.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from repurchase.functions.rows import FINGERPRINT, fingerprint
 from repurchase.mart.cleanse import fingerprinted_lines, is_sale
+from repurchase.session import ship_with_tasks
 
-# Tasks get this module's code with their functions, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def new_lines(transactions: DataFrame, *columns: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,16 +38,15 @@ class Batch:
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How long a stream runs.
+    """How a stream runs. By default it reads what is there and stops.
 
-    By default it reads what is there and stops. With `follow` it waits for more, and `time_limit` ends it after
-    so many seconds in any case. `state_partitions` is fixed by the first run, so choose it for the largest load
-    to come. `after_batch` is called when a batch has been stored but not yet recorded in the checkpoint.
+    `after_batch` is called when a batch has been stored but not yet recorded in the checkpoint.
     """
 
-    follow: bool = False
-    time_limit: float | None = None
-    state_partitions: int | None = None
+    follow: bool = field(default=False, metadata={"help": "wait for more input instead of stopping when caught up"})
+    time_limit: float | None = field(default=None, metadata={"help": "seconds after which to stop in any case"})
+    batch_seconds: int = field(default=0, metadata={"help": "least seconds from batch to batch while following"})
+    state_partitions: int | None = field(default=None, metadata={"help": "tasks with state; the first run fixes them"})
     after_batch: Callable[[Batch], None] | None = None
 
 
@@ -69,10 +68,11 @@ def running(rows: DataFrame, store: BatchHandler, checkpoint: str, options: RunO
             options.after_batch(batch)
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    trigger = {"processingTime": f"{options.batch_seconds} seconds"} if options.follow else {"availableNow": True}
     with _STARTING:
         partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions or _default_partitions(spark))}
         with session_settings(spark, _STREAM_SETTINGS | partitions):
-            query = (writer if options.follow else writer.trigger(availableNow=True)).start()
+            query = writer.trigger(**trigger).start()
     try:
         yield query
     finally:

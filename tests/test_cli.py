@@ -17,7 +17,7 @@ from repurchase.sources.export import HEADER
 from repurchase.sources.tables import small_table
 from repurchase.sources.topic import KafkaTopic
 from tests import shops
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, rows_of, transactions
 
 
 @pytest.fixture
@@ -73,6 +73,10 @@ def test_streaming_commands(spark, run, tmp_path):
     run("run-all ~/sales.csv ~/work --trees 2")
     run("live mart ~/work/topic ~/view --output ~/live-mart")
     assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("work/mart", "live-mart")))
+    transactions(spark, []).write.parquet(f"{tmp_path}/nothing-yet")
+    run("update-mart ~/nothing-yet ~/mart-state ~/updated")
+    run("ingest-mart ~/work/topic ~/mart-state ~/updated")
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("work/mart", "updated")))
     run("release ~/work/mart ~/work/model ~/releases")
     run("answer-stream ~/requests ~/releases ~/answering")
     assert rows_of(spark.read.parquet(f"{tmp_path}/answering/answers").select("outcome")) == [("ok",)]
