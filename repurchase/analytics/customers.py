@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repurchase.functions.rows import round_sum
 from repurchase.functions.times import invoice_day, invoice_month
 from repurchase.mart.cleanse import sale_lines, slim_lines
 from repurchase.mart.features import latest_day
@@ -23,7 +24,7 @@ def relative_scores(mart: DataFrame) -> DataFrame:
     At least k fifths are worse than a customer exactly if the k-th quintile edge is. So twelve exact edges
     replace three global sorts, and scoring itself needs no shuffle.
     """
-    merits = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.round("monetary", 2)}
+    merits = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": round_sum(F.col("monetary"), 2)}
     customers = mart.select("customer_id", *(merit.cast("double").alias(name) for name, merit in merits.items()))
     values = customers.unpivot([], list(merits), "score", "merit")
     found = dict(quantile_edges(values, ["score"], "merit", _RFM_LEVELS).collect())

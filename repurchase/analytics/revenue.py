@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repurchase.functions.customers import customer_number, names_customer
+from repurchase.functions.rows import round_sum
 from repurchase.functions.times import invoice_day
 from repurchase.mart.cleanse import fingerprinted_lines, has_price, is_cancellation, is_sale, sale_lines, slim_lines
 from repurchase.operators.joins import as_of_join, lookup
@@ -54,9 +55,9 @@ def net_revenue(transactions: DataFrame) -> DataFrame:
     return invoices.groupBy("customer_id").agg(
         F.count_if(~is_cancellation()).alias("orders"),
         F.count_if(is_cancellation()).alias("cancellations"),
-        F.round(gross, 2).alias("gross"),
-        F.round(cancelled, 2).alias("cancelled"),
-        F.round(gross - cancelled, 2).alias("net"),
+        round_sum(gross, 2).alias("gross"),
+        round_sum(cancelled, 2).alias("cancelled"),
+        round_sum(gross - cancelled, 2).alias("net"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Small tests and counters on rows of any table."""
+"""Fingerprints, tests and counters for rows of any table."""
 
 import math
 import operator
@@ -31,6 +31,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def round_sum(total: Column, decimals: int) -> Column:
+    """Round a sum. Its last bits vary with the order of adding, so they go first and cannot decide a tie."""
+    return F.round(F.round(total, decimals + 3), decimals)
+
+
 def row_in_task() -> Column:
     """A row's number within its task, from 0: the low 33 bits of Spark's increasing id."""
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

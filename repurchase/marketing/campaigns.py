@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repurchase.functions.customers import SEED, draw
+from repurchase.functions.rows import round_sum
 from repurchase.marketing.scoring import overdue
 from repurchase.operators.ranking import quantile_edges, top_per_group
 from repurchase.storage import materialize
@@ -19,7 +20,7 @@ _DRAW_BUCKET_SHIFT = 48
 
 def most_valuable_overdue(scores: DataFrame, per_country: int = LIST_LENGTH) -> DataFrame:
     """Each country's overdue customers with the greatest monetary value. `scores` needs `country` and `monetary`."""
-    candidates = overdue(scores).withColumn("monetary", F.round("monetary", 2))
+    candidates = overdue(scores).withColumn("monetary", round_sum(F.col("monetary"), 2))
     listed = top_per_group(candidates, ["country"], [F.desc("monetary"), "customer_id"], per_country, "list_rank")
     return listed.select("customer_id", "country", "list_rank", "monetary", "days_overdue")
 

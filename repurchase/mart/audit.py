@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.errors import FailedCheck
+from repurchase.functions.rows import round_sum
 from repurchase.mart.features import INTERVAL_FEATURES
 from repurchase.operators.ranking import edges_below, quantile_edges
 
@@ -84,7 +85,7 @@ def drift(old: DataFrame, new: DataFrame, features: Sequence[str] = schemas.CYCL
 
     def cells(mart: DataFrame, side: str) -> DataFrame:
         values = mart.unpivot([], list(features), "feature", side)
-        return values.withColumn("rounded", F.round(side, _DRIFT_DECIMALS))
+        return values.withColumn("rounded", round_sum(F.col(side), _DRIFT_DECIMALS))
 
     one_row_per_feature = quantile_edges(cells(old, "old"), ["feature"], "rounded", _DRIFT_BINS)
     sides, feature = ("old", "new"), Window.partitionBy("feature")

@@ -111,9 +111,10 @@ MONTHLY_SNAPSHOTS = f"SELECT * RENAME (edition AS snapshot_month) FROM ({MARTS_O
 
 FEATURE_LIST = ", ".join(CYCLE_FEATURES)
 
+# Rounding twice keeps the order in which amounts were added from deciding a tie.
 FEATURE_DRIFT = f"""
 WITH cells AS (
-    SELECT is_old, feature, cell, round(cell, 6) AS rounded
+    SELECT is_old, feature, cell, round(round(cell, 9), 6) AS rounded
     FROM (SELECT true AS is_old, * FROM ({MART_90_DAYS_AGO}) UNION ALL SELECT false, * FROM ({CUSTOMER_MART}))
     UNPIVOT (cell FOR feature IN ({FEATURE_LIST}))),
 marts AS (
