@@ -1,8 +1,7 @@
 """CSV export files: UTF-8, a header, and one invoice line per line of text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from repurchase import schemas, storage
 from repurchase.errors import UnreadableInput
@@ -20,10 +19,6 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(schemas.PAYLOAD) - 1}}}\z"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+) *\z"
 
-# Numbers are read as text first: Spark's own conversion would accept "NaN" and "2.5f", and hide which field failed.
-_TEXT_FIELDS = schemas.record(**dict.fromkeys(schemas.PAYLOAD.names, StringType()))
-_DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
-
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files at `path`, as (file_name, line_text). Large files are split among tasks."""
@@ -42,25 +37,43 @@ def restore_export_files(lines: DataFrame, folder: str) -> str:
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Each line's `file_name`, its `verdict` and the payload fields, which only mean something if it is valid."""
+    """Each line's `file_name`, its `verdict` and the fields of `schemas.PAYLOAD`, which count only if it is valid."""
     text = F.col("line_text")
-    fields = lines.select(
-        "file_name",
-        text.isin("", HEADER).alias("skipped"),
-        text.rlike(_RECORD).alias("well_shaped"),
-        F.inline(F.array(F.from_csv(text, _TEXT_FIELDS.simpleString(), _DIALECT))),
-    )
-    quantity = F.when(F.col("quantity").rlike(_INTEGER), F.col("quantity").try_cast("int"))
-    price = F.when(F.col("unit_price").rlike(_DECIMAL), F.col("unit_price").try_cast("double"))
-    typed = fields.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in schemas.PAYLOAD.names}).withColumns(
-        {"has_price": F.col("unit_price").isNotNull(), "quantity": quantity, "unit_price": price}
+    # The generator keeps later filters from splitting the line again.
+    split = lines.select("file_name", "line_text", F.explode(F.array(_split_record(text))).alias("fields"))
+    texts = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(schemas.PAYLOAD.names)}
+    typed = split.withColumns(texts).withColumns(
+        {
+            "has_price": F.col("unit_price").isNotNull(),
+            "quantity": _number("quantity", _INTEGER),
+            "unit_price": _number("unit_price", _DECIMAL),
+        }
     )
-    usable_price = F.col("unit_price").isNotNull() & is_finite(F.col("unit_price"))
     verdict = (
-        F.when(F.col("skipped"), SKIPPED)
-        .when(~F.col("well_shaped"), BAD_SHAPE)
+        F.when(text.isin("", HEADER), SKIPPED)
+        .when(~F.array_size("fields").eqNullSafe(len(schemas.PAYLOAD)), BAD_SHAPE)
         .when(F.col("quantity").isNull(), BAD_QUANTITY)
-        .when(F.col("has_price") & ~usable_price, BAD_PRICE)
+        .when(F.col("has_price") & ~is_finite(F.col("unit_price")).eqNullSafe(True), BAD_PRICE)
         .otherwise(VALID)
     )
     return typed.select("file_name", verdict.alias("verdict"), *schemas.PAYLOAD.names)
+
+
+def _split_record(text: Column) -> Column:
+    """A line's fields, or null if its quotes do not make a record.
+
+    Spark's CSV parser cannot validate: it mends broken quotes and wrong field counts without telling, and it
+    takes the character U+FFFF for a line break, which spoils the records after it.
+    """
+    quoted_fields = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),")), _unquote)
+    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), quoted_fields)
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def _number(name: str, shape: str) -> Column:
+    """A field in its declared type. A cast alone would also accept "NaN" and "2.5f"."""
+    return F.when(F.col(name).rlike(shape), F.col(name).try_cast(schemas.PAYLOAD[name].dataType))

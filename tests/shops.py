@@ -88,6 +88,7 @@ ODD_EXPORT_LINES = [
     "1,A,X,1,2024-01-01 9:00,1.0,7,Estmark,",
     '1,A,"OPEN,1,,1.0,7,Estmark',
     ",,, +2 ,, .5,,",
+    '1,\uffff,"""\uffff"", X",1,,"",7,""',
 ]
 
 

@@ -64,7 +64,7 @@ def test_filters_do_not_make_payloads_or_records_be_parsed_again(shop, plan_of):
     assert plan_of(sale_lines(as_transactions(shop.messages()))).count("from_json") == 1
     valid = export.parse_export_lines(shop.export_lines()).where(F.col("verdict") == export.VALID)
     plan = plan_of(encode_payloads(valid))
-    assert plan.count("from_csv") == 1 and "Exchange" not in plan
+    assert plan.count("split(") == 1 and "Exchange" not in plan
 
 
 def test_scoring_walks_the_trees_once_and_shuffles_nothing(shop, plan_of):
