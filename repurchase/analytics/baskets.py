@@ -12,6 +12,7 @@ catalogue. Three things keep the counts exact without that cost:
   partial sums, so no task holds a whole basket and only counts are shuffled.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -37,7 +38,7 @@ class Baskets:
 
     `items` has one row per basket and product. `large` lists the baskets of more than one piece with their
     number of `pieces`. `products` has each product's `id`, its number of `baskets` and its `mask`, and `masked`
-    the `bit` of each of the largest baskets. `tiles` is the number of pairs of pieces within baskets.
+    the `bit` of each of the largest baskets.
     """
 
     items: DataFrame
@@ -45,7 +46,7 @@ class Baskets:
     masked: DataFrame
     products: DataFrame
     count: int
-    tiles: int
+    piece_size: int
 
     @classmethod
     def of(cls, transactions: DataFrame, piece_size: int = PIECE_SIZE) -> "Baskets":
@@ -56,7 +57,7 @@ class Baskets:
         large = materialize(
             items.groupBy(*BASKET)
             .agg(F.ceil(F.count("*") / piece_size).alias("pieces"))
-            .observe(totals, F.count("*").alias("count"), F.sum(pieces * (pieces - 1) / 2).alias("tiles"))
+            .observe(totals, F.count("*").alias("count"))
             .where(pieces > 1),
             "large-baskets",
         )
@@ -73,7 +74,7 @@ class Baskets:
             .withColumn("id", F.monotonically_increasing_id()),
             "products",
         )
-        return cls(items, large, masked, products, totals.get["count"], int(totals.get["tiles"] or 0))
+        return cls(items, large, masked, products, totals.get["count"], piece_size)
 
     def pairs(self, min_shared: int) -> DataFrame:
         """Each two products that share `min_shared` baskets or more, once.
@@ -82,7 +83,7 @@ class Baskets:
         """
         products = self.products.where(F.col("baskets") >= min_shared).select("id", "stock_code", "baskets", "mask")
         partners = products.toDF("partner_id", "partner_code", "partner_baskets", "partner_mask")
-        counts = self._unmasked_counts(products, min_shared)
+        counts = _count_pairs(self._pieces(products, min_shared))
         counted = lookup(lookup(counts, products, ["id"]), partners, ["partner_id"])
         shared = F.col("unmasked") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
         return counted.select(
@@ -95,39 +96,52 @@ class Baskets:
         mirrored = F.struct("partner_code", "stock_code", "partner_baskets", "baskets", "shared_baskets")
         return pairs.select(F.inline(F.array(F.struct(*pairs.columns), mirrored.cast(pairs.schema))))
 
-    def _unmasked_counts(self, products: DataFrame, min_shared: int) -> DataFrame:
-        """Every pair of ids that could reach `min_shared`, with its count over the baskets that have no bit."""
+    def _pieces(self, products: DataFrame, min_shared: int) -> DataFrame:
+        """The `ids` in each `piece` of a basket, and whether the basket `counts` here rather than by its bit."""
         in_larger_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
         members = (
             lookup(self.items, products, ["stock_code"])
             .join(F.broadcast(self.masked), BASKET, "left")
             .where(F.col("bit").isNull() | (in_larger_baskets >= min_shared - 1))
         )
-        piece = F.pmod(F.xxhash64("id"), F.coalesce("pieces", F.lit(1)))
-        pieces = materialize(
+        most_pieces = max(1, math.ceil(products.count() / self.piece_size))
+        pieces = (
             lookup(members, self.large, BASKET, "left")
-            .groupBy(*BASKET, "pieces", piece.alias("piece"), F.col("bit").isNull().alias("counts"))
-            .agg(F.collect_list("id").alias("ids")),
-            "basket-pieces",
-        )
-        within = pieces.select("counts", "ids", F.posexplode("ids").alias("place", "one")).select(
-            "counts", "one", F.explode(F.slice("ids", 1, F.col("place"))).alias("other")
-        )
-        split = pieces.where(F.col("pieces") > 1)
-        tasks = partitions_for(pieces.sparkSession, self.tiles, _LEAST_TILES_PER_TASK, _MOST_TILES_PER_TASK)
-        tile = [*BASKET, "low", "high"]
-        between = (
-            split.repartition(tasks, *BASKET, "piece")
-            .withColumn("other_piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-            .withColumns({"low": F.least("piece", "other_piece"), "high": F.greatest("piece", "other_piece")})
-            .repartition(tasks, *tile)
-            .groupBy(*tile, "counts")
-            .agg(F.collect_list("ids").alias("sides"))
-            .select("counts", "sides", F.explode(F.get("sides", 1)).alias("one"))
-            .select("counts", "one", F.explode(F.get("sides", 0)).alias("other"))
-        )
-        return (
-            within.union(between)
-            .groupBy(F.least("one", "other").alias("id"), F.greatest("one", "other").alias("partner_id"))
-            .agg(F.count_if("counts").alias("unmasked"))
+            .withColumn("pieces", F.least(F.coalesce("pieces", F.lit(1)), F.lit(most_pieces)))
+            .withColumns({"piece": F.pmod(F.xxhash64("id"), "pieces"), "counts": F.col("bit").isNull()})
+            .groupBy(*BASKET, "pieces", "piece", "counts")
+            .agg(F.collect_list("id").alias("ids"))
         )
+        return materialize(pieces, "basket-pieces")
+
+
+def _count_pairs(pieces: DataFrame) -> DataFrame:
+    """Each two ids that meet in a basket, with the number of `unmasked` baskets that they meet in."""
+    return (
+        _within_pieces(pieces)
+        .union(_between_pieces(pieces.where(F.col("pieces") > 1)))
+        .groupBy(F.least("one", "other").alias("id"), F.greatest("one", "other").alias("partner_id"))
+        .agg(F.count_if("counts").alias("unmasked"))
+    )
+
+
+def _within_pieces(pieces: DataFrame) -> DataFrame:
+    placed = pieces.select("counts", "ids", F.posexplode("ids").alias("place", "one"))
+    return placed.select("counts", "one", F.explode(F.slice("ids", 1, F.col("place"))).alias("other"))
+
+
+def _between_pieces(pieces: DataFrame) -> DataFrame:
+    """Every two pieces of a basket make a tile, and the tiles are shared out among the tasks."""
+    tiles = (pieces.agg(F.sum(F.col("pieces") - 1)).first()[0] or 0) // 2
+    tasks = partitions_for(pieces.sparkSession, tiles, _LEAST_TILES_PER_TASK, _MOST_TILES_PER_TASK)
+    tile = [*BASKET, "low", "high"]
+    return (
+        pieces.repartition(tasks, *BASKET, "piece")
+        .withColumn("other_piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .withColumns({"low": F.least("piece", "other_piece"), "high": F.greatest("piece", "other_piece")})
+        .repartition(tasks, *tile)
+        .groupBy(*tile, "counts")
+        .agg(F.collect_list("ids").alias("sides"))
+        .select("counts", "sides", F.explode(F.get("sides", 1)).alias("one"))
+        .select("counts", "one", F.explode(F.get("sides", 0)).alias("other"))
+    )

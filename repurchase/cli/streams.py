@@ -72,7 +72,10 @@ def ingest_mart(
     *,
     options: RunOptions = AN_HOUR_AT_MOST,
 ) -> None:
-    """Take the topic's messages into a mart that update-mart has started, and save the result."""
+    """Take the topic's messages into a mart that update-mart has started, and save the result.
+
+    Every batch saves a new version of the whole mart, so follow a topic only with long --batch-seconds.
+    """
     mart = IncrementalMart(spark, state_folder)
     ingest_into_mart(open_topic(spark, topic).read_stream(spark), mart, options)
     overwrite_table(mart.current().select(*schemas.MART.names), destination)

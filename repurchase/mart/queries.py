@@ -65,6 +65,7 @@ def mart_through_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transactions into a new database table, and build the serving table from it twice over.
 
     The database is the one in the session's settings. Without any, a one-process session uses an embedded one.
+    The table of transactions has a name of its own in every run, and is left in the database.
     """
     database = Database.from_settings(spark) or Database.embedded(spark)
     table = f"transactions_{uuid.uuid4().hex}"
