@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.catalog import all_queries
-from repurchase.cli.locations import Destination, open_mart, open_topic, open_transactions
+from repurchase.cli.locations import Destination, Name, open_mart, open_topic, open_transactions
 from repurchase.cli.output import deliver
 from repurchase.errors import FailedCheck, SettingsError, UnknownCustomer
 from repurchase.ingest import upkeep
@@ -173,7 +173,7 @@ def run_all(
     runs.export_run(spark, csv_files, runs.Workspace(workspace), settings)
 
 
-def query(spark: SparkSession, name: str, tables_folder: str, *, output: Destination | None = None) -> None:
+def query(spark: SparkSession, name: Name, tables_folder: str, *, output: Destination | None = None) -> None:
     """Run a named query on a folder of the shop's tables."""
     queries = all_queries()
     if name not in queries:

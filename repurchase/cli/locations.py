@@ -24,6 +24,10 @@ class Destination(str):
     """A folder whose contents a command replaces."""
 
 
+class Name(str):
+    """An argument that chooses what to run, and is no location."""
+
+
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """A Kafka topic or a message folder."""
     if not location.startswith(_KAFKA):

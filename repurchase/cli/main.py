@@ -59,10 +59,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_command(spark: SparkSession, parsed: argparse.Namespace) -> None:
-    """Run a parsed command, unless a folder that it would replace holds another of its arguments."""
+    """Run a parsed command, unless it would replace the working folder or one that holds another argument."""
     arguments = {parameter.name: _value(parameter, parsed) for parameter in _parameters(parsed.command)}
-    texts = [value for value in arguments.values() if isinstance(value, str)]
-    for folder, other in permutations([*texts, os.getcwd()], 2):
+    places = [value for value in arguments.values() if isinstance(value, str) and not isinstance(value, locations.Name)]
+    for folder, other in permutations([*places, os.getcwd()], 2):
         if isinstance(folder, locations.Destination) and storage.holds(folder, other):
             raise SettingsError(f"Replacing {folder} would destroy {other}.")
     parsed.command(spark, **arguments)

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from repurchase import schemas
-from repurchase.cli.locations import Destination, open_mart, open_topic, open_transactions, transaction_sink
+from repurchase.cli.locations import Destination, Name, open_mart, open_topic, open_transactions, transaction_sink
 from repurchase.cli.output import deliver
 from repurchase.errors import SettingsError
 from repurchase.mart.incremental import IncrementalMart
@@ -13,7 +13,7 @@ from repurchase.sources.tables import overwrite_table
 from repurchase.streaming.conversions import RequestConversions
 from repurchase.streaming.customers import Comebacks, InactivityAlerts, LiveMart
 from repurchase.streaming.ingest import BATCH_METRICS, QUARANTINE, Ingestion, ingest_clean_lines, ingest_into_mart
-from repurchase.streaming.runner import RunOptions
+from repurchase.streaming.runner import RunOptions, wait_for
 from repurchase.streaming.sales import HourlyRevenue, TopProducts
 from repurchase.streaming.serving import LiveScoring, Releases
 from repurchase.streaming.sessions import ShoppingSessions
@@ -83,7 +83,7 @@ def ingest_mart(
 
 def live(
     spark: SparkSession,
-    view: str,
+    view: Name,
     topic: str,
     state_folder: str,
     *,
@@ -145,7 +145,7 @@ def answer_stream(
     """Answer arriving prediction requests from the newest release, into STATE_FOLDER/answers."""
     requests = FileFeed(requests_folder, schemas.REQUEST).read_stream(spark)
     with LiveScoring(Releases(spark, releases_folder), state_folder).serving(requests, options) as stream:
-        stream.awaitTermination(options.time_limit)
+        wait_for(stream, options.time_limit)
 
 
 COMMANDS = (ingest, ingest_clean, ingest_mart, live, comebacks, conversions, release, answer_stream)

@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -27,6 +28,9 @@ _STREAM_SETTINGS = {
 # A stream copies the session's settings as it starts, so two must not start at once.
 _STARTING = threading.Lock()
 
+_GRACE_SECONDS = 600
+_POLL_SECONDS = 0.02
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -44,7 +48,7 @@ class RunOptions:
     """
 
     follow: bool = field(default=False, metadata={"help": "wait for more input instead of stopping when caught up"})
-    time_limit: float | None = field(default=None, metadata={"help": "seconds after which to stop in any case"})
+    time_limit: float | None = field(default=None, metadata={"help": "seconds after which no new batch begins"})
     batch_seconds: int = field(default=0, metadata={"help": "least seconds from batch to batch while following"})
     state_partitions: int | None = field(default=None, metadata={"help": "tasks with state; the first run fixes them"})
     after_batch: Callable[[Batch], None] | None = None
@@ -84,7 +88,17 @@ def running(rows: DataFrame, store: BatchHandler, checkpoint: str, options: RunO
 def run_stream(rows: DataFrame, store: BatchHandler, checkpoint: str, options: RunOptions = UNTIL_CAUGHT_UP) -> None:
     """Run a stream to its end or its time limit. A failed batch fails the call."""
     with running(rows, store, checkpoint, options) as query:
-        query.awaitTermination(options.time_limit)
+        wait_for(query, options.time_limit)
+
+
+def wait_for(query: StreamingQuery, time_limit: float | None) -> None:
+    """Wait for a stream's end or its time limit. A batch then under way gets time to finish, which spares a replay."""
+    query.awaitTermination(time_limit)
+    last_report, deadline = _last_report_time(query), time.monotonic() + _GRACE_SECONDS
+    while query.status["isTriggerActive"] and _last_report_time(query) == last_report and time.monotonic() < deadline:
+        query.awaitTermination(_POLL_SECONDS)
+    if failure := query.exception():
+        raise failure
 
 
 @contextmanager
@@ -96,6 +110,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _last_report_time(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress.timestamp if progress else None
+
+
 def _default_partitions(spark: SparkSession) -> int:
     """Every batch pays for every state partition, so one process gets one per core. A cluster may still grow."""
     cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -99,7 +99,7 @@ def test_named_queries(spark, run, awkward_shop, tmp_path):
     run(f"query topic_offset_gaps {awkward_shop} --output ~/gaps")
     assert "missing_count" in spark.read.parquet(f"{tmp_path}/gaps").columns
     with pytest.raises(SettingsError, match="customer_rfm"):
-        run(f"query unheard_of {awkward_shop}")
+        run(f"query unheard_of {awkward_shop} --output unheard_of")
 
 
 def test_a_destination_may_not_hold_a_source(run):

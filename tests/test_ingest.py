@@ -30,6 +30,7 @@ def test_verdicts_of_export_lines(spark):
         '1,A,"X,1,d,1.5,7,E': "bad_shape",
         '1,A,"X, ""Y""",1,d,1.5,7,E': "valid",
         '1,A,12" TIN,"1",d,"",7,E': "valid",
+        '1,A,"' + 'x"",' * 50_000 + '",1,d,1.5,7,E': "valid",
         ",,, -2147483648 ,, +.5 ,,": "valid",
         **{f"1,A,X,{quantity},d,x,7,E": "bad_quantity" for quantity in ("", "1.0", "two", "2147483648", "1 1")},
         **{f"1,A,X,1,d,{price},7,E": "bad_price" for price in ("NaN", "Infinity", "2.5f", '"1,5"', ".", "9" * 400)},
@@ -87,6 +88,7 @@ def test_texts_and_numbers_in_text_fields_are_kept_exactly(spark):
         b'{"customer_id": 9007199254740993}\r\n': {"customer_id": "9007199254740993"},
         b'{"Country": "x", "other": {"country": 1}, "country": " nan "}': {"country": " nan "},
         rb'{"description": "\u00c9 \"country\": 5 }\\"}': {"description": 'É "country": 5 }\\'},
+        json.dumps({"description": 'é"' * 50_000}).encode(): {"description": 'é"' * 50_000},
         b'{"unit_price": 2, "quantity": -2147483648}': {"unit_price": 2.0, "quantity": -(2**31)},
     }
     assert decoded(spark, expected) == list(expected.values())

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and wherever they are stopped."""
 
+import time
 from collections.abc import Callable
 
 import pytest
@@ -142,6 +143,18 @@ def test_a_following_stream_ends_at_its_time_limit(spark, tmp_path):
     assert not spark.streams.active
 
 
+def test_the_batch_under_way_at_the_time_limit_is_not_replayed(spark, tmp_path):
+    rows, stored = replay(spark.range(3), ["id"]).read_stream(spark), []
+
+    def store_slowly(batch_rows: DataFrame, _: Batch) -> None:
+        stored.extend(rows_of(batch_rows))
+        time.sleep(4)
+
+    for time_limit in (3, None):
+        run_stream(rows, store_slowly, str(tmp_path), RunOptions(time_limit=time_limit))
+    assert sorted(stored) == [(0,), (1,), (2,)]
+
+
 def test_hourly_revenue_lies_between_the_punctual_and_all_lines(spark, large_shop):
     def by_hour(table) -> dict:
         return {row[:2]: row[2:] for row in rows_of(table)}
