@@ -8,12 +8,13 @@ import os
 import tempfile
 import uuid
 from pathlib import PurePath
+from typing import Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repurchase.errors import SettingsError
-from repurchase.session import runs_in_one_process
+from repurchase.session import runs_in_one_process, session_settings
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,10 +41,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table. Readers get a cut lineage and the planner gets its true size."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """The intermediate tables of one job, removed when its `with` block ends.
+
+    The shuffle files behind a table are released as soon as it is written, so a long job needs the disk of its
+    largest step rather than of all steps together. What must outlive the block goes through the plain `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, path = _resolve(self._spark, self._folder)
+        file_system.delete(path, True)
+
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute `rows` once into a table of this workspace."""
+        with session_settings(self._spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            return _write_and_reopen(rows, f"{self._folder}/{purpose}-{uuid.uuid4().hex}")
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -52,6 +74,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and absolute path, as Spark understands it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def holds(folder: str, location: str) -> bool:
     """Whether `location` is `folder` or lies under it, going by their names."""
     outer, inner = urlparse(folder), urlparse(location)
@@ -78,6 +106,11 @@ def set_modified(spark: SparkSession, location: str, epoch_seconds: int) -> bool
     return file_system.getFileStatus(path).getModificationTime() == epoch_seconds * 1000
 
 
+def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
