@@ -13,12 +13,13 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_svm(features: np.ndarray, is_positive: np.ndarray, penalty: float = 0.3) -> np.ndarray:
-    """A support vector machine with squared hinge loss."""
+def fit_svm(features: np.ndarray, is_positive: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """A support vector machine. The corner of its hinge loss is rounded off, which Newton's method needs."""
 
     def loss(margins: np.ndarray) -> tuple[np.ndarray, ...]:
         shortfall = np.maximum(1 - margins, 0)
-        return shortfall**2 / 2, -shortfall, shortfall > 0
+        slope = np.minimum(shortfall, 1)
+        return slope * (shortfall - slope / 2), -slope, (shortfall > 0) & (shortfall <= 1)
 
     return _minimize(loss, features, is_positive, penalty)
 
@@ -45,7 +46,7 @@ def _minimize(loss: Loss, features: np.ndarray, is_positive: np.ndarray, penalty
         _, slopes, bends = loss(signed @ solution)
         gradient, curved = slopes @ signed + ridge * solution, signed[bends > 0]
         step = np.linalg.solve((curved.T * bends[bends > 0]) @ curved + np.diag(ridge), gradient)
-        if gradient @ step < 1e-6:
+        if gradient @ step < 1e-2:
             break
         before = objective(solution)
         while objective(solution - step) > before:

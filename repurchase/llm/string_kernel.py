@@ -5,6 +5,8 @@ a word with something inserted stays close to the plain one. Gaps are limited, w
 length. The kernel of two sentences is the sum over all their pairs of words.
 """
 
+import math
+from collections.abc import Iterator
 from itertools import product
 from typing import NamedTuple
 
@@ -21,7 +23,7 @@ MAX_GAP = 2
 DEGREE = 3
 
 _GAPS = list(product(range(MAX_GAP + 1), repeat=2))
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 512
 
 
 class Sentences(NamedTuple):
@@ -66,7 +68,7 @@ class LandmarkKernel:
     """The kernel between any words and some fixed landmark words."""
 
     def __init__(self, landmarks: list[str]):
-        self._count = len(landmarks)
+        self.landmarks = len(landmarks)
         owners, subsequences, weights = _features(landmarks)
         order = np.argsort(subsequences)
         self._owners, self._weights = owners[order], weights[order]
@@ -76,8 +78,15 @@ class LandmarkKernel:
 
     def __call__(self, words: list[str]) -> np.ndarray:
         """A row for each word and a column for each landmark, from 0 to 1."""
-        parts = [self._rows(words[first : first + _WORDS_AT_ONCE]) for first in range(0, len(words), _WORDS_AT_ONCE)]
-        return np.concatenate([np.zeros((0, self._count), np.float32), *parts])
+        return np.concatenate(list(self._in_parts(words)))
+
+    def weigh(self, words: list[str], weights: np.ndarray) -> np.ndarray:
+        """Each word's row times `weights`. Unlike a matrix product, it gives a word the same value in any batch."""
+        return np.concatenate([np.einsum("wl,l->w", rows, weights) for rows in self._in_parts(words)])
+
+    def _in_parts(self, words: list[str]) -> Iterator[np.ndarray]:
+        for first in range(0, max(len(words), 1), _WORDS_AT_ONCE):
+            yield self._rows(words[first : first + _WORDS_AT_ONCE])
 
     def _rows(self, words: list[str]) -> np.ndarray:
         owners, subsequences, weights = _features(words)
@@ -85,9 +94,9 @@ class LandmarkKernel:
         known = np.flatnonzero(places >= 0)
         lengths = self._lengths[places[known]]
         ours, theirs = np.repeat(known, lengths), ranges(self._firsts[places[known]], lengths)
-        cells = owners[ours] * self._count + self._owners[theirs]
-        products = np.bincount(cells, weights[ours] * self._weights[theirs], len(words) * self._count)
-        return np.prod([products.astype(np.float32)] * DEGREE, axis=0).reshape(len(words), self._count)
+        cells = owners[ours] * self.landmarks + self._owners[theirs]
+        products = np.bincount(cells, weights[ours] * self._weights[theirs], len(words) * self.landmarks)
+        return math.prod([products.astype(np.float32)] * DEGREE).reshape(len(words), self.landmarks)
 
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repurchase.llm.arrays import owners_of, ranges, slices, sorted_distinct
+from repurchase.llm.arrays import owners_of, ranges, run_starts, sorted_distinct
 from repurchase.llm.columns import BatchFunction, with_computed
 from repurchase.llm.linear import fit_logistic, fit_svm, sigmoid
 from repurchase.llm.sampling import bounded_sample, collect_labelled
@@ -23,8 +23,9 @@ from repurchase.llm.words import WordMemo
 
 log = logging.getLogger(__name__)
 
-_ROUNDS = 5
-_NEGATIVES_PER_ROUND = 4000
+_ROUNDS = 3
+_SENTENCES_PER_ROUND = 3000
+_TELLING = 3.0
 _EVIDENCE = 3
 
 
@@ -60,9 +61,8 @@ class ToxicityModel:
             log.warning("No toxic and clean texts to tell apart; all texts get the same score.")
             odds = (sum(labels) + 1) / (len(labels) - sum(labels) + 1)
             return cls([], np.zeros(0), -1.0, np.append(np.zeros(_EVIDENCE), np.log(odds)))
-        weights, bias = lessons.fit_machine(chosen)
-        evidence = _evidence(lessons.margins(weights, bias), lessons.sentences)
-        return cls(chosen, weights, bias, fit_logistic(evidence, lessons.is_toxic))
+        weights, bias, margins = lessons.fit_machine(chosen)
+        return cls(chosen, weights, bias, fit_logistic(_evidence(margins, lessons.sentences), lessons.is_toxic))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, and `toxic_sentences`, the number of sentences on the toxic side of the margin.
@@ -74,16 +74,11 @@ class ToxicityModel:
 
     def _start_task(self) -> BatchFunction:
         kernel = LandmarkKernel(self.landmarks)
-
-        def weigh(words: pa.Array) -> pa.Array:
-            # Summed row by row, so that a word's value does not depend on the words around it in a batch.
-            return pa.array((kernel(plain(words).to_pylist()) * self.weights).sum(axis=1))
-
-        weigh_known = WordMemo(weigh)
+        weigh = WordMemo(lambda words: pa.array(kernel.weigh(plain(words).to_pylist(), self.weights)))
 
         def score(texts: pa.Array) -> list[np.ndarray]:
             sentences = split_sentences(texts)
-            margins = np.add.reduceat(weigh_known(sentences.words).to_numpy(), sentences.first_words[:-1]) + self.bias
+            margins = np.add.reduceat(weigh(sentences.words).to_numpy(), sentences.first_words[:-1]) + self.bias
             logits = (_evidence(margins, sentences) * self.calibration[:-1]).sum(axis=1) + self.calibration[-1]
             texts_of_toxic = owners_of(np.diff(sentences.first_sentences))[margins > 0]
             return [sigmoid(logits), np.bincount(texts_of_toxic, minlength=len(texts))]
@@ -115,7 +110,6 @@ class _Lessons:
         self._lengths = np.diff(self.sentences.first_words)
         self._text_of_sentence = owners_of(np.diff(self.sentences.first_sentences))
         self._leaning = self._word_leanings()
-        self._likeness = np.zeros((len(self._vocabulary), 0), np.float16)
 
     def telling_words(self, count: int) -> list[str]:
         """Landmarks: mostly the words that lean most towards toxic texts, and the commonest words for contrast."""
@@ -123,51 +117,49 @@ class _Lessons:
         common = np.argsort(-np.bincount(self._words), kind="stable")[: count // 8]
         return sorted({self._vocabulary[word] for word in [*leaning, *common]} - {""})
 
-    def margins(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        """Of all sentences."""
-        parts = np.array_split(self._likeness, 1 + len(self._likeness) // 8192)
-        per_word = np.concatenate([part.astype(np.float32) @ weights.astype(np.float32) for part in parts])
-        return np.add.reduceat(per_word[self._words], self.sentences.first_words[:-1]) + bias
+    def fit_machine(self, landmarks: list[str]) -> tuple[np.ndarray, float, np.ndarray]:
+        """The weights, the bias and the margins of all sentences.
 
-    def fit_machine(self, landmarks: list[str]) -> tuple[np.ndarray, float]:
-        """Each round fits on the worst sentence of each toxic text, and adds the clean sentences that look worst."""
+        Toxic are the sentences of toxic texts that hold a telling word, and the worst one of each. The clean ones are
+        a random draw, which each round joins with those that look worst.
+        """
         kernel, random = LandmarkKernel(landmarks), np.random.default_rng(0)
-        self._likeness = np.empty((len(self._vocabulary), len(landmarks)), np.float16)
-        for first in range(0, len(self._vocabulary), 8192):
-            self._likeness[first : first + 8192] = kernel(self._vocabulary[first : first + 8192])
         values, vectors = np.linalg.eigh(kernel(landmarks).astype(float))
         nystroem = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
-        clean = np.flatnonzero(~self.is_toxic[self._text_of_sentence])
-        negatives = random.permutation(clean)[:_NEGATIVES_PER_ROUND]
-        margins = np.maximum.reduceat(self._leaning[self._words], self.sentences.first_words[:-1])
+        in_toxic, firsts = self.is_toxic[self._text_of_sentence], self.sentences.first_words[:-1]
+        margins = np.maximum.reduceat(self._leaning[self._words], firsts)
+        telling, clean = np.flatnonzero(in_toxic & (margins > _TELLING)), np.flatnonzero(~in_toxic)
+        negatives = random.permutation(clean)[:_SENTENCES_PER_ROUND]
         for _ in range(_ROUNDS):
-            worst_first = np.lexsort([-margins, self._text_of_sentence])
-            positives = worst_first[self.sentences.first_sentences[:-1][self.is_toxic]]
-            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_NEGATIVES_PER_ROUND]])
-            toxic = self._kernel_rows(positives)
-            rows = [toxic, toxic + self._disguises(positives, kernel, random), self._kernel_rows(negatives)]
-            is_toxic = np.repeat([True, True, False], list(map(len, rows)))
-            solution = fit_svm(np.concatenate(rows) @ nystroem, is_toxic)
+            worst = np.lexsort([-margins, self._text_of_sentence])[self.sentences.first_sentences[:-1][self.is_toxic]]
+            positives = random.permutation(np.union1d(telling, worst))[:_SENTENCES_PER_ROUND]
+            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_ROUND]])
+            toxic = self._kernel_rows(positives, kernel)
+            rows = [toxic, toxic + self._disguises(positives, kernel, random), self._kernel_rows(negatives, kernel)]
+            solution = fit_svm(np.concatenate(rows) @ nystroem, np.repeat([True, True, False], list(map(len, rows))))
             weights, bias = nystroem @ solution[:-1], float(solution[-1])
-            margins = self.margins(weights, bias)
-        return weights, bias
+            margins = np.add.reduceat(kernel.weigh(self._vocabulary, weights)[self._words], firsts) + bias
+        return weights, bias, margins
 
     def _word_leanings(self) -> np.ndarray:
-        """For each word, by how many standard deviations more toxic texts hold it than chance would have it."""
+        """For each word, the evidence in nats that it makes the odds of a toxic text more than four times as high."""
         held = sorted_distinct(np.repeat(self._text_of_sentence, self._lengths) << 32 | self._words)
         words, in_toxic = held & 0xFFFFFFFF, self.is_toxic[held >> 32]
-        texts = np.bincount(words, minlength=len(self._vocabulary))
-        expected = texts * in_toxic.sum() / max(len(held), 1)
-        return (np.bincount(words, in_toxic, len(self._vocabulary)) - expected) / np.sqrt(texts + 1)
-
-    def _kernel_rows(self, sentences: np.ndarray) -> np.ndarray:
-        rows = []
-        for part in slices(self._lengths[sentences], 2**14):
-            lengths = self._lengths[sentences[part]]
-            words = self._words[ranges(self.sentences.first_words[sentences[part]], lengths)]
-            rows.append(np.add.reduceat(self._likeness[words], np.cumsum(lengths) - lengths, dtype=np.float32))
-        return np.concatenate(rows)
+        counts = np.stack([np.bincount(words, side, len(self._vocabulary)) for side in (in_toxic, ~in_toxic)]) + 1e-9
+        odds = counts.sum(axis=1, keepdims=True) * [[4], [1]] + 1
+        expected = counts.sum(axis=0) * odds / odds.sum()
+        return np.sign(counts[0] - expected[0]) * (counts * np.log(counts / expected)).sum(axis=0)
+
+    def _kernel_rows(self, sentences: np.ndarray, kernel: LandmarkKernel) -> np.ndarray:
+        words = self._words[ranges(self.sentences.first_words[sentences], self._lengths[sentences])]
+        owners, rows = owners_of(self._lengths[sentences]), np.zeros((len(sentences), kernel.landmarks), np.float32)
+        for part in np.array_split(np.arange(len(words)), 1 + len(words) // 2**14):
+            distinct, places = np.unique(words[part], return_inverse=True)
+            starts = run_starts(owners[part])
+            values = kernel([self._vocabulary[word] for word in distinct.tolist()])
+            rows[owners[part][starts]] += [values[run].sum(axis=0) for run in np.split(places, starts[1:])]
+        return rows
 
     def _disguises(self, sentences: np.ndarray, kernel: LandmarkKernel, random: np.random.Generator) -> np.ndarray:
         """How each sentence's kernel row changes when a stray character is put into its most telling word."""
