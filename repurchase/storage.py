@@ -44,7 +44,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_reopen(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-class Workspace:
+class WorkTables:
     """The intermediate tables of one job, removed when its `with` block ends.
 
     The shuffle files behind a table are released as soon as it is written, so a long job needs the disk of its
@@ -63,7 +63,7 @@ class Workspace:
         file_system.delete(path, True)
 
     def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Compute `rows` once into a table of this workspace."""
+        """Compute `rows` once into one of these tables."""
         with session_settings(self._spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             return _write_and_reopen(rows, f"{self._folder}/{purpose}-{uuid.uuid4().hex}")
 
