@@ -27,7 +27,7 @@ from repurchase.llm.sampling import bounded_sample
 from repurchase.llm.tiles import compare_in_tiles, on_sides
 from repurchase.llm.vectors import matrix, sample_matrix, usable_vectors
 from repurchase.sources.tables import small_table
-from repurchase.storage import Workspace, materialize
+from repurchase.storage import WorkTables, materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ class CurveSearch:
         one, at their smallest distance. Other columns are ignored, and if either table is empty so is the result.
         """
         spark = embeddings.sparkSession
-        with Workspace(spark, "curves") as work:
+        with WorkTables(spark, "curves") as work:
             queries = work.materialize(usable_vectors(queries).distinct(), "queries")
             vectors = work.materialize(self._reachable(usable_vectors(embeddings)), "vectors")
             if not len(sample := sample_matrix(vectors, self.sample_vectors)):
@@ -121,7 +121,7 @@ def _distances(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: n
     return np.concatenate([np.sqrt(((left[rows[part]] - right[columns[part]]) ** 2).sum(axis=1)) for part in parts])
 
 
-def _along_curves(rows: DataFrame, curves: Curves, work: Workspace) -> DataFrame:
+def _along_curves(rows: DataFrame, curves: Curves, work: WorkTables) -> DataFrame:
     """Each row once for each curve, with its `place`: how many candidates sort before it. Queries take up no room."""
 
     def keys(embeddings: pa.Array) -> list[pa.Array]:

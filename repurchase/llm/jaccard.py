@@ -27,7 +27,7 @@ from repurchase.llm.shingles import exact_overlaps, hashed_shingles
 from repurchase.llm.tiles import compare_in_tiles, on_sides
 from repurchase.operators.components import connected_components
 from repurchase.operators.joins import lookup
-from repurchase.storage import Workspace, materialize
+from repurchase.storage import WorkTables, materialize
 
 _SCREENED = "doc_id long, version long, n_shingles long, set_hash binary, text string"
 _INDEX = "doc_id long, typicality double, probes array<long>, postings array<long>"
@@ -60,7 +60,7 @@ class JaccardJoin:
         """
         key = document_key(docs)
         texts = docs.select(*(value.alias(name) for name, value in key.items()), "text")
-        with Workspace(docs.sparkSession, "jaccard") as work:
+        with WorkTables(docs.sparkSession, "jaccard") as work:
             screened = work.materialize(self._screen(Blocks.of(texts, self.block_bytes)), "screened")
             roots = self._components(screened.dropna(), work).toDF("doc_id", "root")
             sizes = screened.select(*key, "n_shingles").join(roots, "doc_id", "left")
@@ -76,7 +76,7 @@ class JaccardJoin:
         leaders = rows.withColumn("copy", copy).where(F.col("copy") == 1).join(followers, "doc_id", "left_anti")
         return leaders.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
-    def _components(self, suspects: DataFrame, work: Workspace) -> DataFrame:
+    def _components(self, suspects: DataFrame, work: WorkTables) -> DataFrame:
         classes = suspects.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"), F.min("text").alias("text"))
         classes = work.materialize(classes, "classes")
         texts = classes.select("doc_id", "text")
@@ -141,7 +141,7 @@ class JaccardJoin:
 
         return Census(entries, {"whole": np.add, "shortened": np.add}, can_match).inform(blocks, allocate, _INDEX)
 
-    def _verify(self, visitors: DataFrame, members: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    def _verify(self, visitors: DataFrame, members: DataFrame, texts: DataFrame, work: WorkTables) -> DataFrame:
         """Links between the labels of similar visitors and members of a cell: just enough to connect the same ones."""
         width, (share, of) = self.width, self.threshold.as_integer_ratio()
 

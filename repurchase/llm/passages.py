@@ -26,7 +26,7 @@ from repurchase.llm.census import BLOCK_BYTES, Blocks, Census, Measures, Totals,
 from repurchase.llm.columns import with_computed, with_joined
 from repurchase.llm.suffix_array import permuted_common_prefixes, suffix_array
 from repurchase.operators.joins import lookup
-from repurchase.storage import Workspace, materialize
+from repurchase.storage import WorkTables, materialize
 
 _STRETCHES = "doc_id long, version long, start long, home long, bytes binary"
 _FINDINGS = "doc_id long, version long, start long, end long, undecided binary"
@@ -51,7 +51,7 @@ def remove_repeats(
     key = document_key(docs)
     texts = docs.select(*(value.alias(name) for name, value in key.items()), "text")
     texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
-    with Workspace(docs.sparkSession, "passages") as work:
+    with WorkTables(docs.sparkSession, "passages") as work:
         stretches = work.materialize(_shared_stretches(Blocks.of(texts, block_bytes), min_bytes), "stretches")
         shards = _deal_to_shards(stretches, shard_bytes, work).groupBy("shard")
         findings = work.materialize(shards.applyInArrow(lambda shard: _judge(shard, min_bytes), _FINDINGS), "findings")
@@ -116,7 +116,7 @@ def _anchors(data: np.ndarray, window: int) -> np.ndarray:
     return lowest
 
 
-def _deal_to_shards(stretches: DataFrame, shard_bytes: int, work: Workspace) -> DataFrame:
+def _deal_to_shards(stretches: DataFrame, shard_bytes: int, work: WorkTables) -> DataFrame:
     at_home, size = F.col("doc_id") == F.col("home"), F.octet_length("bytes")
     loads = stretches.groupBy("home").agg(F.sum(size).alias("load"), F.sum(F.when(at_home, size)).alias("own"))
     loads = work.materialize(loads, "loads")

@@ -19,7 +19,7 @@ from repurchase.llm.columns import with_computed, with_joined
 from repurchase.llm.tiles import compare_in_tiles, on_sides
 from repurchase.llm.vectors import directions, matrix, sample_matrix, usable_vectors
 from repurchase.operators.components import connected_components
-from repurchase.storage import Workspace, materialize
+from repurchase.storage import WorkTables, materialize
 
 _FINDINGS = "vec_id long, version long, links long, root long"
 _CELLS_AT_ONCE = 2**22
@@ -51,7 +51,7 @@ class PivotIndex:
         ids share their component. An empty table stays empty.
         """
         vectors = usable_vectors(embeddings)
-        with Workspace(embeddings.sparkSession, "pivots") as work:
+        with WorkTables(embeddings.sparkSession, "pivots") as work:
             classes = vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
             classes = work.materialize(classes.withColumn("version", F.xxhash64("embedding")), "classes")
             described = work.materialize(self._describe(classes), "described")
