@@ -15,7 +15,7 @@ from repurchase.llm.packing import pack_documents
 from repurchase.llm.passages import remove_repeats
 from repurchase.llm.secret_scan import find_secrets, labelled_samples, masked
 from repurchase.session import spread
-from repurchase.storage import Workspace, materialize
+from repurchase.storage import WorkTables, materialize
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = Corpus(spark, sf_dir).documents()
     *cleaning, (last_name, last_stage) = STAGES
-    with Workspace(spark, "pipeline") as work:
+    with WorkTables(spark, "pipeline") as work:
         for name, stage in cleaning:
             docs = work.materialize(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
