@@ -44,7 +44,7 @@ def with_computed(
 def with_joined(rows: DataFrame, table: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """Add the other columns of the one row of `table` whose `keys` have the given values, or nulls."""
     added = [name for name in table.columns if name not in keys]
-    joined = rows.join(table, [table[name] == value for name, value in keys.items()], "left")
+    joined = rows.join(table, [table[name].eqNullSafe(value) for name, value in keys.items()], "left")
     return joined.select(*other_columns(rows, added), *(table[name] for name in added))
 
 
