@@ -1,31 +1,34 @@
 """The JSON form of an invoice line. The same functions serve batches and streams."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import StringType
 
 from repurchase import schemas
-from repurchase.functions.rows import is_finite
 from repurchase.functions.times import parse_invoice_time
 from repurchase.session import spread
 from repurchase.storage import materialize
 
-_TEXT_FIELDS = [field.name for field in schemas.PAYLOAD if field.dataType == StringType()]
-_TEXT_KEYS = "|".join(_TEXT_FIELDS)
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-# Starts at a key's closing quote, and looks back at the key only if a number follows, which is rare.
-_NUMBER_IN_TEXT_FIELD = rf'"(?=\s*:\s*[-0-9])(?<="(?:{_TEXT_KEYS})")\s*:\s*({_NUMBER})'
-_BARE_PRICE = r'"unit_price"\s*:\s*(?:NaN|-?[0-9])'
-_SOUND_STRINGS = r'\A(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
-_SPACE = r"[ \t\r\n]*"
-_EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
+# The tokens of JSON, and the three words that Python's encoder writes for floats that JSON has no number for.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|-?Infinity"
+_OTHER_TOKEN = rf"[{{}}\[\]:, \t\r\n]++|{_STRING}|true|false|null"
+_ONLY_TOKENS = rf"\A[ \t\r\n]*+\{{(?:{_OTHER_TOKEN}|{_NUMBER})*+\z"
+_NEXT_NUMBER = rf"\G((?:{_OTHER_TOKEN})*+)({_NUMBER})"
 
-_END_MARK = "_end_of_payload"
-_MARKED_PAYLOAD = schemas.extend(schemas.PAYLOAD, **{_END_MARK: BooleanType()})
+# A whole object of only known keys with values of their own types, as nearly all payloads are.
+_TEXT_KEYS = "|".join(field.name for field in schemas.PAYLOAD if field.dataType == StringType())
+_SHORT_INTEGER = "-?(?:0|[1-9][0-9]{0,8})"
+_PLAIN_FIELD = (
+    rf'"(?:(?:{_TEXT_KEYS})": ?(?:{_STRING}|null)|quantity": ?(?:{_SHORT_INTEGER}|null)'
+    rf'|unit_price": ?(?:{_SHORT_INTEGER}(?:\.[0-9]{{1,20}})?|NaN|null))'
+)
+_PLAIN_PAYLOAD = rf'\A[ \t\r\n]*+\{{(?:{_PLAIN_FIELD}(?:, ?(?=")|(?=\}})))*+[ \t\r\n]*+\}}[ \t\r\n]*+\z'
+
+_END, _ERROR = "_end_of_payload", "_parse_error"
+_AS_TEXTS = schemas.record(**dict.fromkeys([*schemas.PAYLOAD.names, _END, _ERROR], StringType()))
 
 
 def encode_payloads(records: DataFrame) -> DataFrame:
@@ -40,22 +43,11 @@ def decode_payloads(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A malformed payload gives only nulls. A field of the wrong type is null and leaves the others alone.
     """
     text = F.col("payload").cast("string")
-    prepared = F.when(F.is_valid_utf8(text), _quote_numbers(_mark_end(F.col("payload"))))
-    fields = F.from_json(prepared, _MARKED_PAYLOAD, {"allowSingleQuotes": "false"})
-
-    def is_whole(parsed: Column) -> Column:
-        # After a broken escape, Spark nulls that text and may find its way to the next field.
-        has_all_texts = reduce(operator.and_, (parsed[name].isNotNull() for name in _TEXT_FIELDS))
-        return parsed[_END_MARK] & (has_all_texts | text.rlike(_SOUND_STRINGS))
-
+    plain = F.when(text.rlike(_PLAIN_PAYLOAD), F.from_json(text, schemas.PAYLOAD))
+    fields = F.when(F.is_valid_utf8(text), plain.otherwise(_decode_any(text)))
     # Filters cannot be pushed through a generator. Without it, each later condition would parse the payload again.
-    decoded = messages.select("*", F.inline_outer(F.filter(F.array(fields), is_whole)))
-
-    # Spark also takes the texts "NaN" and "Infinity" for numbers.
-    is_number = is_finite(F.col("unit_price")) | text.rlike(_BARE_PRICE)
-    malformed = F.col(_END_MARK).isNull() & (text.isNull() | ~text.rlike(_EMPTY_OBJECT))
-    checked = decoded.withColumns({"unit_price": F.when(is_number, F.col("unit_price")), "malformed": malformed})
-    return checked.select(*keep, *schemas.PAYLOAD.names, "malformed")
+    decoded = messages.select(*keep, F.inline(F.array(F.struct(fields.alias("fields")))))
+    return decoded.select(*keep, "fields.*", F.col("fields").isNull().alias("malformed"))
 
 
 def parse_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -78,19 +70,26 @@ def parse_once(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return materialize(parse_messages(spread(messages), keep).drop("malformed"), "parsed-messages")
 
 
-def _quote_numbers(text: Column) -> Column:
-    """Spark would read 12345678.0 in a text field as a double and print it back as 1.2345678E7."""
-    return F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '":"$1"')
+def _decode_any(text: Column) -> Column:
+    """The fields of any text, or null if it is no whole JSON object.
 
-
-def _mark_end(payload: Column) -> Column:
-    """The text of a payload with one more field before the final brace.
-
-    Spark stops at the end of the first JSON value, and reports a wrong type just like a broken text. The mark
-    is read only if the final brace closes the first object, which tells whole payloads from all others.
+    Spark's parser stops after the first value, reads the text "NaN" as a number and reprints numbers in text fields.
+    So every number is first turned into a marked text, and the mark is also added as a last field, which is read only
+    if the final brace closes the first object. The mark is the payload's own digest, which it cannot contain.
     """
-    text, ending = payload.cast("string"), f',"{_END_MARK}":true}}'
-    all_but_last_byte = F.substring(payload, 1, F.length(payload) - 1).cast("string")
-    return F.when(text.endswith("}"), F.concat(all_but_last_byte, F.lit(ending))).otherwise(
-        F.regexp_replace(text, rf"\}}{_SPACE}\z", ending)
-    )
+    mark = F.md5(text)
+    quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    closed = F.regexp_replace(quoted, F.lit(r"\}[ \t\r\n]*+\z"), F.concat(F.lit(f',"{_END}":"'), mark, F.lit('"}')))
+    texts = F.when(text.rlike(_ONLY_TOKENS), F.from_json(closed, _AS_TEXTS, {"columnNameOfCorruptRecord": _ERROR}))
+
+    def typed(parsed: Column) -> Column:
+        def digits(name: str) -> Column:
+            return F.when(parsed[name].startswith(parsed[_END]), F.replace(parsed[name], parsed[_END]))
+
+        fields = {name: F.replace(parsed[name], parsed[_END]) for name in schemas.PAYLOAD.names}
+        fields["quantity"] = digits("quantity").try_cast("int")
+        fields["unit_price"] = F.when(~parsed.unit_price.endswith("Infinity"), digits("unit_price").try_cast("double"))
+        is_whole = (parsed[_END] == mark) & parsed[_ERROR].isNull()
+        return F.when(is_whole, F.struct(*(value.alias(name) for name, value in fields.items())))
+
+    return F.transform(F.array(texts), typed)[0]
