@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _INVOICE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}\z"
 _SATURDAY = 5
 
+UNDATED_FOLDER = "undated"
+
 
 def parse_invoice_time(text: Column) -> Column:
     """The time in a text, or null for any other shape and for impossible dates."""
@@ -34,6 +36,11 @@ def invoice_month() -> Column:
     return F.trunc(invoice_day(), "month")
 
 
+def month_folder() -> Column:
+    """A line's month as yyyy-MM, or the name of the folder for undated lines."""
+    return F.coalesce(invoice_day().cast("string").substr(1, 7), F.lit(UNDATED_FOLDER))
+
+
 def is_weekend(day: Column) -> Column:
     """Whether a date is a Saturday or a Sunday."""
     return F.weekday(day) >= _SATURDAY

@@ -44,14 +44,14 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic against the stored table, day by day, to reveal missing, extra and repeated rows."""
     shop = Shop(spark, data_dir)
-    return topic_audit.reconcile(shop.messages(), shop.transactions())
+    return topic_audit.reconcile(shop.messages(), shop.transactions_by_month())
 
 
 def merge_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole topic into a copy of the stored table twice over; the second merge finds nothing missing."""
     shop = Shop(spark, data_dir)
     table = scratch_folder(spark, "merged")
-    shop.transactions().write.parquet(f"{table}/batch=copy")
+    upkeep.copy_table(shop.transactions(), table)
     incoming = parse_once(shop.messages())
     upkeep.merge_into_table(incoming, table)
     upkeep.merge_into_table(incoming, table)

@@ -9,25 +9,35 @@ from pyspark.sql.types import BooleanType
 
 from repurchase import schemas
 from repurchase.errors import FailedCheck
-from repurchase.functions.times import invoice_day, invoice_month, time_literal
-from repurchase.sources.tables import overwrite_partitions, read_table
+from repurchase.functions.times import UNDATED_FOLDER, invoice_day, invoice_month, month_folder
+from repurchase.schemas import MONTH_FOLDER
+from repurchase.sources.tables import overwrite_partitions, read_by_month
 from repurchase.storage import materialize
 
 log = logging.getLogger(__name__)
 
-UNDATED_FOLDER = "undated"
-
+_SPAN = "invoice_date >= TIMESTAMP_NTZ '{}' AND invoice_date < TIMESTAMP_NTZ '{}'"
 _MERGED_TRANSACTION = schemas.extend(schemas.TRANSACTION, inserted=BooleanType())
 
 
 def possible_copies(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows that are undated or fall on the days that `incoming` spans.
+    """The stored rows that fall on the days that `incoming` spans within each month, or are undated like some of it.
 
-    The bounds reach the Parquet scan, so comparing recent messages with the table skips the years before them.
+    Of a table in monthly folders, only those months are opened. Otherwise the bounds reach the Parquet scan. Either
+    way, a stray old date brings in its own day and not the years since.
     """
-    start, end = incoming.agg(F.min(invoice_day()).cast("string"), (F.max(invoice_day()) + 1).cast("string")).first()
-    time = F.col("invoice_date")
-    return stored.where(time.isNull() | ((time >= time_literal(start)) & (time < time_literal(end))))
+    first, after_last = F.min(invoice_day()).cast("string"), (F.max(invoice_day()) + 1).cast("string")
+    months = incoming.groupBy(month_folder()).agg(first, after_last).collect()
+    spans = [_SPAN.format(start, end) if start else "invoice_date IS NULL" for _, start, end in months]
+    if MONTH_FOLDER in stored.columns:
+        stored = stored.where(F.col(MONTH_FOLDER).isin([month for month, _, _ in months])).drop(MONTH_FOLDER)
+    return stored.where(" OR ".join(spans) or "false")
+
+
+def append_by_month(rows: DataFrame, table_path: str) -> None:
+    """Add lines to a table in monthly folders. Small months get one file, and large ones are split."""
+    by_month = rows.withColumn(MONTH_FOLDER, month_folder()).hint("rebalance", MONTH_FOLDER)
+    by_month.write.parquet(table_path, mode="append", partitionBy=MONTH_FOLDER)
 
 
 def missing_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -45,14 +55,25 @@ def merge_into_table(incoming: DataFrame, table_path: str) -> int:
     Stored files are never touched, and what is missing is judged by what the table holds now. So a merge that
     is repeated, or rerun after a crash at any point, doubles nothing.
     """
-    stored = read_table(incoming.sparkSession, table_path, schemas.TRANSACTION)
+    stored = read_by_month(incoming.sparkSession, table_path, schemas.TRANSACTION)
     has_content = F.greatest(*(F.col(name).isNotNull() for name in schemas.TRANSACTION.names))
-    written = Observation()
-    candidates = incoming.select(*stored.columns).where(has_content)
-    new_rows = missing_rows(candidates, stored).observe(written, F.count("*").alias("rows"))
-    new_rows.withColumn("inserted", F.lit(True)).write.parquet(f"{table_path}/batch=merge-{uuid.uuid4().hex}")
-    log.info("Merged %d rows into %s.", written.get["rows"], table_path)
-    return written.get["rows"]
+    candidates = incoming.select(*schemas.TRANSACTION.names).where(has_content)
+    new_rows = materialize(missing_rows(candidates, stored).withColumn("inserted", F.lit(True)), "missing-rows")
+    if MONTH_FOLDER in stored.columns:
+        append_by_month(new_rows, table_path)
+    else:
+        new_rows.write.parquet(f"{table_path}/batch=merge-{uuid.uuid4().hex}")
+    inserted = new_rows.count()
+    log.info("Merged %d rows into %s.", inserted, table_path)
+    return inserted
+
+
+def copy_table(transactions: DataFrame, table_path: str) -> None:
+    """Start a table to merge into, in monthly folders. Without any row, it is one file that states the columns."""
+    if transactions.isEmpty():
+        transactions.write.parquet(f"{table_path}/batch=copy")
+    else:
+        append_by_month(transactions, table_path)
 
 
 def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -3,42 +3,43 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from repurchase import schemas, storage
 from repurchase.errors import UnreadableInput
 from repurchase.functions.rows import FINGERPRINT
+from repurchase.functions.times import month_folder
 from repurchase.ingest.upkeep import missing_rows
 from repurchase.mart import ledger
 from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines, slim_lines
 from repurchase.mart.features import customer_profiles, latest_day, mart_rows
 from repurchase.operators.joins import lookup
-from repurchase.sources.tables import overwrite_table
 
 log = logging.getLogger(__name__)
 
 _LINE_COLUMNS = ("customer_id", *ledger.IDENTIFIERS, "total_amount")
-_TRACKING = {"last_day": DateType(), "inserted_in": IntegerType(), "updated_in": IntegerType()}
+_LINE = schemas.record(
+    **{name: schemas.CLEAN_LINE[name].dataType for name in _LINE_COLUMNS}, **dict.fromkeys(FINGERPRINT, LongType())
+)
 
-# The tables of a version, in the order in which they are written.
+# The tables of a version in the order in which they are written, with the columns that name their folders.
 _TABLES = {
-    "lines": schemas.record(
-        **{name: schemas.CLEAN_LINE[name].dataType for name in _LINE_COLUMNS}, **dict.fromkeys(FINGERPRINT, LongType())
-    ),
-    "entries": ledger.ENTRY,
-    "mart": schemas.extend(schemas.MART, **_TRACKING),
+    "lines": (_LINE, {schemas.MONTH_FOLDER: StringType()}),
+    "entries": (ledger.ENTRY, {"bucket": IntegerType()}),
+    "profiles": (schemas.PROFILE, {}),
 }
+_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class IncrementalMart:
-    """A mart under `folder` that takes increments of transactions and never reads earlier ones again.
+    """A mart under `folder` that takes increments of transactions and writes only what they change.
 
-    Each increment that brings something new adds a version: its new lines, their ledger entries, and the mart.
-    The mart is written last and completes the version, so an interrupted increment is simply applied again.
-    Only the newest mart is ever read; older ones may be expired.
+    Each increment that brings something new adds a version: its new lines by month, their ledger entries by
+    customer bucket, and the new profiles of their customers. The profiles complete the version, so an interrupted
+    increment is simply applied again. Recency moves with the clock for everyone, so it is computed on reading.
     """
 
     spark: SparkSession
@@ -46,73 +47,97 @@ class IncrementalMart:
 
     def start(self, transactions: DataFrame) -> bool:
         """Save the mart of `transactions` as version 0. If an earlier run has saved one, do nothing and say so."""
-        if storage.newest_complete(self.spark, self.folder, "mart") is not None:
+        if self._complete_versions():
             return False
-        lines = self._write(0, "lines", _by_date(slim_lines(transactions, *_LINE_COLUMNS)))
-        profiles = customer_profiles(ledger.add_up(self._book(0, lines, sale_lines(transactions))))
-        self._complete(0, profiles.withColumns({"inserted_in": F.lit(0), "updated_in": F.lit(0)}))
+        lines = self._save_lines(0, slim_lines(transactions, *_LINE_COLUMNS))
+        self._complete(0, self._save_entries(0, _entries(lines, sale_lines(transactions))))
         return True
 
     def apply(self, transactions: DataFrame) -> bool:
         """Take in an increment, which is read twice, and tell whether it changed anything.
 
-        Repeats are sought only among the lines of the increment's own days. Features are recomputed only for
-        customers who gained a line, and from their ledger entries rather than their lines. All others just age.
+        Repeats are sought only among the lines of the increment's own months. Features are recomputed only for
+        customers who gained a line, from the ledger entries in their buckets. Nobody else is written again.
         """
         version = self.version() + 1
-        incoming = fingerprinted_lines(transactions.where(is_sale()), *_LINE_COLUMNS)
-        known = self._read("lines", *range(version))
-        new_lines = self._write(version, "lines", _by_date(missing_rows(incoming, known)))
-        if new_lines.isEmpty():
+        new_lines = self._save_lines(version, missing_rows(_sales(transactions), self._read("lines", version - 1)))
+        buckets = [bucket for (bucket,) in new_lines.select(_bucket()).distinct().collect()]
+        if not buckets:
             log.info("The increment holds nothing new.")
             return False
 
-        buyers = self._book(version, new_lines, new_lines).select("customer_id").distinct()
-        entries = lookup(self._read("entries", *range(version + 1)), buyers, ["customer_id"], "left_semi")
-        previous = self._read("mart", version - 1)
-        changed = (
-            customer_profiles(ledger.add_up(ledger.book_once(entries)))
-            .join(previous.select("customer_id", "inserted_in"), "customer_id", "left")
-            .withColumns({"inserted_in": F.coalesce("inserted_in", F.lit(version)), "updated_in": F.lit(version)})
-        )
-        unchanged = previous.join(buyers, "customer_id", "left_anti")
-        self._complete(version, changed.unionByName(unchanged, allowMissingColumns=True))
+        buyers = self._save_entries(version, _entries(new_lines, new_lines)).select("customer_id").distinct()
+        nearby = self._read("entries", version).where(F.col("bucket").isin(buckets))
+        self._complete(version, ledger.book_once(lookup(nearby, buyers, ["customer_id"], "left_semi")))
         return True
 
     def version(self) -> int:
         """The number of the newest complete version."""
-        version = storage.newest_complete(self.spark, self.folder, "mart")
-        if version is None:
+        if not (versions := self._complete_versions()):
             raise UnreadableInput(f"No mart has been started in {self.folder}.")
-        return version
+        return versions - 1
 
     def current(self, since_version: int = 0) -> DataFrame:
         """The newest mart, with `change_kind`: whether each customer was inserted, updated or only aged since."""
+        saved = self._read("profiles", self.version()).dropna(subset="last_day")
         change_kind = (
-            F.when(F.col("inserted_in") > since_version, "inserted")
-            .when(F.col("updated_in") > since_version, "updated")
+            F.when(F.min("version") > since_version, "inserted")
+            .when(F.max("version") > since_version, "updated")
             .otherwise("aged")
         )
-        return self._read("mart", self.version()).select(*schemas.MART.names, change_kind.alias("change_kind"))
+        newest = (F.max_by(name, "version").alias(name) for name in schemas.PROFILE.names[1:])
+        profiles = saved.groupBy("customer_id").agg(*newest, change_kind.alias("change_kind"))
+        return mart_rows(profiles, latest_day(saved, "last_day"), "change_kind")
+
+    def _complete_versions(self) -> int:
+        return storage.count(self.spark, f"{self.folder}/profiles/version=*/_SUCCESS")
+
+    def _save_lines(self, version: int, lines: DataFrame) -> DataFrame:
+        return self._write(version, "lines", lines.withColumn(schemas.MONTH_FOLDER, month_folder()), "invoice_date")
 
-    def _book(self, version: int, lines: DataFrame, with_repeats: DataFrame) -> DataFrame:
-        """Save the entries of some lines. `with_repeats` holds the same lines, at best with each invoice together."""
-        sums, things = ledger.add_up(ledger.line_entries(lines)), ledger.first_appearances(with_repeats)
-        return self._write(version, "entries", sums.unionByName(things, allowMissingColumns=True))
+    def _save_entries(self, version: int, entries: DataFrame) -> DataFrame:
+        return self._write(version, "entries", entries.withColumn("bucket", _bucket()), "customer_id")
 
-    def _complete(self, version: int, profiles: DataFrame) -> None:
-        today = latest_day(self._read("entries", *range(version + 1)), "day")
-        self._write(version, "mart", mart_rows(profiles, today, *_TRACKING))
+    def _complete(self, version: int, entries: DataFrame) -> None:
+        profiles = customer_profiles(ledger.add_up(entries)).select(*schemas.PROFILE.names)
+        profiles.write.mode("overwrite").parquet(f"{self.folder}/profiles/version={version}")
         log.info("Saved version %d of the mart in %s.", version, self.folder)
 
-    def _write(self, version: int, table: str, rows: DataFrame) -> DataFrame:
-        return overwrite_table(rows, f"{self.folder}/{version}/{table}")
+    def _write(self, version: int, table: str, rows: DataFrame, order: str) -> DataFrame:
+        folders, path = list(_TABLES[table][1]), f"{self.folder}/{table}/version={version}"
+        clustered = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, order)
+        clustered.write.parquet(path, mode="overwrite", partitionBy=folders)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _read(self, table: str, newest: int) -> DataFrame:
+        columns, folders = _TABLES[table]
+        schema = schemas.extend(columns, version=IntegerType(), **folders)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}").where(F.col("version") <= newest)
+
+
+def marts_before_and_after(stored: DataFrame, increment: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mart of the stored transactions, and that with an increment taken in. Both come from one set of entries."""
+    sums = slim_lines(stored, "customer_id", "invoice_date", "total_amount")
+    entries = storage.materialize(_entries(sums, sale_lines(stored)), "entries")
+    before = storage.materialize(customer_profiles(ledger.add_up(entries)), "profiles")
+
+    new_lines = storage.materialize(missing_rows(_sales(increment), _sales(stored)), "new-lines")
+    buyers = new_lines.select("customer_id").distinct()
+    theirs = lookup(entries, buyers, ["customer_id"], "left_semi").unionByName(_entries(new_lines, new_lines))
+    changed = storage.materialize(customer_profiles(ledger.add_up(ledger.book_once(theirs))), "profiles")
+    after = changed.unionByName(before.join(changed, "customer_id", "left_anti"))
+    return mart_rows(before, latest_day(before, "last_day")), mart_rows(after, latest_day(after, "last_day"))
+
+
+def _sales(transactions: DataFrame) -> DataFrame:
+    return fingerprinted_lines(transactions.where(is_sale()), *_LINE_COLUMNS)
+
 
-    def _read(self, table: str, *versions: int) -> DataFrame:
-        paths = [f"{self.folder}/{version}/{table}" for version in versions]
-        return self.spark.read.schema(_TABLES[table]).parquet(*paths)
+def _entries(lines: DataFrame, with_repeats: DataFrame) -> DataFrame:
+    """The entries of some lines. `with_repeats` holds the same lines, at best with each invoice together."""
+    sums = ledger.add_up(ledger.line_entries(lines))
+    return sums.unionByName(ledger.first_appearances(with_repeats), allowMissingColumns=True)
 
 
-def _by_date(lines: DataFrame) -> DataFrame:
-    """In sorted files, a search for recent lines skips the pages of older ones."""
-    return lines.sortWithinPartitions("invoice_date")
+def _bucket() -> Column:
+    return F.pmod(F.hash("customer_id"), F.lit(_BUCKETS))

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -45,6 +46,9 @@ EXPORT_LINE = record(file_name=_TEXT, line_text=_TEXT)
 REQUEST = record(request_id=_LONG, requested_at=_TIME, customer_id=_TEXT)
 GRADE = record(grade_id=_LONG, customer_id=_TEXT, is_vip=_INT, graded_at=_TIME)
 
+# The column that names the folders of a table of lines that is kept by month.
+MONTH_FOLDER = "invoice_month"
+
 MART = record(
     customer_id=_LONG,
     recency=_INT,
@@ -59,6 +63,9 @@ MART = record(
     distinct_item_count=_LONG,
 )
 
+# The part of a mart row that changes only when its own customer buys.
+PROFILE = record(**{field.name: field.dataType for field in MART if field.name != "recency"}, last_day=DateType())
+
 TREE_NODE = record(feature=_TEXT, threshold=_DOUBLE, left_child=_INT, right_child=_INT, node_value=_DOUBLE)
 TREE = record(tree_id=_LONG, nodes=ArrayType(TREE_NODE))
 

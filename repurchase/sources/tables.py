@@ -7,17 +7,21 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from repurchase import schemas
+from repurchase import schemas, storage
 from repurchase.errors import UnreadableInput
 
+_CURRENT = "edition=current"
+
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """All Parquet files at or under `path`, with the columns that they were saved with."""
     try:
-        return spark.read.option("recursiveFileLookup", True).parquet(path)
+        folder = f"{path}/{_CURRENT}" if storage.count(spark, f"{path}/{_CURRENT}") else path
+        return spark.read.option("recursiveFileLookup", True).parquet(folder)
     except (PySparkException, Py4JJavaError) as error:
         raise UnreadableInput(f"No readable Parquet table at {path}.") from error
 
@@ -36,6 +40,28 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return require_columns(open_table(spark, path), schema, path)
 
 
+def read_by_month(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like `read_table`, but a table that lies wholly in monthly folders keeps their column, for filters to prune."""
+    table = read_table(spark, path, schema)
+    if not 0 < storage.count(spark, f"{path}/{schemas.MONTH_FOLDER}=*") == storage.count(spark, f"{path}/[!_.]*"):
+        return table
+    return spark.read.schema(schemas.extend(schema, **{schemas.MONTH_FOLDER: StringType()})).parquet(path)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a table that is in use, and return what it now holds. `open_table` reads it.
+
+    A plain overwrite begins by deleting. Here the rows are one partition, which Spark writes aside and swaps in when
+    the job has succeeded, so a failed job leaves the old rows as they were.
+    """
+    spark, column, value = rows.sparkSession, *_CURRENT.split("=")
+    if rows.isEmpty():
+        return overwrite_table(small_table(spark, [], rows.schema), f"{path}/{_CURRENT}")
+    writer = rows.withColumn(column, F.lit(value)).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
+    return spark.read.schema(rows.schema).parquet(f"{path}/{_CURRENT}")
+
+
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table and return what it now holds."""
     rows.write.mode("overwrite").parquet(path)
@@ -71,6 +97,10 @@ class Shop:
         """Every invoice line ingested so far, uncleansed."""
         return read_table(self.spark, self._path("retail_transactions"), schemas.TRANSACTION)
 
+    def transactions_by_month(self) -> DataFrame:
+        """The same, with the column of their monthly folders if they are kept in such."""
+        return read_by_month(self.spark, self._path("retail_transactions"), schemas.TRANSACTION)
+
     def messages(self) -> DataFrame:
         """The archive of the topic."""
         return read_table(self.spark, self._path("retail_messages"), schemas.MESSAGE)

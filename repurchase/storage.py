@@ -7,6 +7,8 @@ executor costs only the tasks that it was running.
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from pathlib import PurePath
 from typing import Self
 from urllib.parse import urlparse
@@ -93,17 +95,33 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return len(file_system.globStatus(path) or [])
+
+
 def newest_complete(spark: SparkSession, folder: str, table: str) -> int | None:
     """The greatest number n for which Spark has finished writing `folder/n/table`."""
     markers = find(spark, f"{folder}/[0-9]*/{table}/_SUCCESS")
     return max((int(marker.split("/")[-3]) for marker in markers), default=None)
 
 
-def set_modified(spark: SparkSession, location: str, epoch_seconds: int) -> bool:
-    """Set a file's modification time, and tell whether the store kept it. Object stores do not."""
-    file_system, path = _resolve(spark, location)
-    file_system.setTimes(path, epoch_seconds * 1000, -1)
-    return file_system.getFileStatus(path).getModificationTime() == epoch_seconds * 1000
+@contextmanager
+def replacing_file(spark: SparkSession, location: str, content: bytes) -> Iterator[str]:
+    """Write a small file as a draft, which a block may check. Only if it succeeds does the draft become `location`."""
+    hadoop, draft = spark._jvm.org.apache.hadoop.fs, f"{location}.{uuid.uuid4().hex}.draft"
+    file_system, draft_path = _resolve(spark, draft)
+    try:
+        with closing(file_system.create(draft_path)) as file:
+            file.write(content)
+        yield draft
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+        files.rename(draft_path, hadoop.Path(location), overwrite)
+    finally:
+        file_system.delete(draft_path, False)
 
 
 def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:

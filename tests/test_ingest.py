@@ -1,8 +1,11 @@
 """CSV validation, message parsing, topics and table upkeep. All corrupted texts here are made up for the tests."""
 
 import json
+import logging
 import math
+import re
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,12 +42,14 @@ def test_verdicts_of_export_lines(spark):
     assert dict(rows_of(export.parse_export_lines(lines).select("file_name", "verdict"))) == expected
 
 
-def test_publishing_files_sends_exact_json_and_counts_every_line(spark, tmp_path):
+def test_publishing_files_sends_exact_json_and_counts_every_line(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "repurchase")
     records = [export.HEADER, '#1, a ,"CRÈME, ""XL"" C:\\",+3,2024-01-02 9:05,1.50,007.0,', "", "2,broken"]
     (tmp_path / "outlet.csv").write_bytes("\r\n".join(records).encode("utf-8-sig"))
     topic = FolderTopic(f"{tmp_path}/topic")
     metrics = publish_files(spark, f"{tmp_path}/*.csv", topic)
     assert (metrics.sent, metrics.failed, metrics.skipped) == (1, 1, 2) and metrics.messages_per_second > 0
+    assert re.search(r"Published 1 messages in [\d.]+ s \(\d+ per second\); 1 lines failed", caplog.text)
     values = ["#1", " a ", 'CRÈME, "XL" C:\\', 3, "2024-01-02 9:05", 1.5, "007.0", None]
     assert list(json.loads(topic.read(spark).first().payload).items()) == list(zip(schemas.PAYLOAD.names, values))
 
@@ -95,9 +100,63 @@ def test_texts_and_numbers_in_text_fields_are_kept_exactly(spark):
     assert math.isnan(decoded(spark, [b'{"unit_price": NaN}'])[0]["unit_price"])
 
 
-def test_merging_after_a_partial_merge_doubles_nothing(spark, tmp_path):
+def test_escapes_nesting_and_forged_endings_do_not_mislead_the_parser(spark):
+    expected = {
+        rb'{"customer\u005fid": 12345678.0}': {"customer_id": "12345678.0"},
+        b'{"unit_price":"NaN","old":{"unit_price":1}}': {},
+        b'{"unit_price":"Infinity","old":{"unit_price":1}}': {},
+        b'{"_end_of_payload":true,"invoice_no":"1"} junk': {"malformed": True},
+        b'{"_end_of_payload":true,"_parse_error":"x","invoice_no":"1"}': {"invoice_no": "1"},
+        b'{"invoice_no":"1","x":+INF}': {"malformed": True},
+        b'{"customer_id":NaN}': {"customer_id": "NaN"},
+    }
+    assert decoded(spark, expected) == list(expected.values())
+    assert math.isnan(decoded(spark, [rb'{"unit\u005fprice": NaN}'])[0]["unit_price"])
+
+
+def decoded_by_python(text: str) -> tuple:
+    class Number(str):
+        """A number as it is written."""
+
+    try:
+        fields = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=Number)
+        values = {name: fields.get(name) for name in schemas.PAYLOAD.names}
+    except (ValueError, AttributeError):
+        return (None,) * 8 + (True,)
+    quantity, price = (values[name] if isinstance(values[name], Number) else "" for name in ("quantity", "unit_price"))
+    values["quantity"] = int(quantity) if quantity.lstrip("-").isdigit() and -(2**31) <= int(quantity) < 2**31 else None
+    values["unit_price"] = float(price) if price and not price.endswith("Infinity") else None
+    return *values.values(), False
+
+
+def test_generated_payloads_are_read_as_python_reads_them(spark):
+    random = Random(3)
+    scalars = r'0 -7 2147483648 1.50 -2e3 12345678.0 NaN -Infinity null "" "NaN" "3" "\"}" "é\u00e9\\"'.split()
+    nested = ["true", "[1, {}]", '{"unit_price": 2, "country": 3}']
+    keys = [*schemas.PAYLOAD.names, r"unit\u005fprice", r"c\u006funtry"]
+
+    def field() -> str:
+        key, values = (random.choice(keys), scalars) if random.random() < 0.8 else ("other", nested)
+        return f'"{key}"{random.choice((":", ": ", " :  "))}{random.choice(values)}'
+
+    def damaged(text: str) -> str:
+        place = random.randrange(len(text) + 1)
+        return text[:place] + random.choice(["", *'{}[]",:\\ \n0-.x']) + text[place + random.randrange(2) :]
+
+    texts = ["{" + ", ".join(field() for _ in range(random.randrange(5))) + "}" for _ in range(4000)]
+    texts += map(damaged, texts * 3)
+    found = decode_payloads(messages(spark, map(str.encode, texts)), ["topic_offset"])
+    for offset, *fields in rows_of(found):
+        assert repr(tuple(fields)) == repr(decoded_by_python(texts[offset])), texts[offset]
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_merging_after_a_partial_merge_doubles_nothing(spark, tmp_path, by_month):
     stored, new = [line(invoice="1", price=math.nan)] * 2, [line(invoice="2"), line(invoice="3", time=None)]
-    transactions(spark, stored).write.parquet(f"{tmp_path}/batch=0")
+    if by_month:
+        upkeep.copy_table(transactions(spark, stored), str(tmp_path))
+    else:
+        transactions(spark, stored).write.parquet(f"{tmp_path}/batch=0")
     assert upkeep.merge_into_table(transactions(spark, new[:1]), str(tmp_path)) == 1
     assert upkeep.merge_into_table(transactions(spark, [*stored, *new, *new, (None,) * 9]), str(tmp_path)) == 1
     expected = [*((*row, False) for row in stored), *((*row, True) for row in new)]

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repurchase import schemas
 from repurchase.analytics.affinity import best_partners
 from repurchase.analytics.baskets import Baskets
 from repurchase.ingest.messages import as_transactions, encode_payloads
-from repurchase.ingest.upkeep import possible_copies
+from repurchase.ingest.upkeep import copy_table, possible_copies
 from repurchase.marketing.answers import predict_customer
 from repurchase.marketing.scoring import overdue, score
 from repurchase.mart import features
@@ -19,7 +20,7 @@ from repurchase.mart.ledger import activity_ledger
 from repurchase.operators.joins import lookup
 from repurchase.session import session_settings
 from repurchase.sources import export
-from repurchase.sources.tables import Shop
+from repurchase.sources.tables import Shop, read_by_month
 from repurchase.streaming import repeats
 from tests.shops import MODEL
 from tests.support import line, transactions
@@ -60,8 +61,18 @@ def test_the_search_for_copies_reads_only_the_days_in_question(spark, shop, plan
     assert "GreaterThanOrEqual(invoice_date,2024-05-06" in details(plan, "PushedFilters")
 
 
+def test_the_search_for_copies_opens_only_the_months_in_question(spark, shop, plan_of, tmp_path):
+    copy_table(shop.transactions(), str(tmp_path))
+    incoming = transactions(spark, [line(time=time) for time in ("2024-05-06 10:00", "1970-01-01 00:00", None)])
+    plan = plan_of(possible_copies(read_by_month(spark, str(tmp_path), schemas.TRANSACTION), incoming))
+    months = re.search(r"IN \((.*)\)", details(plan, "PartitionFilters"))[1]
+    assert sorted(months.split(",")) == ["1970-01", "2024-05", "undated"]
+
+
 def test_filters_do_not_make_payloads_or_records_be_parsed_again(shop, plan_of):
-    assert plan_of(sale_lines(as_transactions(shop.messages()))).count("from_json") == 1
+    plan = plan_of(sale_lines(as_transactions(shop.messages())))
+    # One parser for plain payloads and one for all others, as the two branches of one expression.
+    assert [row.count("from_json") for row in plan.splitlines() if "from_json" in row] == [2]
     valid = export.parse_export_lines(shop.export_lines()).where(F.col("verdict") == export.VALID)
     plan = plan_of(encode_payloads(valid))
     assert plan.count("split(") == 1 and "Exchange" not in plan
