@@ -17,10 +17,23 @@ MIN_SHARED_BASKETS = 3
 
 
 def best_partners(baskets: Baskets, per_product: int = 5) -> DataFrame:
-    """The products that most often share a basket with each product, with confidence and lift."""
+    """The products that most often share a basket with each product, with confidence and lift.
+
+    Twins tie with each other, so only their first few can rank. They also share one list, which has room for one more
+    partner because a product is taken off its own.
+    """
     order = [F.desc("shared_baskets"), "partner_code"]
     confidence = F.col("shared_baskets") / F.col("baskets")
-    ranked = top_per_group(baskets.partners(MIN_SHARED_BASKETS), ["stock_code"], order, per_product, "partner_rank")
+    twins = baskets.products.select("lead_code", "stock_code")
+    firsts = top_per_group(twins, ["lead_code"], ["stock_code"], per_product + 1, "place").drop("place")
+    candidates = (
+        baskets.lead_partners(MIN_SHARED_BASKETS)
+        .withColumnsRenamed({"stock_code": "lead_code", "partner_code": "partner_lead"})
+        .join(firsts.toDF("partner_lead", "partner_code"), "partner_lead")
+    )
+    lists = top_per_group(candidates, ["lead_code"], order, per_product + 1, "place")
+    others = lookup(twins, lists, ["lead_code"]).where(F.col("stock_code") != F.col("partner_code"))
+    ranked = top_per_group(others, ["stock_code"], order, per_product, "partner_rank")
     return ranked.select(
         "stock_code",
         "partner_code",
@@ -38,7 +51,12 @@ def families(baskets: Baskets, min_overlap: Fraction = Fraction(1, 10)) -> DataF
     """
     both = F.col("shared_baskets")
     either = F.col("baskets") + F.col("partner_baskets") - both
-    links = baskets.pairs(MIN_SHARED_BASKETS).where(both * min_overlap.denominator >= either * min_overlap.numerator)
+    pairs = baskets.lead_pairs(MIN_SHARED_BASKETS, min_size_ratio=min_overlap)
+    links = (
+        pairs.where(both * min_overlap.denominator >= either * min_overlap.numerator)
+        .select("stock_code", "partner_code")
+        .union(baskets.products.where(F.col("baskets") >= MIN_SHARED_BASKETS).select("stock_code", "lead_code"))
+    )
     roots = connected_components(links, "stock_code", "partner_code").toDF("stock_code", "family_code")
     members = baskets.products.join(roots, "stock_code", "left").select(
         "stock_code", F.coalesce("family_code", "stock_code").alias("family_code")

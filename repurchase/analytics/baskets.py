@@ -1,8 +1,9 @@
 """Baskets, and exact counts of the baskets that two products share.
 
 Joining a basket's items with each other costs the square of its size, and a single invoice may list the whole
-catalogue. Three things keep the counts exact without that cost:
+catalogue. Four things keep the counts exact without that cost:
 
+* Products that are in exactly the same baskets are twins, and the first of them stands for all.
 * Products in too few baskets to reach the wanted count are dropped first.
 * The largest baskets are not expanded. Each is a bit in a mask per product, and the number that two products
   share is the number of bits their masks share. Such a basket only has to name pairs that meet in no smaller
@@ -14,10 +15,12 @@ catalogue. Three things keep the counts exact without that cost:
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from repurchase.functions.rows import FINGERPRINT, fingerprint
 from repurchase.mart.cleanse import sale_lines
 from repurchase.operators.joins import lookup
 from repurchase.session import partitions_for
@@ -37,8 +40,8 @@ class Baskets:
     """The distinct products of each (customer_id, invoice_no), stored for several passes.
 
     `items` has one row per basket and product. `large` lists the baskets of more than one piece with their
-    number of `pieces`. `products` has each product's `id`, its number of `baskets` and its `mask`, and `masked`
-    the `bit` of each of the largest baskets.
+    number of `pieces`. `products` has each product's `id`, its number of `baskets`, its `mask` and its `lead_code`,
+    the smallest code among its twins. `masked` has the `bit` of each of the largest baskets.
     """
 
     items: DataFrame
@@ -70,34 +73,57 @@ class Baskets:
         products = materialize(
             items.join(F.broadcast(masked), BASKET, "left")
             .groupBy("stock_code")
-            .agg(F.count("*").alias("baskets"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
-            .withColumn("id", F.monotonically_increasing_id()),
+            .agg(
+                F.count("*").alias("baskets"),
+                F.zeroifnull(F.bit_or("bit")).alias("mask"),
+                *(F.bit_xor(half).alias(name) for name, half in fingerprint(BASKET).items()),
+            ),
             "products",
         )
-        return cls(items, large, masked, products, totals.get["count"], piece_size)
+        leads = products.groupBy(*FINGERPRINT).agg(F.min("stock_code").alias("lead_code"))
+        products = lookup(products, leads, FINGERPRINT).withColumn("id", F.monotonically_increasing_id())
+        return cls(items, large, masked, materialize(products, "products"), totals.get["count"], piece_size)
 
     def pairs(self, min_shared: int) -> DataFrame:
-        """Each two products that share `min_shared` baskets or more, once.
-
-        Columns: `stock_code` and `partner_code`, their `baskets` and `partner_baskets`, and `shared_baskets`.
+        """(stock_code, partner_code, shared_baskets) for each two products in `min_shared` baskets or more, once."""
+        twins = self.products.where(F.col("baskets") >= min_shared).select("lead_code", "stock_code")
+        leads = self.lead_pairs(min_shared).union(self._twin_pairs(min_shared))
+        leads = leads.withColumnsRenamed({"stock_code": "lead_code", "partner_code": "partner_lead"})
+        pairs = leads.join(twins, "lead_code").join(twins.toDF("partner_lead", "partner_code"), "partner_lead")
+        once = (F.col("lead_code") != F.col("partner_lead")) | (F.col("stock_code") < F.col("partner_code"))
+        return pairs.where(once).select("stock_code", "partner_code", "shared_baskets")
+
+    def lead_pairs(self, min_shared: int, min_size_ratio: Fraction = Fraction(0)) -> DataFrame:
+        """Each two leading twins that share `min_shared` baskets or more, once.
+
+        Columns: `stock_code` and `partner_code`, their `baskets` and `partner_baskets`, and `shared_baskets`. Pairs are
+        not even counted if one product has fewer than `min_size_ratio` times the baskets of the other.
         """
-        products = self.products.where(F.col("baskets") >= min_shared).select("id", "stock_code", "baskets", "mask")
+        leads = self.products.where((F.col("baskets") >= min_shared) & (F.col("stock_code") == F.col("lead_code")))
+        products = leads.select("id", "stock_code", "baskets", "mask")
         partners = products.toDF("partner_id", "partner_code", "partner_baskets", "partner_mask")
-        counts = _count_pairs(self._pieces(products, min_shared))
+        fewer, more = F.least("one.baskets", "other.baskets"), F.greatest("one.baskets", "other.baskets")
+        alike = fewer * min_size_ratio.denominator >= more * min_size_ratio.numerator
+        counts = _count_pairs(self._pieces(products, min_shared), alike)
         counted = lookup(lookup(counts, products, ["id"]), partners, ["partner_id"])
         shared = F.col("unmasked") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
         return counted.select(
             "stock_code", "partner_code", "baskets", "partner_baskets", shared.alias("shared_baskets")
         ).where(F.col("shared_baskets") >= min_shared)
 
-    def partners(self, min_shared: int) -> DataFrame:
-        """The `pairs`, seen from both sides."""
-        pairs = self.pairs(min_shared)
+    def lead_partners(self, min_shared: int) -> DataFrame:
+        """The `lead_pairs` seen from both sides, and each lead as its own partner, which stands for its twins."""
+        pairs = self.lead_pairs(min_shared)
         mirrored = F.struct("partner_code", "stock_code", "partner_baskets", "baskets", "shared_baskets")
-        return pairs.select(F.inline(F.array(F.struct(*pairs.columns), mirrored.cast(pairs.schema))))
+        both_ways = pairs.select(F.inline(F.array(F.struct(*pairs.columns), mirrored.cast(pairs.schema))))
+        return both_ways.union(self._twin_pairs(min_shared))
+
+    def _twin_pairs(self, min_shared: int) -> DataFrame:
+        followers = self.products.where((F.col("baskets") >= min_shared) & (F.col("stock_code") != F.col("lead_code")))
+        return followers.select("lead_code", "baskets").distinct().select(*["lead_code"] * 2, *["baskets"] * 3)
 
     def _pieces(self, products: DataFrame, min_shared: int) -> DataFrame:
-        """The `ids` in each `piece` of a basket, and whether the basket `counts` here rather than by its bit."""
+        """The `members` in each `piece` of a basket, and whether the basket `counts` here rather than by its bit."""
         in_larger_baskets = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
         members = (
             lookup(self.items, products, ["stock_code"])
@@ -110,24 +136,25 @@ class Baskets:
             .withColumn("pieces", F.least(F.coalesce("pieces", F.lit(1)), F.lit(most_pieces)))
             .withColumns({"piece": F.pmod(F.xxhash64("id"), "pieces"), "counts": F.col("bit").isNull()})
             .groupBy(*BASKET, "pieces", "piece", "counts")
-            .agg(F.collect_list("id").alias("ids"))
+            .agg(F.collect_list(F.struct("id", "baskets")).alias("members"))
         )
         return materialize(pieces, "basket-pieces")
 
 
-def _count_pairs(pieces: DataFrame) -> DataFrame:
+def _count_pairs(pieces: DataFrame, is_wanted: Column) -> DataFrame:
     """Each two ids that meet in a basket, with the number of `unmasked` baskets that they meet in."""
     return (
         _within_pieces(pieces)
         .union(_between_pieces(pieces.where(F.col("pieces") > 1)))
-        .groupBy(F.least("one", "other").alias("id"), F.greatest("one", "other").alias("partner_id"))
+        .where(is_wanted)
+        .groupBy(F.least("one.id", "other.id").alias("id"), F.greatest("one.id", "other.id").alias("partner_id"))
         .agg(F.count_if("counts").alias("unmasked"))
     )
 
 
 def _within_pieces(pieces: DataFrame) -> DataFrame:
-    placed = pieces.select("counts", "ids", F.posexplode("ids").alias("place", "one"))
-    return placed.select("counts", "one", F.explode(F.slice("ids", 1, F.col("place"))).alias("other"))
+    placed = pieces.select("counts", "members", F.posexplode("members").alias("place", "one"))
+    return placed.select("counts", "one", F.explode(F.slice("members", 1, F.col("place"))).alias("other"))
 
 
 def _between_pieces(pieces: DataFrame) -> DataFrame:
@@ -141,7 +168,7 @@ def _between_pieces(pieces: DataFrame) -> DataFrame:
         .withColumns({"low": F.least("piece", "other_piece"), "high": F.greatest("piece", "other_piece")})
         .repartition(tasks, *tile)
         .groupBy(*tile, "counts")
-        .agg(F.collect_list("ids").alias("sides"))
+        .agg(F.collect_list("members").alias("sides"))
         .select("counts", "sides", F.explode(F.get("sides", 1)).alias("one"))
         .select("counts", "one", F.explode(F.get("sides", 0)).alias("other"))
     )

@@ -1,56 +1,92 @@
-"""Product recommendations by item-to-item collaborative filtering (Linden, Smith and York, 2003)."""
+"""Product recommendations from a factorization of who bought what (Hu, Koren and Volinsky, 2008).
 
-from pyspark.sql import DataFrame
+Learning takes time in proportion to the purchases, whatever the size of a basket, and no pair of products is formed.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repurchase.analytics.affinity import MIN_SHARED_BASKETS
-from repurchase.analytics.baskets import Baskets
+from repurchase.functions.customers import SEED
 from repurchase.functions.times import invoice_day
 from repurchase.mart.cleanse import sale_lines
 from repurchase.mart.features import latest_day
 from repurchase.mart.history import HORIZON_DAYS
-from repurchase.operators.joins import lookup
 from repurchase.operators.ranking import top_per_group, with_position
+from repurchase.session import partitions_for, ship_with_tasks
+from repurchase.sources.tables import small_table
 from repurchase.storage import materialize
 
-# Weaker similarities are noise. The floor also limits a product's neighbours to its mean basket size / floor².
-MIN_SIMILARITY = 0.1
+ship_with_tasks(__name__)
 
 _OFFER = ["customer_id", "stock_code"]
-_PLACES_PER_BLOCK = 4096
-
-
-def recommend(transactions: DataFrame, offers: int = 10) -> DataFrame:
-    """Each customer's best-scoring products among those they have not bought.
-
-    A product scores the sum of its similarities to the customer's products, where similarity is the cosine of
-    two products' baskets. Popularity adds less than any one similarity, so it orders the products that have none.
-
-    Those are exactly the best of the whole catalogue, although few products are scored: a customer who owns m
-    products is sure to find enough new ones among the m + `offers` most popular.
-    """
-    baskets = Baskets.of(transactions)
-    cosine = F.col("shared_baskets") / F.sqrt("baskets") / F.sqrt("partner_baskets")
-    similar = baskets.partners(MIN_SHARED_BASKETS).select("stock_code", "partner_code", cosine.alias("evidence"))
-    similar = materialize(similar.where(F.col("evidence") >= MIN_SIMILARITY), "similar-products")
-    owned = materialize(baskets.items.select(*_OFFER).distinct(), "owned-products")
-    buyers = owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-    popular = with_position(buyers, [F.desc("buyers"), "stock_code"], "place")
-
-    related = lookup(owned, similar, ["stock_code"]).select("customer_id", "partner_code", "evidence")
-    places = _first_places(owned.groupBy("customer_id").agg((F.count("*") + offers).alias("places")))
-    unbought = (
-        related.toDF(*_OFFER, "evidence")
-        .unionByName(lookup(places, popular, ["place"]).select(*_OFFER, F.lit(0.0).alias("evidence")))
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_OFFER)
-        .agg(F.sum("evidence").alias("evidence"), F.bool_or("owned").alias("owned"))
-        .where(F.col("owned").isNull())
-    )
-    popularity = MIN_SIMILARITY * F.try_divide("buyers", F.lit(baskets.count))
-    scored = lookup(unbought, popular, ["stock_code"]).select(*_OFFER, (F.col("evidence") + popularity).alias("score"))
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "stock_code"], offers, "offer_rank")
-    return best.select(*_OFFER, "offer_rank", "score")
+_TILE_SIDE = 16_384
+_CUSTOMERS_AT_ONCE = 256
+_LEAST_PURCHASES_PER_BLOCK = 50_000
+_MOST_PURCHASES_PER_BLOCK = 5_000_000
+
+
+@dataclass(frozen=True, eq=False)
+class Tastes:
+    """Numbered customers and products, what each customer `owned`, and (id, features) for both sides."""
+
+    customers: DataFrame
+    products: DataFrame
+    owned: DataFrame
+    customer_factors: DataFrame
+    product_factors: DataFrame
+
+    @classmethod
+    def learn(cls, transactions: DataFrame, factors: int = 16) -> "Tastes":
+        """Fit on all clean lines. Products are numbered in the order of their codes."""
+        spark = transactions.sparkSession
+        bought = materialize(sale_lines(transactions.dropna(subset="stock_code")).select(*_OFFER).distinct(), "bought")
+        customers = with_position(bought.select("customer_id").distinct(), ["customer_id"], "customer")
+        products = with_position(bought.select("stock_code").distinct(), ["stock_code"], "product")
+        numbered = bought.join(customers, "customer_id").join(products, "stock_code")
+        owned = materialize(numbered.select("customer", "product"), "owned")
+        if not (purchases := owned.count()):
+            nothing = small_table(spark, [], "id int, features array<float>")
+            return cls(customers, products, owned, nothing, nothing)
+        learner = ALS(
+            rank=factors, maxIter=6, regParam=1.0, implicitPrefs=True, alpha=5.0, userCol="customer", itemCol="product"
+        )
+        blocks = partitions_for(spark, purchases, _LEAST_PURCHASES_PER_BLOCK, _MOST_PURCHASES_PER_BLOCK)
+        model = learner.setSeed(SEED).setNumBlocks(blocks).fit(owned.withColumn("rating", F.lit(1.0)))
+        fitted = (materialize(side, "factors") for side in (model.userFactors, model.itemFactors))
+        return cls(customers, products, owned, *fitted)
+
+    def offers(self, per_customer: int = 10, tile_side: int = _TILE_SIDE) -> DataFrame:
+        """Each customer's best-scoring products in the whole catalogue, among those that they have not bought.
+
+        A tile scores a block of customers against a block of products and keeps only the best. Each purchase lies in
+        one tile, so even a wholesaler's are spread out.
+        """
+        sides = {"customer": self.customer_factors, "product": self.product_factors}
+        blocks = {side: max(1, math.ceil(factors.count() / tile_side)) for side, factors in sides.items()}
+
+        def tiles(side: str) -> Column:
+            every_block = F.sequence(F.lit(0), F.lit(blocks[side] - 1))
+            return F.explode(F.when(F.col(side).isNull(), every_block).otherwise(F.array(F.col(side) % blocks[side])))
+
+        rows = self.owned
+        for side, factors in sides.items():
+            rows = rows.unionByName(factors.withColumnRenamed("id", side), allowMissingColumns=True)
+        scored = (
+            rows.withColumn("row", tiles("customer"))
+            .withColumn("column", tiles("product"))
+            .groupBy("row", "column")
+            .applyInArrow(lambda tile: _best_in_tile(tile, per_customer), "customer long, product long, score double")
+        )
+        best = top_per_group(scored, ["customer"], [F.desc("score"), "product"], per_customer, "offer_rank")
+        named = best.join(self.customers, "customer").join(self.products, "product")
+        return named.select(*_OFFER, "offer_rank", "score")
 
 
 def recommend_with_hindsight(transactions: DataFrame, days_ago: int = HORIZON_DAYS) -> DataFrame:
@@ -58,14 +94,30 @@ def recommend_with_hindsight(transactions: DataFrame, days_ago: int = HORIZON_DA
     lines = sale_lines(transactions.dropna(subset="stock_code"))
     age = F.datediff(latest_day(lines, invoice_day()), invoice_day())
     later = lines.where(age < days_ago).select(*_OFFER, F.lit(True).alias("bought_later")).distinct()
-    return recommend(transactions.where(age >= days_ago)).join(later, _OFFER, "left").fillna({"bought_later": False})
+    offers = Tastes.learn(transactions.where(age >= days_ago)).offers()
+    return offers.join(later, _OFFER, "left").fillna({"bought_later": False})
+
+
+def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
+    """A row without a product holds a customer's factors, one without a customer a product's, any other a purchase."""
+    customers, tastes = _factors(tile.filter(pc.field("product").is_null()), "customer")
+    products, traits = _factors(tile.filter(pc.field("customer").is_null()), "product")
+    owned = tile.filter(pc.field("features").is_null()).sort_by("customer")
+    owners, goods = np.searchsorted(customers, owned["customer"]), np.searchsorted(products, owned["product"])
+    found = [(customers[:0], products[:0], np.zeros(0))]
+    for first in range(0, len(customers) if len(products) else 0, _CUSTOMERS_AT_ONCE):
+        # Rounding keeps the last bits of a matrix product from deciding between products that are alike.
+        scores = (tastes[first : first + _CUSTOMERS_AT_ONCE] @ traits.T).round(12)
+        theirs = slice(*np.searchsorted(owners, [first, first + _CUSTOMERS_AT_ONCE]))
+        scores[owners[theirs] - first, goods[theirs]] = -np.inf
+        for _ in range(count):
+            best = scores.argmax(axis=1)
+            rows = np.flatnonzero(np.isfinite(scores[np.arange(len(best)), best]))
+            found.append((customers[first + rows], products[best[rows]], scores[rows, best[rows]]))
+            scores[rows, best[rows]] = -np.inf
+    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["customer", "product", "score"])
 
 
-def _first_places(customers: DataFrame) -> DataFrame:
-    """Each `place` from 1 to a customer's `places`. A wholesaler's are listed block by block, in many tasks."""
-    last_of_block = F.least(F.col("first") + _PLACES_PER_BLOCK - 1, F.col("places"))
-    return (
-        customers.withColumn("first", F.explode(F.sequence(F.lit(1), "places", F.lit(_PLACES_PER_BLOCK))))
-        .repartition("customer_id", "first")
-        .select("customer_id", F.explode(F.sequence("first", last_of_block)).alias("place"))
-    )
+def _factors(rows: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
+    ordered = rows.sort_by(side)
+    return ordered[side].to_numpy(), np.array(ordered["features"].to_numpy().tolist(), float)

@@ -1,16 +1,16 @@
 """Basket counts, recommendations and estimated customer counts against brute force."""
 
-import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
 from repurchase.analytics import affinity, queries
 from repurchase.analytics.baskets import Baskets
-from repurchase.analytics.recommendations import MIN_SIMILARITY, recommend
+from repurchase.analytics.recommendations import Tastes
 from repurchase.mart.sql import DATED_LINES
 from tests.shops import ODD_LINES
 from tests.support import assert_same_rows, frame, line, rows_of, run_sql, transactions
@@ -48,6 +48,32 @@ def test_an_invoice_of_a_whole_catalogue_is_not_expanded(spark):
     assert_same_rows(partners, [("P1", "P2", 1, 3, 1.0, 1.0), ("P2", "P1", 1, 3, 1.0, 1.0)])
 
 
+def test_equal_large_invoices_form_no_pairs(spark):
+    codes = [f"P{number:05}" for number in range(10_000)]
+    table = transactions(spark, lines_of([codes] * 3 + [["other"]]))
+    baskets = Baskets.of(table)
+    assert baskets.lead_pairs(3).isEmpty()
+    expected = [(code, other) for code in codes for other in [first for first in codes[:6] if first != code][:5]]
+    assert sorted(rows_of(affinity.best_partners(baskets).select("stock_code", "partner_code"))) == expected
+    assert_same_rows(affinity.families(baskets).drop("stock_code").distinct(), [(codes[0], 10_000), ("other", 1)])
+    assert Counter(frame(Tastes.learn(table).offers()).customer_id) == {0: 1, 1: 1, 2: 1, 3: 10}
+
+
+def test_twins_among_other_products(spark):
+    twins = {"P1": ["A", "P1a", "Z"], "P2": ["B"], "P3": list("CDEFGHI")}
+    baskets = random_baskets([2, 3, 4] * 15, products=9)
+    baskets = [sorted(twin for code in basket for twin in [code, *twins.get(code, [])]) for basket in baskets]
+    pairs = [(*pair, shared) for pair, shared in count_sets(baskets, 2).items() if shared >= 3]
+    indexed = Baskets.of(transactions(spark, lines_of(baskets)))
+    assert_same_rows([(*sorted(row[:2]), row[2]) for row in rows_of(indexed.pairs(3))], pairs)
+    partners = defaultdict(list)
+    for one, other, shared in pairs:
+        partners[one].append((-shared, other))
+        partners[other].append((-shared, one))
+    ranked = [(code, other, rank) for code in partners for rank, (_, other) in enumerate(sorted(partners[code])[:5], 1)]
+    assert_same_rows(affinity.best_partners(indexed).select("stock_code", "partner_code", "partner_rank"), ranked)
+
+
 def test_frequent_sets_are_complete(spark):
     baskets = random_baskets([1, 3, 5, 8] * 15 + [14] * 2, products=14)
     found = affinity.frequent_sets(Baskets.of(transactions(spark, lines_of(baskets)), piece_size=6))
@@ -60,20 +86,14 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark):
     owned = defaultdict(set)
     for number, basket in enumerate(baskets):
         owned[number % customers].update(basket)
-    singles, pairs = count_sets(baskets, 1), count_sets(baskets, 2)
-    buyers = Counter(code for codes in owned.values() for code in codes)
-
-    def similarity(one: str, other: str) -> float:
-        shared = pairs[min(one, other), max(one, other)]
-        cosine = shared / math.sqrt(singles[one,] * singles[other,])
-        return cosine if shared >= affinity.MIN_SHARED_BASKETS and cosine >= MIN_SIMILARITY else 0.0
+    tastes = Tastes.learn(transactions(spark, lines_of(baskets, customers)))
+    sides = tastes.customer_factors, tastes.product_factors
+    factors = [[values for _, values in sorted(rows_of(side))] for side in sides]
+    traits = dict(zip(sorted(set().union(*baskets)), factors[1], strict=True))
 
-    offers = frame(recommend(transactions(spark, lines_of(baskets, customers)), offers=4)).sort_values("offer_rank")
+    offers = frame(tastes.offers(4, tile_side=16)).sort_values("offer_rank")
     for customer, codes in owned.items():
-        scores = {
-            code: sum(similarity(code, own) for own in codes) + MIN_SIMILARITY * buyers[code] / len(baskets)
-            for code in set(buyers) - codes
-        }
+        scores = {code: np.dot(factors[0][customer], traits[code]) for code in set(traits) - codes}
         own_offers = offers[offers.customer_id == customer]
         best = pytest.approx(sorted(scores.values(), reverse=True)[:4])
         assert list(own_offers.score) == best and [scores[code] for code in own_offers.stock_code] == best
