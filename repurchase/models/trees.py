@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from repurchase import schemas
+from repurchase import schemas, storage
 from repurchase.errors import BrokenModel
 from repurchase.schemas import CYCLE_FEATURES
 from repurchase.session import ship_with_tasks
@@ -24,6 +24,9 @@ ship_with_tasks(__name__)
 
 MAX_NODES = 1_000_000
 
+# Readers of a plain table pass over this folder, so an unfinished first version does not spoil it.
+_VERSIONS = "_versions"
+
 
 class Node(NamedTuple):
     """A leaf has no feature. At an inner node, values below the threshold go left and all others right."""
@@ -54,8 +57,9 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
-        """Read and check a saved model."""
-        table = open_table(spark, path)
+        """Read and check the newest complete version of a saved model, or a plain table of trees."""
+        version = _newest_version(spark, path)
+        table = open_table(spark, path if version is None else f"{path}/{_VERSIONS}/{version}/trees")
         if not set(schemas.TREE.names) <= set(table.columns):
             raise BrokenModel(f"{path} is no table of trees.")
         nodes = table.agg(F.sum(F.greatest(F.size("nodes"), F.lit(1)))).first()[0] or 0
@@ -65,8 +69,9 @@ class TreeModel:
         return cls([[node and Node(*node) for node in row.nodes or []] for row in rows])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, creating its folder or replacing an older one."""
-        small_table(spark, list(enumerate(self.trees)), schemas.TREE).coalesce(1).write.mode("overwrite").parquet(path)
+        """Write the model as a new version. Until that is complete, the one before stays in service."""
+        folder = f"{path}/{_VERSIONS}/{(_newest_version(spark, path) or 0) + 1}/trees"
+        small_table(spark, list(enumerate(self.trees)), schemas.TREE).coalesce(1).write.parquet(folder, "overwrite")
 
     def first(self, trees: int) -> "TreeModel":
         """The model that boosting had reached after so many trees."""
@@ -88,6 +93,18 @@ class TreeModel:
 
         return _apply_once(predict_cycle)
 
+    def tree_outputs(self) -> Column:
+        """The leaf value that a row reaches in each tree."""
+        trees = [_TreeArrays.of(nodes) for nodes in self.trees]
+
+        @F.arrow_udf("array<double>")
+        def walk_trees(*features: pa.Array) -> pa.Array:
+            values = _as_matrix(features)
+            outputs = np.column_stack([tree.outputs(values) for tree in trees])
+            return pa.ListArray.from_arrays(np.arange(0, outputs.size + 1, len(trees), dtype=np.int32), outputs.ravel())
+
+        return _apply_once(walk_trees)
+
     def contributions(self) -> Column:
         """Per cycle feature, how far the splits on it move a row's prediction away from the base value."""
         trees = [_TreeArrays.of(nodes) for nodes in self.trees]
@@ -145,6 +162,10 @@ class _TreeArrays:
         return self.value[leaves]
 
 
+def _newest_version(spark: SparkSession, path: str) -> int | None:
+    return storage.newest_complete(spark, f"{path}/{_VERSIONS}", "trees")
+
+
 def _apply_once(udf) -> Column:
     """The result is deterministic, but saying otherwise keeps Spark from running the UDF again for each filter."""
     return udf.asNondeterministic()(*(F.col(name).cast("double") for name in CYCLE_FEATURES))

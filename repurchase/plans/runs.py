@@ -13,7 +13,7 @@ from repurchase import schemas
 from repurchase.ingest.publish import publish_files
 from repurchase.marketing.scoring import with_status
 from repurchase.mart.audit import require_healthy
-from repurchase.mart.store import read_mart, rebuild_mart, serving_store
+from repurchase.mart.store import rebuild_mart, serving_store
 from repurchase.models.boosting import BoostingSettings
 from repurchase.models.cycle import DEFAULT_SETTINGS, Training, retrain
 from repurchase.models.trees import TreeModel
@@ -49,7 +49,9 @@ def daily_run(
     """Rebuild the mart and its serving table, then retrain. Each step replaces its output, so it can be retried."""
 
     def build() -> DataFrame:
-        return _rebuild(read_transactions(), workspace)
+        transactions = read_transactions()
+        serving = serving_store(transactions.sparkSession, workspace.path("serving"))
+        return rebuild_mart(transactions, workspace.path("mart"), serving)
 
     mart = _retried_once(build, retry_delay)
     return _retried_once(lambda: retrain(mart, workspace.path("model"), settings), retry_delay)
@@ -61,12 +63,13 @@ def export_run(
     """Publish the CSV files at `source`, ingest them, build and audit the mart, retrain, and score everyone.
 
     Returns the saved scores. The predictions among them are null if there were too few customers to train on.
+    The files may cover only some of the customers, so the serving table is left alone.
     """
     topic = FolderTopic(workspace.path("topic"))
     publish_files(spark, source, topic)
     table = AppendTable(workspace.path("transactions"), schemas.TRANSACTION)
     Ingestion(table, workspace.path("checkpoint")).run(topic.read_stream(spark))
-    mart = _rebuild(table.read(spark), workspace)
+    mart = rebuild_mart(table.read(spark), workspace.path("mart"))
     require_healthy(mart)
     if retrain(mart, workspace.path("model"), settings):
         prediction = TreeModel.load(spark, workspace.path("model")).prediction()
@@ -78,12 +81,6 @@ def export_run(
     return overwrite_table(with_status(customers), workspace.path("scores"))
 
 
-def _rebuild(transactions: DataFrame, workspace: Workspace) -> DataFrame:
-    spark = transactions.sparkSession
-    rebuild_mart(transactions, workspace.path("mart"), serving_store(spark, workspace.path("serving")))
-    return read_mart(spark, workspace.path("mart"))
-
-
 def _retried_once(step: Callable[[], Result], delay: float) -> Result:
     try:
         return step()

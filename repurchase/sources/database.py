@@ -1,19 +1,25 @@
 """Relational databases over JDBC. Connections and credentials come from the session's settings."""
 
+import bisect
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from repurchase import schemas, storage
 from repurchase.errors import FailedCheck, SettingsError, UnreadableInput
 from repurchase.functions.rows import is_finite
 from repurchase.session import runs_in_one_process
+from repurchase.sources.tables import small_table
 
 SETTINGS_PREFIX = "spark.repurchase.database."
 
@@ -54,39 +60,127 @@ class Database:
         return cls(f"jdbc:derby:{folder}/shop;create=true")
 
     def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """A whole table, read in parallel over ranges of an integer or time column and once more for its nulls."""
-        column = f'"{split_by}"'
-        try:
-            extent = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) extent"
-            low, high = spark.read.jdbc(self.url, extent, properties=self._properties()).first()
-            ranges = _range_conditions(column, _cut_points(low, high, self.connections))
-            return spark.read.jdbc(
-                self.url, table, predicates=[*ranges, f"{column} IS NULL"], properties=self._properties()
-            )
-        except (PySparkException, Py4JJavaError) as error:
-            raise UnreadableInput(f"Cannot read the database table {table}.") from error
+        """A whole table, read in parallel by an integer or time column and once more for its nulls.
+
+        Integers are dealt by their remainders, and times by ranges of about equally many rows. Far-off values thus
+        cannot crowd all others into one task.
+        """
+        column, parts = f'"{split_by}"', self.connections
+        with _reading(table):
+            if isinstance(self._select(spark, table).schema[split_by].dataType, IntegralType):
+                shares = [f"ABS(MOD({column}, {parts})) = {part}" for part in range(parts)]
+            else:
+                shares = _range_conditions(column, self._time_cuts(spark, table, column))
+            return self._select(spark, table, [*shares, f"{column} IS NULL"])
+
+    def fetch(self, spark: SparkSession, table: str, schema: StructType, key: str, value: int) -> DataFrame:
+        """The numeric columns of the one row with an integer key, or no row, from a single statement."""
+        with _reading(table), self._transaction(spark) as connection:
+            statement = connection.prepareStatement(f'SELECT {_listed(schema.names)} FROM {table} WHERE "{key}" = ?')
+            statement.setLong(1, value)
+            found = statement.executeQuery()
+            rows = [tuple(found.getObject(place + 1) for place in range(len(schema)))] if found.next() else []
+        return small_table(spark, rows, schema)
+
+    def columns(self, spark: SparkSession, table: str) -> list[str]:
+        """The names of a table's columns."""
+        with _reading(table):
+            return self._select(spark, table).columns
+
+    def create(self, spark: SparkSession, table: str, schema: StructType, unique: Sequence[str] = ()) -> None:
+        """Make an empty table with an index on its `unique` columns, unless the table is there already."""
+        if not self._has(spark, table):
+            self._insert(small_table(spark, [], schema), table)
+            if unique:
+                self._execute(spark, f"CREATE UNIQUE INDEX key_{uuid.uuid4().hex} ON {table} ({_listed(unique)})")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows, creating the table if needed. A task that is retried after its commit inserts twice."""
-        self._write(rows, table, "append")
+        self._insert(rows.repartition(self.connections), table)
+
+    def append_missing(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Insert, in one transaction, the rows whose `keys` the table lacks. Doing so again changes nothing."""
+        columns, same = _listed(rows.columns), " AND ".join(f'held."{key}" = staged."{key}"' for key in keys)
+        with self._staged(rows) as staged:
+            missing = f"{staged} staged WHERE NOT EXISTS (SELECT 1 FROM {table} held WHERE {same})"
+            self._execute(rows.sparkSession, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {missing}")
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
-        """Replace a table's rows. Where the database can truncate, the table keeps its indexes and grants.
+        """Replace a table's rows in one transaction, so that readers see the old ones until all new ones are there.
 
-        An executor that is lost right after its commit has its rows inserted twice. The table is therefore
-        counted afterwards, and written again if need be.
+        The table keeps its indexes and grants.
         """
-        expected, counted = rows.count(), f"(SELECT COUNT(*) AS held FROM {table}) counted"
-        for _ in range(_WRITE_ATTEMPTS):
-            self._write(rows, table, "overwrite")
-            (held,) = rows.sparkSession.read.jdbc(self.url, counted, properties=self._properties()).first()
-            if held == expected:
-                return
-        raise FailedCheck(f"The database table {table} holds {held} rows instead of {expected}.")
+        spark, columns = rows.sparkSession, _listed(rows.columns)
+        with self._staged(rows) as staged:
+            self.create(spark, table, rows.schema)
+            refill = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}"
+            self._execute(spark, f"DELETE FROM {table}", refill)
+
+    @contextmanager
+    def work_table(self, spark: SparkSession, purpose: str) -> Iterator[str]:
+        """A new table name. Whatever is made under it is dropped when the block ends."""
+        table = f"{purpose}_{uuid.uuid4().hex}"
+        try:
+            yield table
+        finally:
+            if self._has(spark, table):
+                self._execute(spark, f"DROP TABLE {table}")
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {"batchsize": str(_ROWS_PER_TRIP), "truncate": "true", **self._properties()}
-        rows.repartition(self.connections).write.jdbc(self.url, table, mode, options)
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A work table with exactly these rows, written in parallel.
+
+        An executor that is lost right after its commit has its rows inserted twice. The table is therefore counted,
+        and written anew if need be.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            with self.work_table(spark, "staged") as table:
+                self.append(rows, table)
+                (held,) = self._select(spark, f"(SELECT COUNT(*) AS held FROM {table}) counted").first()
+                if held == expected:
+                    yield table
+                    return
+        raise FailedCheck(f"The database received {held} rows instead of {expected}.")
+
+    def _time_cuts(self, spark: SparkSession, table: str, column: str) -> list[str]:
+        """SQL literals that cut the table between days into ranges of about equally many rows."""
+        per_day = f"SELECT MIN({column}) AS opening, COUNT(*) AS held FROM {table} GROUP BY CAST({column} AS DATE)"
+        days = sorted(day for day in self._select(spark, f"({per_day}) days").collect() if day[0] is not None)
+        *earlier, total = accumulate((held for _, held in days), initial=0)
+        cuts = {bisect.bisect_left(earlier, total * part / self.connections) for part in range(1, self.connections)}
+        return [f"{{ts '{days[cut][0].isoformat(' ')}'}}" for cut in sorted(cuts) if cut < len(days)]
+
+    def _has(self, spark: SparkSession, table: str) -> bool:
+        try:
+            return bool(self.columns(spark, table))
+        except UnreadableInput:
+            return False
+
+    def _select(self, spark: SparkSession, source: str, shares: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, source, predicates=shares, properties=self._properties())
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        rows.write.jdbc(self.url, table, "append", {"batchsize": str(_ROWS_PER_TRIP), **self._properties()})
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        with self._transaction(spark) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection for the statements that Spark cannot send. What has not been committed is rolled back."""
+        if self.jdbc_class:
+            spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.jdbc_class)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, self.user, self.password)
+        connection.setAutoCommit(False)
+        try:
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
 
     def _properties(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password, "driver": self.jdbc_class}
@@ -94,30 +188,39 @@ class Database:
         return {"fetchsize": str(_ROWS_PER_TRIP), "preferTimestampNTZ": "true", **given}
 
 
-def append_transactions(transactions: DataFrame, database: Database, table: str) -> None:
-    """Store invoice lines. Many databases cannot hold NaN or infinity, so such prices become null."""
+def storable(transactions: DataFrame, *keys: str) -> DataFrame:
+    """The `keys` and the columns of invoice lines. Many databases hold no NaN or infinity, so such prices are null."""
     price = F.when(is_finite(F.col("unit_price")), F.col("unit_price"))
-    database.append(transactions.withColumn("unit_price", price).select(*schemas.TRANSACTION.names), table)
+    return transactions.withColumn("unit_price", price).select(*keys, *schemas.TRANSACTION.names)
+
+
+def append_transactions(transactions: DataFrame, database: Database, table: str) -> None:
+    """Store invoice lines."""
+    database.append(storable(transactions), table)
 
 
-def read_transactions(spark: SparkSession, database: Database, table: str) -> DataFrame:
+def read_transactions(
+    spark: SparkSession, database: Database, table: str, schema: StructType = schemas.TRANSACTION
+) -> DataFrame:
     """Stored invoice lines in their declared types, whichever number types the table uses.
 
     They are copied to a scratch table, so the database is asked once and every later pass sees the same rows.
     """
     stored = database.read(spark, table, split_by="invoice_date")
-    typed = stored.select(*(F.col(column.name).cast(column.dataType) for column in schemas.TRANSACTION))
+    typed = stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
     return storage.materialize(typed, "transactions")
 
 
-def _cut_points(low: int | datetime | None, high: int | datetime | None, parts: int) -> list[str]:
-    """SQL literals that cut the span from `low` to `high` into equal ranges."""
-    if low == high:
-        return []
-    points = sorted({low + (high - low) * part // parts for part in range(1, parts)})
-    if isinstance(high - low, timedelta):
-        return [f"{{ts '{point.isoformat(' ')}'}}" for point in points]
-    return [str(point) for point in points]
+@contextmanager
+def _reading(table: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise UnreadableInput(f"Cannot read the database table {table}.") from error
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
 
 
 def _range_conditions(column: str, cuts: list[str]) -> list[str]:

@@ -14,7 +14,7 @@ from repurchase.mart.features import customer_mart
 from repurchase.mart.history import backfill_snapshots
 from repurchase.mart.incremental import IncrementalMart
 from repurchase.mart.queries import approx_feature_quantiles
-from repurchase.sources.tables import read_table
+from repurchase.sources.tables import read_table, replace_table
 from tests import shops
 from tests.support import assert_matches_sql, assert_same_rows, frame, line, rows_of, sql_frame, transactions
 
@@ -57,6 +57,17 @@ def test_a_source_that_fails_midway_leaves_the_old_mart(spark, tmp_path):
     assert rows_of(store.read_mart(spark, str(tmp_path)).select("customer_id")) == [(1,)]
 
 
+def test_a_failed_save_leaves_the_mart_and_the_serving_table_in_service(spark, tmp_path):
+    serving, path = store.Catalog(f"{tmp_path}/serving"), f"{tmp_path}/mart"
+    store.rebuild_mart(transactions(spark, [line("1")]), path, serving)
+    failing = customer_mart(transactions(spark, [line("2")])).withColumn("recency", F.expr("int(1 DIV recency)"))
+    for save in (lambda: replace_table(failing, path), lambda: serving.overwrite(failing, store.SERVING_TABLE)):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            save()
+    for table in (store.read_mart(spark, path), spark.table(store.SERVING_TABLE)):
+        assert rows_of(table.select("customer_id")) == [(1,)]
+
+
 def test_missing_and_mistyped_tables_are_reported(spark, tmp_path):
     with pytest.raises(UnreadableInput, match="No readable Parquet table"):
         store.read_mart(spark, f"{tmp_path}/absent")
@@ -89,6 +100,20 @@ def test_increments_in_any_order_give_the_rebuilt_mart(spark, awkward_shop, tmp_
     assert_matches_sql(mart.current().drop("change_kind"), sql.CUSTOMER_MART, awkward_shop)
 
 
+def test_an_increment_writes_only_its_own_customers_and_opens_only_their_folders(spark, tmp_path):
+    mart = IncrementalMart(spark, str(tmp_path))
+    mart.start(transactions(spark, [line(str(n), str(n), f"2024-0{n % 3 + 1}-01 10:00") for n in range(100)]))
+    own_bucket = spark.read.parquet(f"{tmp_path}/entries").where("customer_id = 2").first().bucket
+    # Files that the increment has no reason to open are corrupted on purpose.
+    for file in tmp_path.glob("*/version=0/*/part-*"):
+        if file.parent.name not in (f"bucket={own_bucket}", "invoice_month=2024-03"):
+            file.write_bytes(b"unreadable")
+    assert mart.apply(transactions(spark, [line("2", "new", "2024-03-05 10:00")]))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/profiles/version=1").select("customer_id")) == [(2,)]
+    changes = mart.current().where("customer_id IN (2, 5)").select("recency", "frequency", "change_kind")
+    assert_same_rows(changes, [(0, 2, "updated"), (4, 1, "aged")])
+
+
 def test_backfilling_one_month_replaces_only_that_month(spark, tmp_path):
     rows = [line("1", "1", "2024-01-10 10:00"), line("2", "2", "2024-02-10 10:00")]
     backfill_snapshots(transactions(spark, rows), str(tmp_path))

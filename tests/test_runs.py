@@ -1,9 +1,12 @@
-"""How the daily run deals with failure."""
+"""How the runs deal with failure and with what is in service."""
 
 import pytest
 
 from repurchase.errors import UnreadableInput
+from repurchase.mart.store import SERVING_TABLE
 from repurchase.plans import runs
+from repurchase.sources.export import HEADER
+from tests.shops import csv_line
 from tests.support import line, transactions
 
 
@@ -27,3 +30,11 @@ def test_a_step_that_fails_twice_stops_the_run(tmp_path):
     with pytest.raises(UnreadableInput):
         runs.daily_run(absent_source, runs.Workspace(str(tmp_path)), retry_delay=0)
     assert not list(tmp_path.iterdir())
+
+
+def test_the_export_run_leaves_the_serving_table_alone(spark, tmp_path):
+    stored = transactions(spark, [line("1"), line("2")])
+    runs.daily_run(lambda: stored, runs.Workspace(f"{tmp_path}/daily"), retry_delay=0)
+    (tmp_path / "outlet.csv").write_text(f"{HEADER}\n{csv_line(line('3'))}")
+    assert runs.export_run(spark, f"{tmp_path}/outlet.csv", runs.Workspace(f"{tmp_path}/export")).count() == 1
+    assert spark.table(SERVING_TABLE).count() == 2

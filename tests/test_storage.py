@@ -3,13 +3,14 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from repurchase import storage
 from repurchase.errors import SettingsError, UnreadableInput
 from repurchase.session import partitions_for, session_settings, spread
 from repurchase.sources.database import SETTINGS_PREFIX, Database, append_transactions, read_transactions
 from tests.shops import ODD_LINES
-from tests.support import assert_same_rows, rows_of, transactions
+from tests.support import assert_same_rows, line, rows_of, transactions
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +23,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_work_tables_go_when_their_job_ends(spark):
+    with storage.WorkTables(spark, "job") as work:
+        table = work.materialize(spark.range(9).repartition(2), "numbers")
+        files, kept = table.inputFiles(), storage.materialize(table, "result")
+    assert kept.count() == 9 and not any(storage.exists(spark, file) for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -53,17 +61,49 @@ def test_overwriting_and_reading_in_ranges(spark, database):
 
 
 def test_rows_that_a_retried_task_inserted_twice_are_written_again(spark, database, monkeypatch):
-    write, doubled = Database._write, []
+    write, doubled = Database.append, []
 
-    def write_twice_once(self, rows, table, mode):
-        write(self, rows if doubled else rows.union(rows), table, mode)
+    def write_twice_once(self, rows, table):
+        write(self, rows if doubled else rows.union(rows), table)
         doubled.append(table)
 
-    monkeypatch.setattr(Database, "_write", write_twice_once)
+    monkeypatch.setattr(Database, "append", write_twice_once)
     database.overwrite(spark.range(5), "retried")
     assert database.read(spark, "retried", split_by="id").count() == 5 and len(doubled) == 2
 
 
+def test_a_failed_overwrite_leaves_the_old_rows_and_no_work_table(spark):
+    database = Database.embedded(spark)
+    database.create(spark, "served", spark.range(0).schema, unique=["id"])
+    database.overwrite(spark.range(3), "served")
+    for failing in (spark.range(9).selectExpr("1 DIV (id - 8) AS id"), spark.range(9).selectExpr("id % 2 AS id")):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO|duplicate key"):
+            database.overwrite(failing, "served")
+    assert_same_rows(database.read(spark, "served", split_by="id"), spark.range(3))
+    tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert rows_of(tables.select("TABLENAME")) == [("SERVED",)]
+
+
+def test_far_off_values_do_not_unbalance_a_read(spark, database):
+    times = ["1900-01-01", "9999-01-01"]
+    times += [f"2024-{month:02}-{day:02}" for month in range(1, 9) for day in range(1, 21)]
+    rows = transactions(spark, [line(time=time, quantity=n or 2**31 - 1) for n, time in enumerate(times)])
+    append_transactions(rows, database, "outliers")
+    for column in ("invoice_date", "quantity"):
+        sizes = database.read(spark, "outliers", split_by=column).groupBy(F.spark_partition_id()).count()
+        assert sum(size for _, size in rows_of(sizes)) == len(times) and sizes.agg(F.max("count")).first()[0] <= 22
+
+
+def test_one_row_is_fetched_without_a_scan(spark, database, monkeypatch):
+    table = spark.range(2**53, 2**53 + 3).selectExpr("id", "int(id % 4) AS small", "0.1D AS share")
+    database.overwrite(table, "keyed")
+    monkeypatch.delattr(Database, "_select")
+    fetched = [rows_of(database.fetch(spark, "keyed", table.schema, "id", key)) for key in (2**53 + 1, 404)]
+    assert fetched == [[(2**53 + 1, 1, 0.1)], []]
+    with pytest.raises(UnreadableInput):
+        database.fetch(spark, "absent", table.schema, "id", 1)
+
+
 def test_a_missing_database_table_is_reported(spark, database):
     with pytest.raises(UnreadableInput, match="absent"):
         read_transactions(spark, database, "absent")
