@@ -57,7 +57,7 @@ def net_revenue(transactions: DataFrame) -> DataFrame:
         F.count_if(is_cancellation()).alias("cancellations"),
         round_sum(gross, 2).alias("gross"),
         round_sum(cancelled, 2).alias("cancelled"),
-        round_sum(gross - cancelled, 2).alias("net"),
+        round_sum(gross - cancelled, 2, gross + cancelled).alias("net"),
     )
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
+_SUM_NOISE = 1e-13
+
 
 def fingerprint(names: Sequence[str]) -> dict[str, Column]:
     """The two `FINGERPRINT` columns: 128 bits that stand in for a row's values, however long its texts are.
@@ -31,9 +33,13 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
-def round_sum(total: Column, decimals: int) -> Column:
-    """Round a sum. Its last bits vary with the order of adding, so they go first and cannot decide a tie."""
-    return F.round(F.round(total, decimals + 3), decimals)
+def round_sum(total: Column, decimals: int, magnitude: Column | None = None) -> Column:
+    """Round a sum, halves away from zero. Its last bits vary with the order of adding, so they cannot decide a tie.
+
+    If terms cancel out, that noise follows their `magnitude` rather than the total.
+    """
+    noise = F.least(_SUM_NOISE * F.abs(total if magnitude is None else magnitude), F.lit(0.001 / 10**decimals))
+    return F.round(total + F.signum(total) * noise, decimals)
 
 
 def row_in_task() -> Column:

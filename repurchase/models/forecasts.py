@@ -1,5 +1,7 @@
 """Forecasts that learn only from what was known at the time, and are tested on what happened later."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from repurchase.mart.ledger import running_totals
 from repurchase.models.learning import Forest
 from repurchase.storage import materialize
 
+log = logging.getLogger(__name__)
+
 _UNKNOWN = -1
 
 
@@ -19,10 +23,10 @@ def churn_risk(history: History, horizon: int = HORIZON_DAYS) -> DataFrame:
 
     The probability is null if, one horizon earlier still, everybody or nobody churned.
     """
-    earlier, later = _two_periods(history, horizon)
+    earlier, later = _two_periods(history, horizon, horizon)
     churned = F.col("returned_day").isNull()
     if earlier.agg(varies(churned)).first()[0]:
-        later = Forest.fit(earlier, _customer_features(), churned).predict(later, "churn_probability")
+        later = Forest.fit(earlier, _mart_features(), churned).predict(later, "churn_probability")
     else:
         later = later.withColumn("churn_probability", F.lit(None).cast("double"))
     return later.select("customer_id", churned.alias("churned"), "churn_probability")
@@ -31,10 +35,15 @@ def churn_risk(history: History, horizon: int = HORIZON_DAYS) -> DataFrame:
 def spend_forecast(history: History, horizon: int = HORIZON_DAYS) -> DataFrame:
     """For the customers of one horizon ago: forecast and actual spending since.
 
-    Spending is learned on a logarithmic scale, where a wholesaler cannot outweigh everyone else.
+    Spending is learned on a logarithmic scale, where a wholesaler cannot outweigh everyone else. If less than two
+    horizons were known at the time, it is learned from the later half of those days and scaled up to a horizon.
     """
-    earlier, later = _two_periods(history, horizon)
-    forest = Forest.fit(earlier, _customer_features(), F.log1p("later_spend"))
+    known_days = (history.ledger.agg(F.datediff(history.last_day, F.min("day"))).first()[0] or 0) + 1 - horizon
+    learned_days = min(horizon, max(1, known_days // 2))
+    if learned_days < horizon:
+        log.warning("The history is short, so spending is learned from %d days instead of %d.", learned_days, horizon)
+    earlier, later = _two_periods(history, horizon, learned_days)
+    forest = Forest.fit(earlier, _spending_features(), F.log1p(F.col("later_spend") * (horizon / learned_days)))
     return forest.predict(later, "log_spend").select(
         "customer_id", F.col("later_spend").alias("actual_spend"), F.expm1("log_spend").alias("predicted_spend")
     )
@@ -83,13 +92,17 @@ def next_gap_forecast(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _two_periods(history: History, horizon: int) -> tuple[DataFrame, DataFrame]:
+def _two_periods(history: History, horizon: int, learned_days: int) -> tuple[DataFrame, DataFrame]:
     """The period to learn from, whose outcomes were known when the later one began, and that later one."""
-    earlier = materialize(history.hindsight(2 * horizon, "first_day", horizon=horizon), "training-period")
-    return earlier, history.hindsight(horizon, "first_day", horizon=horizon)
+    earlier = history.hindsight(horizon + learned_days, "first_day", horizon=learned_days)
+    return materialize(earlier, "training-period"), history.hindsight(horizon, "first_day", horizon=horizon)
+
+
+def _mart_features() -> list[Column]:
+    return list(map(F.col, schemas.MART.names[1:]))
 
 
-def _customer_features() -> list[Column]:
+def _spending_features() -> list[Column]:
     missed_cycles = F.coalesce(F.try_divide("recency", schemas.CYCLE_TARGET), F.lit(_UNKNOWN))
     days_known = F.datediff("mart_day", "first_day") + 1
-    return [*map(F.col, schemas.MART.names[1:]), missed_cycles, days_known, F.col("monetary") / days_known]
+    return [*_mart_features(), missed_cycles, days_known, F.col("monetary") / days_known]

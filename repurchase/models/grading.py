@@ -48,12 +48,13 @@ def learn(customers: DataFrame, model_path: str) -> bool:
 
 
 def grade(customers: DataFrame, model_path: str) -> DataFrame:
-    """Add the likelier `grade` under a saved model, and its probability in percent."""
+    """Add the likelier `grade` under a saved model and its probability in percent; null if a feature is missing."""
     if not exists(customers.sparkSession, model_path):
         raise UnreadableInput(f"No grading model at {model_path}.")
     model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(customers.withColumn("features", feature_vector(_features())))
-    graded = _with_grades(scored, vector_to_array(F.col("probability"))[1])
+    scored = model.transform(customers.withColumn("features", feature_vector(list(map(F.zeroifnull, _features())))))
+    is_complete = F.forall(F.array(*_features()), lambda value: value.isNotNull() & ~F.isnan(value))
+    graded = _with_grades(scored, F.when(is_complete, vector_to_array(F.col("probability"))[1]))
     return graded.select(*customers.columns, "grade", "probability_pct")
 
 

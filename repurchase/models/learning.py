@@ -1,8 +1,11 @@
 """What all learners share: the train/test split, feature vectors and well-partitioned training sets."""
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
@@ -14,13 +17,15 @@ from repurchase.functions.metrics import varies
 from repurchase.session import partitions_for
 from repurchase.storage import shared_folder
 
+log = logging.getLogger(__name__)
+
 TRAIN, TEST = "train", "test"
 
 _LEAST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
-# Absurd prices can add up to infinity, which Spark ML refuses. Learners get no value above this one.
-_GREATEST_VALUE = 1e38
+# Absurd prices can add up to infinity, which Spark ML refuses. The greatest single-precision number stands in for it.
+_INFINITY_STAND_IN = float(np.finfo(np.float32).max)
 
 
 def with_split(customers: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def in_split(name: str) -> Column:
 
 def feature_vector(features: Sequence[Column | str]) -> Column:
     """The input of a Spark ML model."""
-    return array_to_vector(F.array(*map(_bounded, features)))
+    return array_to_vector(F.array(*map(_finite, features)))
 
 
 def training_set(rows: DataFrame, features: Sequence[Column | str], label: Column) -> DataFrame | None:
@@ -46,10 +51,11 @@ def training_set(rows: DataFrame, features: Sequence[Column | str], label: Colum
     """
     spark, count = rows.sparkSession, rows.count()
     if count == 0:
+        log.warning("There are no rows to learn from; the model will estimate 0 for everyone.")
         return None
     shared_folder(spark)
     return (
-        rows.select("customer_id", F.array(*map(_bounded, features)).alias("values"), _bounded(label).alias("label"))
+        rows.select("customer_id", F.array(*map(_finite, features)).alias("values"), _finite(label).alias("label"))
         .repartition(partitions_for(spark, count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK), "customer_id")
         .sortWithinPartitions("customer_id", "values")
         .select(array_to_vector(F.col("values")).alias("features"), "label")
@@ -59,7 +65,7 @@ def training_set(rows: DataFrame, features: Sequence[Column | str], label: Colum
 
 def standard_scores(customers: DataFrame, columns: Sequence[str]) -> list[Column]:
     """ln(1 + value) of each column, standardised over all customers; 0 for a constant column."""
-    logs = [F.log1p(_bounded(name)) for name in columns]
+    logs = [F.log1p(_finite(name)) for name in columns]
     moments = customers.agg(*(F.struct(F.avg(x), F.when(varies(x), F.stddev_samp(x))) for x in logs)).first()
     return [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, moments)]
 
@@ -90,6 +96,7 @@ class Forest:
         return scored.select(*rows.columns, F.nanvl("prediction", F.lit(0.0)).alias(name))
 
 
-def _bounded(value: Column | str) -> Column:
+def _finite(value: Column | str) -> Column:
     value = F.col(value) if isinstance(value, str) else value
-    return F.least(value.cast("double"), F.lit(_GREATEST_VALUE))
+    number = value.cast("double")
+    return F.when(number == math.inf, _INFINITY_STAND_IN).otherwise(number)

@@ -1,5 +1,6 @@
 """Ranges around predicted purchase cycles, by locally weighted split conformal prediction (Lei et al., 2018)."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from repurchase.models.cycle import MIN_RETRAINING_CUSTOMERS, repeat_buyers
 from repurchase.models.learning import TRAIN, Forest, in_split, with_split
 from repurchase.schemas import CYCLE_FEATURES, CYCLE_TARGET
 
+log = logging.getLogger(__name__)
+
 _RANK_ACCURACY = 100_000
 _LEAST_SPREAD_DAYS = 1.0
 _ESTIMATES = ("predicted", "lower_days", "upper_days")
@@ -31,6 +34,7 @@ def cycle_ranges(mart: DataFrame, coverage: float = 0.9) -> DataFrame:
     if 0 < calibration_count < train_count:
         fitting, calibration = train_rows.where(~calibrates), train_rows.where(calibrates)
     else:
+        log.warning("No train customer can be set aside for calibration, so the ranges may be too narrow.")
         fitting, calibration, calibration_count = train_rows, train_rows, train_count
 
     features = [F.col(name) for name in CYCLE_FEATURES]

@@ -9,7 +9,8 @@ import pandas as pd
 from repurchase.analytics.sql import PURCHASE_DAYS
 from repurchase.mart.sql import CUSTOMER_MART, DATED_LINES
 from repurchase.models import queries
-from repurchase.schemas import BEHAVIOUR_FEATURES
+from repurchase.models.learning import Forest
+from repurchase.schemas import BEHAVIOUR_FEATURES, MART
 from tests import shops
 from tests.support import area_under_curve, assert_same_rows, frame, line, mean_error, sql_frame
 
@@ -126,3 +127,20 @@ def test_an_infinite_spender_does_not_stop_learning(spark, tmp_path):
     folder = shop.save(tmp_path)
     assert np.isfinite(frame(queries.cluster_customers(spark, folder)).distance).all()
     assert np.isfinite(frame(queries.customer_spend_forecast(spark, folder)).predicted_spend).all()
+
+
+def test_churn_is_learned_from_mart_columns_alone(spark, awkward_shop, monkeypatch):
+    fit = Forest.fit
+
+    def fit_on_the_mart(rows, features, label):
+        return fit(rows.select(*MART.names, "returned_day"), features, label)
+
+    monkeypatch.setattr(Forest, "fit", fit_on_the_mart)
+    assert frame(queries.churn_risk_model(spark, awkward_shop)).churn_probability.notna().all()
+
+
+def test_a_short_history_still_gives_a_spend_forecast(spark, tmp_path, caplog):
+    times = [(shops.OPENING + timedelta(day)).isoformat() for day in range(0, 150, 5)]
+    shop = shops.from_lines([line(str(customer), time, time) for customer in range(40) for time in times])
+    forecast = frame(queries.customer_spend_forecast(spark, shop.save(tmp_path)))
+    assert np.allclose(forecast.predicted_spend, forecast.actual_spend, rtol=0.15) and "history is short" in caplog.text

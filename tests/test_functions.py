@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from repurchase.functions.customers import customer_number, one_in
 from repurchase.functions.metrics import mean_absolute_error, r_squared
-from repurchase.functions.rows import FINGERPRINT, fingerprint
+from repurchase.functions.rows import FINGERPRINT, fingerprint, round_sum
 from repurchase.functions.times import hour_start, parse_invoice_time, seconds_between
 from repurchase.sources.tables import small_table
 from tests.support import at, rows_of
@@ -61,6 +61,12 @@ def test_draws_are_even_and_independent_between_purposes(spark):
     assert abs(one - 20_000) < 500 and abs(both - 4_000) < 250
 
 
+def test_rounding_a_sum_removes_only_the_noise_of_adding(spark):
+    expected = {1.004996: 1.0, math.nextafter(1.005, 0): 1.01, -math.nextafter(2.675, 0): -2.68, 1e12 + 0.004: 1e12}
+    table = small_table(spark, [(total,) for total in expected], "total double")
+    assert dict(rows_of(table.select("total", round_sum(F.col("total"), 2)))) == expected
+
+
 def test_metrics(spark):
     table = small_table(spark, [(1.0, 2.0), (3.0, 3.0), (5.0, 3.0)], "actual double, predicted double")
     metrics = [metric(F.col("actual"), F.col("predicted")) for metric in (mean_absolute_error, r_squared)]
