@@ -118,3 +118,6 @@ SELECT column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
        count(DISTINCT cell) AS distinct_count, min(finite) AS min_value, max(finite) AS max_value,
        avg(finite) AS mean_value, stddev_samp(finite) AS stddev_value
 FROM numbers GROUP BY column_name"""
+
+DATABASE_TOPIC_ROWS = f"""
+SELECT * REPLACE (CASE WHEN isfinite(unit_price) THEN unit_price END AS unit_price) FROM ({POSITIONED_TOPIC_ROWS})"""

@@ -1,24 +1,23 @@
 """Folders of Parquet files that are read as streams, and the replay of stored logs through them."""
 
 import math
-import time
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repurchase import storage
 from repurchase.errors import UnreadableInput
-from repurchase.functions.rows import row_in_task
+from repurchase.functions.times import hour_start, time_literal
 from repurchase.session import partitions_for
 
 MAX_BATCH_ROWS = 500_000
 
 _LEAST_FILE_ROWS = 7_000
 _MOST_FILE_ROWS = 1_000_000
-# Range partitions are only roughly equal. Leaving room keeps most of them within one file.
-_PLANNED_FILL = 0.85
 
 
 @dataclass(frozen=True)
@@ -26,14 +25,14 @@ class FileFeed:
     """A folder that producers append to and streams read, oldest file first.
 
     Spark limits a batch by files, not rows. Files are therefore written small enough that `files_per_batch`
-    of them never exceed `max_batch_rows`. `in_order` is false if the files' ages do not follow their contents.
+    of them never exceed `max_batch_rows`. A file that is gone by its turn fails the stream, unless `files_expire`.
     """
 
     folder: str
     schema: StructType
     files_per_batch: int = 8
     max_batch_rows: int = MAX_BATCH_ROWS
-    in_order: bool = True
+    files_expire: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.files_per_batch <= self.max_batch_rows:
@@ -49,8 +48,8 @@ class FileFeed:
         return spark.read.schema(self.schema).parquet(self._existing_folder(spark))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The rows as a stream, from the first file on. Files that have expired meanwhile are passed over."""
-        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, ignoreMissingFiles=True)
+        """The rows as a stream, from the first file on."""
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, ignoreMissingFiles=self.files_expire)
         return reader.schema(self.schema).parquet(self._existing_folder(spark))
 
     def _existing_folder(self, spark: SparkSession) -> str:
@@ -59,26 +58,33 @@ class FileFeed:
         return self.folder
 
 
-def replay(
-    log: DataFrame, order: Sequence[str], min_batches: int = 1, max_batch_rows: int = MAX_BATCH_ROWS
-) -> FileFeed:
-    """Lay out all rows of a stored log so that a stream gets them in `order`, in `min_batches` batches or more."""
+def replay(log: DataFrame, min_batches: int = 1, max_batch_rows: int = MAX_BATCH_ROWS) -> DataFrame:
+    """All rows of a stored log as a stream of `min_batches` batches or more, for jobs that bear any order.
+
+    Nothing is sorted or shuffled: rows that are stored together stay together.
+    """
     spark = log.sparkSession
-    rows = log.count()
-    batches = max(min_batches, math.ceil(rows / (max_batch_rows * _PLANNED_FILL)))
-    files_per_batch = partitions_for(spark, rows // batches, _LEAST_FILE_ROWS, _MOST_FILE_ROWS)
-    feed = FileFeed(storage.scratch_folder(spark, "replay"), log.schema, files_per_batch, max_batch_rows)
-    # The row number lets a range end in the midst of a row's copies.
-    ranges = log.withColumn("_row", row_in_task()).repartitionByRange(batches * files_per_batch, *order, "_row")
-    feed.append(ranges.sortWithinPartitions(*order))
-
-    files = storage.find(spark, f"{feed.folder}/part-*")
-    oldest = int(time.time()) - len(files)
-    aged = [storage.set_modified(spark, file, oldest + n) for n, file in enumerate(sorted(files, key=_write_order))]
-    return replace(feed, in_order=all(aged))
-
-
-def _write_order(file: str) -> tuple[int, int]:
-    """The task and file numbers in a name like part-00012-<job id>-c003.snappy.parquet."""
-    pieces = file.rsplit("/", 1)[1].split(".")[0].split("-")
-    return int(pieces[1]), int(pieces[-1].removeprefix("c"))
+    batch_rows = min(max_batch_rows, math.ceil(max(log.count(), 1) / min_batches))
+    files = partitions_for(spark, batch_rows, _LEAST_FILE_ROWS, _MOST_FILE_ROWS)
+    whole_files = min(max_batch_rows, files * math.ceil(batch_rows / files))
+    feed = FileFeed(storage.scratch_folder(spark, "replay"), log.schema, files, whole_files)
+    feed.append(log)
+    return feed.read_stream(spark)
+
+
+def replay_in_order(log: DataFrame, time: str, min_batches: int, batch_rows: int) -> Iterator[DataFrame]:
+    """Yield one stream again and again, each time after adding the log's next hours by its non-null `time`.
+
+    Run the stream until it has caught up at each step. Batches then hold about `batch_rows` rows at most and follow
+    from the log alone, not from the size of the cluster or from the times that a store gives its files.
+    """
+    spark, arrival = log.sparkSession, F.col(time)
+    hours = sorted(log.groupBy(hour_start(arrival).cast("string")).count().collect())
+    *earlier, total = accumulate((rows for _, rows in hours), initial=0)
+    step = min(batch_rows, math.ceil(total / min_batches))
+    first_hours = {rows // step: hour for rows, (hour, _) in reversed(list(zip(earlier, hours, strict=True)))}
+    folder = storage.scratch_folder(spark, "replay")
+    for start, end in pairwise([*sorted(first_hours.values()), None]):
+        batch = log.where(arrival >= time_literal(start))
+        (batch.where(arrival < time_literal(end)) if end else batch).write.mode("append").parquet(folder)
+        yield spark.readStream.schema(log.schema).parquet(folder)

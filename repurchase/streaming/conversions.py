@@ -25,10 +25,8 @@ class RequestConversions(LiveView):
     def __init__(self, spark: SparkSession, folder: str, hours: int = 72) -> None:
         super().__init__(spark, folder)
         self.hours = hours
-        self.events = self.table(
-            "events",
-            "time timestamp_ntz, customer_id bigint, request_id bigint, invoice_no string",
-            *("time", "customer_id", "request_id", "invoice_no"),
+        self.events = self.log(
+            "events", "time timestamp_ntz, customer_id bigint, request_id bigint, invoice_no string", "time"
         )
         self.outcomes = self.table(
             "outcomes",
@@ -49,10 +47,10 @@ class RequestConversions(LiveView):
         return asked.unionByName(bought, allowMissingColumns=True).dropna(subset=["customer_id", "time"])
 
     def apply(self, changes: DataFrame, number: int) -> None:
-        self.events.upsert(changes.distinct(), number)
+        arrived = self.events.append(changes.distinct(), number)
         allowed = F.make_dt_interval(hours=F.lit(self.hours))
-        starts = self.events.changed_in(number).select("customer_id", (F.col("time") - allowed).alias("since"))
-        with cached(reached_by(starts, self.events.read(number), "time")) as events:
+        starts = arrived.select("customer_id", (F.col("time") - allowed).alias("since"))
+        with cached(reached_by(starts, self.events.since, "time").distinct()) as events:
             self.outcomes.upsert(_settle(events, allowed), number)
 
     def read(self) -> DataFrame:

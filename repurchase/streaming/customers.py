@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from repurchase import schemas, storage
+from repurchase.functions.customers import customer_number
 from repurchase.functions.rows import FINGERPRINT, all_present
 from repurchase.functions.times import invoice_day, time_literal
 from repurchase.ingest.messages import as_transactions
@@ -17,7 +17,8 @@ from repurchase.streaming.repeats import new_lines, new_rows
 from repurchase.streaming.runner import cached
 from repurchase.streaming.views import LiveView
 
-_PROFILE = schemas.record(**{f.name: f.dataType for f in schemas.MART if f.name != "recency"}, last_day=DateType())
+_MOST_BROADCAST_CUSTOMERS = 2_000_000
+_SALTS = 32
 
 
 class LiveMart(LiveView):
@@ -30,7 +31,7 @@ class LiveMart(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.profiles = self.table("profiles", _PROFILE, "customer_id")
+        self.profiles = self.table("profiles", schemas.PROFILE, "customer_id")
 
     def changes(self, messages: DataFrame) -> DataFrame:
         entries = _ledger_entries(new_rows(_facts(as_transactions(messages).where(is_sale()))))
@@ -108,7 +109,7 @@ class Comebacks(LiveView):
     def changes(self, messages: DataFrame) -> DataFrame:
         scored_at = self._watchlist().agg(F.max("scored_at").cast("string")).first()[0]
         is_later = F.col("invoice_date") > time_literal(scored_at) if scored_at else F.col("invoice_date").isNotNull()
-        later = as_transactions(messages).where(is_later)
+        later = self._of_watched_customers(as_transactions(messages).where(is_later))
         return (
             new_lines(later, "customer_id", "invoice_no", "invoice_date", "total_amount")
             .groupBy("customer_id")
@@ -128,6 +129,16 @@ class Comebacks(LiveView):
     def read(self) -> DataFrame:
         return self.comebacks.read()
 
+    def _of_watched_customers(self, transactions: DataFrame) -> DataFrame:
+        """Only these lines reach the state. A list too long to broadcast is salted, as streams split no hot keys."""
+        watched = self._watchlist().select(F.col("customer_id").alias("watched"))
+        is_watched = customer_number(F.col("customer_id")) == F.col("watched")
+        if watched.count() <= _MOST_BROADCAST_CUSTOMERS:
+            return transactions.join(F.broadcast(watched), is_watched, "left_semi")
+        salted = watched.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        salt = F.pmod(F.hash("invoice_no", "stock_code"), F.lit(_SALTS))
+        return transactions.join(salted, is_watched & (salt == F.col("salt")), "left_semi")
+
     def _watchlist(self) -> DataFrame:
         columns = "customer_id bigint, days_overdue double, scored_at timestamp_ntz"
         return self.spark.read.schema(columns).parquet(self._watchlist_path)
@@ -137,14 +148,14 @@ class InactivityAlerts(LiveView):
     """Silences of more than `quiet_days` after a purchase day, by the clock of the newest sale.
 
     A customer's state is their set of purchase days. A batch rewrites the alerts of its own customers, and
-    raises those of silent customers whom the clock has just left behind; they are looked at only when the
-    clock moves on to another day. The length of an open alert grows with the clock, so it is computed on reading.
+    raises those of silent customers whom the clock has just left behind; when it moves on to another day, they
+    are sought among the buyers of the last `quiet_days`. The length of an open alert is computed on reading.
     """
 
     def __init__(self, spark: SparkSession, folder: str, quiet_days: int = 30) -> None:
         super().__init__(spark, folder)
         self.quiet_days = quiet_days
-        self.buyers = self.table("buyers", "customer_id bigint, last_day date, days array<date>", "customer_id")
+        self.buyers = self.log("buyers", "customer_id bigint, last_day date, days array<date>", "last_day")
         columns = "customer_id bigint, last_purchase_day date, returned_day date"
         self.alerts = self.table("alerts", columns, "customer_id", "last_purchase_day")
         self.clock = self.table("clock", "day date", "day")
@@ -158,8 +169,7 @@ class InactivityAlerts(LiveView):
         )
 
     def apply(self, changes: DataFrame, number: int) -> None:
-        self.buyers.upsert(changes, number)
-        changed, earlier = self.buyers.changed_in(number), self.buyers.read(number - 1)
+        changed = self.buyers.append(changes, number)
         earlier_clock = latest_day(self.clock.read(number - 1), "day")
         clock = F.greatest(earlier_clock, latest_day(changed, "last_day"))
         self.clock.upsert(self.spark.range(1, numPartitions=1).select(clock.alias("day")), number)
@@ -167,13 +177,13 @@ class InactivityAlerts(LiveView):
             "customer_id", "last_purchase_day", F.get("days", F.col("place") + 1).alias("returned_day")
         )
         not_yet_alerted = (
-            earlier.where(F.datediff(earlier_clock, "last_day") <= self.quiet_days)
+            self.buyers.since(F.date_sub(earlier_clock, self.quiet_days))
             .where(clock > earlier_clock)
-            .join(changed, "customer_id", "left_anti")
-            .select("customer_id", "last_day", F.lit(None).cast("date"))
+            .groupBy("customer_id")
+            .agg(F.max("last_day"), F.lit(None).cast("date"))
         )
         alerts = waits.union(not_yet_alerted).where(_silent_days(clock) > self.quiet_days)
-        self.alerts.upsert(alerts, number, withdrawn=waits)
+        self.alerts.upsert(alerts, number, self.alerts.read(number - 1).join(changed, "customer_id", "left_semi"))
 
     def read(self) -> DataFrame:
         return self.alerts.read().withColumn("silent_days", _silent_days(latest_day(self.clock.read(), "day")))

@@ -8,12 +8,11 @@ from repurchase import schemas
 from repurchase.functions.times import time_literal
 from repurchase.ingest.messages import parse_once
 from repurchase.mart.features import customer_mart
-from repurchase.models.boosting import BoostingSettings
-from repurchase.models.cycle import retrain
 from repurchase.models.trees import TreeModel
-from repurchase.sources.feed import FileFeed, replay
+from repurchase.sources.database import SETTINGS_PREFIX, Database, read_transactions
+from repurchase.sources.feed import FileFeed, replay, replay_in_order
 from repurchase.sources.tables import Shop
-from repurchase.sources.topic import replay_messages
+from repurchase.sources.topic import POSITION
 from repurchase.storage import scratch_folder
 from repurchase.streaming import ingest
 from repurchase.streaming.conversions import RequestConversions
@@ -22,14 +21,15 @@ from repurchase.streaming.runner import Batch, RunOptions
 from repurchase.streaming.sales import HourlyRevenue, TopProducts
 from repurchase.streaming.serving import LiveScoring, Releases
 from repurchase.streaming.sessions import ShoppingSessions
-from repurchase.streaming.sinks import AppendTable
+from repurchase.streaming.sinks import AppendTable, DatabaseTransactions
 
 # A view that catches up on an archive takes this many rows per core and batch, but never all in one batch.
 _CATCH_UP_ROWS_PER_CORE = 250_000
 _MIN_BATCHES = 2
 
-# A refresh during the day must be quick, so it takes fewer and larger steps than the nightly training.
-_REFRESH_SETTINGS = BoostingSettings(trees=10, learning_rate=0.2)
+# Which late lines count depends on the batches, so those of a view with a watermark follow from the data alone.
+_ORDERED_BATCH_ROWS = 50_000_000
+_MIN_ORDERED_BATCHES = 4
 
 
 class PlannedStop(Exception):
@@ -46,24 +46,29 @@ def ingest_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop ingestion between storing a batch and recording it, resume it, and run it again with nothing new."""
-
-    def stop(batch: Batch) -> None:
-        raise PlannedStop(f"Batch {batch.number} is stored but not recorded.")
-
     folder = scratch_folder(spark, "ingest")
     table = AppendTable(f"{folder}/transactions", ingest.POSITIONED_TRANSACTION)
-    ingestion = ingest.Ingestion(table, f"{folder}/checkpoint")
-    messages = _topic(spark, data_dir, _MIN_BATCHES)
-    try:
-        ingestion.run(messages, RunOptions(after_batch=stop))
-    except StreamingQueryException as error:
-        if PlannedStop.__name__ not in str(error):
-            raise
-    ingestion.run(messages)
+    ingestion, messages = ingest.Ingestion(table, f"{folder}/checkpoint"), _topic(spark, data_dir, _MIN_BATCHES)
+    _stop_and_resume(ingestion, messages)
     ingestion.run(messages)
     return table.read(spark)
 
 
+def ingest_stream_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream into a new database table across a stop and a restart, and return its rows: one for each message.
+
+    The database is the one in the session's settings. Without any, a one-process session uses an embedded one. The
+    table is the one that the setting `transactionTable` names, or else a work table.
+    """
+    database = Database.from_settings(spark) or Database.embedded(spark)
+    with database.work_table(spark, "transactions") as work_table:
+        table = spark.conf.get(f"{SETTINGS_PREFIX}transactionTable", work_table)
+        database.create(spark, table, ingest.POSITIONED_TRANSACTION, unique=POSITION)
+        ingestion = ingest.Ingestion(DatabaseTransactions(database, table), scratch_folder(spark, "checkpoint"))
+        _stop_and_resume(ingestion, _topic(spark, data_dir, _MIN_BATCHES))
+        return read_transactions(spark, database, table, ingest.POSITIONED_TRANSACTION)
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the good messages, and return the others with the reason for their quarantine."""
     folder = scratch_folder(spark, "ingest")
@@ -86,36 +91,36 @@ def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse messages as they arrive, into a table that never holds a repeat."""
     folder = scratch_folder(spark, "clean-lines")
     table = AppendTable(f"{folder}/lines", schemas.CLEAN_LINE)
-    ingest.ingest_clean_lines(_backlog(spark, data_dir).read_stream(spark), table, f"{folder}/checkpoint")
+    ingest.ingest_clean_lines(_backlog(spark, data_dir), table, f"{folder}/checkpoint")
     return table.read(spark)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per hour and country, waiting up to a day for late messages."""
-    backlog = _backlog(spark, data_dir)
-    # Where the store cannot replay in order, punctual lines would look late.
-    wait = "24 hours" if backlog.in_order else None
-    return HourlyRevenue(spark, scratch_folder(spark, "hourly-revenue"), wait).run(backlog.read_stream(spark))
+    view, messages = HourlyRevenue(spark, scratch_folder(spark, "hourly-revenue")), Shop(spark, data_dir).messages()
+    for arrivals in replay_in_order(messages, "received_at", _MIN_ORDERED_BATCHES, _ORDERED_BATCH_ROWS):
+        view.run(arrivals)
+    return view.read()
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of every sliding seven-day period."""
-    return TopProducts(spark, scratch_folder(spark, "top-products")).run(_backlog(spark, data_dir).read_stream(spark))
+    return TopProducts(spark, scratch_folder(spark, "top-products")).run(_backlog(spark, data_dir))
 
 
 def stream_customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer mart, kept current from the message stream alone."""
-    return LiveMart(spark, scratch_folder(spark, "live-mart")).run(_backlog(spark, data_dir).read_stream(spark))
+    return LiveMart(spark, scratch_folder(spark, "live-mart")).run(_backlog(spark, data_dir))
 
 
 def stream_shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shopping visits, which end after 30 quiet minutes."""
-    return ShoppingSessions(spark, scratch_folder(spark, "sessions")).run(_backlog(spark, data_dir).read_stream(spark))
+    return ShoppingSessions(spark, scratch_folder(spark, "sessions")).run(_backlog(spark, data_dir))
 
 
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for customers who are silent for over 30 days, closed when they return."""
-    return InactivityAlerts(spark, scratch_folder(spark, "alerts")).run(_backlog(spark, data_dir).read_stream(spark))
+    return InactivityAlerts(spark, scratch_folder(spark, "alerts")).run(_backlog(spark, data_dir))
 
 
 def stream_overdue_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,22 +128,21 @@ def stream_overdue_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     view = Comebacks(spark, scratch_folder(spark, "comebacks"))
     view.watch(shop.transactions(), TreeModel.load(spark, shop.model_path))
-    return view.run(_backlog(spark, data_dir).read_stream(spark))
+    return view.run(_backlog(spark, data_dir))
 
 
 def stream_request_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which prediction requests were followed by a purchase within three days."""
-    request_log = Shop(spark, data_dir).requests()
-    requests = replay(request_log, ["requested_at", "request_id"], _MIN_BATCHES, _catch_up_rows(spark))
+    requests = replay(Shop(spark, data_dir).requests(), _MIN_BATCHES, _catch_up_rows(spark))
     view = RequestConversions(spark, scratch_folder(spark, "conversions"))
-    return view.run(requests.read_stream(spark), _backlog(spark, data_dir).read_stream(spark))
+    return view.run(requests, _backlog(spark, data_dir))
 
 
 def stream_scoring_with_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests as one running stream, with a new mart and model released halfway through.
 
-    Release 1 is the stored table under the saved model. Release 2 adds the messages received by then and a
-    model retrained on that mart. Each answer names the release that it came from.
+    Release 1 is the stored table under the saved model. Release 2 adds the messages received by then, and a
+    model retrained on that mart if it is the better one. Each answer names the release that it came from.
     """
     shop, folder = Shop(spark, data_dir), scratch_folder(spark, "live-scoring")
     transactions, requests = shop.transactions(), shop.requests()
@@ -154,21 +158,30 @@ def stream_scoring_with_model_refresh(spark: SparkSession, data_dir: str) -> Dat
     with scoring.serving(inbox.read_stream(spark), RunOptions(follow=True)) as stream:
         stream.processAllAvailable()
         received = parse_once(shop.messages().where(F.col("received_at") <= halfway))
-        mart = customer_mart(transactions.union(received))
-        if retrain(mart, f"{folder}/model", _REFRESH_SETTINGS):
-            model = TreeModel.load(spark, f"{folder}/model")
-        scoring.releases.publish(mart, model)
+        scoring.releases.refresh(customer_mart(transactions.union(received)))
         inbox.append(requests.where(is_later))
         stream.processAllAvailable()
     return scoring.answers()
 
 
+def _stop_and_resume(ingestion: ingest.Ingestion, messages: DataFrame) -> None:
+    def stop(batch: Batch) -> None:
+        raise PlannedStop(f"Batch {batch.number} is stored but not recorded.")
+
+    try:
+        ingestion.run(messages, RunOptions(after_batch=stop))
+    except StreamingQueryException as error:
+        if PlannedStop.__name__ not in str(error):
+            raise
+    ingestion.run(messages)
+
+
 def _topic(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
-    return replay_messages(Shop(spark, data_dir).messages(), min_batches).read_stream(spark)
+    return replay(Shop(spark, data_dir).messages(), min_batches)
 
 
-def _backlog(spark: SparkSession, data_dir: str) -> FileFeed:
-    return replay_messages(Shop(spark, data_dir).messages(), _MIN_BATCHES, _catch_up_rows(spark))
+def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(Shop(spark, data_dir).messages(), _MIN_BATCHES, _catch_up_rows(spark))
 
 
 def _catch_up_rows(spark: SparkSession) -> int:

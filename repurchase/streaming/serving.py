@@ -13,6 +13,7 @@ from repurchase import schemas, storage
 from repurchase.errors import UnreadableInput
 from repurchase.marketing.answers import answer_requests
 from repurchase.marketing.scoring import save_scores
+from repurchase.models.cycle import promote_if_better
 from repurchase.models.trees import TreeModel
 from repurchase.sources.tables import open_table
 from repurchase.streaming.repeats import new_rows
@@ -47,6 +48,17 @@ class Releases:
         log.info("Published release %d in %s.", number, self.folder)
         return number
 
+    def refresh(self, mart: DataFrame) -> int:
+        """Release a new mart, with a model retrained on it if that beats the one in service."""
+        model_path = f"{storage.scratch_folder(self.spark, 'refresh')}/model"
+        self.model(self.newest()[0]).save(self.spark, model_path)
+        promote_if_better(mart, model_path, f"{self.folder}/decisions")
+        return self.publish(mart, TreeModel.load(self.spark, model_path))
+
+    def model(self, number: int) -> TreeModel:
+        """The model of a release."""
+        return TreeModel.load(self.spark, f"{self.folder}/{number}/model")
+
     def newest(self) -> tuple[int, DataFrame]:
         """The number and the scores of the release in service."""
         number = storage.newest_complete(self.spark, self.folder, "scores")

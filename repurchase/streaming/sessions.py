@@ -1,6 +1,6 @@
 """Shopping sessions: a customer's lines up to the next quiet spell."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repurchase.functions.times import seconds_between, time_slot
@@ -49,11 +49,10 @@ class ShoppingSessions(LiveView):
     def __init__(self, spark: SparkSession, folder: str, quiet_minutes: int = 30) -> None:
         super().__init__(spark, folder)
         self.quiet_minutes = quiet_minutes
-        self.purchases = self.table(
+        self.purchases = self.log(
             "purchases",
-            "invoice_date timestamp_ntz, customer_id bigint, invoice_no string, arrival bigint,"
-            " line_count bigint, revenue double",
-            *("invoice_date", "customer_id", "invoice_no", "arrival"),
+            "invoice_date timestamp_ntz, customer_id bigint, invoice_no string, line_count bigint, revenue double",
+            "invoice_date",
         )
         self.sessions = self.table(
             "sessions",
@@ -67,18 +66,18 @@ class ShoppingSessions(LiveView):
         return new_lines(dated, "customer_id", "invoice_no", "invoice_date", "total_amount")
 
     def apply(self, changes: DataFrame, number: int) -> None:
-        arrived = (
-            changes.withColumn("arrival", F.lit(number).cast("bigint"))
-            .groupBy(*self.purchases.keys)
-            .agg(F.count("*").alias("line_count"), F.sum("total_amount").alias("revenue"))
+        def sessions_since(earliest: Column) -> DataFrame:
+            return self.sessions.read(number - 1).where(F.col("session_end") >= earliest)
+
+        arrived = changes.groupBy("invoice_date", "customer_id", "invoice_no").agg(
+            F.count("*").alias("line_count"), F.sum("total_amount").alias("revenue")
         )
-        self.purchases.upsert(arrived, number)
-        new_times = self.purchases.changed_in(number).select("customer_id", F.col("invoice_date").alias("since"))
+        new_times = self.purchases.append(arrived, number).select("customer_id", F.col("invoice_date").alias("since"))
         quiet = F.make_dt_interval(mins=F.lit(self.quiet_minutes))
         reach = new_times.withColumn("since", F.col("since") - quiet)
-        with cached(reached_by(reach, self.sessions.read(number - 1), "session_end")) as stale:
+        with cached(reached_by(reach, sessions_since, "session_end")) as stale:
             starts = new_times.union(stale.select("customer_id", "session_start"))
-            purchases = reached_by(starts, self.purchases.read(number), "invoice_date")
+            purchases = reached_by(starts, self.purchases.since, "invoice_date")
             self.sessions.upsert(sessionize(purchases, self.quiet_minutes), number, withdrawn=stale)
 
     def read(self) -> DataFrame:

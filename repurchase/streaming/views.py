@@ -1,15 +1,16 @@
 """Live views: result tables that a stream keeps equal to a batch computation over everything received."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repurchase.functions.times import time_literal
 from repurchase.operators.joins import lookup
 from repurchase.streaming.runner import UNTIL_CAUGHT_UP, RunOptions, run_stream
-from repurchase.streaming.sinks import KeyedTable
+from repurchase.streaming.sinks import EventLog, KeyedTable
 
 
 class LiveView(ABC):
@@ -42,13 +43,17 @@ class LiveView(ABC):
         schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def log(self, name: str, columns: str, time: str) -> EventLog:
+        """One of the view's logs."""
+        return EventLog(self.spark, f"{self.folder}/{name}", StructType.fromDDL(columns), time)
 
-def reached_by(starts: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+
+def reached_by(starts: DataFrame, rows_since: Callable[[Column], DataFrame], time: str) -> DataFrame:
     """The rows of the customers in `starts` whose `time` is no earlier than the customer's first `since` there.
 
-    The earliest time of all is applied as a constant too, so that the scan skips the files before it.
+    `rows_since` gets the earliest time of all as a constant, so that its scan skips the files before it.
     """
     earliest = time_literal(starts.agg(F.min("since").cast("string")).first()[0])
     per_customer = starts.groupBy("customer_id").agg(F.min("since").alias("since"))
-    recent = lookup(rows.where(F.col(time) >= earliest), per_customer, ["customer_id"])
-    return recent.where(F.col(time) >= F.col("since")).select(*rows.columns)
+    rows = rows_since(earliest)
+    return lookup(rows, per_customer, ["customer_id"]).where(F.col(time) >= F.col("since")).select(*rows.columns)

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of arrival, and wherever they are stopped."""
 
+import logging
+import re
 import time
 from collections.abc import Callable
 
@@ -10,20 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repurchase import schemas
-from repurchase.ingest.sql import PARSED_MESSAGES
+from repurchase.ingest.sql import DATABASE_TOPIC_ROWS, PARSED_MESSAGES
 from repurchase.marketing.sql import ANSWERS
 from repurchase.mart.features import customer_mart
 from repurchase.models.trees import Node, TreeModel
-from repurchase.sources.feed import FileFeed, replay
+from repurchase.session import session_settings
+from repurchase.sources.database import Database, read_transactions
+from repurchase.sources.feed import FileFeed, replay, replay_in_order
 from repurchase.sources.tables import Shop, small_table
-from repurchase.streaming import ingest, queries, sinks, sql
+from repurchase.sources.topic import FolderTopic
+from repurchase.streaming import customers, ingest, queries, runner, sinks, sql
 from repurchase.streaming.conversions import RequestConversions
 from repurchase.streaming.customers import Comebacks, InactivityAlerts, LiveMart
 from repurchase.streaming.runner import Batch, RunOptions, run_stream
 from repurchase.streaming.sales import HourlyRevenue, TopProducts
 from repurchase.streaming.serving import LiveScoring, Releases
 from repurchase.streaming.sessions import ShoppingSessions
-from repurchase.streaming.sinks import AppendTable, KeyedTable
+from repurchase.streaming.sinks import AppendTable, DatabaseTransactions, KeyedTable
 from tests.shops import MODEL
 from tests.support import (
     assert_matches_sql,
@@ -55,8 +60,7 @@ FROM ({PARSED_MESSAGES}) m GROUP BY 1"""
 
 def shuffled(log: DataFrame) -> DataFrame:
     """A stream of the rows in a random order, in three batches."""
-    feed = replay(log.withColumn("lot", F.rand(1)), ["lot"], min_batches=3)
-    return feed.read_stream(log.sparkSession).drop("lot")
+    return replay(log.coalesce(1).sortWithinPartitions(F.rand(1)), min_batches=3)
 
 
 def with_a_crash(run: Callable[[RunOptions], DataFrame | None]) -> DataFrame | None:
@@ -91,13 +95,17 @@ def test_views_survive_disorder_and_a_crash(spark, awkward_shop, disorderly_topi
     assert_matches_sql(result, expected, awkward_shop)
 
 
-def test_comebacks_survive_disorder_and_a_crash(spark, awkward_shop, disorderly_topic, tmp_path):
+@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast watchlist", "salted watchlist"])
+def test_comebacks_survive_disorder_and_a_crash(spark, awkward_shop, disorderly_topic, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(customers, "_MOST_BROADCAST_CUSTOMERS", limit)
     view = Comebacks(spark, str(tmp_path))
     view.watch(Shop(spark, awkward_shop).transactions(), MODEL)
     view.watch(transactions(spark, []), MODEL)
     result = with_a_crash(lambda options: view.run(disorderly_topic, options=options))
     assert not result.isEmpty()
     assert_matches_sql(result, sql.COMEBACKS, awkward_shop)
+    with session_settings(spark, runner._STREAM_SETTINGS):
+        assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == result.count()
 
 
 def test_conversions_survive_disorder_and_a_crash(spark, awkward_shop, disorderly_topic, tmp_path):
@@ -126,25 +134,58 @@ def test_table_quarantine_and_metrics_survive_a_crash(spark, awkward_shop, disor
     assert all(batches == 3 and seconds > 0 for *_, batches, seconds in rows_of(totals))
 
 
+def test_a_database_table_survives_disorder_and_a_crash(spark, awkward_shop, disorderly_topic, tmp_path, caplog):
+    database = Database.embedded(spark)
+    ingestion = ingest.Ingestion(DatabaseTransactions(database, "sales"), str(tmp_path))
+    with caplog.at_level(logging.INFO, "repurchase"):
+        with_a_crash(lambda options: ingestion.run(disorderly_topic, options))
+    stored = read_transactions(spark, database, "sales", ingest.POSITIONED_TRANSACTION)
+    assert_matches_sql(stored, DATABASE_TOPIC_ROWS, awkward_shop)
+    logged = re.findall(r"Batch (\d): stored (\d+) rows in \d+\.\d\d s", caplog.text)
+    assert [number for number, _ in logged] == list("0112") and sum(map(int, dict(logged).values())) == stored.count()
+
+
 def test_metric_totals(spark, large_shop):
     totals = queries.stream_ingest_metrics(spark, large_shop)
     assert_matches_sql(totals.drop("batches", "batch_seconds"), PARTITION_COUNTS, large_shop)
 
 
-def test_a_replay_keeps_the_order_and_the_batch_limit(spark, tmp_path):
-    feed, batches = replay(spark.range(500).repartition(3), ["id"], max_batch_rows=120), []
-    run_stream(feed.read_stream(spark), lambda rows, _: batches.append(sorted(rows_of(rows))), str(tmp_path))
-    assert [row for batch in batches for row in batch] == [(n,) for n in range(500)] and max(map(len, batches)) <= 120
+def test_a_replay_keeps_the_batch_limit(spark, tmp_path):
+    stream, batches = replay(spark.range(500).repartition(3), max_batch_rows=120), []
+    run_stream(stream, lambda rows, _: batches.append(rows_of(rows)), str(tmp_path))
+    assert sorted(n for batch in batches for (n,) in batch) == list(range(500)) and max(map(len, batches)) <= 120
+
+
+def test_an_ordered_replay_follows_the_clock(spark, tmp_path):
+    log = spark.range(240).selectExpr("id", "TIMESTAMP_NTZ '2024-03-10 00:00' + make_dt_interval(0, 0, id) AS time")
+    batches = []
+    for stream in replay_in_order(log.repartition(3), "time", min_batches=2, batch_rows=60):
+        run_stream(stream, lambda rows, _: batches.append(sorted(n for n, _ in rows_of(rows))), str(tmp_path))
+    assert batches == [list(range(first, first + 60)) for first in range(0, 240, 60)]
+
+
+def test_only_a_topic_may_lose_files(spark, tmp_path):
+    def lose_files_and_read(rows: DataFrame, _: Batch) -> None:
+        for file in tmp_path.glob("feed/part-*"):
+            file.unlink()
+        rows.count()
+
+    feed = FileFeed(f"{tmp_path}/feed", schemas.MESSAGE)
+    feed.append(messages(spark, [b"{}"]))
+    run_stream(FolderTopic(feed.folder).read_stream(spark), lose_files_and_read, f"{tmp_path}/topic")
+    feed.append(messages(spark, [b"{}"]))
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        run_stream(feed.read_stream(spark), lose_files_and_read, f"{tmp_path}/requests")
 
 
 def test_a_following_stream_ends_at_its_time_limit(spark, tmp_path):
-    rows = replay(spark.range(3), ["id"]).read_stream(spark)
+    rows = replay(spark.range(3, numPartitions=1))
     run_stream(rows, lambda batch_rows, _: batch_rows.count(), str(tmp_path), RunOptions(follow=True, time_limit=1))
     assert not spark.streams.active
 
 
 def test_the_batch_under_way_at_the_time_limit_is_not_replayed(spark, tmp_path):
-    rows, stored = replay(spark.range(3), ["id"]).read_stream(spark), []
+    rows, stored = replay(spark.range(3, numPartitions=1)), []
 
     def store_slowly(batch_rows: DataFrame, _: Batch) -> None:
         stored.extend(rows_of(batch_rows))
@@ -168,6 +209,19 @@ def test_hourly_revenue_lies_between_the_punctual_and_all_lines(spark, large_sho
             assert low - 1e-6 <= value <= high + 1e-6
 
 
+def test_hourly_revenue_drops_a_late_line_and_keeps_a_punctual_one(spark, tmp_path):
+    sold = ["01-01 10:00", "01-05 10:00", "01-05 11:00", "01-01 10:30", "01-04 11:30"]
+    received = [at(f"2024-01-05 {hour}:00") for hour in (10, 11, 12, 13, 13)]
+    rows = [(0, n, received[n], payload(line(time=f"2024-{time}"))) for n, time in enumerate(sold)]
+    view = HourlyRevenue(spark, str(tmp_path))
+    for arrivals in replay_in_order(small_table(spark, rows, schemas.MESSAGE), "received_at", 5, 100):
+        view.run(arrivals, options=RunOptions(state_partitions=1))
+    counted = view.read().select(F.dayofmonth("hour_start"), F.hour("hour_start"), "line_count")
+    assert_same_rows(counted, [(1, 10, 1), (4, 11, 1), (5, 10, 1), (5, 11, 1)])
+    with session_settings(spark, runner._STREAM_SETTINGS):
+        assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 3
+
+
 def test_alerts_are_raised_closed_and_withdrawn(spark, tmp_path):
     feed, view = FileFeed(f"{tmp_path}/topic", schemas.MESSAGE), InactivityAlerts(spark, f"{tmp_path}/view")
 
@@ -194,6 +248,7 @@ def test_a_keyed_table_across_generations(spark, tmp_path, monkeypatch):
         expected = {key: value for key, value in expected.items() if key not in withdrawn} | stored
         assert dict(rows_of(table.read())) == expected
     assert dict(rows_of(table.read(as_of=2))) == {"a": 0, "c": 2, None: 1}
+    assert sorted(int(folder.name.split("=")[1]) for folder in tmp_path.glob("*/_batch=*")) == [-1, -1, 2, 3, 4]
 
 
 def test_live_scoring_switches_only_to_complete_releases(spark, tmp_path):
@@ -216,6 +271,15 @@ def test_live_scoring_switches_only_to_complete_releases(spark, tmp_path):
     assert_same_rows(answers, [(1, 1, 10.0), (2, 2, 20.0)])
 
 
+@pytest.mark.slow
+def test_a_refresh_releases_a_model_of_full_size(spark, awkward_shop, tmp_path, caplog):
+    mart, releases = customer_mart(Shop(spark, awkward_shop).transactions()), Releases(spark, str(tmp_path))
+    releases.publish(mart, TreeModel([[Node.leaf(-500.0)]]))
+    with caplog.at_level(logging.INFO, "repurchase"):
+        assert len(releases.model(releases.refresh(mart)).trees) == 100
+    assert re.search(r"Test MAE: \d+\.\d+ days", caplog.text) and "promoted: True" in caplog.text
+
+
 def test_every_request_is_answered_once_across_a_refresh(spark, awkward_shop):
     answers = queries.stream_scoring_with_model_refresh(spark, awkward_shop)
     saved_answers = {row[0]: row for row in rows_of(run_sql(ANSWERS, awkward_shop))}
