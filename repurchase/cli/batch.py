@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.catalog import all_queries
-from repurchase.cli.locations import Destination, Name, open_mart, open_topic, open_transactions
+from repurchase.cli.locations import Destination, Name, open_customer, open_mart, open_topic, open_transactions
 from repurchase.cli.output import deliver
 from repurchase.errors import FailedCheck, SettingsError, UnknownCustomer
 from repurchase.ingest import upkeep
@@ -18,7 +18,8 @@ from repurchase.mart import audit, store
 from repurchase.mart.features import with_country
 from repurchase.mart.history import backfill_snapshots
 from repurchase.mart.incremental import IncrementalMart
-from repurchase.models import cycle, grading
+from repurchase.mart.invoices import invoice_table
+from repurchase.models import cycle, grading, xgboost_export
 from repurchase.models.boosting import BoostingSettings
 from repurchase.models.cycle import DEFAULT_SETTINGS
 from repurchase.models.trees import TreeModel
@@ -42,6 +43,11 @@ def compact(spark: SparkSession, transactions: str, destination: Destination) ->
     deliver(upkeep.compact(open_transactions(spark, transactions), destination).orderBy("invoice_month"))
 
 
+def build_invoices(spark: SparkSession, transactions: str, destination: Destination) -> None:
+    """Roll the transactions up to one row per invoice."""
+    overwrite_table(invoice_table(open_transactions(spark, transactions)), destination)
+
+
 def build_mart(spark: SparkSession, transactions: str, destination: Destination, *, serving: str | None = None) -> None:
     """Rebuild the customer mart and its serving table.
 
@@ -109,6 +115,11 @@ def import_model(spark: SparkSession, xgboost_json: str, model: Destination) ->
     read_xgboost_model(spark, xgboost_json).save(spark, model)
 
 
+def export_model(spark: SparkSession, model: str, mart: str, folder: str) -> None:
+    """Save a cycle model as FOLDER/customer_model.json in XGBoost's layout, once it is shown to score MART alike."""
+    xgboost_export.export_model(TreeModel.load(spark, model), open_mart(spark, mart), folder)
+
+
 def score(spark: SparkSession, mart: str, model: str, destination: Destination) -> None:
     """Save every customer's predicted cycle, remaining days and marketing status."""
     scoring.save_scores(open_mart(spark, mart), TreeModel.load(spark, model), destination)
@@ -116,7 +127,10 @@ def score(spark: SparkSession, mart: str, model: str, destination: Destination)
 
 def predict(spark: SparkSession, mart: str, model: str, customer_id: int) -> None:
     """Print one customer's prediction record as JSON."""
-    records = answers.predict_customer(open_mart(spark, mart), TreeModel.load(spark, model), customer_id)
+    if not 0 <= customer_id < 10**18:
+        raise SettingsError(f"{customer_id} is no customer number.")
+    customer = open_customer(spark, mart, customer_id)
+    records = answers.predict_customer(customer, TreeModel.load(spark, model), customer_id)
     record = records.select(F.to_json(F.struct("*"))).first()
     if record is None:
         raise UnknownCustomer(f"Customer {customer_id} not found.")
@@ -185,6 +199,7 @@ COMMANDS = (
     publish,
     merge,
     compact,
+    build_invoices,
     build_mart,
     update_mart,
     backfill,
@@ -193,6 +208,7 @@ COMMANDS = (
     tune,
     promote,
     import_model,
+    export_model,
     score,
     predict,
     answer,

@@ -1,6 +1,7 @@
 """How topics and tables are named on the command line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.errors import SettingsError
@@ -28,14 +29,15 @@ class Name(str):
     """An argument that chooses what to run, and is no location."""
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
-    """A Kafka topic or a message folder."""
+def open_topic(spark: SparkSession, location: str, group: str | None = None) -> Topic:
+    """A Kafka topic, read as consumer `group` unless the settings name another, or a message folder."""
     if not location.startswith(_KAFKA):
         return FolderTopic(location)
     servers, _, name = location.removeprefix(_KAFKA).partition("/")
     if not servers or not name:
         raise SettingsError(f"{location} is not of the form {_KAFKA}HOST:PORT/NAME.")
-    client_options = {
+    client_options = {"kafka.group.id": group} if group else {}
+    client_options |= {
         key.removeprefix(_OWN_SETTINGS): value
         for key, value in spark.conf.getAll.items()
         if key.startswith(f"{_OWN_SETTINGS}kafka.")
@@ -65,6 +67,13 @@ def open_mart(spark: SparkSession, location: str) -> DataFrame:
     return read_mart(spark, location)
 
 
+def open_customer(spark: SparkSession, location: str, customer_id: int) -> DataFrame:
+    """One customer's row of the saved mart, if it has one. A database is asked exactly once."""
+    if location.startswith(_DATABASE):
+        return _database(spark).fetch(spark, location.removeprefix(_DATABASE), schemas.MART, "customer_id", customer_id)
+    return read_mart(spark, location).where(F.col("customer_id") == customer_id)
+
+
 def _database(spark: SparkSession) -> Database:
     database = Database.from_settings(spark)
     if database is None:

@@ -10,6 +10,7 @@ from repurchase.mart.incremental import IncrementalMart
 from repurchase.models.trees import TreeModel
 from repurchase.sources.feed import FileFeed
 from repurchase.sources.tables import overwrite_table
+from repurchase.sources.topic import INGESTION_GROUP
 from repurchase.streaming.conversions import RequestConversions
 from repurchase.streaming.customers import Comebacks, InactivityAlerts, LiveMart
 from repurchase.streaming.ingest import BATCH_METRICS, QUARANTINE, Ingestion, ingest_clean_lines, ingest_into_mart
@@ -53,7 +54,7 @@ def ingest(
         metrics=AppendTable(metrics, BATCH_METRICS) if metrics else None,
         preview=preview,
     )
-    ingestion.run(open_topic(spark, topic).read_stream(spark), options)
+    ingestion.run(open_topic(spark, topic, INGESTION_GROUP).read_stream(spark), options)
 
 
 def ingest_clean(
@@ -74,7 +75,7 @@ def ingest_mart(
 ) -> None:
     """Take the topic's messages into a mart that update-mart has started, and save the result.
 
-    Every batch saves a new version of the whole mart, so follow a topic only with long --batch-seconds.
+    Every batch adds a version with folders of its own, so follow a topic only with long --batch-seconds.
     """
     mart = IncrementalMart(spark, state_folder)
     ingest_into_mart(open_topic(spark, topic).read_stream(spark), mart, options)

@@ -6,8 +6,10 @@ from repurchase.ingest.messages import parse_once
 from repurchase.marketing import answers, campaigns, evaluation, scoring
 from repurchase.mart.features import customer_mart, with_country
 from repurchase.mart.history import History
-from repurchase.mart.incremental import IncrementalMart
+from repurchase.mart.incremental import marts_before_and_after
+from repurchase.mart.store import SERVING_TABLE
 from repurchase.models.trees import TreeModel
+from repurchase.sources.database import Database
 from repurchase.sources.tables import Shop
 from repurchase.storage import scratch_folder
 
@@ -31,6 +33,16 @@ def answer_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_logged_requests(shop.requests(), mart, model, scratch_folder(spark, "answers"))
 
 
+def lookup_customers_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refill the database's serving table, and fetch from it the features of every customer that was asked for.
+
+    The database is the one in the session's settings. Without any, a one-process session uses an embedded one.
+    """
+    shop, database = Shop(spark, data_dir), Database.from_settings(spark) or Database.embedded(spark)
+    database.overwrite(customer_mart(shop.transactions()), SERVING_TABLE)
+    return answers.requested_features(shop.requests(), database.read(spark, SERVING_TABLE, split_by="customer_id"))
+
+
 def request_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's prediction requests by outcome. A growing share of unknown customers means a stale mart."""
     shop = Shop(spark, data_dir)
@@ -51,11 +63,8 @@ def backtest_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketing_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose status changes once the topic's messages are taken in."""
     shop, model = _open(spark, data_dir)
-    mart = IncrementalMart(spark, scratch_folder(spark, "mart"))
-    mart.start(shop.transactions())
-    old_scores = scoring.score(mart.current(), model)
-    mart.apply(parse_once(shop.messages()))
-    return campaigns.status_changes(old_scores, scoring.score(mart.current(), model))
+    before, after = marts_before_and_after(shop.transactions(), parse_once(shop.messages()))
+    return campaigns.status_changes(scoring.score(before, model), scoring.score(after, model))
 
 
 def monthly_status_flows(spark: SparkSession, data_dir: str) -> DataFrame:

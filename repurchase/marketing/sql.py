@@ -10,6 +10,7 @@ from repurchase.mart.sql import (
     MART_OF,
     MONTHLY_SNAPSHOTS,
 )
+from repurchase.schemas import CYCLE_FEATURES
 
 # Tables `mart`, `cells` and `walk`: every node that each customer of the query {mart} visits.
 TREE_WALK_OF = f"""
@@ -127,3 +128,7 @@ SELECT ['country_status', 'country', 'status', 'total'][grouping(country, market
        avg(predicted_cycle) AS avg_predicted_cycle
 FROM ({SCORED_MART}) LEFT JOIN ({LATEST_COUNTRIES}) USING (customer_id)
 GROUP BY CUBE (country, marketing_status) HAVING count(*) > 0"""
+
+REQUESTED_FEATURES = f"""
+SELECT DISTINCT customer_id, recency IS NOT NULL AS found, {", ".join(CYCLE_FEATURES)}
+FROM ({REQUESTS}) LEFT JOIN ({CUSTOMER_MART}) USING (customer_id) WHERE customer_id IS NOT NULL"""

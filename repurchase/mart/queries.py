@@ -1,7 +1,5 @@
 """Cleansing, features, the mart and its audits, ready to run on a folder of the shop's tables."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from repurchase.mart import audit, features, store
 from repurchase.mart.cleanse import clean_lines, report_rejects
 from repurchase.mart.history import HORIZON_DAYS, History, backfill_snapshots
 from repurchase.mart.incremental import IncrementalMart
+from repurchase.mart.invoices import invoice_table
 from repurchase.models.cycle import repeat_buyers
 from repurchase.sources.database import Database, append_transactions, read_transactions
-from repurchase.sources.tables import Shop
+from repurchase.sources.tables import Shop, overwrite_table
 from repurchase.storage import materialize, scratch_folder
 
 
@@ -28,6 +27,11 @@ def cleansing_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rejects(Shop(spark, data_dir).transactions(), scratch_folder(spark, "rejects"))
 
 
+def build_invoice_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one row per invoice, guest sales and cancellations included."""
+    return overwrite_table(invoice_table(Shop(spark, data_dir).transactions()), scratch_folder(spark, "invoices"))
+
+
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, monetary value and average order value of every customer."""
     return features.rfm(Shop(spark, data_dir).transactions())
@@ -65,13 +69,13 @@ def mart_through_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transactions into a new database table, and build the serving table from it twice over.
 
     The database is the one in the session's settings. Without any, a one-process session uses an embedded one.
-    The table of transactions has a name of its own in every run, and is left in the database.
+    The table of transactions has a name of its own in every run, and is dropped afterwards.
     """
     database = Database.from_settings(spark) or Database.embedded(spark)
-    table = f"transactions_{uuid.uuid4().hex}"
-    append_transactions(Shop(spark, data_dir).transactions(), database, table)
-    for _ in range(2):
-        database.overwrite(features.customer_mart(read_transactions(spark, database, table)), store.SERVING_TABLE)
+    with database.work_table(spark, "transactions") as table:
+        append_transactions(Shop(spark, data_dir).transactions(), database, table)
+        for _ in range(2):
+            database.overwrite(features.customer_mart(read_transactions(spark, database, table)), store.SERVING_TABLE)
     return database.read(spark, store.SERVING_TABLE, split_by="customer_id")
 
 

@@ -153,3 +153,16 @@ SELECT *, CASE WHEN customer_id NOT IN (SELECT customer_id FROM stored WHERE inv
                WHEN customer_id IN (SELECT customer_id FROM (FROM merged EXCEPT ALL FROM stored)) THEN 'updated'
                ELSE 'aged' END AS change_kind
 FROM ({MART_OF.format(lines="FROM merged")})"""
+
+INVOICES = r"""
+SELECT invoice_no, starts_with(invoice_no, 'C') AS is_cancellation, min(invoice_date) AS invoiced_at,
+       count(*) AS line_count, count(DISTINCT customer) AS customers,
+       CASE WHEN customers = 1 THEN min(customer) END AS customer_id,
+       coalesce(sum(amount) FILTER (amount > 0), 0) AS charged,
+       coalesce(sum(-amount) FILTER (amount < 0), 0) AS credited,
+       coalesce(sum(amount) FILTER (invoice_no NOT LIKE 'C%' AND quantity > 0 AND amount > 0 AND customer >= 0), 0)
+           AS clean_amount
+FROM (SELECT DISTINCT *, CASE WHEN isfinite(unit_price) THEN quantity * unit_price END AS amount,
+             try_cast(regexp_extract(customer_id, '^ *([0-9]{1,18})(\.0)? *$', 1) AS BIGINT) AS customer
+      FROM retail_transactions)
+WHERE invoice_no IS NOT NULL GROUP BY invoice_no"""

@@ -6,7 +6,7 @@ from repurchase.mart.features import customer_mart
 from repurchase.mart.history import History
 from repurchase.mart.ledger import activity_ledger
 from repurchase.mart.store import read_mart, rebuild_mart
-from repurchase.models import cycle, forecasts, grading, ranges, segments
+from repurchase.models import cycle, forecasts, grading, ranges, segments, xgboost_export
 from repurchase.models.learning import with_split
 from repurchase.models.trees import TreeModel
 from repurchase.schemas import CYCLE_FEATURES, CYCLE_TARGET
@@ -47,6 +47,12 @@ def promote_retrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [], _PROMOTION_REPORT) if tested is None else tested
 
 
+def export_cycle_model_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the model in service as JSON, and list each reloaded tree with its mean output over the mart."""
+    model, mart = TreeModel.load(spark, Shop(spark, data_dir).model_path), _mart(spark, data_dir)
+    return xgboost_export.tree_report(xgboost_export.export_model(model, mart, scratch_folder(spark, "export")), mart)
+
+
 def cycle_prediction_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat buyer's predicted cycle with a range that holds the true one nine times out of ten."""
     return ranges.cycle_ranges(_mart(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -16,30 +16,31 @@ from repurchase.schemas import CYCLE_FEATURES
 MAX_FILE_BYTES = 64 << 20
 
 
-def read_xgboost_model(spark: SparkSession, path: str) -> TreeModel:
-    """The squared-error tree ensemble in the file at `path`."""
+def read_xgboost_model(spark: SparkSession, path: str, single_precision: bool = True) -> TreeModel:
+    """The squared-error tree ensemble in the file at `path`. XGBoost compares features in `single_precision`."""
     if len(storage.find(spark, path)) != 1:
         raise UnreadableInput(f"Expected one model file at {path}.")
     file = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_FILE_BYTES).first()
     if file is None:
         raise BrokenModel(f"{path} is empty or larger than {MAX_FILE_BYTES} bytes.")
     try:
-        return _convert(json.loads(file.content)["learner"])
+        return _convert(json.loads(file.content)["learner"], _double_threshold if single_precision else float)
     except (LookupError, TypeError, ValueError, ArithmeticError, RecursionError) as error:
         raise BrokenModel(f"{path} is not an XGBoost tree model in JSON.") from error
 
 
-def _convert(learner: dict) -> TreeModel:
+def _convert(learner: dict, threshold: Callable[[float], float]) -> TreeModel:
     """The base score becomes a first tree of a single leaf. Newer files write it as a list of one number."""
     booster, objective = learner["gradient_booster"], learner["objective"]["name"]
     if (booster["name"], objective) != ("gbtree", "reg:squarederror"):
         raise BrokenModel(f"A {booster['name']} model for {objective} is no plain sum of regression trees.")
     features = learner.get("feature_names") or CYCLE_FEATURES
     base_score = float(learner["learner_model_param"]["base_score"].strip("[]"))
-    return TreeModel([[Node.leaf(base_score)], *(_nodes(tree, features) for tree in booster["model"]["trees"])])
+    trees = [_nodes(tree, features, threshold) for tree in booster["model"]["trees"]]
+    return TreeModel([[Node.leaf(base_score)], *trees])
 
 
-def _nodes(tree: dict, features: Sequence[str]) -> list[Node]:
+def _nodes(tree: dict, features: Sequence[str], threshold: Callable[[float], float]) -> list[Node]:
     """A leaf has no children and keeps its output where an inner node keeps its threshold."""
     children = list(zip(tree["left_children"], tree["right_children"], strict=True))
     numbers, rows = tree["split_conditions"], tree["sum_hessian"]
@@ -55,7 +56,7 @@ def _nodes(tree: dict, features: Sequence[str]) -> list[Node]:
         if left < 0:
             return Node.leaf(mean_output(position))
         feature = features[tree["split_indices"][position]]
-        return Node(feature, _double_threshold(numbers[position]), left, right, mean_output(position))
+        return Node(feature, threshold(numbers[position]), left, right, mean_output(position))
 
     return [node(position) for position in range(len(children))]
 

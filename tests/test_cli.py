@@ -14,8 +14,8 @@ from repurchase.errors import SettingsError, UnknownCustomer
 from repurchase.session import session_settings
 from repurchase.sources.database import SETTINGS_PREFIX, Database
 from repurchase.sources.export import HEADER
-from repurchase.sources.tables import small_table
-from repurchase.sources.topic import KafkaTopic
+from repurchase.sources.tables import open_table, small_table
+from repurchase.sources.topic import INGESTION_GROUP, KafkaTopic
 from tests import shops
 from tests.support import assert_same_rows, at, rows_of, transactions
 
@@ -40,9 +40,12 @@ def test_step_by_step_through_folders(spark, run, tmp_path, capsys):
     run("compact ~/table ~/compacted")
     run("build-mart ~/compacted ~/mart")
     run("update-mart ~/table ~/mart-state ~/updated")
-    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("mart", "updated")))
+    assert_same_rows(*(open_table(spark, f"{tmp_path}/{name}") for name in ("mart", "updated")))
     run("check-mart ~/mart")
     run("train ~/mart ~/model --repeat-buyers-only --trees 2")
+    run("export-model ~/model ~/mart ~/service")
+    run("import-model ~/service/customer_model.json ~/imported")
+    run("build-invoices ~/table ~/invoices")
     run("score ~/mart ~/model ~/scores")
     run("campaign ~/table ~/mart ~/model ~/campaign --per-country 1")
     assert "only showing top 20 rows" in capsys.readouterr().out
@@ -72,11 +75,11 @@ def test_streaming_commands(spark, run, tmp_path):
     small_table(spark, [(1, at("2024-02-29 10:00"), "7")], schemas.REQUEST).write.parquet(f"{tmp_path}/requests")
     run("run-all ~/sales.csv ~/work --trees 2")
     run("live mart ~/work/topic ~/view --output ~/live-mart")
-    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("work/mart", "live-mart")))
+    assert_same_rows(*(open_table(spark, f"{tmp_path}/{name}") for name in ("work/mart", "live-mart")))
     transactions(spark, []).write.parquet(f"{tmp_path}/nothing-yet")
     run("update-mart ~/nothing-yet ~/mart-state ~/updated")
     run("ingest-mart ~/work/topic ~/mart-state ~/updated")
-    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("work/mart", "updated")))
+    assert_same_rows(*(open_table(spark, f"{tmp_path}/{name}") for name in ("work/mart", "updated")))
     run("release ~/work/mart ~/work/model ~/releases")
     run("answer-stream ~/requests ~/releases ~/answering")
     assert rows_of(spark.read.parquet(f"{tmp_path}/answering/answers").select("outcome")) == [("ok",)]
@@ -89,10 +92,10 @@ def test_grading_new_customers_with_a_saved_model(spark, run, habitual_shop, tmp
     run(f"train-grades ~/mart {habitual_shop}/customer_grades.parquet ~/model")
     keen, absent = (5.0, 30.0, 50.0, 12.0, 0.3, 13.0), (90.0, 2.0, 50.0, 12.0, 0.3, 4.0)
     columns = ", ".join(f"{name} double" for name in schemas.BEHAVIOUR_FEATURES)
-    small_table(spark, [keen, absent], columns).write.parquet(f"{tmp_path}/new")
+    small_table(spark, [keen, absent, (91.0, None, *absent[2:])], columns).write.parquet(f"{tmp_path}/new")
     run("grade ~/new ~/model --output ~/graded")
     graded = spark.read.parquet(f"{tmp_path}/graded").orderBy("recency")
-    assert rows_of(graded.select("grade")) == [("VIP",), ("Regular",)]
+    assert rows_of(graded.select("grade")) == [("VIP",), ("Regular",), (None,)]
 
 
 def test_named_queries(spark, run, awkward_shop, tmp_path):
@@ -115,6 +118,15 @@ def test_kafka_addresses(spark):
         open_topic(spark, "kafka://one:9092")
 
 
+def test_the_settings_override_a_default_consumer_group(spark):
+    def group() -> str:
+        return open_topic(spark, "kafka://one:9092/sales", INGESTION_GROUP).consumer_options(1)["kafka.group.id"]
+
+    assert group() == "spark-streaming-consumer"
+    with session_settings(spark, {"spark.repurchase.kafka.group.id": "ours"}):
+        assert group() == "ours"
+
+
 def test_a_failed_job_exits_with_an_error_and_writes_nothing(tmp_path):
     options = ["--master", "local[1]", "--log-file", f"{tmp_path}/job.log"]
     command = [sys.executable, "-m", "repurchase", *options, "build-mart", f"{tmp_path}/absent", f"{tmp_path}/mart"]

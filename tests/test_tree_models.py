@@ -9,8 +9,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from repurchase import schemas
-from repurchase.errors import BrokenModel, UnreadableInput
-from repurchase.models import trees
+from repurchase.errors import BrokenModel, FailedCheck, UnreadableInput
+from repurchase.models import trees, xgboost_export
 from repurchase.models.boosting import as_tree_model
 from repurchase.models.learning import feature_vector
 from repurchase.models.trees import Node, TreeModel
@@ -29,6 +29,31 @@ def test_saving_replaces_the_older_model(spark, tmp_path):
         assert TreeModel.load(spark, f"{tmp_path}/new/folder") == model
 
 
+def test_a_failed_save_leaves_the_older_model_in_service(spark, tmp_path, monkeypatch):
+    small_table(spark, list(enumerate(MODEL.trees)), schemas.TREE).write.parquet(f"{tmp_path}/model")
+    for in_service in (MODEL, MODEL.first(2)):
+        with monkeypatch.context() as broken, pytest.raises(Exception, match="disk full"):
+            broken.setattr(trees, "small_table", lambda *_: spark.range(1).where(F.raise_error("disk full").isNull()))
+            MODEL.first(1).save(spark, f"{tmp_path}/model")
+        assert TreeModel.load(spark, f"{tmp_path}/model") == in_service
+        MODEL.first(2).save(spark, f"{tmp_path}/model")
+
+
+def test_an_export_replaces_the_older_file_only_if_it_scores_alike(spark, tmp_path, monkeypatch):
+    mart, folder = spark.range(50).withColumns(dict.fromkeys(CYCLE_FEATURES, F.col("id"))), tmp_path / "new/folder"
+    for model in (MODEL, MODEL.first(2)):
+        xgboost_export.export_model(model, mart, str(folder))
+    wrong = xgboost_export._document(MODEL.first(1))
+    monkeypatch.setattr(xgboost_export, "_document", lambda _: wrong)
+    with pytest.raises(FailedCheck):
+        xgboost_export.export_model(MODEL, mart, str(folder))
+    (file,) = folder.glob("[!.]*")
+    learner = json.loads(file.read_text())["learner"]
+    assert file.name == "customer_model.json" and learner["feature_names"] == list(CYCLE_FEATURES)
+    assert len(learner["gradient_booster"]["model"]["trees"]) == 2
+    assert len(read_xgboost_model(spark, str(file)).trees) == 3
+
+
 @pytest.mark.parametrize(
     ("nodes", "fault"),
     [
