@@ -32,7 +32,10 @@ def bounded_sample(rows: DataFrame, identity: Column, limit: int, stratum: Colum
 
 
 def collect_labelled(sample: DataFrame, limit_bytes: int) -> tuple[list[str], list]:
-    """Fetch a sample of (text, label) in a fixed order. Labels take turns until the texts fill `limit_bytes`."""
+    """Fetch a sample of (text, label) in a fixed order. Labels take turns until the texts fill `limit_bytes`.
+
+    A text that would take over a sixteenth of that room by itself is left out of the sample.
+    """
     turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
     so_far = Window.partitionBy(F.lit(0)).orderBy("turn", "label").rowsBetween(Window.unboundedPreceding, 0)
     fetched = (

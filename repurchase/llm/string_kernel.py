@@ -24,6 +24,7 @@ DEGREE = 3
 
 _GAPS = list(product(range(MAX_GAP + 1), repeat=2))
 _WORDS_AT_ONCE = 512
+_SENTENCE_WORDS = 16
 
 
 class Sentences(NamedTuple):
@@ -37,7 +38,8 @@ class Sentences(NamedTuple):
 def split_sentences(texts: pa.Array) -> Sentences:
     """Words end with white space, but four or more spaced-out letters are one word.
 
-    A sentence ends with a line, or with a word that ends in one of `.!?`.
+    A sentence ends with a line, or with a word that ends in one of `.!?`. A long one counts as several, since the
+    faint likenesses of very many words would add up to that of an insult, or hide one.
     """
     data, offsets = bytes_of(texts)
     starts_text = np.zeros(len(data) + 1, bool)
@@ -55,7 +57,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     inner = cuts[1:-1]
     opens = starts_text[cuts]
     opens[1:-1] |= (data[inner - 1] == ord("\n")) | (np.isin(data[inner - 2], list(b".!?")) & ~starts_text[inner - 1])
-    first_words = np.flatnonzero(opens)
+    place_in_sentence = ranges(0, np.diff(np.flatnonzero(opens), append=len(opens)))
+    first_words = np.flatnonzero(place_in_sentence % _SENTENCE_WORDS == 0)
     return Sentences(cut_bytes(data, cuts, pa.string()), first_words, np.searchsorted(cuts[first_words], offsets))
 
 

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repurchase.llm.arrays import owners_of, ranges, run_starts, sorted_distinct
+from repurchase.llm.arrays import mix, owners_of, ranges, run_starts, sorted_distinct
 from repurchase.llm.columns import BatchFunction, with_computed
 from repurchase.llm.linear import fit_logistic, fit_svm, sigmoid
 from repurchase.llm.sampling import bounded_sample, collect_labelled
@@ -87,13 +88,16 @@ class ToxicityModel:
 
 
 def _evidence(margins: np.ndarray, sentences: Sentences) -> np.ndarray:
-    """For each text, how far its worst sentence reaches beyond the clean margin, how far all do, and how densely."""
-    counts = np.diff(sentences.first_sentences)
-    words = np.diff(sentences.first_words[sentences.first_sentences])
-    excess, texts = np.maximum(margins + 0.5, 0), owners_of(counts)
-    worst = np.zeros(len(counts))
-    np.maximum.at(worst, texts, np.minimum(excess, 1.5))
-    total = np.bincount(texts, excess, len(counts))
+    """For each text, how far its worst sentence reaches beyond the clean margin, how far all do, and how densely.
+
+    A sentence that a text repeats has the same margin each time, and counts once.
+    """
+    count, texts = len(sentences.first_sentences) - 1, owners_of(np.diff(sentences.first_sentences))
+    fresh = ~pd.Index(mix(texts) + margins.view(np.uint64)).duplicated()
+    texts, margins = texts[fresh], margins[fresh]
+    words = np.bincount(texts, np.diff(sentences.first_words)[fresh], count)
+    total, worst = np.bincount(texts, np.maximum(margins + 0.5, 0), count), np.zeros(count)
+    np.maximum.at(worst, texts, np.minimum(margins + 1, 2))
     return np.column_stack([worst, np.log1p(total), np.log1p(100 * total / (words + 20))])
 
 

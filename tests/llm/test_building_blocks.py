@@ -4,7 +4,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -16,7 +16,6 @@ from tests.support import rows_of
 
 
 @given(st.lists(st.tuples(st.integers(-9, 30), st.integers(-9, 30))))
-@settings(deadline=None)
 def test_spanning_links_lead_to_the_smallest_node(links):
     nodes, roots = spanning_links(*np.array(links, np.int64).reshape(-1, 2).T)
     expected = brute_force.smallest_reachable(range(-9, 31), links)

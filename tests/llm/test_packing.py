@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -43,7 +43,6 @@ def loads_of(placed: list[tuple]) -> list[int]:
 
 
 @given(st.lists(st.tuples(st.integers(1, 30), st.integers(1, 12))))
-@settings(deadline=None)
 def test_the_plan_equals_packing_item_by_item(groups):
     sizes = [size for size, count in groups for _ in range(count)]
     placed = {
@@ -62,7 +61,6 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 
 @given(st.lists(st.text() | st.text("a é's \n\t\xa0 \x1c1.") | st.text(st.characters(max_codepoint=0x7FF))))
-@settings(deadline=None)
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == [tokenizer.encode(text).ids for text in texts]

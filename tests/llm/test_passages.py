@@ -5,7 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -20,7 +20,6 @@ from tests.llm.corpora import documents, edited, prose, with_odd_rows
 @example(b"a" * 5000)
 @example(b"abaab" * 900)
 @example(prose(Random(0), 400, "de").encode() * 2)
-@settings(deadline=None)
 def test_induced_sorting_and_common_prefixes(text):
     data = np.frombuffer(text, np.uint8)
     order = suffix_array(data)

@@ -13,7 +13,6 @@ from repurchase.sources.tables import small_table
 from repurchase.storage import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, with_odd_rows
-from tests.support import rows_of
 
 FRAGMENTS = [
     *"password PassWD secret ſecret to\N{KELVIN SIGN}en token api_key APIKEY".split(),

@@ -41,7 +41,6 @@ def model(spark) -> ToxicityModel:
 
 
 @given(st.lists(st.text("abcé\U0001f9f6", max_size=9), max_size=5))
-@settings(deadline=None)
 def test_the_kernel_equals_a_count_of_subsequences(words):
     landmarks = ["abc", "aabéb", "c"]
     expected = [[brute_force.subsequence_kernel(word, mark, DECAY, MAX_GAP) for mark in landmarks] for word in words]
@@ -54,7 +53,7 @@ def test_sentences_and_words():
 
 
 @given(st.lists(st.none() | st.text("ab é.\n", max_size=14), max_size=5))
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 def test_texts_of_a_batch_do_not_affect_each_other(texts):
     assert sentences_of(texts) == [sentences_of([text])[0] for text in texts]
 
