@@ -12,6 +12,7 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 _ROUNDS = 3
 _SENTENCES_PER_ROUND = 3000
 _TELLING = 3.0
+_STEM_LENGTH = 5
 _EVIDENCE = 3
 
 
@@ -113,7 +115,9 @@ class _Lessons:
         self._words = stripped.indices.to_numpy()[spelled.indices.to_numpy()]
         self._lengths = np.diff(self.sentences.first_words)
         self._text_of_sentence = owners_of(np.diff(self.sentences.first_sentences))
-        self._leaning = self._word_leanings()
+        # An inflected form may be too rare to stand out, unless it borrows from the words that begin like it.
+        stems = pc.utf8_slice_codeunits(stripped.dictionary, 0, _STEM_LENGTH).dictionary_encode().indices.to_numpy()
+        self._leaning = self._leanings(np.arange(len(stems))) + self._leanings(stems).clip(0, _TELLING)
 
     def telling_words(self, count: int) -> list[str]:
         """Landmarks: mostly the words that lean most towards toxic texts, and the commonest words for contrast."""
@@ -146,14 +150,14 @@ class _Lessons:
             margins = np.add.reduceat(kernel.weigh(self._vocabulary, weights)[self._words], firsts) + bias
         return weights, bias, margins
 
-    def _word_leanings(self) -> np.ndarray:
-        """For each word, the evidence in nats that it makes the odds of a toxic text more than four times as high."""
-        held = sorted_distinct(np.repeat(self._text_of_sentence, self._lengths) << 32 | self._words)
-        words, in_toxic = held & 0xFFFFFFFF, self.is_toxic[held >> 32]
-        counts = np.stack([np.bincount(words, side, len(self._vocabulary)) for side in (in_toxic, ~in_toxic)]) + 1e-9
+    def _leanings(self, kinds: np.ndarray) -> np.ndarray:
+        """For each word, the evidence in nats that its kind makes the odds of a toxic text over four times as high."""
+        held = sorted_distinct(np.repeat(self._text_of_sentence, self._lengths) << 32 | kinds[self._words])
+        found, in_toxic = held & 0xFFFFFFFF, self.is_toxic[held >> 32]
+        counts = np.stack([np.bincount(found, side, len(kinds)) for side in (in_toxic, ~in_toxic)]) + 1e-9
         odds = counts.sum(axis=1, keepdims=True) * [[4], [1]] + 1
         expected = counts.sum(axis=0) * odds / odds.sum()
-        return np.sign(counts[0] - expected[0]) * (counts * np.log(counts / expected)).sum(axis=0)
+        return (np.sign(counts[0] - expected[0]) * (counts * np.log(counts / expected)).sum(axis=0))[kinds]
 
     def _kernel_rows(self, sentences: np.ndarray, kernel: LandmarkKernel) -> np.ndarray:
         words = self._words[ranges(self.sentences.first_words[sentences], self._lengths[sentences])]
