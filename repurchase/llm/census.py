@@ -22,6 +22,8 @@ from repurchase.llm.arrays import lists_of, run_starts
 
 BLOCK_BYTES = 4 * 2**20
 _ROW_OVERHEAD = 32
+# With more buckets, a parcel would hold too few keys to pay for its row, so they go by way of relay stations.
+_MOST_PARCELS_PER_BLOCK = 16_384
 
 Measures = dict[str, np.ndarray]
 
@@ -53,16 +55,51 @@ class Blocks:
 class Totals:
     """What the census found out about the keys of one block."""
 
-    def __init__(self, replies: pa.Table, buckets: int):
-        self._buckets = buckets
-        self._index = pd.Index(_spread(replies, "bucket") << 32 | _flat(replies, "fingerprints").view(np.uint32))
-        self._replies = replies
+    def __init__(self, keys: np.ndarray, measures: Measures, buckets: int):
+        self._index, self._measures, self._buckets = pd.Index(keys), measures, buckets
 
     def of(self, keys: np.ndarray) -> Measures:
         """The corpus-wide measures of each key, or zeros if it is of no interest."""
         places = self._index.get_indexer(_shorten(keys, self._buckets))
-        names = set(self._replies.column_names) - {"block", "bucket", "fingerprints"}
-        return {name: np.append(_flat(self._replies, name), 0)[places] for name in names}
+        return {name: np.append(values, 0)[places] for name, values in self._measures.items()}
+
+
+@dataclass(frozen=True)
+class _Leg:
+    """One shuffle of keys in parcels, from senders to stations. Each `span` stations share as many buckets."""
+
+    measures: tuple[str, ...]
+    span: int = 1
+
+    @property
+    def schema(self) -> str:
+        measures = "".join(f", {name} array<long>" for name in self.measures)
+        return f"sender long, station long, keys array<{'int' if self.span == 1 else 'long'}>{measures}"
+
+    def send(self, sender: int, keys: np.ndarray, measures: Measures) -> pa.Table:
+        """Parcels of sorted keys."""
+        stations = (keys >> 32) // self.span * self.span + sender % self.span
+        return self._pack(np.full(len(keys), sender), stations, keys, measures)
+
+    def answer(self, parcels: pa.Table, places: np.ndarray, measures: Measures) -> pa.Table:
+        """Parcels back to the senders. `places` has each received key's row of `measures`, or -1 for no answer."""
+        told = np.flatnonzero(places >= 0)
+        routes = [_per_key(parcels, "sender"), _per_key(parcels, "station"), self.keys(parcels)]
+        answers = {name: values[places[told]] for name, values in measures.items()}
+        return self._pack(*(column[told] for column in routes), answers)
+
+    def keys(self, parcels: pa.Table) -> np.ndarray:
+        sent = pc.list_flatten(parcels["keys"]).to_numpy()
+        return _per_key(parcels, "station") << 32 | sent.view(np.uint32) if self.span == 1 else sent
+
+    def unpack(self, parcels: pa.Table) -> tuple[np.ndarray, Measures]:
+        return self.keys(parcels), {name: pc.list_flatten(parcels[name]).to_numpy() for name in self.measures}
+
+    def _pack(self, senders: np.ndarray, stations: np.ndarray, keys: np.ndarray, measures: Measures) -> pa.Table:
+        starts = run_starts(senders, stations)
+        contents = {"keys": keys.astype(np.int32) if self.span == 1 else keys, **measures}
+        lists = {name: lists_of(values, np.append(starts, len(keys))) for name, values in contents.items()}
+        return pa.table({"sender": senders[starts], "station": stations[starts], **lists})
 
 
 @dataclass(frozen=True)
@@ -79,37 +116,46 @@ class Census:
     def inform(self, blocks: Blocks, use: Callable[[pa.Table, Totals], pa.Table], schema: str) -> DataFrame:
         """Take the census, then call `use` on each block. Both passes read the same shuffle of the texts."""
         buckets = blocks.count
-        measures = ", ".join(f"{name} array<long>" for name in self.combine)
-        parcels = f"block long, bucket long, fingerprints array<int>, {measures}"
-        reports = blocks.rows.groupBy("block").applyInArrow(lambda block: self._report(block, buckets), parcels)
-        replies = reports.groupBy("bucket").applyInArrow(lambda bucket: self._reply(bucket), parcels)
-        informed = blocks.rows.groupBy("block").cogroup(replies.groupBy("block"))
-        return informed.applyInArrow(lambda block, told: use(block, Totals(told, buckets)), schema)
-
-    def _report(self, block: pa.Table, buckets: int) -> pa.Table:
-        keys, measures = self.entries(block)
-        keys = _shorten(keys, buckets)
-        order, starts, totals = self._reduce(keys, measures)
-        keys = keys[order[starts]]
-        return _parcels(np.full(len(keys), block["block"][0].as_py()), keys >> 32, keys.astype(np.int32), totals)
-
-    def _reply(self, reports: pa.Table) -> pa.Table:
-        keys, senders = _flat(reports, "fingerprints"), _spread(reports, "block")
-        order, starts, totals = self._reduce(keys, {name: _flat(reports, name) for name in self.combine})
-        groups = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-        told = np.flatnonzero(self.matters(totals)[groups])
-        told = told[np.argsort(senders[order[told]], kind="stable")]
-        measures = {name: total[groups[told]] for name, total in totals.items()}
-        bucket = np.full(len(told), reports["bucket"][0].as_py())
-        return _parcels(senders[order[told]], bucket, keys[order[told]], measures)
-
-    def _reduce(self, keys: np.ndarray, measures: Measures) -> tuple[np.ndarray, np.ndarray, Measures]:
+        leg = _Leg(tuple(self.combine), 1 if buckets <= _MOST_PARCELS_PER_BLOCK else math.isqrt(buckets))
+
+        def report(block: pa.Table) -> pa.Table:
+            keys, measures = self.entries(block)
+            return leg.send(block["block"][0].as_py(), *self._reduce(_shorten(keys, buckets), measures))
+
+        replies = self._replies(blocks.rows.groupBy("block").applyInArrow(report, leg.schema), leg)
+        informed = blocks.rows.groupBy("block").cogroup(replies.groupBy("sender"))
+        return informed.applyInArrow(lambda block, told: use(block, Totals(*leg.unpack(told), buckets)), schema)
+
+    def _replies(self, reports: DataFrame, leg: _Leg) -> DataFrame:
+        """A station with a bucket of its own answers. Any other combines what it got and asks those that have one."""
+        stations, last_leg = reports.groupBy("station"), _Leg(leg.measures)
+
+        def reply(parcels: pa.Table) -> pa.Table:
+            received, measures = leg.unpack(parcels)
+            keys, totals = self._reduce(received, measures)
+            wanted = self.matters(totals)
+            places = pd.Index(keys[wanted]).get_indexer(received)
+            return leg.answer(parcels, places, {name: total[wanted] for name, total in totals.items()})
+
+        def pass_on(parcels: pa.Table) -> pa.Table:
+            return last_leg.send(parcels["station"][0].as_py(), *self._reduce(*leg.unpack(parcels)))
+
+        def pass_back(parcels: pa.Table, told: pa.Table) -> pa.Table:
+            keys, totals = last_leg.unpack(told)
+            return leg.answer(parcels, pd.Index(keys).get_indexer(leg.keys(parcels)), totals)
+
+        if leg == last_leg:
+            return stations.applyInArrow(reply, leg.schema)
+        answers = self._replies(stations.applyInArrow(pass_on, last_leg.schema), last_leg)
+        return stations.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, leg.schema)
+
+    def _reduce(self, keys: np.ndarray, measures: Measures) -> tuple[np.ndarray, Measures]:
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         totals = {
             name: how.reduceat(measures[name][order], starts, dtype=np.int64) for name, how in self.combine.items()
         }
-        return order, starts, totals
+        return keys[order[starts]], totals
 
 
 def _shorten(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -117,16 +163,5 @@ def _shorten(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (((keys >> 32) * buckets >> 32) << 32 | keys & 0xFFFFFFFF).view(np.int64)
 
 
-def _parcels(blocks: np.ndarray, buckets: np.ndarray, fingerprints: np.ndarray, measures: Measures) -> pa.Table:
-    starts = run_starts(blocks, buckets)
-    offsets = np.append(starts, len(fingerprints))
-    lists = {name: lists_of(values, offsets) for name, values in {"fingerprints": fingerprints, **measures}.items()}
-    return pa.table({"block": blocks[starts], "bucket": buckets[starts], **lists})
-
-
-def _flat(parcels: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(parcels[name]).to_numpy()
-
-
-def _spread(parcels: pa.Table, name: str) -> np.ndarray:
-    return np.repeat(parcels[name].to_numpy(), pc.list_value_length(parcels["fingerprints"]).to_numpy())
+def _per_key(parcels: pa.Table, name: str) -> np.ndarray:
+    return np.repeat(parcels[name].to_numpy(), pc.list_value_length(parcels["keys"]).to_numpy())

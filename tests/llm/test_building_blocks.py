@@ -1,18 +1,21 @@
-"""Tiles, samples and the thinning of links."""
+"""The census, tiles, samples and the thinning of links."""
 
 from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from repurchase.llm.arrays import spanning_links
+from repurchase.llm import census
+from repurchase.llm.arrays import mix, spanning_links
 from repurchase.llm.sampling import bounded_sample
 from repurchase.llm.tiles import compare_in_tiles
 from tests.llm import brute_force
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @given(st.lists(st.tuples(st.integers(-9, 30), st.integers(-9, 30))))
@@ -22,6 +25,26 @@ def test_spanning_links_lead_to_the_smallest_node(links):
     assert dict(zip(nodes, roots, strict=True)) == {node: root for node, root in expected.items() if node != root}
 
 
+@pytest.mark.parametrize("most_parcels", [1000, 3], ids=["direct", "relayed"])
+def test_each_block_learns_the_totals_of_its_shared_keys(spark, monkeypatch, most_parcels):
+    def keys_of(block):
+        return mix(block["text"].cast(pa.int64()).to_numpy())
+
+    def entries(block):
+        return keys_of(block), {"count": np.ones(len(block), int), "first": block["doc_id"].to_numpy()}
+
+    def use(block, totals):
+        return pa.table({"doc_id": block["doc_id"], **totals.of(keys_of(block))})
+
+    monkeypatch.setattr(census, "_MOST_PARCELS_PER_BLOCK", most_parcels)
+    docs = spark.range(900).selectExpr("id AS doc_id", "string(if(id % 3 = 1, 7, id % 500)) AS text")
+    counting = census.Census(entries, {"count": np.add, "first": np.minimum}, lambda totals: totals["count"] > 1)
+    found = counting.inform(census.Blocks.of(docs, block_bytes=3000), use, "doc_id long, count long, first long")
+    texts = [text for _, text in sorted(rows_of(docs))]
+    totals = {text: (count, texts.index(text)) for text, count in Counter(texts).items() if count > 1}
+    assert_same_rows(found, [(doc_id, *totals.get(text, (0, 0))) for doc_id, text in enumerate(texts)])
+
+
 def test_each_pair_meets_once_in_a_tile_of_bounded_size(spark):
     def pairs(left, right):
         met = list(product(left["id"].to_pylist(), right["id"].to_pylist(), [max(len(left), len(right))]))
