@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 columns of `docs`, whatever else is among them, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from repurchase.llm.markov import RandomnessModel
 from repurchase.llm.packing import pack_documents
 from repurchase.llm.passages import remove_repeats
 from repurchase.llm.secret_scan import find_secrets, labelled_samples, masked
-from repurchase.session import spread
+from repurchase.session import build_session, spread
 from repurchase.storage import WorkTables, materialize
 
 
@@ -79,3 +81,16 @@ def _with_text(wrapped: DataFrame, text: Column, is_changed: Column) -> DataFram
     if "n_chars" in wrapped.schema["row"].dataType.names:
         row = row.withField("n_chars", F.when(F.col("is_changed"), F.length("text")).otherwise(F.col("row.n_chars")))
     return rewritten.select(row.alias("row")).select("row.*")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("destination", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.destination)
+
+
+if __name__ == "__main__":
+    main()
