@@ -16,6 +16,7 @@ ROWS_ABOUT_NOTHING = {
     "check_mart_quality": 3,
     "feature_correlations": 36,
     "cycle_feature_importance": 8,
+    "export_cycle_model_json": 3,
 }
 
 each_query = pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
