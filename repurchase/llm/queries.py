@@ -64,7 +64,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of each document: counts and a digest of those that the patterns find, and all spans."""
     docs = Corpus(spark, folder).documents()
-    scanned = secret_scan.find_secrets(_texts(spark, folder), RandomnessModel.fit(secret_scan.labelled_samples(docs)))
+    scanned = secret_scan.find_secrets(docs, RandomnessModel.fit(secret_scan.labelled_samples(docs)))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
