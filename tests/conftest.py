@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
