@@ -3,6 +3,7 @@
 import math
 import re
 import sys
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting that blocks have changed: its original value under None, then the value of each open block.
+_OVERRIDES: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_CHANGING = threading.Lock()
+
 
 def build_session(
     app_name: str = "repurchase",
@@ -43,18 +48,31 @@ def ship_with_tasks(module_name: str) -> None:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings for the length of a block, then put back what was there, also if threads overlap."""
+    block = object()
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _CHANGING:
+            for key, value in settings.items():
+                _OVERRIDES.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _CHANGING:
+            for key in settings:
+                _withdraw(spark, key, block)
+
+
+def _withdraw(spark: SparkSession, key: str, block: object) -> None:
+    values = _OVERRIDES.get((spark, key), {})
+    if values.pop(block, None) is None:
+        return
+    *earlier, latest = values.values()
+    if not earlier:
+        del _OVERRIDES[spark, key]
+    if latest is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, latest)
 
 
 def partitions_for(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:

@@ -1,6 +1,7 @@
 """Shared folders and relational databases."""
 
 import math
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,15 @@ def test_folder_containment():
     assert not storage.holds("/data/mart", "/data/mart2") and not storage.holds("s3a://shop/a", "s3a://other/a")
 
 
+def test_settings_are_put_back_although_blocks_overlap(spark):
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session_settings(spark, {"spark.repurchase.example": "1"}))
+        second.enter_context(session_settings(spark, {"spark.repurchase.example": "2"}))
+        first.close()
+        assert spark.conf.get("spark.repurchase.example") == "2"
+    assert spark.conf.get("spark.repurchase.example", None) is None
+
+
 def test_partition_counts(spark):
     assert [partitions_for(spark, rows, 10, 100) for rows in (0, 25, 300, 1001)] == [1, 2, 4, 11]
     assert [spread(spark.range(9, numPartitions=count)).rdd.getNumPartitions() for count in (1, 3, 9)] == [4, 3, 9]
