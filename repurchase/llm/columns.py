@@ -44,8 +44,11 @@ def with_computed(
 def with_joined(rows: DataFrame, table: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """Add the other columns of the one row of `table` whose `keys` have the given values, or nulls."""
     added = [name for name in table.columns if name not in keys]
-    joined = rows.join(table, [table[name].eqNullSafe(value) for name, value in keys.items()], "left")
-    return joined.select(*other_columns(rows, added), *(table[name] for name in added))
+    # The keys are computed ahead of the join, so that a text that is only hashed does not go through its shuffle.
+    key = F.struct(*(value.alias(name) for name, value in keys.items()))
+    keyed = rows.select(F.struct(*other_columns(rows, added)).alias("row"), key.alias("key"))
+    values = table.select(F.struct(*added).alias("added"), F.struct(*keys).alias("key"))
+    return keyed.join(values, "key", "left").select("row.*", "added.*")
 
 
 def _halves(batch: pa.Array, limit: int) -> Iterator[pa.Array]:

@@ -1,12 +1,12 @@
 """An exact Jaccard join on word shingles, and the groups of near-duplicates that it forms.
 
 1. A census of segment signatures (see `segments`) clears the many documents that cannot have a partner.
-2. Of documents with equal sets, one stands for all.
-3. A second census, now with one-deletion signatures, prices each segment, and each document picks its cheapest probes.
-4. Each document is compared with the most typical one that its probes find. That connects most of a group, however
-   large, with one comparison per member.
-5. Whatever else the probes find outside a document's own component is compared in tiles. No pair is passed over
-   unless it is connected already, and none becomes a row of a shuffle.
+2. The distinct sets of the others become nodes, numbered from the most typical to the oddest.
+3. A second census, now with one-deletion signatures, prices each segment, and each node picks its cheapest probes.
+4. Each node is compared with its leader, the typical node that holds most of its shingles. That connects most of a
+   group, however large, with one comparison per member.
+5. Whatever the probes find beyond that is compared in tiles. No candidate pair is passed over unless it is connected
+   already, and none becomes a row of a shuffle.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +28,8 @@ from repurchase.operators.components import connected_components
 from repurchase.operators.joins import lookup
 from repurchase.storage import WorkTables, materialize
 
-_SCREENED = "doc_id long, version long, n_shingles long, set_hash binary, text string"
-_INDEX = "doc_id long, typicality double, probes array<long>, postings array<long>"
+_SCREENED = "doc_id long, version long, n_shingles long, oddness double, set_hash binary, text string"
+_INDEX = "node long, leader long, size long, largest_partner long, probes array<long>, postings array<long>"
 _TILE_ROWS = 1000
 
 
@@ -55,51 +54,49 @@ class JaccardJoin:
         """Add `n_shingles` and `component_id`, the smallest doc_id that links lead to, the document's own included.
 
         A null text or one without words has no shingles and no links. A row without an id has no links and a null
-        component. Rows with equal ids share their component, and repeated rows get equal results. An empty table
-        stays empty.
+        component. Rows with equal ids are each judged by their own text, so repeated rows get equal results. An empty
+        table stays empty.
         """
+        return with_joined(docs, self._judge(docs).drop("is_follower"), document_key(docs))
+
+    def keep_one_of_each_group(self, docs: DataFrame) -> DataFrame:
+        """For each group, one of the rows with its smallest id. Of repeated rows, one stays."""
+        key = document_key(docs)
+        rows = docs.select(*(value.alias(name) for name, value in key.items()), F.struct("*").alias("row"))
+        copy = F.row_number().over(Window.partitionBy(*key).orderBy("doc_id"))
+        distinct = rows.withColumn("copy", copy).where(F.col("copy") == 1)
+        return distinct.join(self._judge(docs).where("is_follower"), list(key), "left_anti").select("row.*")
+
+    def _judge(self, docs: DataFrame) -> DataFrame:
         key = document_key(docs)
         texts = docs.select(*(value.alias(name) for name, value in key.items()), "text")
         with WorkTables(docs.sparkSession, "jaccard") as work:
             screened = work.materialize(self._screen(Blocks.of(texts, self.block_bytes)), "screened")
-            roots = self._components(screened.dropna(), work).toDF("doc_id", "root")
-            sizes = screened.select(*key, "n_shingles").join(roots, "doc_id", "left")
-            found = sizes.select(*key, "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
-            return with_joined(docs, materialize(found, "groups"), key)
-
-    def keep_one_of_each_group(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs` that lead their group, one for each id. Rows without an id all stay."""
-        groups = self.groups(docs.select("doc_id", "text"))
-        followers = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-        rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row")).dropna()
-        copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
-        leaders = rows.withColumn("copy", copy).where(F.col("copy") == 1).join(followers, "doc_id", "left_anti")
-        return leaders.select("row.*").union(docs.where(F.col("doc_id").isNull()))
-
-    def _components(self, suspects: DataFrame, work: WorkTables) -> DataFrame:
-        classes = suspects.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"), F.min("text").alias("text"))
-        classes = work.materialize(classes, "classes")
-        texts = classes.select("doc_id", "text")
+            suspects = screened.where(F.col("doc_id").isNotNull() & F.col("oddness").isNotNull())
+            nodes = work.materialize(_distinct_sets(suspects), "nodes")
+            roots = connected_components(self._links(nodes, work), "one", "other")
+
+            rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            firsts = rooted.groupBy("root").agg(F.min(F.struct(*key)).alias("first"))
+            marked = screened.join(lookup(rooted, firsts, ["root"]).select("set_hash", "first"), "set_hash", "left")
+            first = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", F.struct(*key)))
+            outcome = [first.doc_id.alias("component_id"), (first != F.struct(*key)).alias("is_follower")]
+            return materialize(marked.select(*key, "n_shingles", *outcome), "groups")
+
+    def _links(self, nodes: DataFrame, work: WorkTables) -> DataFrame:
+        texts = nodes.select("node", "doc_id", "text")
         index = work.materialize(self._index(Blocks.of(texts, self.block_bytes // 2)), "index")
+        followers = index.where(F.col("node") != F.col("leader")).select(F.col("leader").alias("cell"), "node")
+        leaders = followers.select("cell", F.col("cell").alias("node")).distinct()
+        stars = work.materialize(self._verify(followers, leaders, texts, work), "stars")
 
-        leaders = work.materialize(_leaders(index), "leaders")
-        followers = leaders.where(F.col("doc_id") != F.col("leader"))
-        alone = F.col("doc_id").alias("label")
-        first_links = self._verify(
-            followers.select(F.col("leader").alias("cell"), "doc_id", alone),
-            texts.select(F.col("doc_id").alias("cell"), "doc_id", alone),
-            texts,
-            work,
-        )
-        stars = connected_components(first_links, "one", "other")
-
-        placed = work.materialize(_cells(index, leaders, stars), "cells")
-        other_links = self._verify(_visits(placed), placed.select("cell", "doc_id", "label"), texts, work)
-        copies = suspects.join(classes.select("set_hash", F.col("doc_id").alias("first")), "set_hash")
-        return connected_components(other_links.union(stars).union(copies.select("doc_id", "first")), "one", "other")
+        cells = work.materialize(_cells(index, stars), "cells")
+        visits = work.materialize(_visits(index.join(cells, "node")), "visits")
+        members = cells.where("is_listed").join(visits, "cell", "left_semi").select("cell", "node")
+        return self._verify(visits, members, texts, work).union(stars).distinct()
 
     def _screen(self, blocks: Blocks) -> DataFrame:
-        """Every document's size and a 128-bit hash of its set, with its text only if it may have a partner."""
+        """Every document's size and a 128-bit hash of its set; its oddness and text only if it may have a partner."""
         split = partial(_segments, width=self.width, threshold=self.threshold)
 
         def entries(block: pa.Table) -> tuple[np.ndarray, Measures]:
@@ -108,87 +105,116 @@ class JaccardJoin:
 
         def screen(block: pa.Table, totals: Totals) -> pa.Table:
             segments, hashes, sizes = split(block)
-            suspect = segments.may_have_partner(totals.of(segments.whole())["sets"] > 1)
+            holders = np.maximum(totals.of(segments.whole())["sets"], 1)
+            suspect = segments.may_have_partner(holders > 1)
             sums = np.zeros((2, len(sizes)), np.uint64)
             for half, terms in zip(sums, [hashes, mix(hashes)], strict=True):
                 np.add.at(half, owners_of(sizes), terms)
-            set_hash = cut_bytes(sums.T.ravel().view(np.uint8), 16 * np.arange(len(sizes) + 1), pa.binary())
-            columns = [block["doc_id"], block["version"], sizes, set_hash, pc.if_else(suspect, block["text"], None)]
-            return pa.table(columns, ["doc_id", "version", "n_shingles", "set_hash", "text"])
+            found = {
+                "n_shingles": sizes,
+                "oddness": pa.array(segments.mean(1 / holders), mask=~suspect),
+                "set_hash": cut_bytes(sums.T.ravel().view(np.uint8), 16 * np.arange(len(sizes) + 1), pa.binary()),
+                "text": block["text"].take(pa.array(np.arange(len(block)), mask=~suspect)),
+            }
+            return pa.table({"doc_id": block["doc_id"], "version": block["version"], **found})
 
         return Census(entries, {"sets": np.add}, lambda totals: totals["sets"] > 1).inform(blocks, screen, _SCREENED)
 
     def _index(self, blocks: Blocks) -> DataFrame:
-        """Every document's probes and postings. Its typicality is how many others share its average segment."""
+        """The probes and postings of the nodes that have any.
+
+        The census also counts single shingles. Those that a node shares with anyone bound its overlap, and thus the
+        size of its `largest_partner`; the median of their first holders is its leader.
+        """
         split = partial(_segments, width=self.width, threshold=self.threshold)
+        share, of = self.threshold.as_integer_ratio()
 
         def entries(block: pa.Table) -> tuple[np.ndarray, Measures]:
-            segments = split(block)[0]
-            whole, shortened = segments.whole(), segments.shortened()
-            is_whole = np.repeat([True, False], [len(whole), len(shortened)])
-            return np.concatenate([whole, shortened]), {"whole": is_whole, "shortened": ~is_whole}
+            segments, hashes, sizes = split(block)
+            keys = [hashes, segments.whole(), segments.shortened()]
+            is_whole = np.repeat([True, True, False], list(map(len, keys)))
+            holders = np.pad(np.repeat(block["node"].to_numpy(), sizes), (0, len(is_whole) - len(hashes)))
+            return np.concatenate(keys), {"whole": is_whole, "shortened": ~is_whole, "first": holders}
 
         def can_match(totals: Measures) -> np.ndarray:
             return (totals["whole"] > 0) & (totals["whole"] + totals["shortened"] > 1)
 
         def allocate(block: pa.Table, totals: Totals) -> pa.Table:
-            segments = split(block)[0]
-            whole, shortened = totals.of(segments.whole()), totals.of(segments.shortened())
+            segments, hashes, sizes = split(block)
+            shingles, whole, shortened = map(totals.of, [hashes, segments.whole(), segments.shortened()])
+            is_shared = shingles["whole"] > 1
+            shared = np.bincount(owners_of(sizes)[is_shared], minlength=len(sizes))
+            holders = np.split(shingles["first"][is_shared], np.cumsum(shared)[:-1])
+            largest = shared * (share + of) // share - sizes
             equal = np.maximum(whole["whole"] - 1, 0)
-            listings = segments.allocate(equal, whole["shortened"], shortened["whole"])
-            columns = [block["doc_id"], segments.mean(equal), *(_per_set(listing, len(block)) for listing in listings)]
-            return pa.table(columns, ["doc_id", "typicality", "probes", "postings"])
-
-        return Census(entries, {"whole": np.add, "shortened": np.add}, can_match).inform(blocks, allocate, _INDEX)
+            probes, postings = segments.allocate(equal, whole["shortened"], shortened["whole"])
+            found = {
+                "node": block["node"],
+                "leader": [np.sort(firsts)[len(firsts) // 2] if len(firsts) else 0 for firsts in holders],
+                "size": sizes,
+                "largest_partner": largest,
+                "probes": _per_set(probes, np.ones(len(sizes), bool)),
+                "postings": _per_set(postings, largest >= sizes),
+            }
+            return pa.table(found).filter(of * shared >= share * sizes)
+
+        census = Census(entries, {"whole": np.add, "shortened": np.add, "first": np.minimum}, can_match)
+        return census.inform(blocks, allocate, _INDEX)
 
     def _verify(self, visitors: DataFrame, members: DataFrame, texts: DataFrame, work: WorkTables) -> DataFrame:
-        """Links between the labels of similar visitors and members of a cell: just enough to connect the same ones."""
+        """Links between the similar visitors and members of each cell: just enough to connect the same nodes."""
         width, (share, of) = self.width, self.threshold.as_integer_ratio()
 
         def link(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             common, union = exact_overlaps(left["text"].combine_chunks(), right["text"].combine_chunks(), width)
             ones, others = np.nonzero(of * common >= share * union)
-            return spanning_links(left["label"].to_numpy()[ones], right["label"].to_numpy()[others])
+            return spanning_links(left["node"].to_numpy()[ones], right["node"].to_numpy()[others])
 
-        visited = members.join(visitors, "cell", "left_semi")
-        meetings = on_sides(visitors, left=True).unionByName(on_sides(visited, right=True))
-        rows = work.materialize(meetings.join(texts, "doc_id").withColumn("size", F.octet_length("text")), "meetings")
-        filled = F.greatest(F.col("size") / self.tile_bytes, F.lit(1 / _TILE_ROWS))
-        return compare_in_tiles(rows, ["cell"], link, "one long, other long", identity=F.col("doc_id"), share=filled)
+        meetings = on_sides(visitors, left=True).unionByName(on_sides(members, right=True)).join(texts, "node")
+        rows = work.materialize(meetings.withColumn("bytes", F.octet_length("text")), "meetings")
+        filled = F.greatest(F.col("bytes") / self.tile_bytes, F.lit(1 / _TILE_ROWS))
+        return compare_in_tiles(rows, ["cell"], link, "one long, other long", identity=F.col("node"), share=filled)
 
 
-def _per_set(listing: Listing, sets: int) -> pa.ListArray:
-    return lists_of(listing.keys, offsets_of(np.bincount(listing.sets, minlength=sets)))
+def _segments(block: pa.Table, width: int, threshold: Fraction) -> tuple[Segments, np.ndarray, np.ndarray]:
+    hashes, sizes = hashed_shingles(block["text"].combine_chunks(), width)
+    return Segments(hashes, sizes, threshold), hashes, sizes
 
 
-def _leaders(index: DataFrame) -> DataFrame:
-    """(doc_id, leader): the most typical document behind any of a document's probes."""
-    merit = F.struct(-F.col("typicality"), "doc_id")
-    postings = index.select(F.explode("postings").alias("key"), merit.alias("best"))
-    best_of_key = postings.groupBy("key").agg(F.min("best").alias("best"))
-    found = lookup(index.select("doc_id", F.explode("probes").alias("key")), best_of_key, ["key"])
-    return found.groupBy("doc_id").agg(F.min("best")["doc_id"].alias("leader"))
+def _per_set(listing: Listing, is_wanted: np.ndarray) -> pa.ListArray:
+    kept = is_wanted[listing.sets]
+    return lists_of(listing.keys[kept], offsets_of(np.bincount(listing.sets[kept], minlength=len(is_wanted))))
 
 
-def _cells(index: DataFrame, leaders: DataFrame, stars: DataFrame) -> DataFrame:
-    """Put each document in one cell: that of its component, or else that of the others whom its leader failed."""
-    roots = stars.union(stars.select("root", "root").distinct()).toDF("doc_id", "root")
-    cell = F.struct(F.coalesce("root", "leader", "doc_id").alias("head"), F.col("root").isNotNull().alias("connected"))
-    return (
-        index.join(leaders, "doc_id", "left")
-        .join(roots, "doc_id", "left")
-        .select("doc_id", F.coalesce("root", "doc_id").alias("label"), cell.alias("cell"), "probes", "postings")
-    )
+def _distinct_sets(suspects: DataFrame) -> DataFrame:
+    firsts = suspects.groupBy("set_hash").agg(F.min(F.struct("doc_id", "version", "oddness", "text")).alias("first"))
+    ordered = firsts.select("set_hash", "first.*").orderBy("oddness", "doc_id", "version")
+    return ordered.withColumn("node", F.monotonically_increasing_id())
 
 
-def _visits(placed: DataFrame) -> DataFrame:
-    """The cells in which a document's probes find anything, but for the component that it is part of."""
-    listed = placed.select(F.explode("postings").alias("key"), "cell").distinct()
-    probes = placed.select(F.explode("probes").alias("key"), F.col("cell").alias("own"), "doc_id", "label")
-    found = lookup(probes, listed, ["key"]).where((F.col("cell") != F.col("own")) | ~F.col("own.connected"))
-    return found.select("cell", "doc_id", "label").distinct()
+def _cells(index: DataFrame, stars: DataFrame) -> DataFrame:
+    """Each leader has two cells: of the nodes that are connected with it, and of those that it failed.
 
+    A leader has a smaller number than its followers, so each link of the `stars` goes from a follower to its leader.
+    """
+    connected = F.coalesce("other", "node") == F.col("leader")
+    return index.join(stars.withColumnRenamed("one", "node"), "node", "left").select(
+        "node",
+        F.struct("leader", connected.alias("connected")).alias("cell"),
+        (F.col("largest_partner") >= F.col("size")).alias("is_listed"),
+    )
 
-def _segments(block: pa.Table, width: int, threshold: Fraction) -> tuple[Segments, np.ndarray, np.ndarray]:
-    hashes, sizes = hashed_shingles(block["text"].combine_chunks(), width)
-    return Segments(hashes, sizes, threshold), hashes, sizes
+
+def _visits(index: DataFrame) -> DataFrame:
+    """The cells in which a node's probes find a set that is small enough, unless it is connected with them already."""
+    postings = index.select(F.explode("postings").alias("key"), "cell", "size")
+    probes = index.select(
+        F.explode("probes").alias("key"),
+        F.col("cell").alias("own"),
+        F.least("size", "largest_partner").alias("largest"),
+        "node",
+    )
+    listed = postings.groupBy("key", "cell").agg(F.min("size").alias("smallest"))
+    is_open = (F.col("cell") != F.col("own")) | ~F.col("own.connected")
+    found = lookup(probes, listed, ["key"]).where(is_open & (F.col("smallest") <= F.col("largest")))
+    return found.select("cell", "node").distinct()

@@ -16,6 +16,8 @@ import numpy as np
 from repurchase.llm.arrays import mix, offsets_of, owners_of, ranges
 
 _SHORTENED = 0x9E3779B97F4A7C15
+# Sets that share a subset are mostly relatives, which are verified together. The empty subset leads to strangers.
+_COST_OF_A_STRANGER = 1000
 
 
 class Listing(NamedTuple):
@@ -80,7 +82,10 @@ class Segments:
         For each element, `shorter` counts the sets that lack just that one. Keys that nobody would meet are left out.
         """
         segment = self._segment_of_element
-        units = self._cheapest_units(equal, longer + np.bincount(segment, shorter, len(equal)))
+        elements = np.bincount(segment, minlength=len(equal))
+        first_cost = equal * np.where(elements == 0, _COST_OF_A_STRANGER, 1)
+        lacking_one = np.bincount(segment, shorter, len(equal)) * np.where(elements == 1, _COST_OF_A_STRANGER, 1)
+        units = self._cheapest_units(first_cost, longer + lacking_one)
         whole, shortened = self.whole(), self.shortened()
         sets = self._set_of_seat[self._seat_of_segment]
         probes = [

@@ -64,15 +64,16 @@ def shingle_set(text: str | None, width: int = 5) -> set[tuple]:
     return {tuple(words[first : first + width]) for first in range(max(len(words) - width + 1, bool(words)))}
 
 
-def jaccard_groups(docs: list[tuple], percent: int = 75, width: int = 5) -> dict[int, int]:
-    sets = [(doc_id, shingle_set(text, width)) for doc_id, text in docs if doc_id is not None]
+def jaccard_groups(docs: list[tuple], percent: int = 75, width: int = 5) -> dict[tuple, int]:
+    """For each (doc_id, text), the smallest id that it reaches."""
+    sets = [((doc_id, text), shingle_set(text, width)) for doc_id, text in docs if doc_id is not None]
 
     def similar(one: set, other: set) -> bool:
         common = len(one & other)
         return common > 0 and 100 * common >= percent * (len(one) + len(other) - common)
 
     links = [(one[0], other[0]) for one, other in combinations(sets, 2) if similar(one[1], other[1])]
-    return smallest_reachable([doc_id for doc_id, _ in sets], links)
+    return {row: root[0] for row, root in smallest_reachable([row for row, _ in sets], links).items()}
 
 
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:

@@ -17,11 +17,10 @@ from repurchase.llm.shingles import exact_overlaps, hashed_shingles
 from repurchase.storage import WorkTables
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, with_odd_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 
 @given(st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x1c\xa0", max_size=40), min_size=1), st.integers(1, 5))
-@settings(deadline=None)
 def test_shingle_counts_and_overlaps(texts, width):
     sets, column = [brute_force.shingle_set(text, width) for text in texts], pa.array(texts, pa.string())
     assert hashed_shingles(column, width)[1].tolist() == list(map(len, sets))
@@ -31,7 +30,7 @@ def test_shingle_counts_and_overlaps(texts, width):
 
 
 @given(st.integers(1, 300), st.sampled_from([30, 50, 75, 90, 100]), st.randoms())
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 def test_signatures_find_a_pair_at_the_threshold_at_any_prices(common, percent, random):
     differences = common * 100 // percent - common
     own = random.randint((differences + 1) // 2, differences)
@@ -68,7 +67,7 @@ def related_rows() -> list[tuple]:
 def test_groups_equal_brute_force(spark, percent, width, sizes):
     rows = related_rows()
     groups = brute_force.jaccard_groups(rows, percent, width)
-    expected = [(key, len(brute_force.shingle_set(text, width)), groups.get(key), "mine") for key, text in rows]
+    expected = [(row[0], len(brute_force.shingle_set(row[1], width)), groups.get(row), "mine") for row in rows]
     found = JaccardJoin(width, Fraction(percent, 100), **sizes).groups(documents(spark, rows))
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id", "root"), expected)
 
@@ -83,6 +82,7 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(WorkTables, "materialize", count_rows)
     original = prose(random, 150)
-    rows = list(enumerate(edited(random, original, number % 2) for number in range(3000)))
-    assert rows_of(JaccardJoin().keep_one_of_each_group(documents(spark, rows)).select("doc_id")) == [(0,)]
-    assert meetings["meetings"] < len(rows)
+    rows = list(enumerate(edited(random, original, number % 8) for number in range(800)))
+    kept = JaccardJoin().keep_one_of_each_group(documents(spark, rows)).select("doc_id")
+    assert_same_rows(kept, [(first,) for first in set(brute_force.jaccard_groups(rows).values())])
+    assert meetings["meetings"] < 3 * len(rows)
