@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repurchase.llm.arrays import lists_of, run_starts
+from repurchase.llm.arrays import lists_of, run_starts, slices
 
 BLOCK_BYTES = 4 * 2**20
+_PORTION_BYTES = 2**19
 _ROW_OVERHEAD = 32
 # With more buckets, a parcel would hold too few keys to pay for its row, so they go by way of relay stations.
 _MOST_PARCELS_PER_BLOCK = 16_384
@@ -114,17 +115,21 @@ class Census:
     matters: Callable[[Measures], np.ndarray]
 
     def inform(self, blocks: Blocks, use: Callable[[pa.Table, Totals], pa.Table], schema: str) -> DataFrame:
-        """Take the census, then call `use` on each block. Both passes read the same shuffle of the texts."""
+        """Take the census, then call `use` on all documents. Both passes read the same shuffle of the texts."""
         buckets = blocks.count
         leg = _Leg(tuple(self.combine), 1 if buckets <= _MOST_PARCELS_PER_BLOCK else math.isqrt(buckets))
 
         def report(block: pa.Table) -> pa.Table:
-            keys, measures = self.entries(block)
-            return leg.send(block["block"][0].as_py(), *self._reduce(_shorten(keys, buckets), measures))
+            keys, measures = zip(*map(self.entries, _portions(block)), strict=True)
+            joined = {name: np.concatenate([part[name] for part in measures]) for name in self.combine}
+            return leg.send(block["block"][0].as_py(), *self._reduce(_shorten(np.concatenate(keys), buckets), joined))
+
+        def apply(block: pa.Table, told: pa.Table) -> pa.Table:
+            totals = Totals(*leg.unpack(told), buckets)
+            return pa.concat_tables(use(portion, totals) for portion in _portions(block))
 
         replies = self._replies(blocks.rows.groupBy("block").applyInArrow(report, leg.schema), leg)
-        informed = blocks.rows.groupBy("block").cogroup(replies.groupBy("sender"))
-        return informed.applyInArrow(lambda block, told: use(block, Totals(*leg.unpack(told), buckets)), schema)
+        return blocks.rows.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(apply, schema)
 
     def _replies(self, reports: DataFrame, leg: _Leg) -> DataFrame:
         """A station with a bucket of its own answers. Any other combines what it got and asks those that have one."""
@@ -158,6 +163,12 @@ class Census:
         return keys[order[starts]], totals
 
 
+def _portions(block: pa.Table) -> list[pa.Table]:
+    """Deriving keys takes dozens of times the memory of the text, so a block is worked through in portions."""
+    sizes = pc.binary_length(block["text"]).fill_null(0).to_numpy()
+    return [block[portion] for portion in slices(sizes, _PORTION_BYTES)]
+
+
 def _shorten(keys: np.ndarray, buckets: int) -> np.ndarray:
     """A key's bucket in the upper half of an integer, and its fingerprint in the lower half."""
     return (((keys >> 32) * buckets >> 32) << 32 | keys & 0xFFFFFFFF).view(np.int64)

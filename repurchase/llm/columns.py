@@ -36,6 +36,8 @@ def with_computed(
             for part in _halves(batch, batch_bytes):
                 values = [pa.array(column, field.type) for column, field in zip(function(part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(values, fields=fields)
+        # The worker lives on, and its next task may need this memory outside Arrow.
+        pa.default_memory_pool().release_unused()
 
     # Behind a generator the function runs once per row, however many filters and columns use its result.
     return rows.select(*other_columns(rows, schema.names), F.inline(F.array(compute(source))))

@@ -1,6 +1,15 @@
-"""Generated tests draw the same examples in every run, and may take their time."""
+"""Settings that all tests of the corpus operators share."""
 
+import pytest
 from hypothesis import HealthCheck, settings
 
+from repurchase.llm import census
+
 settings.register_profile("repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
 settings.load_profile("repeatable")
+
+
+@pytest.fixture(autouse=True)
+def small_portions(monkeypatch):
+    """Even the blocks of small tables are then worked through in several slices."""
+    monkeypatch.setattr(census, "_PORTION_BYTES", 25_000)

@@ -62,7 +62,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 @given(st.lists(st.text() | st.text("a é's \n\t\xa0 \x1c1.") | st.text(st.characters(max_codepoint=0x7FF))))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    ids, offsets = encoder.encode(pa.array(["before", *texts])[1:])
     assert [part.tolist() for part in np.split(ids, offsets)[1:-1]] == [tokenizer.encode(text).ids for text in texts]
 
 

@@ -35,13 +35,14 @@ def unchecked(model_file) -> PieceCodec:
 
 @given(st.lists(st.text() | st.text(" \N{LOWER ONE EIGHTH BLOCK}aé\n") | st.text("aenst-\U0010fffd", min_size=40)))
 def test_encoding_equals_the_library(library, unchecked, texts):
-    assert unchecked.encode(pa.array(texts, pa.string()), add_end=False).to_pylist() == list(map(library.encode, texts))
+    sliced = pa.array(["before", *texts])[1:]
+    assert unchecked.encode(sliced, add_end=False).to_pylist() == list(map(library.encode, texts))
 
 
 @given(st.lists(st.integers(0, 31_999) | st.integers(0, 264) | st.sampled_from([0, 1, 2, 3 + 0xC3, 3 + 0xA9, 28_705])))
 @settings(max_examples=300)
 def test_decoding_any_ids_equals_the_library(library, unchecked, ids):
-    assert unchecked.decode(pa.array([ids], pa.list_(pa.int32()))) == [library.decode(ids) or ""]
+    assert unchecked.decode(pa.array([[264], ids], pa.list_(pa.int32()))[1:]) == [library.decode(ids) or ""]
 
 
 def test_the_check_catches_a_wrong_merge(model_file, monkeypatch):
