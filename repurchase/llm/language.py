@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from repurchase.llm.arrays import bytes_of, slices, sorted_distinct
 from repurchase.llm.columns import BatchFunction, with_computed
 from repurchase.llm.linear import sigmoid
-from repurchase.llm.sampling import bounded_sample, collect_labelled
+from repurchase.llm.sampling import bounded_sample
+from repurchase.storage import WorkTables
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,7 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 4
 _HASH_BITS = 17
 _EPOCHS = 3
+_TEXTS_PER_TASK = 1500
 # Bytes of letters stay as they are; ASCII digits, marks and white space all become a space.
 _FOLDED = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256)], np.uint32)
 
@@ -90,25 +92,43 @@ class LanguageModel:
         return [names, best * known, known & (best - runner_up < min_lead)]
 
 
-def learn_languages(docs: DataFrame, sample_rows: int = 6000, sample_bytes: int = 24 * 2**20) -> LanguageModel:
-    """Learn from `text` and `lang`, in a sample within both bounds that all languages share equally.
+def learn_languages(docs: DataFrame, sample_rows: int = 6000) -> LanguageModel:
+    """Learn from `text` and `lang`, in a sample of at most `sample_rows` that all languages share equally.
 
-    Rows without a language or a letter are skipped. Each text also lends a few words as a lesson of their own,
-    so that short texts are learned too.
+    Each of a few tasks trains on its share of the sample, and their weights are averaged. Rows without a language or a
+    letter are skipped.
     """
-    labelled = docs.select("text", F.col("lang").alias("label")).where(has_letter(F.col("text")))
-    sample = bounded_sample(labelled, F.col("text"), sample_rows, F.col("label"))
-    texts, labels = collect_labelled(sample, sample_bytes)
-    if not texts:
-        log.warning("No text has a language to learn from; all texts will be %r.", UNDETERMINED)
-    random = np.random.default_rng(0)
-    languages, truth = np.unique(labels * 2, return_inverse=True)
-    features = _ngrams(pa.array(texts + [_excerpt(text, random) for text in texts], pa.string()))
-    code = codewords(len(languages))
-    weights, was_right = _train_bits(features, code[truth], random)
-    hits = np.ones(code.shape)
+    labelled = docs.select("text", "lang").where(has_letter(F.col("text")))
+    with WorkTables(docs.sparkSession, "languages") as work:
+        sample = work.materialize(bounded_sample(labelled, F.col("text"), sample_rows, F.col("lang")), "sample")
+        sizes = dict(sample.groupBy("lang").count().collect())
+        languages, code = sorted(sizes), codewords(len(sizes))
+        if not languages:
+            log.warning("No text has a language to learn from; all texts will be %r.", UNDETERMINED)
+        shares = math.ceil(sum(sizes.values()) / _TEXTS_PER_TASK) or 1
+        dealt = sample.withColumn("share", F.pmod(F.xxhash64("text"), F.lit(shares)).cast("int"))
+        trained = (
+            dealt.repartitionById(shares, "share")
+            .groupBy("share")
+            .applyInArrow(lambda share: _train_share(share, languages, code), "weights binary, hits binary")
+        )
+        weights, hits = np.zeros((2**_HASH_BITS, code.shape[1]), np.float32), np.ones(code.shape)
+        for share in trained.collect():
+            weights += np.frombuffer(share.weights, np.float32).reshape(weights.shape) / shares
+            hits += np.frombuffer(share.hits).reshape(hits.shape)
+    return LanguageModel(languages, code, weights, hits / hits.sum(axis=1, keepdims=True))
+
+
+def _train_share(share: pa.Table, languages: list[str], code: np.ndarray) -> pa.Table:
+    """Each text is a lesson, and lends a few of its words as another, so that short texts are learned too."""
+    ordered, random = share.sort_by([("text", "ascending"), ("lang", "ascending")]), np.random.default_rng(0)
+    texts = ordered["text"].combine_chunks()
+    excerpts = pa.array([_excerpt(text.as_py(), random) for text in texts])
+    truth = np.tile(pc.index_in(ordered["lang"], pa.array(languages)), 2)
+    weights, was_right = _train_bits(_ngrams(texts) + _ngrams(excerpts), code[truth], random)
+    hits = np.zeros(code.shape)
     np.add.at(hits, truth, was_right)
-    return LanguageModel(languages.tolist(), code, weights, hits / hits.sum(axis=1, keepdims=True))
+    return pa.table({"weights": [weights.tobytes()], "hits": [hits.tobytes()]})
 
 
 def _ngrams(texts: pa.Array) -> list[np.ndarray]:

@@ -11,20 +11,22 @@ MAX_STRATA = 1000
 def bounded_sample(rows: DataFrame, identity: Column, limit: int, stratum: Column | None = None) -> DataFrame:
     """At most `limit` rows, shared equally between strata, but at least one of each. Null strata are left out.
 
-    Rows are drawn by a hash of `identity`, so the sample does not depend on partitioning. They are thinned out
-    before the shuffle, which therefore moves little more than the sample.
+    Rows are drawn by a hash of `identity`, so the sample does not depend on partitioning, and copies of a row count
+    once. Rows are thinned out before the shuffle, which therefore moves little more than the sample.
     """
     stratum = F.lit(0) if stratum is None else stratum
-    sizes = rows.where(stratum.isNotNull()).groupBy(stratum.alias("stratum")).count().take(MAX_STRATA + 1)
+    draw = F.pmod(F.xxhash64(identity, F.lit("sample")), F.lit(2**52)) / 2**52
+    strata = rows.where(stratum.isNotNull()).groupBy(stratum.alias("stratum"))
+    sizes = strata.agg(F.approx_count_distinct(draw)).take(MAX_STRATA + 1)
     if len(sizes) > MAX_STRATA:
         raise UnreadableInput(f"Cannot learn more than {MAX_STRATA} different labels.")
     if not sizes:
         return rows.limit(0)
     each = max(1, limit // len(sizes))
     rates = F.create_map(*(F.lit(part) for name, size in sizes for part in (name, (1.2 * each + 20) / size)))
-    draw = F.pmod(F.xxhash64(identity, F.lit("sample")), F.lit(2**52)) / 2**52
     return (
         rows.where(draw < rates[stratum])
+        .distinct()
         .withColumn("_place", F.row_number().over(Window.partitionBy(stratum).orderBy(draw)))
         .where(F.col("_place") <= each)
         .drop("_place")

@@ -30,13 +30,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     than `capacity` are cut: into full pieces, after a first piece that takes the remainder. Each row is a document of
     its own, even if its id is null or repeated. Other columns are ignored.
     """
-    tokenizer = Tokenizer.from_buffer(read_vocabulary(tokenizer_file))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, ranked_twin(tokenizer)))
+    definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
 
     def start_task() -> BatchFunction:
-        encoder = TextEncoder(*shared.value)
+        tokenizer = Tokenizer.from_buffer(definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        encoder = TextEncoder(tokenizer, ranked_twin(tokenizer))
 
         def cut(texts: pa.Array) -> list[pa.Array]:
             ids, offsets = encoder.encode(texts)
