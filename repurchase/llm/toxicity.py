@@ -25,8 +25,8 @@ from repurchase.llm.words import WordMemo
 
 log = logging.getLogger(__name__)
 
-_ROUNDS = 3
-_SENTENCES_PER_ROUND = 3000
+_PASSES = 3
+_SENTENCES_PER_PASS = 3000
 _TELLING = 3.0
 _STEM_LENGTH = 5
 _EVIDENCE = 3
@@ -128,8 +128,9 @@ class _Lessons:
     def fit_machine(self, landmarks: list[str]) -> tuple[np.ndarray, float, np.ndarray]:
         """The weights, the bias and the margins of all sentences.
 
-        Toxic are the sentences of toxic texts that hold a telling word, and the worst one of each. The clean ones are
-        a random draw, which each round joins with those that look worst.
+        Toxic are the sentences of toxic texts that hold a telling word, and the worst one of each. If most toxic texts
+        have such a word, the others are probably mislabelled and teach nothing. The clean sentences are a random draw,
+        which each pass joins with those that look worst.
         """
         kernel, random = LandmarkKernel(landmarks), np.random.default_rng(0)
         values, vectors = np.linalg.eigh(kernel(landmarks).astype(float))
@@ -138,11 +139,13 @@ class _Lessons:
         in_toxic, firsts = self.is_toxic[self._text_of_sentence], self.sentences.first_words[:-1]
         margins = np.maximum.reduceat(self._leaning[self._words], firsts)
         telling, clean = np.flatnonzero(in_toxic & (margins > _TELLING)), np.flatnonzero(~in_toxic)
-        negatives = random.permutation(clean)[:_SENTENCES_PER_ROUND]
-        for _ in range(_ROUNDS):
-            worst = np.lexsort([-margins, self._text_of_sentence])[self.sentences.first_sentences[:-1][self.is_toxic]]
-            positives = random.permutation(np.union1d(telling, worst))[:_SENTENCES_PER_ROUND]
-            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_ROUND]])
+        explained = np.unique(self._text_of_sentence[telling])
+        trusted = explained if 2 * len(explained) > self.is_toxic.sum() else np.flatnonzero(self.is_toxic)
+        negatives = random.permutation(clean)[:_SENTENCES_PER_PASS]
+        for _ in range(_PASSES):
+            worst = np.lexsort([-margins, self._text_of_sentence])[self.sentences.first_sentences[trusted]]
+            positives = random.permutation(np.union1d(telling, worst))[:_SENTENCES_PER_PASS]
+            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_PASS]])
             toxic = self._kernel_rows(positives, kernel)
             rows = [toxic, toxic + self._disguises(positives, kernel, random), self._kernel_rows(negatives, kernel)]
             solution = fit_svm(np.concatenate(rows) @ nystroem, np.repeat([True, True, False], list(map(len, rows))))
