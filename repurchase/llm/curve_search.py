@@ -1,7 +1,8 @@
 """Approximate nearest neighbours along shifted space-filling curves (Liao, Lopez and Leutenegger, 2001).
 
 Spark range-partitions and sorts all vectors by their keys on several Hilbert curves. A query's candidates are a window
-of rows around its own place on each curve; they are merged and ranked by true distance.
+of rows around its own place on each curve; they are merged and ranked by true distance. Only keys and ids go through
+the sort, and the curves are searched in turn, so the disk holds one shuffled copy of the vectors at a time.
 
 How wide a window must be depends on the data, so it is measured: some queries are answered by brute force, and the
 windows are made just wide enough to hold the wanted share of their neighbours. They come out narrow for vectors with
@@ -12,7 +13,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 _PAIRS = "query_id long, vec_id long, score double"
 _CELLS_AT_ONCE = 2**20
+# What stands in for a row while its vector stays behind. The version tells apart vectors that share an id.
+_ROW = ["vec_id", "version", "is_right"]
 
 
 @dataclass(frozen=True)
@@ -57,15 +60,19 @@ class CurveSearch:
         one, at their smallest distance. Other columns are ignored, and if either table is empty so is the result.
         """
         spark = embeddings.sparkSession
-        with WorkTables(spark, "curves") as work:
-            queries = work.materialize(usable_vectors(queries).distinct(), "queries")
-            vectors = work.materialize(self._reachable(usable_vectors(embeddings)), "vectors")
-            if not len(sample := sample_matrix(vectors, self.sample_vectors)):
-                return self._best(small_table(spark, [], _PAIRS))
-            rows = on_sides(queries, left=True).unionByName(on_sides(vectors, right=True))
-            ordered = _along_curves(rows, Curves.fit(sample, self.curves), work)
-            reach = self._calibrate(ordered, work.materialize(self._exact(queries, vectors), "exact"))
-            return materialize(self._best(self._search_windows(ordered, reach)), "neighbours")
+        with WorkTables(spark, "windows") as work:
+            with WorkTables(spark, "curves") as indexing:
+                queries = indexing.materialize(usable_vectors(queries).distinct(), "queries")
+                vectors = indexing.materialize(self._reachable(usable_vectors(embeddings)), "vectors")
+                if not len(sample := sample_matrix(vectors, self.sample_vectors)):
+                    return self._best(small_table(spark, [], _PAIRS))
+                rows = on_sides(queries, left=True).unionByName(on_sides(vectors, right=True))
+                rows = rows.withColumns({"version": F.hash("embedding"), "width": F.size("embedding")})
+                ordered = _along_curves(rows, Curves.fit(sample, self.curves), indexing)
+                reach = self._calibrate(ordered, indexing.materialize(self._exact(queries, vectors), "exact"))
+                placed = work.materialize(self._with_places(rows, ordered), "placed")
+            found = [work.materialize(self._windows(placed, curve, reach), "found") for curve in range(self.curves)]
+            return materialize(self._best(reduce(DataFrame.union, found)), "neighbours")
 
     def _reachable(self, vectors: DataFrame) -> DataFrame:
         """Ties go to smaller ids, so of any number of equal vectors only the first few can be in anyone's answer."""
@@ -89,7 +96,7 @@ class CurveSearch:
     def _calibrate(self, ordered: DataFrame, exact: DataFrame) -> int:
         """How many rows to each side of a query hold the wanted share of true neighbours, on their best curves."""
         # Both broadcasts hold at most `sample_queries * neighbours * curves` rows.
-        asked = ordered.where("is_left").select("vec_id", "curve", "place").toDF("query_id", "curve", "origin")
+        asked = ordered.where("NOT is_right").select("vec_id", "curve", "place").toDF("query_id", "curve", "origin")
         wanted = asked.join(F.broadcast(exact), "query_id")
         found = ordered.where("is_right").join(F.broadcast(wanted), ["vec_id", "curve"])
         gaps = found.groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("place") - F.col("origin"))).alias("gap"))
@@ -98,12 +105,19 @@ class CurveSearch:
         log.info("Windows reach %d rows and hold %d of %d true neighbours.", reach, (gaps <= reach).sum(), len(gaps))
         return reach
 
-    def _search_windows(self, ordered: DataFrame, reach: int) -> DataFrame:
+    def _with_places(self, rows: DataFrame, ordered: DataFrame) -> DataFrame:
+        """Each row once, with its `places` on all curves."""
+        places = (F.max(F.when(F.col("curve") == curve, F.col("place"))) for curve in range(self.curves))
+        return rows.join(ordered.groupBy(*_ROW).agg(F.array(*places).alias("places")), _ROW).drop("version")
+
+    def _windows(self, placed: DataFrame, curve: int, reach: int) -> DataFrame:
+        """Each query's best candidates from every stretch of one curve that its window touches."""
+        ordered = placed.withColumn("place", F.col("places")[curve]).drop("places")
         margin = F.when(F.col("is_left"), reach).otherwise(0)
         first, last = (F.floor((F.col("place") + side * margin) / self.tile_rows) for side in (-1, 1))
         return compare_in_tiles(
             ordered.withColumn("stretch", F.explode(F.sequence(first, last))),
-            ["curve", "width", "stretch"],
+            ["width", "stretch"],
             partial(_closest, neighbours=self.neighbours, reach=reach),
             _PAIRS,
             identity=F.col("vec_id"),
@@ -122,7 +136,7 @@ def _distances(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: n
 
 
 def _along_curves(rows: DataFrame, curves: Curves, work: WorkTables) -> DataFrame:
-    """Each row once for each curve, with its `place`: how many candidates sort before it. Queries take up no room."""
+    """Each `_ROW` on each curve, with its `place`: how many candidates sort before it. Queries take up no room."""
 
     def keys(embeddings: pa.Array) -> list[pa.Array]:
         found = curves.keys(matrix(embeddings, len(curves.centre)))
@@ -136,8 +150,8 @@ def _along_curves(rows: DataFrame, curves: Curves, work: WorkTables) -> DataFram
             seen += counts.sum()
 
     keyed = with_computed(rows, F.col("embedding"), "keys array<long>", lambda: keys)
-    keyed = keyed.select(*rows.columns, F.size("embedding").alias("width"), F.posexplode("keys").alias("curve", "key"))
-    order = ["curve", "width", "key", "vec_id", "is_right"]
+    keyed = keyed.select(*_ROW, "width", F.posexplode("keys").alias("curve", "key"))
+    order = ["curve", "width", "key", *_ROW]
     ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     ranged = ranged.drop("key")
     numbered = work.materialize(ranged.mapInArrow(number, f"{ranged.schema.toDDL()}, place long"), "ordered")

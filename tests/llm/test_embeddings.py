@@ -80,6 +80,13 @@ def test_recall_on_queries_beyond_the_calibration_sample(spark, caplog, freedom,
     assert int(re.search(r"reach (\d+) rows", caplog.text)[1]) < widest_reach
 
 
+def test_vectors_that_share_an_id_keep_their_own_places(spark):
+    line = [(number, [float(number), 1.0]) for number in range(600)]
+    table = embeddings(spark, [*line, (1000, [0.25, 1.0]), (1000, [598.5, 1.0])])
+    found = CurveSearch(neighbours=1, curves=2, tile_rows=50).nearest(table.where("vec_id IN (0, 599)"), table)
+    assert_same_rows(found, [(0, 1, 1000, 0.25), (599, 1, 1000, 0.5)])
+
+
 def test_neighbours_among_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [9.0, 9.0]), (4, [1.0, 0.0])]
     table = embeddings(spark, [*rows, (None, [1.0, 0.1]), (5, [1.0, 0.0, 0.0]), *enumerate(UNUSABLE, 10)])
