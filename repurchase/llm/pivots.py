@@ -7,7 +7,7 @@ link, but never reports a false one.
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +54,10 @@ class PivotIndex:
         with WorkTables(embeddings.sparkSession, "pivots") as work:
             classes = vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
             classes = work.materialize(classes.withColumn("version", F.xxhash64("embedding")), "classes")
-            described = work.materialize(self._describe(classes), "described")
-            findings = work.materialize(self._search(described), "findings")
+            with WorkTables(embeddings.sparkSession, "lists") as index:
+                described = index.materialize(self._describe(classes), "described")
+                turns = [work.materialize(self._search(described, turn), "findings") for turn in range(self.listed)]
+            findings = reduce(DataFrame.union, turns)
 
             counted = findings.groupBy("vec_id", "version").agg((F.sum("links") - 1).alias("n_links"))
             counted = classes.join(counted, ["vec_id", "version"]).withColumnRenamed("vec_id", "root")
@@ -86,8 +88,9 @@ class PivotIndex:
 
         return with_computed(classes, F.col("embedding"), "pivots array<int>", lambda: nearest_pivots)
 
-    def _search(self, described: DataFrame) -> DataFrame:
-        first_pivots = F.slice("pivots", 1, self.listed)
+    def _search(self, described: DataFrame, turn: int) -> DataFrame:
+        """Search one in every `listed` lists, so that a turn shuffles about one copy of the vectors."""
+        first_pivots = F.filter(F.slice("pivots", 1, self.listed), lambda pivot: pivot % self.listed == turn)
         lists = described.withColumns({"width": F.size("embedding"), "pivot": F.explode(first_pivots)})
         return compare_in_tiles(
             on_sides(lists, left=True, right=True),
