@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
@@ -15,6 +15,7 @@ from repurchase.ingest.upkeep import missing_rows
 from repurchase.mart import ledger
 from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines, slim_lines
 from repurchase.mart.features import customer_profiles, latest_day, mart_rows
+from repurchase.mart.slices import SHORT_PAGES, rows_near, slices_of, with_slice
 from repurchase.operators.joins import lookup
 
 log = logging.getLogger(__name__)
@@ -27,10 +28,9 @@ _LINE = schemas.record(
 # The tables of a version in the order in which they are written, with the columns that name their folders.
 _TABLES = {
     "lines": (_LINE, {schemas.MONTH_FOLDER: StringType()}),
-    "entries": (ledger.ENTRY, {"bucket": IntegerType()}),
+    "entries": (schemas.extend(ledger.ENTRY, slice=IntegerType()), {"bucket": IntegerType()}),
     "profiles": (schemas.PROFILE, {}),
 }
-_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class IncrementalMart:
     """A mart under `folder` that takes increments of transactions and writes only what they change.
 
     Each increment that brings something new adds a version: its new lines by month, their ledger entries by
-    customer bucket, and the new profiles of their customers. The profiles complete the version, so an interrupted
+    customer slice, and the new profiles of their customers. The profiles complete the version, so an interrupted
     increment is simply applied again. Recency moves with the clock for everyone, so it is computed on reading.
     """
 
@@ -57,18 +57,17 @@ class IncrementalMart:
         """Take in an increment, which is read twice, and tell whether it changed anything.
 
         Repeats are sought only among the lines of the increment's own months. Features are recomputed only for
-        customers who gained a line, from the ledger entries in their buckets. Nobody else is written again.
+        customers who gained a line, from the ledger entries in their slices. Nobody else is written again.
         """
         version = self.version() + 1
         new_lines = self._save_lines(version, missing_rows(_sales(transactions), self._read("lines", version - 1)))
-        buckets = [bucket for (bucket,) in new_lines.select(_bucket()).distinct().collect()]
-        if not buckets:
+        if not (slices := slices_of(new_lines)):
             log.info("The increment holds nothing new.")
             return False
 
         buyers = self._save_entries(version, _entries(new_lines, new_lines)).select("customer_id").distinct()
-        nearby = self._read("entries", version).where(F.col("bucket").isin(buckets))
-        self._complete(version, ledger.book_once(lookup(nearby, buyers, ["customer_id"], "left_semi")))
+        nearby = rows_near(self._read("entries", version), slices)
+        self._complete(version, ledger.book_once(lookup(nearby, buyers, ["customer_id"])))
         return True
 
     def version(self) -> int:
@@ -96,17 +95,17 @@ class IncrementalMart:
         return self._write(version, "lines", lines.withColumn(schemas.MONTH_FOLDER, month_folder()), "invoice_date")
 
     def _save_entries(self, version: int, entries: DataFrame) -> DataFrame:
-        return self._write(version, "entries", entries.withColumn("bucket", _bucket()), "customer_id")
+        return self._write(version, "entries", with_slice(entries), "slice", **SHORT_PAGES)
 
     def _complete(self, version: int, entries: DataFrame) -> None:
         profiles = customer_profiles(ledger.add_up(entries)).select(*schemas.PROFILE.names)
         profiles.write.mode("overwrite").parquet(f"{self.folder}/profiles/version={version}")
         log.info("Saved version %d of the mart in %s.", version, self.folder)
 
-    def _write(self, version: int, table: str, rows: DataFrame, order: str) -> DataFrame:
+    def _write(self, version: int, table: str, rows: DataFrame, order: str, **options: str) -> DataFrame:
         folders, path = list(_TABLES[table][1]), f"{self.folder}/{table}/version={version}"
-        clustered = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, order)
-        clustered.write.parquet(path, mode="overwrite", partitionBy=folders)
+        clustered = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, order, "customer_id")
+        clustered.write.options(**options).parquet(path, mode="overwrite", partitionBy=folders)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _read(self, table: str, newest: int) -> DataFrame:
@@ -137,7 +136,3 @@ def _entries(lines: DataFrame, with_repeats: DataFrame) -> DataFrame:
     """The entries of some lines. `with_repeats` holds the same lines, at best with each invoice together."""
     sums = ledger.add_up(ledger.line_entries(lines))
     return sums.unionByName(ledger.first_appearances(with_repeats), allowMissingColumns=True)
-
-
-def _bucket() -> Column:
-    return F.pmod(F.hash("customer_id"), F.lit(_BUCKETS))

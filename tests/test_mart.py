@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from repurchase import schemas
 from repurchase.errors import FailedCheck, UnreadableInput
-from repurchase.mart import audit, sql, store
+from repurchase.mart import audit, slices, sql, store
 from repurchase.mart.features import customer_mart
 from repurchase.mart.history import backfill_snapshots
 from repurchase.mart.incremental import IncrementalMart
@@ -114,6 +114,25 @@ def test_an_increment_writes_only_its_own_customers_and_opens_only_their_folders
     assert_same_rows(changes, [(0, 2, "updated"), (4, 1, "aged")])
 
 
+def test_reading_a_few_customers_skips_the_pages_of_others(spark, tmp_path):
+    everyone = F.explode(F.sequence(F.lit(1), F.lit(30_000)).cast("array<string>"))
+    IncrementalMart(spark, str(tmp_path)).start(transactions(spark, [line()]).withColumn("customer_id", everyone))
+    entries = spark.read.parquet(f"{tmp_path}/entries")
+    theirs = entries.where("customer_id <= 50")
+    nearby = slices.rows_near(entries, slices.slices_of(theirs))
+    assert set(theirs.collect()) <= set(nearby.collect())
+    scans = nearby._jdf.queryExecution().executedPlan().collectLeaves()
+    scanned = sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+    assert 0 < scanned < entries.count() / 5
+
+
+def test_ranges_leave_out_the_widest_gaps():
+    numbers = [1, 2, 4, 10, 11, 30]
+    assert slices.covering_ranges(numbers, 1) == [(1, 30)]
+    assert slices.covering_ranges(numbers, 3) == [(1, 4), (10, 11), (30, 30)]
+    assert slices.covering_ranges(numbers, 9) == [(1, 2), (4, 4), (10, 11), (30, 30)]
+
+
 def test_backfilling_one_month_replaces_only_that_month(spark, tmp_path):
     rows = [line("1", "1", "2024-01-10 10:00"), line("2", "2", "2024-02-10 10:00")]
     backfill_snapshots(transactions(spark, rows), str(tmp_path))
