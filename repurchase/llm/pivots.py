@@ -1,8 +1,8 @@
-"""Near-duplicate embeddings through a pivot-permutation index (Chávez et al., 2008; Tellez et al., 2011).
+"""Near-duplicate embeddings through an exact search of a pivot-permutation index (Novak and Batko, 2009).
 
-Each vector is described by its nearest reference points, the pivots, in order, and is listed under the first few.
-Vectors that meet in a list and share enough pivots are candidates, and their cosine decides. The index can miss a
-link, but never reports a false one.
+Each vector is described by its nearest reference points, the pivots, and is at home in the list of the first. It also
+visits every list that these pivots cannot rule out (Connor et al., 2016), and there the cosine decides. A list is ruled
+out only if it cannot hold a link, so the choice of pivots affects the work but never the result.
 """
 
 import math
@@ -11,37 +11,38 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repurchase.llm.arrays import lists_of, spanning_links
 from repurchase.llm.columns import with_computed, with_joined
-from repurchase.llm.tiles import compare_in_tiles, on_sides
+from repurchase.llm.tiles import compare_in_tiles
 from repurchase.llm.vectors import directions, matrix, sample_matrix, usable_vectors
 from repurchase.operators.components import connected_components
 from repurchase.storage import WorkTables, materialize
 
 _FINDINGS = "vec_id long, version long, links long, root long"
-_CELLS_AT_ONCE = 2**22
-# Pivots closer than this cosine would swap places at the slightest noise, so only one of them is used.
+_CELLS_AT_ONCE = 2**20
+# Pivots closer than this cosine could hardly rule out each other's lists, so only one of them is used.
 _PIVOT_SPACING = 0.9
+# Keeps rounding errors from ruling out a list.
+_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Vectors link if their cosine is at least `threshold`.
+    """Vectors link if their cosine is at least `threshold`. Every link is found, whatever the other settings are.
 
-    A vector is described by its `described` nearest pivots and listed under the first `listed`; candidates share
-    `min_shared` or more. The pivots are a sample of about four times the square root of the number of vectors, and at
-    most `max_pivots`. The defaults suit thresholds from 0.95; lower ones need more lists and fewer shared pivots.
+    A vector rules out lists by its `described` nearest pivots. The pivots are a sample of one in `tile_rows` vectors,
+    and at most `max_pivots`. Few lists can be ruled out among vectors that fill many dimensions evenly, and the time
+    then grows with the square of their number.
     """
 
     threshold: float = 0.95
     described: int = 24
-    listed: int = 6
-    min_shared: int = 7
     max_pivots: int = 32768
-    tile_rows: int = 1024
+    tile_rows: int = 4096
 
     def near_duplicates(self, embeddings: DataFrame) -> DataFrame:
         """Add `n_links` (other rows linked directly), `component_id` (the smallest vec_id reached) and `kept`.
@@ -56,7 +57,7 @@ class PivotIndex:
             classes = work.materialize(classes.withColumn("version", F.xxhash64("embedding")), "classes")
             with WorkTables(embeddings.sparkSession, "lists") as index:
                 described = index.materialize(self._describe(classes), "described")
-                turns = [work.materialize(self._search(described, turn), "findings") for turn in range(self.listed)]
+                turns = [work.materialize(self._search(lists), "findings") for lists in _in_turns(described)]
             findings = reduce(DataFrame.union, turns)
 
             counted = findings.groupBy("vec_id", "version").agg((F.sum("links") - 1).alias("n_links"))
@@ -73,29 +74,31 @@ class PivotIndex:
         return rooted.withColumns({"component_id": component, "kept": F.col("component_id").isNull()})
 
     def _describe(self, classes: DataFrame) -> DataFrame:
-        wanted = min(self.max_pivots, 4 * math.isqrt(classes.count()) + 1)
-        pivots = _spaced_out(directions(sample_matrix(classes, wanted)).astype(np.float32))
-        shared = classes.sparkSession.sparkContext.broadcast(pivots)
-        count, width = min(self.described, len(pivots)), pivots.shape[1]
-
-        def nearest_pivots(embeddings: pa.Array) -> list[pa.Array]:
-            found = []
-            for part in _row_blocks(directions(matrix(embeddings, width)).astype(np.float32), len(shared.value)):
-                distances = -part @ shared.value.T
-                nearest = np.argpartition(distances, count - 1)[:, :count]
-                found.append(np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(), 1))
-            return [lists_of(np.concatenate(found).astype(np.int32).ravel(), count * np.arange(len(embeddings) + 1))]
-
-        return with_computed(classes, F.col("embedding"), "pivots array<int>", lambda: nearest_pivots)
-
-    def _search(self, described: DataFrame, turn: int) -> DataFrame:
-        """Search one in every `listed` lists, so that a turn shuffles about one copy of the vectors."""
-        first_pivots = F.filter(F.slice("pivots", 1, self.listed), lambda pivot: pivot % self.listed == turn)
-        lists = described.withColumns({"width": F.size("embedding"), "pivot": F.explode(first_pivots)})
+        """Add each vector's `home` list and its `visits`, a bit for each list."""
+        wanted = min(self.max_pivots, classes.count() // self.tile_rows + 1)
+        pivots = _spaced_out(directions(sample_matrix(classes, wanted)))
+        shared, words = classes.sparkSession.sparkContext.broadcast(pivots), len(pivots) // 64 + 1
+
+        def place(embeddings: pa.Array) -> list[np.ndarray | pa.Array]:
+            widths = pc.list_value_length(embeddings).to_numpy()
+            homes, bits = np.zeros(len(widths), np.int32), np.zeros((len(widths), 8 * words), np.uint8)
+            for width in np.unique(widths):
+                for rows in _row_blocks(np.flatnonzero(widths == width), len(shared.value)):
+                    vectors = directions(matrix(embeddings.take(rows)))
+                    homes[rows], visits = _visits(vectors, shared.value, self.threshold, self.described)
+                    packed = np.packbits(visits, axis=1, bitorder="little")
+                    bits[rows, : packed.shape[1]] = packed
+            return [homes, lists_of(bits.view("<i8").ravel(), words * np.arange(len(widths) + 1))]
+
+        return with_computed(classes, F.col("embedding"), "home int, visits array<long>", lambda: place)
+
+    def _search(self, lists: DataFrame) -> DataFrame:
+        """Compare all who visit a list with those who are at home in it."""
+        sides = {"is_left": F.lit(True), "is_right": F.col("pivot") == F.col("home")}
         return compare_in_tiles(
-            on_sides(lists, left=True, right=True),
+            lists.withColumns({"width": F.size("embedding"), **sides}),
             ["width", "pivot"],
-            partial(_verify, threshold=self.threshold, listed=self.listed, min_shared=self.min_shared),
+            partial(_verify, threshold=self.threshold),
             _FINDINGS,
             identity=F.col("version"),
             share=F.lit(1 / self.tile_rows),
@@ -115,34 +118,58 @@ def _row_blocks(rows: np.ndarray, columns: int) -> list[np.ndarray]:
     return np.array_split(rows, 1 + len(rows) * columns // _CELLS_AT_ONCE)
 
 
-def _verify(left: pa.Table, right: pa.Table, threshold: float, listed: int, min_shared: int) -> list[np.ndarray]:
-    """For each left vector with links, the rows on the right that it links to, its own included, and a root."""
-    pivot = left["pivot"][0].as_py()
-    candidates = _candidates(matrix(left["pivots"]), matrix(right["pivots"]), pivot, listed, min_shared)
-    rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-    left, right = left.take(rows), right.take(columns)
-    cosines = directions(matrix(left["embedding"])) @ directions(matrix(right["embedding"])).T
-    ids, versions = left["vec_id"].to_numpy(), left["version"].to_numpy()
-    is_same = versions[:, None] == right["version"].to_numpy()
-    linked = candidates[np.ix_(rows, columns)] & ((cosines >= threshold) | is_same)
-    ones, others = np.nonzero(linked)
-    nodes, roots = spanning_links(ids[ones], right["vec_id"].to_numpy()[others])
-    # The mirrored tile reports the right side, and finds the same roots.
-    root_of = dict(zip(nodes.tolist(), roots.tolist(), strict=True))
-    links = linked @ right["copies"].to_numpy()
-    ids, versions, links = ids[links > 0], versions[links > 0], links[links > 0]
-    return [ids, versions, links, [root_of.get(node, node) for node in ids.tolist()]]
-
-
-def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, listed: int, min_shared: int) -> np.ndarray:
-    """Pairs with enough shared pivots, unless they also meet in the list of a lower pivot."""
-    pivots, local = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right = local[: len(left)], local[len(left) :]
-
-    def shared(depth: int, counts: np.ndarray) -> np.ndarray:
-        holders = np.zeros((len(pivots), len(right)), np.uint8)
-        holders[right[:, :depth], np.arange(len(right))[:, None]] = counts[right[:, :depth]]
-        return sum(holders[column] for column in left[:, :depth].T)
-
-    enough = shared(left.shape[1], pivots >= 0) >= min(min_shared, left.shape[1])
-    return enough & (shared(listed, pivots < pivot) == 0)
+def _visits(vectors: np.ndarray, pivots: np.ndarray, threshold: float, described: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each direction's home list, and whether it visits each list, its own included.
+
+    All who are at home under a pivot lie on its side of the plane halfway to any other pivot. A vector that is further
+    beyond such a plane than a link can span links with none of them.
+    """
+    width = min(vectors.shape[1], pivots.shape[1])
+    cosines = vectors[:, :width] @ pivots[:, :width].T
+    nearest, span = np.argsort(-cosines)[:, :described], math.sqrt(1 - np.clip(threshold, 0, 1) ** 2)
+    homes, lists = nearest[:, :1], np.arange(len(pivots))
+    # Of two lists only one visits the other, and each list receives about half of the others.
+    visits = (homes <= lists) == ((homes + lists) % 2 == 0)
+    for near in nearest.T:
+        gaps = np.sqrt(np.maximum(2 - 2 * pivots[near] @ pivots.T, 0))
+        visits &= np.take_along_axis(cosines, near[:, None], 1) - cosines <= span * gaps + _SLACK
+    return homes.ravel(), visits
+
+
+def _in_turns(described: DataFrame) -> list[DataFrame]:
+    """A row for each visit to a `pivot`, dealt by list into turns that hold about one copy of the vectors each."""
+    visits = F.aggregate("visits", F.lit(0), lambda total, word: total + F.bit_count(word))
+    turns = math.ceil(described.agg(F.avg(visits)).first()[0] or 1)
+
+    def visits_in(turn: int) -> DataFrame:
+        lists = F.sequence(F.lit(turn), 64 * F.size("visits") - 1, F.lit(turns))
+        visited = F.filter(lists, lambda pivot: F.bit_get(F.get("visits", F.shiftright(pivot, 6)), pivot % 64) == 1)
+        return described.withColumn("pivot", F.explode(visited)).drop("visits")
+
+    return [visits_in(turn) for turn in range(turns)]
+
+
+def _verify(left: pa.Table, right: pa.Table, threshold: float) -> list[np.ndarray]:
+    """For each vector with links, the rows on the other side that it links to, its own included, and a root."""
+    both = pa.concat_tables([left, right])
+    ids, versions, copies = (both[name].to_numpy() for name in ("vec_id", "version", "copies"))
+    vectors, is_guest = directions(matrix(both["embedding"])), both["home"].to_numpy() != both["pivot"].to_numpy()
+    # Single precision makes a shortlist that allows for its rounding errors, and double precision decides.
+    rough, bar = vectors.astype(np.float32), min(threshold, 1) - (vectors.shape[1] + 4) * 2**-23
+    links, groups = np.zeros(len(both), np.int64), np.arange(len(both))
+    for block in _row_blocks(np.arange(len(left)), len(right)):
+        close = rough[block] @ rough[len(left) :].T >= bar
+        rows, columns = block[close.any(axis=1)], len(left) + np.flatnonzero(close.any(axis=0))
+        linked = (vectors[rows] @ vectors[columns].T >= threshold) | (versions[rows, None] == versions[columns])
+        links[rows] += linked @ copies[columns]
+        # Two vectors of one list meet again with their sides swapped, but a guest's visit is not returned.
+        links[columns] += (copies[rows] * is_guest[rows]) @ linked
+        ones, others = np.nonzero(linked & (groups[rows, None] != groups[columns]))
+        joined, targets = spanning_links(groups[rows[ones]], groups[columns[others]])
+        renamed = np.arange(len(both))
+        renamed[joined] = targets
+        groups = renamed[groups]
+    roots = ids.copy()
+    np.minimum.at(roots, groups, ids)
+    found = np.bincount(groups)[groups] > 1
+    return [ids[found], versions[found], links[found], roots[groups[found]]]

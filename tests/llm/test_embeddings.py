@@ -39,6 +39,29 @@ def test_links_near_the_threshold_and_in_a_hot_group(spark):
     assert sum((row.n_links, row.component_id) != expected[row.vec_id] for row in found) <= 4
 
 
+@pytest.mark.parametrize("index", [PivotIndex(), PivotIndex(tile_rows=400)], ids=["default", "small tiles"])
+def test_every_link_in_a_dense_topic_is_found(spark, index):
+    random = np.random.default_rng(3)
+    scattered = directions(random.normal(size=(1500, 64)))
+    topic = turned(scattered[[0] * 1500], math.sqrt(0.8), random)
+    vectors = np.concatenate([scattered, topic, turned(topic, 0.9501, random), topic[:100]])
+    expected = [(row, int(links), root) for row, (links, root) in brute_force.cosine_groups(vectors).items()]
+    found = index.near_duplicates(embeddings(spark, vectors))
+    assert_same_rows(found.select("vec_id", "n_links", "component_id"), expected)
+
+
+def test_lists_that_are_ruled_out_hold_no_link(spark):
+    random = np.random.default_rng(4)
+    base = directions(random.normal(size=(1000, 6)))
+    near, far = turned(base[:700], 0.95 + 1e-6, random), turned(base[700:], 0.95 - 1e-6, random)
+    vectors = np.concatenate([base, near, far])
+    # Longer than the pivots, and opposite in the part that the pivots see.
+    longer = [(5000, [0.1, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0]), (5001, [-0.1, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0])]
+    expected = [(row, int(links), root) for row, (links, root) in brute_force.cosine_groups(vectors).items()]
+    found = PivotIndex(tile_rows=20).near_duplicates(embeddings(spark, [*enumerate(vectors.tolist()), *longer]))
+    assert_same_rows(found.select("vec_id", "n_links", "component_id"), [*expected, (5000, 1, 5000), (5001, 1, 5000)])
+
+
 def test_near_duplicates_among_odd_rows(spark):
     cases = [
         *((10 + number, vector, 0, 10 + number) for number, vector in enumerate(UNUSABLE * 2)),
