@@ -26,7 +26,6 @@ from repurchase.llm.words import WordMemo
 log = logging.getLogger(__name__)
 
 _PASSES = 3
-_SENTENCES_PER_PASS = 3000
 _TELLING = 3.0
 _STEM_LENGTH = 5
 _EVIDENCE = 3
@@ -53,9 +52,19 @@ class ToxicityModel:
     calibration: np.ndarray
 
     @classmethod
-    def fit(cls, sample: DataFrame, landmarks: int = 256, sample_bytes: int = 16 * 2**20) -> Self:
+    def fit(
+        cls,
+        sample: DataFrame,
+        landmarks: int = 256,
+        sample_bytes: int = 16 * 2**20,
+        sample_sentences: int | None = 3000,
+    ) -> Self:
         """Learn from at most `sample_bytes` of a bounded sample of (text, label), where 1 is toxic and 0 is clean.
 
+        Each pass of the machine draws at most `sample_sentences` of the toxic sentences afresh. The clean ones start as
+        a draw of that size, and each pass adds up to as many that look worst. With None, every pass learns from all
+        of both, in memory that grows with their number times `landmarks`.
+
         Without words of both kinds, the model gives every text the share of toxic labels, pulled towards a half.
         """
         texts, labels = collect_labelled(sample.dropna(), sample_bytes)
@@ -64,7 +73,7 @@ class ToxicityModel:
             log.warning("No toxic and clean texts to tell apart; all texts get the same score.")
             odds = (sum(labels) + 1) / (len(labels) - sum(labels) + 1)
             return cls([], np.zeros(0), -1.0, np.append(np.zeros(_EVIDENCE), np.log(odds)))
-        weights, bias, margins = lessons.fit_machine(chosen)
+        weights, bias, margins = lessons.fit_machine(chosen, sample_sentences)
         return cls(chosen, weights, bias, fit_logistic(_evidence(margins, lessons.sentences), lessons.is_toxic))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -125,7 +134,7 @@ class _Lessons:
         common = np.argsort(-np.bincount(self._words), kind="stable")[: count // 8]
         return sorted({self._vocabulary[word] for word in [*leaning, *common]} - {""})
 
-    def fit_machine(self, landmarks: list[str]) -> tuple[np.ndarray, float, np.ndarray]:
+    def fit_machine(self, landmarks: list[str], sample_sentences: int | None) -> tuple[np.ndarray, float, np.ndarray]:
         """The weights, the bias and the margins of all sentences.
 
         Toxic are the sentences of toxic texts that hold a telling word, and the worst one of each. If most toxic texts
@@ -141,11 +150,11 @@ class _Lessons:
         telling, clean = np.flatnonzero(in_toxic & (margins > _TELLING)), np.flatnonzero(~in_toxic)
         explained = np.unique(self._text_of_sentence[telling])
         trusted = explained if 2 * len(explained) > self.is_toxic.sum() else np.flatnonzero(self.is_toxic)
-        negatives = random.permutation(clean)[:_SENTENCES_PER_PASS]
+        negatives = random.permutation(clean)[:sample_sentences]
         for _ in range(_PASSES):
             worst = np.lexsort([-margins, self._text_of_sentence])[self.sentences.first_sentences[trusted]]
-            positives = random.permutation(np.union1d(telling, worst))[:_SENTENCES_PER_PASS]
-            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:_SENTENCES_PER_PASS]])
+            positives = random.permutation(np.union1d(telling, worst))[:sample_sentences]
+            negatives = np.union1d(negatives, clean[np.argsort(-margins[clean], kind="stable")[:sample_sentences]])
             toxic = self._kernel_rows(positives, kernel)
             rows = [toxic, toxic + self._disguises(positives, kernel, random), self._kernel_rows(negatives, kernel)]
             solution = fit_svm(np.concatenate(rows) @ nystroem, np.repeat([True, True, False], list(map(len, rows))))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from repurchase.llm.linear import fit_svm
 from repurchase.llm.string_kernel import DECAY, DEGREE, MAX_GAP, LandmarkKernel, plain, split_sentences
 from repurchase.llm.toxicity import ToxicityModel, labelled_texts
 from repurchase.sources.tables import small_table
@@ -76,6 +77,22 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert clean < 0.3 and toxic >= 0.7
 
 
+@pytest.mark.parametrize(("bound", "learned"), [(50, 50), (3100, 3100), (None, 3200)])
+def test_the_caller_sets_how_many_sentences_are_learned(spark, monkeypatch, bound, learned):
+    random, passes = Random(15), []
+
+    def counting_svm(features: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+        passes.append(is_toxic.sum())
+        return fit_svm(features, is_toxic)
+
+    monkeypatch.setattr("repurchase.llm.toxicity.fit_svm", counting_svm)
+    clean = [(prose(random, 30), 0) for _ in range(800)]
+    toxic = [("\n".join(f"{insult} {number}" for insult in INSULTS * 4), 1) for number in range(200)]
+    ToxicityModel.fit(small_table(spark, clean + toxic, "text string, label int"), sample_sentences=bound)
+    # Each toxic sentence is learned as it stands and in disguise.
+    assert set(passes) == {2 * learned}
+
+
 def test_labels_that_are_null_repeated_or_in_conflict(spark):
     docs = documents(spark, with_odd_rows(list("abcde")))
     labels = [(0, 0), (0, 1), (2, 0), (2, 0), (3, None), (5, 1), (404, 1), (None, 1)]
