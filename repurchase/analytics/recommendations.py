@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repurchase.functions.customers import SEED
@@ -18,6 +18,7 @@ from repurchase.functions.times import invoice_day
 from repurchase.mart.cleanse import sale_lines
 from repurchase.mart.features import latest_day
 from repurchase.mart.history import HORIZON_DAYS
+from repurchase.operators.joins import lookup
 from repurchase.operators.ranking import top_per_group, with_position
 from repurchase.session import partitions_for, ship_with_tasks
 from repurchase.sources.tables import small_table
@@ -27,10 +28,15 @@ ship_with_tasks(__name__)
 
 _OFFER = ["customer_id", "stock_code"]
 _TILE_SIDE = 16_384
+_LEAST_CUSTOMERS_PER_TILE = 1024
 _CUSTOMERS_AT_ONCE = 256
+_PRODUCTS_AT_ONCE = 256
+_ROUNDING_SLACK = 1e-11
 _LEAST_PURCHASES_PER_BLOCK = 50_000
 _MOST_PURCHASES_PER_BLOCK = 5_000_000
 
+_Arrays = tuple[np.ndarray, ...]
+
 
 @dataclass(frozen=True, eq=False)
 class Tastes:
@@ -65,26 +71,34 @@ class Tastes:
     def offers(self, per_customer: int = 10, tile_side: int = _TILE_SIDE) -> DataFrame:
         """Each customer's best-scoring products in the whole catalogue, among those that they have not bought.
 
-        A tile scores a block of customers against a block of products and keeps only the best. Each purchase lies in
-        one tile, so even a wholesaler's are spread out.
+        No score exceeds the product of its two vectors' lengths, so products are tried from the longest down, and a
+        customer stops where nothing can reach their last offer any more (Teflioudi, Gemulla and Mykytiuk, 2015). All
+        customers visit the first `tile_side` products, and later blocks only if these are within reach. The result is
+        that of scoring every pair, and so is the time if all products are equally long.
         """
-        sides = {"customer": self.customer_factors, "product": self.product_factors}
-        blocks = {side: max(1, math.ceil(factors.count() / tile_side)) for side, factors in sides.items()}
-
-        def tiles(side: str) -> Column:
-            every_block = F.sequence(F.lit(0), F.lit(blocks[side] - 1))
-            return F.explode(F.when(F.col(side).isNull(), every_block).otherwise(F.array(F.col(side) % blocks[side])))
-
-        rows = self.owned
-        for side, factors in sides.items():
-            rows = rows.unionByName(factors.withColumnRenamed("id", side), allowMissingColumns=True)
-        scored = (
-            rows.withColumn("row", tiles("customer"))
-            .withColumn("column", tiles("product"))
-            .groupBy("row", "column")
-            .applyInArrow(lambda tile: _best_in_tile(tile, per_customer), "customer long, product long, score double")
+        spark, order = self.owned.sparkSession, [F.desc("score"), "product"]
+        rows = partitions_for(spark, self.customer_factors.count(), _LEAST_CUSTOMERS_PER_TILE, tile_side)
+        customers, products = _measured(self.customer_factors, "customer"), _measured(self.product_factors, "product")
+        products = with_position(products, [F.desc("length"), "product"], "place")
+        products = products.withColumn("column", F.floor((F.col("place") - 1) / tile_side))
+
+        longest = products.where(F.col("column") == 0)
+        everyone = customers.withColumns({"column": F.lit(0), "floor": F.lit(-math.inf)})
+        owned = self.owned.join(F.broadcast(longest.select("product", "column")), "product")
+        scored = materialize(_best_in_tiles(everyone, longest, owned, rows, per_customer), "offers")
+
+        last_offer = F.when(F.count("*") == per_customer, F.min("score")).alias("floor")
+        floors = customers.join(scored.groupBy("customer").agg(last_offer), "customer", "left")
+        others = products.where(F.col("column") > 0)
+        blocks = others.groupBy("column").agg(F.max("length").alias("longest"))
+        visits = floors.withColumn("floor", F.coalesce("floor", F.lit(-math.inf))).join(
+            F.broadcast(blocks), F.col("length") * F.col("longest") + _ROUNDING_SLACK >= F.col("floor")
         )
-        best = top_per_group(scored, ["customer"], [F.desc("score"), "product"], per_customer, "offer_rank")
+        if not (visits := materialize(visits, "visits")).isEmpty():
+            owned = lookup(self.owned, visits.select("customer").distinct(), ["customer"])
+            owned = lookup(owned, others.select("product", "column"), ["product"])
+            scored = scored.union(_best_in_tiles(visits, others, owned, rows, per_customer))
+        best = top_per_group(scored, ["customer"], order, per_customer, "offer_rank")
         named = best.join(self.customers, "customer").join(self.products, "product")
         return named.select(*_OFFER, "offer_rank", "score")
 
@@ -98,26 +112,80 @@ def recommend_with_hindsight(transactions: DataFrame, days_ago: int = HORIZON_DA
     return offers.join(later, _OFFER, "left").fillna({"bought_later": False})
 
 
+def _measured(factors: DataFrame, side: str) -> DataFrame:
+    squares = F.aggregate(F.col("features").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    return factors.select(F.col("id").cast("long").alias(side), "features", F.sqrt(squares).alias("length"))
+
+
+def _best_in_tiles(visits: DataFrame, products: DataFrame, owned: DataFrame, rows: int, count: int) -> DataFrame:
+    """The best products of each `column` that a customer visits, as far as they may reach the visit's `floor`.
+
+    A tile joins one of `rows` blocks of customers with a column. Each purchase lies in one tile, so even a wholesaler's
+    are spread out, and products are copied only to tiles that have visitors.
+    """
+    row = (F.col("customer") % rows).alias("row")
+    visits = visits.select(row, "column", "customer", "features", "length", "floor")
+    tiles = visits.select("row", "column").distinct()
+    copies = products.select("column", "product", "features", "length").join(F.broadcast(tiles), "column")
+    return (
+        visits.unionByName(copies, allowMissingColumns=True)
+        .unionByName(owned.select(row, "column", "customer", "product"), allowMissingColumns=True)
+        .groupBy("row", "column")
+        .applyInArrow(lambda tile: _best_in_tile(tile, count), "customer long, product long, score double")
+    )
+
+
 def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
     """A row without a product holds a customer's factors, one without a customer a product's, any other a purchase."""
-    customers, tastes = _factors(tile.filter(pc.field("product").is_null()), "customer")
-    products, traits = _factors(tile.filter(pc.field("customer").is_null()), "product")
-    owned = tile.filter(pc.field("features").is_null()).sort_by("customer")
-    owners, goods = np.searchsorted(customers, owned["customer"]), np.searchsorted(products, owned["product"])
-    found = [(customers[:0], products[:0], np.zeros(0))]
-    for first in range(0, len(customers) if len(products) else 0, _CUSTOMERS_AT_ONCE):
-        # Rounding keeps the last bits of a matrix product from deciding between products that are alike.
-        scores = (tastes[first : first + _CUSTOMERS_AT_ONCE] @ traits.T).round(12)
+    visitors = tile.filter(pc.field("product").is_null())
+    goods = tile.filter(pc.field("customer").is_null()).sort_by([("length", "descending")])
+    purchases = tile.filter(pc.field("features").is_null())
+    places = [pc.index_in(purchases[side], rows[side]) for side, rows in (("customer", visitors), ("product", goods))]
+    owners, owned = (side.to_numpy() for side in pa.table(places, ["who", "what"]).drop_null().sort_by("who").columns)
+    catalogue = goods["product"].to_numpy(), _factors(goods), goods["length"].to_numpy()
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for first in range(0, len(visitors) if count > 0 else 0, _CUSTOMERS_AT_ONCE):
         theirs = slice(*np.searchsorted(owners, [first, first + _CUSTOMERS_AT_ONCE]))
-        scores[owners[theirs] - first, goods[theirs]] = -np.inf
-        for _ in range(count):
-            best = scores.argmax(axis=1)
-            rows = np.flatnonzero(np.isfinite(scores[np.arange(len(best)), best]))
-            found.append((customers[first + rows], products[best[rows]], scores[rows, best[rows]]))
-            scores[rows, best[rows]] = -np.inf
+        bought = owners[theirs] - first, owned[theirs]
+        found.append(_search(visitors.slice(first, _CUSTOMERS_AT_ONCE), catalogue, bought, count))
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["customer", "product", "score"])
 
 
-def _factors(rows: pa.Table, side: str) -> tuple[np.ndarray, np.ndarray]:
-    ordered = rows.sort_by(side)
-    return ordered[side].to_numpy(), np.array(ordered["features"].to_numpy().tolist(), float)
+def _search(visitors: pa.Table, catalogue: _Arrays, bought: _Arrays, count: int) -> _Arrays:
+    """Go down a catalogue of ever shorter products while one may still rank. `bought` pairs places in both."""
+    (products, traits, product_lengths), (owners, owned) = catalogue, bought
+    tastes, lengths, floors = _factors(visitors), visitors["length"].to_numpy(), visitors["floor"].to_numpy()
+    best, offers = np.full((len(visitors), count), -np.inf), np.zeros((len(visitors), count), np.int64)
+    for first in range(0, len(products), _PRODUCTS_AT_ONCE):
+        floors = np.maximum(floors, best[:, -1])
+        is_open = lengths * product_lengths[first] + _ROUNDING_SLACK >= floors
+        if not len(rows := np.flatnonzero(is_open)):
+            break
+        batch = slice(first, first + _PRODUCTS_AT_ONCE)
+        scores = tastes[rows] @ traits[batch].T
+        here = (owned >= batch.start) & (owned < batch.stop) & is_open[owners]
+        scores[np.searchsorted(rows, owners[here]), owned[here] - first] = -np.inf
+        gains = scores.max(axis=1) + _ROUNDING_SLACK >= floors[rows]
+        rows = rows[gains]
+        best[rows], offers[rows] = _improved(best[rows], offers[rows], scores[gains], products[batch])
+    found = np.isfinite(best)
+    return visitors["customer"].to_numpy()[found.nonzero()[0]], offers[found], best[found]
+
+
+def _improved(best: np.ndarray, offers: np.ndarray, scores: np.ndarray, products: np.ndarray) -> _Arrays:
+    """Each row's `best` scores and their `offers` once more products are taken in. Ties go to the smaller product."""
+    ascending, rows, count = np.argsort(products), np.arange(len(scores)), best.shape[1]
+    # Rounding keeps the last bits of a matrix product from deciding between products that are alike.
+    scores, products = scores.take(ascending, axis=1).round(12), products[ascending]
+    best, offers = np.tile(best, 2), np.tile(offers, 2)
+    for place in range(count, 2 * count):
+        top = scores.argmax(axis=1)
+        best[:, place], offers[:, place] = scores[rows, top], products[top]
+        scores[rows, top] = -np.inf
+    order = np.lexsort((offers, -best))[:, :count]
+    return np.take_along_axis(best, order, 1), np.take_along_axis(offers, order, 1)
+
+
+def _factors(rows: pa.Table) -> np.ndarray:
+    values = pc.list_flatten(rows["features"]).to_numpy().astype(float)
+    return values.reshape(len(rows), len(values) // max(1, len(rows)))

@@ -6,9 +6,10 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from repurchase.analytics import affinity, queries
+from repurchase.analytics import affinity, queries, recommendations
 from repurchase.analytics.baskets import Baskets
 from repurchase.analytics.recommendations import Tastes
 from repurchase.mart.sql import DATED_LINES
@@ -99,6 +100,33 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark):
         assert list(own_offers.score) == best and [scores[code] for code in own_offers.stock_code] == best
 
 
+def test_products_out_of_reach_are_not_scored_and_ties_go_to_the_first(monkeypatch):
+    random, scored = np.random.default_rng(3), []
+    tastes = np.vstack([random.integers(1, 4, (300, 3)), np.zeros(3)])
+    traits = random.integers(0, 4, (5000, 3)) * np.where(np.arange(5000) % 20, 1 / 64, 1)[:, None]
+    owned = [(customer, int(product)) for customer in range(301) for product in 20 * random.integers(0, 250, 30)]
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            scored.append(len(self) * other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    def side(name: str, vectors: np.ndarray) -> pa.Table:
+        columns = [range(len(vectors)), list(vectors), np.linalg.norm(vectors, axis=1), [-np.inf] * len(vectors)]
+        return pa.table(columns, [name, "features", "length", "floor"])
+
+    parts = [side("customer", tastes), side("product", traits), pa.table(list(zip(*owned)), ["customer", "product"])]
+    factors = recommendations._factors
+    monkeypatch.setattr(recommendations, "_factors", lambda rows: factors(rows).view(Counted))
+    offers = recommendations._best_in_tile(pa.concat_tables(parts, promote_options="default"), 10)
+
+    scores = tastes @ traits.T
+    scores[tuple(zip(*owned))] = -np.inf
+    best = np.argsort(-scores, kind="stable")[:, :10].tolist()
+    assert_same_rows(offers, [(who, what, float(scores[who, what])) for who in range(301) for what in best[who]])
+    assert 0 < sum(scored) < scores.size / 10
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_shop):
     purchases = f"SELECT DISTINCT customer_id, stock_code, age >= 90 FROM ({DATED_LINES}) WHERE stock_code IS NOT NULL"
     before, after = defaultdict(set), defaultdict(set)
