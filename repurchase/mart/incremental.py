@@ -17,6 +17,7 @@ from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines, sl
 from repurchase.mart.features import customer_profiles, latest_day, mart_rows
 from repurchase.mart.slices import SHORT_PAGES, rows_near, slices_of, with_slice
 from repurchase.operators.joins import lookup
+from repurchase.operators.sizing import per_customer, small_tasks
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,9 @@ _LINE = schemas.record(
     **{name: schemas.CLEAN_LINE[name].dataType for name in _LINE_COLUMNS}, **dict.fromkeys(FINGERPRINT, LongType())
 )
 
+# In this order an entry differs little from the one before, so files and later shuffles compress well.
+_ENTRY_ORDER = ("customer_id", "items", "day", "invoice_no", "stock_code")
+
 # The tables of a version in the order in which they are written, with the columns that name their folders.
 _TABLES = {
     "lines": (_LINE, {schemas.MONTH_FOLDER: StringType()}),
@@ -49,8 +53,9 @@ class IncrementalMart:
         """Save the mart of `transactions` as version 0. If an earlier run has saved one, do nothing and say so."""
         if self._complete_versions():
             return False
-        lines = self._save_lines(0, slim_lines(transactions, *_LINE_COLUMNS))
-        self._complete(0, self._save_entries(0, _entries(lines, sale_lines(transactions))))
+        with small_tasks(self.spark):
+            lines = self._save_lines(0, _sales(transactions))
+        self._complete(0, _profiles(self._save_entries(0, lines)))
         return True
 
     def apply(self, transactions: DataFrame) -> bool:
@@ -65,9 +70,9 @@ class IncrementalMart:
             log.info("The increment holds nothing new.")
             return False
 
-        buyers = self._save_entries(version, _entries(new_lines, new_lines)).select("customer_id").distinct()
+        buyers = self._save_entries(version, new_lines).select("customer_id").distinct()
         nearby = rows_near(self._read("entries", version), slices)
-        self._complete(version, ledger.book_once(lookup(nearby, buyers, ["customer_id"])))
+        self._complete(version, _merged_profiles(nearby, buyers))
         return True
 
     def version(self) -> int:
@@ -92,20 +97,23 @@ class IncrementalMart:
         return storage.count(self.spark, f"{self.folder}/profiles/version=*/_SUCCESS")
 
     def _save_lines(self, version: int, lines: DataFrame) -> DataFrame:
-        return self._write(version, "lines", lines.withColumn(schemas.MONTH_FOLDER, month_folder()), "invoice_date")
+        """Lines are saved without a shuffle. Repeats among them do no harm to the search for what is new."""
+        by_month = lines.withColumn(schemas.MONTH_FOLDER, month_folder())
+        return self._write(version, "lines", by_month, ["invoice_date", "customer_id"])
 
-    def _save_entries(self, version: int, entries: DataFrame) -> DataFrame:
-        return self._write(version, "entries", with_slice(entries), "slice", **SHORT_PAGES)
+    def _save_entries(self, version: int, lines: DataFrame) -> DataFrame:
+        entries = per_customer(with_slice(lines).drop("bucket"), lambda some: _entries(some, "slice"), order="slice")
+        return self._write(version, "entries", with_slice(entries), ["slice", *_ENTRY_ORDER], **SHORT_PAGES)
 
-    def _complete(self, version: int, entries: DataFrame) -> None:
-        profiles = customer_profiles(ledger.add_up(entries)).select(*schemas.PROFILE.names)
+    def _complete(self, version: int, profiles: DataFrame) -> None:
+        profiles = profiles.select(*schemas.PROFILE.names)
         profiles.write.mode("overwrite").parquet(f"{self.folder}/profiles/version={version}")
         log.info("Saved version %d of the mart in %s.", version, self.folder)
 
-    def _write(self, version: int, table: str, rows: DataFrame, order: str, **options: str) -> DataFrame:
+    def _write(self, version: int, table: str, rows: DataFrame, order: list[str], **options: str) -> DataFrame:
         folders, path = list(_TABLES[table][1]), f"{self.folder}/{table}/version={version}"
-        clustered = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, order, "customer_id")
-        clustered.write.options(**options).parquet(path, mode="overwrite", partitionBy=folders)
+        clustered = rows.sortWithinPartitions(*folders, *order)
+        clustered.write.options(**options).parquet(path, mode="overwrite", partitionBy=folders, compression="zstd")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _read(self, table: str, newest: int) -> DataFrame:
@@ -117,12 +125,12 @@ class IncrementalMart:
 def marts_before_and_after(stored: DataFrame, increment: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The mart of the stored transactions, and that with an increment taken in. Both come from one set of entries."""
     sums = slim_lines(stored, "customer_id", "invoice_date", "total_amount")
-    entries = storage.materialize(_entries(sums, sale_lines(stored)), "entries")
+    entries = storage.materialize(_spread_entries(sums, sale_lines(stored)), "entries")
     before = storage.materialize(customer_profiles(ledger.add_up(entries)), "profiles")
 
     new_lines = storage.materialize(missing_rows(_sales(increment), _sales(stored)), "new-lines")
     buyers = new_lines.select("customer_id").distinct()
-    theirs = lookup(entries, buyers, ["customer_id"], "left_semi").unionByName(_entries(new_lines, new_lines))
+    theirs = lookup(entries, buyers, ["customer_id"], "left_semi").unionByName(_spread_entries(new_lines, new_lines))
     changed = storage.materialize(customer_profiles(ledger.add_up(ledger.book_once(theirs))), "profiles")
     after = changed.unionByName(before.join(changed, "customer_id", "left_anti"))
     return mart_rows(before, latest_day(before, "last_day")), mart_rows(after, latest_day(after, "last_day"))
@@ -132,7 +140,20 @@ def _sales(transactions: DataFrame) -> DataFrame:
     return fingerprinted_lines(transactions.where(is_sale()), *_LINE_COLUMNS)
 
 
-def _entries(lines: DataFrame, with_repeats: DataFrame) -> DataFrame:
+def _entries(lines: DataFrame, *keep: str) -> DataFrame:
+    return ledger.all_entries(lines.select(*_LINE.names, *keep).distinct(), *keep)
+
+
+def _profiles(entries: DataFrame) -> DataFrame:
+    return customer_profiles(ledger.add_up(entries))
+
+
+def _merged_profiles(entries: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The profiles of `buyers`, from entries that were made from separate sets of lines."""
+    return per_customer(entries, lambda theirs: _profiles(ledger.book_once(theirs)), among=buyers)
+
+
+def _spread_entries(lines: DataFrame, with_repeats: DataFrame) -> DataFrame:
     """The entries of some lines. `with_repeats` holds the same lines, at best with each invoice together."""
     sums = ledger.add_up(ledger.line_entries(lines))
     return sums.unionByName(ledger.first_appearances(with_repeats), allowMissingColumns=True)

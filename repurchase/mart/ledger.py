@@ -53,13 +53,7 @@ def activity_ledger(transactions: DataFrame) -> DataFrame:
 
 def line_entries(lines: DataFrame) -> DataFrame:
     """An entry with the `LINE_MEASURES` of each clean line."""
-    return lines.select(
-        "customer_id",
-        invoice_day().alias("day"),
-        F.lit(1).alias("lines"),
-        F.col("total_amount").alias("amount"),
-        F.hour("invoice_date").alias("hours"),
-    )
+    return lines.withColumns(_line_measures()).select("customer_id", invoice_day().alias("day"), *LINE_MEASURES)
 
 
 def first_appearances(lines: DataFrame) -> DataFrame:
@@ -78,10 +72,24 @@ def first_appearances(lines: DataFrame) -> DataFrame:
     )
 
 
-def book_once(entries: DataFrame) -> DataFrame:
+def all_entries(lines: DataFrame, *keep: str) -> DataFrame:
+    """The entries of distinct lines from one aggregation, with the properties of their customers named in `keep`."""
+
+    def entry(**values: Column) -> Column:
+        return F.struct(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ENTRY.fields[2:]))
+
+    def booking(measure: str, identifiers: tuple[str, ...]) -> Column:
+        counts = dict.fromkeys(DISTINCT_MEASURES, F.lit(0)) | {measure: all_present(*identifiers)}
+        return entry(**counts, **{name: F.col(name) for name in identifiers})
+
+    entries = F.array(entry(**_line_measures()), *(booking(*thing) for thing in DISTINCT_MEASURES.items()))
+    return book_once(lines.select("customer_id", *keep, invoice_day().alias("day"), F.inline(entries)), *keep)
+
+
+def book_once(entries: DataFrame, *keep: str) -> DataFrame:
     """Merge entries that were made from separate sets of lines, so that a thing found in several counts once."""
     day_of_sums = F.when(F.col("lines").isNotNull(), F.col("day")).alias("day_of_sums")
-    return entries.groupBy("customer_id", day_of_sums, *IDENTIFIERS, *DISTINCT_MEASURES).agg(
+    return entries.groupBy("customer_id", *keep, day_of_sums, *IDENTIFIERS, *DISTINCT_MEASURES).agg(
         F.min("day").alias("day"), *(F.sum(name).alias(name) for name in LINE_MEASURES)
     )
 
@@ -126,6 +134,10 @@ def additive_totals() -> dict[str, Column]:
     }
 
 
+def _line_measures() -> dict[str, Column]:
+    return {"lines": F.lit(1), "amount": F.col("total_amount"), "hours": F.hour("invoice_date")}
+
+
 def _interval_totals() -> dict[str, Column]:
     """Purchases of one day are zero days apart, so only the gaps between purchase days have to be looked at."""
     closing_interval = F.when(F.col("purchases") > 1, 0).otherwise(F.col("gap"))

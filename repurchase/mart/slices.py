@@ -31,12 +31,20 @@ def slices_of(rows: DataFrame) -> list[int]:
 
 
 def rows_near(table: DataFrame, slices: Sequence[int]) -> DataFrame:
-    """All rows of one or more ascending slices, along with those that lie in the narrowest gaps between them."""
-    parts = []
+    """All rows of one or more ascending slices, along with those that lie in the narrowest gaps between them.
+
+    Where that is most of a bucket, the bucket is read whole, which costs less than testing its rows against the ranges.
+    """
+    parts, whole = [], []
     for bucket, wanted in groupby(slices, lambda number: number // _SLICES_PER_BUCKET):
         ranges = covering_ranges(list(wanted), _RANGES_PER_BUCKET)
+        if sum(last - first + 1 for first, last in ranges) > _SLICES_PER_BUCKET * 3 // 4:
+            whole.append(bucket)
+            continue
         bounds = " OR ".join(f"slice >= {first} AND slice <= {last}" for first, last in ranges)
         parts.append(table.where(f"bucket = {bucket} AND ({bounds})"))
+    if whole:
+        parts.append(table.where(F.col("bucket").isin(whole)))
     return reduce(DataFrame.union, parts)
 
 

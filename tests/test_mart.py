@@ -126,6 +126,12 @@ def test_reading_a_few_customers_skips_the_pages_of_others(spark, tmp_path):
     assert 0 < scanned < entries.count() / 5
 
 
+def test_a_bucket_that_is_mostly_wanted_is_read_whole(spark):
+    table = slices.with_slice(spark.range(3000).toDF("customer_id"))
+    wanted = [*range(0, 4096, 2), table.where("bucket = 1").first().slice]
+    assert_same_rows(slices.rows_near(table, wanted), table.where(f"bucket = 0 OR slice = {wanted[-1]}"))
+
+
 def test_ranges_leave_out_the_widest_gaps():
     numbers = [1, 2, 4, 10, 11, 30]
     assert slices.covering_ranges(numbers, 1) == [(1, 30)]
