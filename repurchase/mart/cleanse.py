@@ -10,6 +10,7 @@ from repurchase import schemas
 from repurchase.functions.customers import checked_customer_number, names_customer
 from repurchase.functions.rows import FINGERPRINT, fingerprint, is_finite
 from repurchase.functions.times import invoice_month
+from repurchase.operators.sizing import deal
 from repurchase.sources.tables import overwrite_table
 
 # Invoice numbers of cancellations start with this letter, in upper case.
@@ -17,6 +18,9 @@ CANCELLATION_PREFIX = "C"
 
 CLEAN, REPEAT = "clean", "repeat"
 
+# Repeats agree in these columns, and few other rows do.
+LINE_KEY = ("invoice_date", "invoice_no", "customer_id", "stock_code")
+
 
 def is_cancellation() -> Column:
     """Whether a row takes back an earlier sale."""
@@ -56,7 +60,7 @@ def as_lines(rows: DataFrame) -> DataFrame:
 
 def clean_lines(transactions: DataFrame) -> DataFrame:
     """Each sale once. Repeats are judged on the stored values, before the customer id becomes a number."""
-    return as_lines(transactions.select(*schemas.TRANSACTION.names).where(is_sale()).distinct())
+    return as_lines(_with_repeats_together(transactions).where(is_sale()).distinct())
 
 
 def fingerprinted_lines(rows: DataFrame, *columns: str) -> DataFrame:
@@ -107,3 +111,9 @@ def report_rejects(transactions: DataFrame, rejects_path: str) -> DataFrame:
         .where(F.col("row_count") > 0)
         .withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("invoice_month")))
     )
+
+
+def _with_repeats_together(transactions: DataFrame) -> DataFrame:
+    """Repeats are too rare to be worth seeking ahead of the shuffle, where a task would hold all that it reads."""
+    rows = transactions.select(*schemas.TRANSACTION.names)
+    return rows if rows.isStreaming else deal(rows, LINE_KEY, rows.count())

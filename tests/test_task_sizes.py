@@ -6,11 +6,11 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame
 
-from repurchase.mart import incremental
+from repurchase.mart import cleanse, incremental
 from repurchase.mart.features import customer_mart
 from repurchase.session import session_settings
 from repurchase.storage import materialize
-from tests.support import assert_same_rows, line, transactions
+from tests.support import assert_same_rows, line, rows_of, transactions
 
 ROWS, ROWS_PER_TASK = 4000, 500
 
@@ -64,3 +64,8 @@ def test_a_mart_shuffles_its_lines_once_and_its_entries_once_per_increment(spark
     assert measured(spark, lambda: mart.start(table))[1] < 1.4 * ROWS
     assert measured(spark, lambda: mart.apply(increment))[1] < 0.6 * ROWS
     assert_same_rows(mart.current().drop("change_kind"), customer_mart(table.union(increment)))
+
+
+def test_cleansing_holds_a_bounded_share_in_each_task(spark, table):
+    lines, _, fullest = measured(spark, lambda: rows_of(cleanse.clean_lines(table)))
+    assert len(lines) == len(set(lines)) == ROWS and 0 < fullest <= ROWS_PER_TASK
