@@ -10,6 +10,8 @@ from pyspark.sql.types import BooleanType
 from repurchase import schemas
 from repurchase.errors import FailedCheck
 from repurchase.functions.times import UNDATED_FOLDER, invoice_day, invoice_month, month_folder
+from repurchase.mart.cleanse import LINE_KEY
+from repurchase.operators.sizing import deal
 from repurchase.schemas import MONTH_FOLDER
 from repurchase.sources.tables import overwrite_partitions, read_by_month
 from repurchase.storage import materialize
@@ -85,7 +87,7 @@ def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:
 def compact(transactions: DataFrame, destination: str) -> DataFrame:
     """Write each distinct row once into its month's folder, check the files, and report per month.
 
-    Rows are rebalanced by month before the write: small months get one file, and large ones are split.
+    One shuffle by ranges of time brings repeats together and gives each month files in proportion to its rows.
     """
     folder = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit(UNDATED_FOLDER)).alias("invoice_month")
     source = (
@@ -95,10 +97,10 @@ def compact(transactions: DataFrame, destination: str) -> DataFrame:
     )
     written = Observation()
     distinct_rows = (
-        transactions.distinct()
+        deal(transactions, LINE_KEY, transactions.count(), in_order=True)
+        .distinct()
         .withColumn("month", invoice_month())
         .select(*transactions.columns, folder)
-        .hint("rebalance", "invoice_month")
         .observe(written, F.count("*").alias("rows"))
     )
     kept = (

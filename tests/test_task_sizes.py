@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame
 
+from repurchase.ingest.upkeep import compact
 from repurchase.mart import cleanse, incremental
 from repurchase.mart.features import customer_mart
 from repurchase.session import session_settings
@@ -69,3 +70,9 @@ def test_a_mart_shuffles_its_lines_once_and_its_entries_once_per_increment(spark
 def test_cleansing_holds_a_bounded_share_in_each_task(spark, table):
     lines, _, fullest = measured(spark, lambda: rows_of(cleanse.clean_lines(table)))
     assert len(lines) == len(set(lines)) == ROWS and 0 < fullest <= ROWS_PER_TASK
+
+
+def test_compaction_shuffles_each_row_once(spark, table, tmp_path):
+    report, shuffled, fullest = measured(spark, lambda: rows_of(compact(table, str(tmp_path))))
+    assert report == [("2024-01", ROWS + 40, ROWS, 40, ROWS)]
+    assert shuffled < 1.1 * ROWS and 0 < fullest <= ROWS_PER_TASK
