@@ -76,3 +76,8 @@ def test_compaction_shuffles_each_row_once(spark, table, tmp_path):
     report, shuffled, fullest = measured(spark, lambda: rows_of(compact(table, str(tmp_path))))
     assert report == [("2024-01", ROWS + 40, ROWS, 40, ROWS)]
     assert shuffled < 1.1 * ROWS and 0 < fullest <= ROWS_PER_TASK
+
+
+def test_the_search_for_rejects_holds_a_bounded_share_in_each_task(spark, table, tmp_path):
+    report, _, fullest = measured(spark, lambda: rows_of(cleanse.report_rejects(table, str(tmp_path))))
+    assert sorted(row[1:3] for row in report) == [("clean", ROWS), ("repeat", 40)] and 0 < fullest <= ROWS_PER_TASK
