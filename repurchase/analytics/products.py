@@ -9,6 +9,7 @@ from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines, sl
 from repurchase.mart.features import latest_day
 from repurchase.operators.joins import lookup
 from repurchase.operators.ranking import quantile_edges
+from repurchase.operators.sizing import deal
 from repurchase.storage import materialize
 
 MIN_REGULAR_DAYS = 3
@@ -50,6 +51,7 @@ def due_replenishments(transactions: DataFrame, within_days: int = 3) -> DataFra
     habits = (
         lines.dropna(subset=["stock_code", "invoice_date"])
         .select("customer_id", "stock_code", invoice_day().alias("day"))
+        .transform(deal, ["customer_id", "stock_code"], transactions.count())
         .distinct()
         .groupBy("customer_id", "stock_code")
         .agg(F.count("*").alias("purchase_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))

@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame
 
+from repurchase.analytics.products import due_replenishments
 from repurchase.ingest.upkeep import compact
 from repurchase.mart import cleanse, incremental
 from repurchase.mart.features import customer_mart
@@ -81,3 +82,8 @@ def test_compaction_shuffles_each_row_once(spark, table, tmp_path):
 def test_the_search_for_rejects_holds_a_bounded_share_in_each_task(spark, table, tmp_path):
     report, _, fullest = measured(spark, lambda: rows_of(cleanse.report_rejects(table, str(tmp_path))))
     assert sorted(row[1:3] for row in report) == [("clean", ROWS), ("repeat", 40)] and 0 < fullest <= ROWS_PER_TASK
+
+
+def test_replenishments_take_one_shuffle_into_bounded_tasks(spark, table):
+    due, shuffled, fullest = measured(spark, lambda: rows_of(due_replenishments(table)))
+    assert len(due) == ROWS // 4 and shuffled < 1.1 * ROWS and 0 < fullest <= ROWS_PER_TASK
