@@ -11,6 +11,7 @@ from repurchase.analytics.baskets import BASKET, Baskets
 from repurchase.operators.components import connected_components
 from repurchase.operators.joins import lookup
 from repurchase.operators.ranking import top_per_group
+from repurchase.operators.sizing import small_tasks
 from repurchase.storage import materialize
 
 MIN_SHARED_BASKETS = 3
@@ -31,7 +32,8 @@ def best_partners(baskets: Baskets, per_product: int = 5) -> DataFrame:
         .withColumnsRenamed({"stock_code": "lead_code", "partner_code": "partner_lead"})
         .join(firsts.toDF("partner_lead", "partner_code"), "partner_lead")
     )
-    lists = top_per_group(candidates, ["lead_code"], order, per_product + 1, "place")
+    with small_tasks(twins.sparkSession, baskets.items.count()):
+        lists = materialize(top_per_group(candidates, ["lead_code"], order, per_product + 1, "place"), "partners")
     others = lookup(twins, lists, ["lead_code"]).where(F.col("stock_code") != F.col("partner_code"))
     ranked = top_per_group(others, ["stock_code"], order, per_product, "partner_rank")
     return ranked.select(

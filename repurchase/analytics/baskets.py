@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from repurchase.functions.rows import FINGERPRINT, fingerprint
 from repurchase.mart.cleanse import sale_lines
 from repurchase.operators.joins import lookup
+from repurchase.operators.sizing import small_tasks
 from repurchase.session import partitions_for
 from repurchase.sources.tables import small_table
 from repurchase.storage import materialize
@@ -32,7 +33,9 @@ PIECE_SIZE = 64
 
 _MASK_BITS = 63
 _LEAST_TILES_PER_TASK = 100
-_MOST_TILES_PER_TASK = 5000
+_MOST_TILES_PER_TASK = 1000
+# A counted pair of ids takes about a quarter of the memory of an invoice line.
+_PAIRS_PER_ROW = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,7 +57,11 @@ class Baskets:
     @classmethod
     def of(cls, transactions: DataFrame, piece_size: int = PIECE_SIZE) -> "Baskets":
         """Index the baskets of the clean lines among stored transactions."""
-        lines = sale_lines(transactions.dropna(subset="stock_code"))
+        with small_tasks(transactions.sparkSession, transactions.count()):
+            return cls._of_lines(sale_lines(transactions.dropna(subset="stock_code")), piece_size)
+
+    @classmethod
+    def _of_lines(cls, lines: DataFrame, piece_size: int) -> "Baskets":
         items = materialize(lines.select(*BASKET, "stock_code").distinct(), "basket-items")
         pieces, totals = F.col("pieces"), Observation()
         large = materialize(
@@ -104,12 +111,17 @@ class Baskets:
         partners = products.toDF("partner_id", "partner_code", "partner_baskets", "partner_mask")
         fewer, more = F.least("one.baskets", "other.baskets"), F.greatest("one.baskets", "other.baskets")
         alike = fewer * min_size_ratio.denominator >= more * min_size_ratio.numerator
-        counts = _count_pairs(self._pieces(products, min_shared), alike)
+        spark = self.items.sparkSession
+        with small_tasks(spark, self.items.count()):
+            pieces = self._pieces(products, min_shared)
+        counts = _count_pairs(pieces, alike)
         counted = lookup(lookup(counts, products, ["id"]), partners, ["partner_id"])
         shared = F.col("unmasked") + F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
-        return counted.select(
+        pairs = counted.select(
             "stock_code", "partner_code", "baskets", "partner_baskets", shared.alias("shared_baskets")
         ).where(F.col("shared_baskets") >= min_shared)
+        with small_tasks(spark, _meetings(pieces) // _PAIRS_PER_ROW):
+            return materialize(pairs, "pairs")
 
     def lead_partners(self, min_shared: int) -> DataFrame:
         """The `lead_pairs` seen from both sides, and each lead as its own partner, which stands for its twins."""
@@ -141,6 +153,11 @@ class Baskets:
         return materialize(pieces, "basket-pieces")
 
 
+def _meetings(pieces: DataFrame) -> int:
+    """About how many times any two products meet in a basket."""
+    return int(pieces.agg(F.sum(F.col("pieces") * F.size("members") * F.size("members") / 2)).first()[0] or 0)
+
+
 def _count_pairs(pieces: DataFrame, is_wanted: Column) -> DataFrame:
     """Each two ids that meet in a basket, with the number of `unmasked` baskets that they meet in."""
     return (

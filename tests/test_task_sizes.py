@@ -6,6 +6,8 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame
 
+from repurchase.analytics.affinity import best_partners
+from repurchase.analytics.baskets import Baskets
 from repurchase.analytics.products import due_replenishments
 from repurchase.ingest.upkeep import compact
 from repurchase.mart import cleanse, incremental
@@ -87,3 +89,9 @@ def test_the_search_for_rejects_holds_a_bounded_share_in_each_task(spark, table,
 def test_replenishments_take_one_shuffle_into_bounded_tasks(spark, table):
     due, shuffled, fullest = measured(spark, lambda: rows_of(due_replenishments(table)))
     assert len(due) == ROWS // 4 and shuffled < 1.1 * ROWS and 0 < fullest <= ROWS_PER_TASK
+
+
+def test_baskets_are_counted_in_bounded_tasks(spark, table):
+    partners, _, fullest = measured(spark, lambda: rows_of(best_partners(Baskets.of(table))))
+    assert [row[3] for row in partners] == [40] * 500 and 0 < fullest < 1.1 * ROWS_PER_TASK
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
