@@ -13,10 +13,9 @@ from repurchase.functions.rows import FINGERPRINT
 from repurchase.functions.times import month_folder
 from repurchase.ingest.upkeep import missing_rows
 from repurchase.mart import ledger
-from repurchase.mart.cleanse import fingerprinted_lines, is_sale, sale_lines, slim_lines
+from repurchase.mart.cleanse import fingerprinted_lines, is_sale
 from repurchase.mart.features import customer_profiles, latest_day, mart_rows
 from repurchase.mart.slices import SHORT_PAGES, rows_near, slices_of, with_slice
-from repurchase.operators.joins import lookup
 from repurchase.operators.sizing import per_customer, small_tasks
 
 log = logging.getLogger(__name__)
@@ -124,14 +123,14 @@ class IncrementalMart:
 
 def marts_before_and_after(stored: DataFrame, increment: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The mart of the stored transactions, and that with an increment taken in. Both come from one set of entries."""
-    sums = slim_lines(stored, "customer_id", "invoice_date", "total_amount")
-    entries = storage.materialize(_spread_entries(sums, sale_lines(stored)), "entries")
-    before = storage.materialize(customer_profiles(ledger.add_up(entries)), "profiles")
+    entries = per_customer(_sales(stored), _entries).sortWithinPartitions(*_ENTRY_ORDER)
+    entries = storage.materialize(entries, "entries")
+    before = storage.materialize(_profiles(entries), "profiles")
 
     new_lines = storage.materialize(missing_rows(_sales(increment), _sales(stored)), "new-lines")
     buyers = new_lines.select("customer_id").distinct()
-    theirs = lookup(entries, buyers, ["customer_id"], "left_semi").unionByName(_spread_entries(new_lines, new_lines))
-    changed = storage.materialize(customer_profiles(ledger.add_up(ledger.book_once(theirs))), "profiles")
+    added = storage.materialize(per_customer(new_lines, _entries).sortWithinPartitions(*_ENTRY_ORDER), "entries")
+    changed = storage.materialize(_merged_profiles(entries.unionByName(added), buyers), "profiles")
     after = changed.unionByName(before.join(changed, "customer_id", "left_anti"))
     return mart_rows(before, latest_day(before, "last_day")), mart_rows(after, latest_day(after, "last_day"))
 
@@ -151,9 +150,3 @@ def _profiles(entries: DataFrame) -> DataFrame:
 def _merged_profiles(entries: DataFrame, buyers: DataFrame) -> DataFrame:
     """The profiles of `buyers`, from entries that were made from separate sets of lines."""
     return per_customer(entries, lambda theirs: _profiles(ledger.book_once(theirs)), among=buyers)
-
-
-def _spread_entries(lines: DataFrame, with_repeats: DataFrame) -> DataFrame:
-    """The entries of some lines. `with_repeats` holds the same lines, at best with each invoice together."""
-    sums = ledger.add_up(ledger.line_entries(lines))
-    return sums.unionByName(ledger.first_appearances(with_repeats), allowMissingColumns=True)

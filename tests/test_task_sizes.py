@@ -95,3 +95,10 @@ def test_baskets_are_counted_in_bounded_tasks(spark, table):
     partners, _, fullest = measured(spark, lambda: rows_of(best_partners(Baskets.of(table))))
     assert [row[3] for row in partners] == [40] * 500 and 0 < fullest < 1.1 * ROWS_PER_TASK
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+def test_marts_before_and_after_shuffle_lines_and_entries_once_each(spark, table, increment):
+    (before, after), shuffled, _ = measured(spark, lambda: incremental.marts_before_and_after(table, increment))
+    assert shuffled < 2 * ROWS
+    assert_same_rows(before, customer_mart(table))
+    assert_same_rows(after, customer_mart(table.union(increment)))
