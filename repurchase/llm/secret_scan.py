@@ -23,19 +23,21 @@ _HEX_STRING = "[0-9a-f]{24,}"
 _SHORTEST_VALUE = 6
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 16, min_ratio: float = 8.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_length: int = 16, min_ratio: float = 8.0, whole_matches: bool = False
+) -> DataFrame:
     """Add `secrets`: (start, kind, end) in code points with exclusive ends, ordered by start and then as in `KINDS`.
 
-    The span of an assignment is its value. A token of `min_length` or more that holds a letter is "random" if its
-    log-likelihood ratio exceeds `min_ratio`, unless a pattern has found it already. Spans of different kinds may
-    overlap. A null text has no secrets. Rows are handled one by one, so repeated rows, nulls in other columns and empty
-    tables pass through.
+    The span of an assignment is its value, which is what a mask has to cover. With `whole_matches` it starts at the
+    name instead. A token of `min_length` or more that holds a letter is "random" if its log-likelihood ratio exceeds
+    `min_ratio`, unless a pattern has found it already. Spans of different kinds may overlap. A null text has no
+    secrets. Rows are handled one by one, so repeated rows, nulls in other columns and empty tables pass through.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def assigned(match: Column) -> Column:
         length = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
-        return F.when(length >= _SHORTEST_VALUE, length)
+        return F.when(length >= _SHORTEST_VALUE, F.length(match) if whole_matches else length)
 
     def random(token: Column) -> Column:
         return F.when(token.rlike("[A-Za-z]") & (model.log_likelihood_ratio(token) > min_ratio), F.length(token))

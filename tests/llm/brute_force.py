@@ -76,14 +76,14 @@ def jaccard_groups(docs: list[tuple], percent: int = 75, width: int = 5) -> dict
     return {row: root[0] for row, root in smallest_reachable([row for row, _ in sets], links).items()}
 
 
-def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     rules = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

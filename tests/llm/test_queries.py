@@ -89,7 +89,7 @@ def test_archived_pages(result):
 
 def test_secret_spans(result, texts):
     def expected_row(doc_id: int, text: str) -> tuple:
-        spans = brute_force.pattern_spans(text)
+        spans = brute_force.pattern_spans(text, whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         return doc_id, *map(listed.count, ("assign", "access", "hex")), digest(listed), listed
 

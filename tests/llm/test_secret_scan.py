@@ -1,6 +1,7 @@
 """Secret scans against Python's regular expressions. All keys and passwords are made up for the tests."""
 
 import string
+from hashlib import sha256
 from itertools import groupby
 from random import Random
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repurchase.llm.markov import RandomnessModel
+from repurchase.llm.queries import secret_spans
 from repurchase.llm.secret_scan import find_secrets, labelled_samples, masked
 from repurchase.sources.tables import small_table
 from repurchase.storage import materialize
@@ -52,6 +54,24 @@ def test_spans_and_masks_equal_brute_force(spark, model):
         assert row.shown == (row.text and shown)
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    """The credentials are made up for the test."""
+    expected = {
+        "password=hunter2": "assign:0:16",
+        "\U0001f9f6 'API_KEY' : 'abcdef'": "assign:3:21",
+        "password = abcde": "",
+        "token: token: abcdefgh": "",
+        f'token = "{"f" * 24}"': "assign:0:33,hex:9:33",
+        f"secret=AKIA{'7' * 24} passwd:abcdef": "assign:0:35,access:7:35,hex:11:35,assign:36:49",
+        None: "",
+    }
+    docs = small_table(spark, list(enumerate(expected)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for row, spans in zip(sorted(secret_spans(spark, str(tmp_path)).collect()), expected.values(), strict=True):
+        counts = map(spans.count, ("assign", "access", "hex"))
+        assert row[1:] == (*counts, sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_random_tokens_are_found_and_ordinary_ones_left_alone(spark, model):
     random = Random(11)
     alphabets = [string.ascii_letters + string.digits + marks for marks in ("", "+/", "-_")] + ["0123456789ABCDEF"]
